@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.dates import period_of
 from platterwatch.operators.faults import latest_sightings
+from platterwatch.operators.joins import look_up
 from platterwatch.operators.readings import merge_copies, stack, unusable, usable
 from platterwatch.schema import DISK, DISK_DAY, LOG_COLUMNS
 from platterwatch.sources.scratch import materialize
@@ -24,12 +25,12 @@ class CleanHistory:
         self._days.replace(merged.withColumn("month", period_of("dt")), self._days.keys())
 
         conflicts = self._days.read().where("conflicting").select(*DISK_DAY, "conflicting")
-        flagged = checked.join(conflicts, DISK_DAY, "left")
+        flagged = look_up(checked, conflicts, DISK_DAY)
         reason = F.coalesce("reason", F.when(F.col("conflicting"), "conflict"))
         self.quarantine.replace(unusable(flagged.withColumn("reason", reason)).drop("conflicting"))
 
     def read(self, months: list[int] | None = None) -> DataFrame:
-        """The readings dated in the given yyyyMM months, or all, with their number of ``copies``."""
+        """The readings dated in the given yyyyMM months, or all, each with its ``copies``."""
         return self._days.read(months).where("not conflicting").drop("month", "conflicting")
 
 

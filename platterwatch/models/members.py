@@ -79,13 +79,18 @@ _TREE_TABLE = pa.schema(
 )
 
 
-def load_members(trees: DataFrame) -> list[Member]:
-    """The members, by ascending number, of a table of ``member_no``, ``tree_id`` and ``nodes``."""
+def load_members(trees: DataFrame, numbers: Sequence[int] | None = None) -> list[Member]:
+    """All members of a table of ``member_no``, ``tree_id`` and ``nodes``, or those so numbered.
+
+    They come in ascending order of their numbers.
+    """
+    if numbers is not None:
+        trees = trees.where(F.col("member_no").isin(list(numbers)))
     nodes = trees.agg(F.sum(F.size("nodes"))).first()[0]
     if not nodes:
-        raise ValueError("the ensemble has no trees")
+        raise LookupError(f"there are no trees of the members asked for ({numbers or 'all'})")
     if nodes > MAX_ENSEMBLE_NODES:
-        raise ValueError(f"the ensemble has {nodes} nodes; at most {MAX_ENSEMBLE_NODES} can be sent")
+        raise ValueError(f"the ensemble has {nodes} nodes, more than {MAX_ENSEMBLE_NODES}")
 
     members = []
     in_order = sorted(trees.toArrow().to_pylist(), key=itemgetter("member_no", "tree_id"))
@@ -100,6 +105,8 @@ def load_members(trees: DataFrame) -> list[Member]:
                 categories=dict(rows[0].get("categories", [])),
             )
         )
+    if absent := set(numbers or ()) - {member.member_no for member in members}:
+        raise LookupError(f"there are no trees of the members {sorted(absent)}")
     return members
 
 
@@ -132,7 +139,4 @@ class ModelStore:
 
     def load(self, numbers: Sequence[int] | None = None) -> list[Member]:
         """The members with the given numbers, or all of them."""
-        members = load_members(self._table.read(numbers))
-        if absent := set(numbers or ()) - {member.member_no for member in members}:
-            raise LookupError(f"no member is saved under {sorted(absent)}")
-        return members
+        return load_members(self._table.read(), numbers)

@@ -2,17 +2,23 @@
 
 MLlib would need a bin for every value. A tree's best split of a category, however, is a cut through
 its values ordered by failure rate (Fisher, 1958). Each serial is therefore given its own rate, and
-a threshold on that is a choice of serials. No two serials are merged by hashing, their numeric order
-plays no part, and the table of rates stays distributed.
+a threshold on that is a choice of serials. No two serials are merged by hashing, their numeric
+order plays no part, and the table of rates stays distributed.
 
 A disk's own labels must not leak into its input, or the trees would learn nothing else. Training
 rows therefore get rates from the disks of other folds only.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from platterwatch.models.boosting import Boosting, TrainingSet
+from platterwatch.models.members import ModelStore
+from platterwatch.models.scoring import probabilities
+from platterwatch.models.training import train_members
 from platterwatch.schema import DISK, NUMERIC_INPUTS
+from platterwatch.sources.scratch import materialize, transient_scratch
+from platterwatch.sources.tables import Revisions
 
 INPUTS_WITH_SERIAL = ["serial_rate", *NUMERIC_INPUTS]
 
@@ -51,3 +57,29 @@ def with_cross_fitted_rate(features: DataFrame) -> DataFrame:
     rate = _rate(in_other_folds("positives"), in_other_folds("rows"))
     rates = _counts(folded, "fold").select("serial_no", "fold", rate)
     return folded.join(rates, ["serial_no", "fold"], "left").drop("fold")
+
+
+class SerialCategoryModel:
+    """A member that takes the serial as an input, saved together with its table of rates."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._revisions = Revisions(spark, root)
+
+    def train(self, features: DataFrame, settings: Boosting) -> None:
+        """Train on labelled features from a table, and replace member and rates in one step."""
+        spark, name = self._revisions.spark, self._revisions.new_folder_name()
+        with transient_scratch(spark):
+            rated = materialize(with_cross_fitted_rate(features), "training")
+            (trained,) = train_members({0: (TrainingSet(rated, INPUTS_WITH_SERIAL), settings)})
+        folder = self._revisions.root / name
+        ModelStore(spark, f"{folder}/member").save([trained.member])
+        serial_rates(features).write.parquet(f"{folder}/rates")
+        self._revisions.publish({"folder": name})
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add each row's ``serial_rate`` and ``probability``, from the saved model alone."""
+        spark = self._revisions.spark
+        folder = self._revisions.root / self._revisions.current()["folder"]
+        rated = with_serial_rate(features, spark.read.parquet(f"{folder}/rates"))
+        members = ModelStore(spark, f"{folder}/member").load()
+        return rated.withColumn("probability", probabilities(members)[0])

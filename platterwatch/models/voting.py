@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from platterwatch.models.members import Ensemble
 from platterwatch.models.scoring import one_row_per_member, with_probabilities
 from platterwatch.operators.readings import stack
-from platterwatch.schema import DISK, DISK_DAY
+from platterwatch.schema import DISK, DISK_DAY, SERIAL_FIRST
 
 
 def _detections(members: Ensemble) -> list[str]:
@@ -72,7 +72,7 @@ def pairwise_agreement(scored: DataFrame, members: Ensemble) -> DataFrame:
             rows_with(0, 1).alias("only_b_rows"),
             rows_with(0, 0).alias("neither_rows"),
         )
-        .withColumn("jaccard", F.expr("try_divide(both_rows, both_rows + only_a_rows + only_b_rows)"))
+        .selectExpr("*", "try_divide(both_rows, both_rows + only_a_rows + only_b_rows) as jaccard")
     )
 
 
@@ -95,7 +95,7 @@ def compare_rules(scored: DataFrame, basis_points: Sequence[int]) -> DataFrame:
         chances.unpivot([*DISK, "label"], list(rules), "rule", "chance")
         .groupBy(*DISK, "rule", F.expr(reached).alias("reached"))
         .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
-        .withColumn("peak", F.max("reached").over(Window.partitionBy(*reversed(DISK), "rule")))
+        .withColumn("peak", F.max("reached").over(Window.partitionBy(*SERIAL_FIRST, "rule")))
         .groupBy("rule", "reached")
         .agg(
             F.sum("rows").alias("rows"),

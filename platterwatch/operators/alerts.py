@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.labels import days_to_fault
 from platterwatch.operators.faults import first_filed_faults
 from platterwatch.operators.ordering import days_so_far
-from platterwatch.schema import DISK, DISK_MODEL
+from platterwatch.schema import DISK, DISK_MODEL, SERIAL_FIRST
 from platterwatch.settings import HORIZON_DAYS, DayRange
 
 
@@ -14,7 +14,7 @@ def volume_by_day(votes: DataFrame, days: DayRange, member_count: int) -> DataFr
     """Per scoring day: its scored disks, alerts and ties, and the disks alerted so far."""
     alerted_on = F.when(F.col("alert"), F.col("dt"))
     counts = (
-        votes.withColumn("first_alert", F.min(alerted_on).over(Window.partitionBy(*reversed(DISK))))
+        votes.withColumn("first_alert", F.min(alerted_on).over(Window.partitionBy(SERIAL_FIRST)))
         .groupBy(F.col("dt").alias("scoring_day"))
         .agg(
             F.count("*").alias("scored_disks"),
@@ -34,7 +34,7 @@ def volume_by_day(votes: DataFrame, days: DayRange, member_count: int) -> DataFr
 def replacement_list(votes: DataFrame) -> DataFrame:
     """One row per alerted disk: when, how often, how persistently and how clearly it alerted."""
     # Within a run of consecutive days, the date and the count of alerts rise in step.
-    alert_no = F.row_number().over(Window.partitionBy(*reversed(DISK)).orderBy("dt"))
+    alert_no = F.row_number().over(Window.partitionBy(SERIAL_FIRST).orderBy("dt"))
     runs = (
         votes.where("alert")
         .withColumn("run", F.unix_date("dt") - alert_no)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions import calendar
 from platterwatch.operators.ordering import days_so_far
-from platterwatch.schema import DISK, DISK_MODEL
+from platterwatch.schema import DISK, DISK_MODEL, SERIAL_FIRST
 from platterwatch.settings import DayRange
 
 # 2^14 hashes per sketch: exact up to that many disks, and a standard error of 0.8% beyond.
@@ -22,7 +22,7 @@ def growth_by_period(rows: DataFrame) -> DataFrame:
     sends one row for up to 64 days.
     """
     day_bit = "shiftleft(1L, unix_date(dt) & 63)"
-    lifetime = Window.partitionBy(*reversed(DISK))
+    lifetime = Window.partitionBy(SERIAL_FIRST)
     disks = (
         rows.groupBy("period", *DISK, F.expr("shiftright(unix_date(dt), 6) as stretch"))
         .agg(F.expr(f"bit_count(bit_or({day_bit})) as days"))
@@ -97,7 +97,7 @@ def failures_by_age(labelled_days: DataFrame, registry: DataFrame, band_days: in
 
 
 def failures_by_holiday_distance(labelled_days: DataFrame, holidays: Sequence[date]) -> DataFrame:
-    """The share of disk-days with a fault, by distance to the 'next' and from the 'last' holiday."""
+    """The share of disk-days with a fault, by distance from the 'next' and the 'last' holiday."""
     distances = {
         "next": calendar.days_to_next_holiday(holidays),
         "last": calendar.days_to_last_holiday(holidays),

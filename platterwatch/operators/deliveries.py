@@ -9,7 +9,8 @@ from platterwatch.settings import LOOKBACK_DAYS, SLOPE_LAGS, DayRange
 def per_scoring_day(rows: DataFrame, days: DayRange) -> DataFrame:
     """Each row once for every ``scoring_day`` that has its ``file_day`` in view."""
     in_view = F.sequence("file_day", F.date_add("file_day", LOOKBACK_DAYS))
-    return rows.select(F.explode(in_view).alias("scoring_day"), "*").where(days.holds("scoring_day"))
+    repeated = rows.select(F.explode(in_view).alias("scoring_day"), "*")
+    return repeated.where(days.holds("scoring_day"))
 
 
 def needed_files(daily_logs: DataFrame, days: DayRange) -> DataFrame:

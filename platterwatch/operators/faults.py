@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.dates import period_of
 from platterwatch.functions.identity import has_complete_key
 from platterwatch.functions.labels import failure_label, is_after_fault
+from platterwatch.operators.readings import stack
 from platterwatch.schema import DISK
 from platterwatch.settings import HORIZON_DAYS
 
@@ -20,32 +21,25 @@ def known_by(fault_log: DataFrame, day: date) -> DataFrame:
     return fault_log.where(F.col("fault_time") <= day)
 
 
-def first_filed_faults(fault_log: DataFrame, keys: Sequence[str] = DISK) -> DataFrame:
+def first_filed_faults(fault_log: DataFrame) -> DataFrame:
     """Per disk, the report with the lowest ``seq``: the one fault that labels the disk.
 
     It counts even if it has no date, or if a later report is back-dated. ``reports`` and
     ``earliest_fault`` describe all of the disk's reports.
     """
-    return (
-        fault_log.where(has_complete_key())
-        .groupBy(*keys)
-        .agg(
-            F.min(F.struct("seq", "fault_time", "tag")).alias("filed"),
-            F.count("*").alias("reports"),
-            F.min("fault_time").alias("earliest_fault"),
-        )
-        .select(*keys, "filed.*", "reports", "earliest_fault")
+    disks = fault_log.where(has_complete_key()).groupBy(DISK)
+    return disks.agg(
+        F.min("seq").alias("seq"),
+        F.min_by("fault_time", "seq").alias("fault_time"),
+        F.min_by("tag", "seq").alias("tag"),
+        F.count("*").alias("reports"),
+        F.min("fault_time").alias("earliest_fault"),
     )
 
 
-def fault_dates(fault_log: DataFrame, keys: Sequence[str] = DISK) -> DataFrame:
-    """Each reported disk with the ``fault_time`` that labels it."""
-    return first_filed_faults(fault_log, keys).select(*keys, "fault_time")
-
-
 def with_fault_time(rows: DataFrame, fault_log: DataFrame) -> DataFrame:
     """Add each row's ``fault_time``, null for a healthy disk."""
-    return rows.join(fault_dates(fault_log), DISK, "left")
+    return rows.join(first_filed_faults(fault_log).select(*DISK, "fault_time"), DISK, "left")
 
 
 def label_until_fault(
@@ -78,9 +72,9 @@ def with_fault_tags(rows: DataFrame, fault_log: DataFrame) -> DataFrame:
     return rows.join(tags_by_fault_day(fault_log), ["serial_number", "model"], "left")
 
 
-def latest_sightings(last_seen: DataFrame, keys: Sequence[str] = DISK) -> DataFrame:
+def latest_sightings(last_seen: DataFrame) -> DataFrame:
     """The hand-kept last-seen list with one row per disk, holding its latest ``dt_last``."""
-    return last_seen.where(has_complete_key()).groupBy(*keys).agg(F.max("dt_last").alias("dt_last"))
+    return last_seen.where(has_complete_key()).groupBy(DISK).agg(F.max("dt_last").alias("dt_last"))
 
 
 def last_logged_days(rows: DataFrame, fault_log: DataFrame) -> DataFrame:
@@ -97,4 +91,8 @@ def disk_outcomes(
     fault_log: DataFrame, last_seen: DataFrame, keys: Sequence[str] = DISK
 ) -> DataFrame:
     """``fault_time`` and ``dt_last`` side by side, so that log rows need one join for both."""
-    return fault_dates(fault_log, keys).join(latest_sightings(last_seen, keys), list(keys), "full")
+    both = [fault_log.select(*keys, "fault_time", "seq"), last_seen.select(*keys, "dt_last")]
+    disks = stack(both).where(has_complete_key()).groupBy(*keys)
+    return disks.agg(
+        F.min_by("fault_time", "seq").alias("fault_time"), F.max("dt_last").alias("dt_last")
+    )

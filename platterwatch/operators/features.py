@@ -13,7 +13,7 @@ from platterwatch.operators.ordering import running_totals
 from platterwatch.operators.readings import stack, trusted_readings
 from platterwatch.operators.trends import slopes_as_delivered, with_slopes
 from platterwatch.schema import ALL_INPUTS, CATEGORICAL_INPUTS, DISK, DISK_DAY, NUMERIC_INPUTS
-from platterwatch.settings import DayRange, Windows, periods_of
+from platterwatch.settings import SLOPE_LAGS, DayRange, Windows, periods_of
 
 SCORING_COLUMNS = [*DISK_DAY, "serial_no", *NUMERIC_INPUTS]
 TRAINING_COLUMNS = ["window_no", *DISK_DAY, "label", "serial_no", *NUMERIC_INPUTS]
@@ -68,10 +68,13 @@ def _with_context(trends: DataFrame, registry: DataFrame, holidays: Sequence[dat
 
 
 def training_features(
-    readings: DataFrame, registry: DataFrame, holidays: Sequence[date]
+    readings: DataFrame,
+    registry: DataFrame,
+    holidays: Sequence[date],
+    lags: Sequence[int] = SLOPE_LAGS,
 ) -> DataFrame:
     """All model inputs for `window_readings`. Slopes never reach outside their window."""
-    return _with_context(with_slopes(readings, within=["window_no"]), registry, holidays)
+    return _with_context(with_slopes(readings, ["window_no"], lags), registry, holidays)
 
 
 def scoring_features(
@@ -80,13 +83,18 @@ def scoring_features(
     registry: DataFrame,
     holidays: Sequence[date],
     derived: dict[str, Column] | None = None,
+    lags: Sequence[int] = SLOPE_LAGS,
 ) -> DataFrame:
-    """All model inputs for each of ``days``, as they were known on that day."""
-    return _with_context(slopes_as_delivered(daily_rows, days, derived=derived), registry, holidays)
+    """All model inputs for each of ``days``, as they were known on that day.
+
+    A day looks back over one more file than its longest lag.
+    """
+    trends = slopes_as_delivered(daily_rows, days, lags, max(lags) + 1, derived)
+    return _with_context(trends, registry, holidays)
 
 
 def with_feature_vector(features: DataFrame, inputs: Sequence[str] = ALL_INPUTS) -> DataFrame:
-    """Add the inputs as one array, ``features``, and the number of its nulls. Nothing is imputed."""
+    """Add the inputs as one array, ``features``, and count its nulls. Nothing is imputed."""
     missing = len(inputs) - F.size(F.array_compact("features"))
     return features.withColumn("features", as_vector(inputs)).withColumn("missing_inputs", missing)
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from platterwatch.sources.scratch import materialize
 
+SLICE_ROWS = 32_768
+
 
 def days_so_far(day: str) -> WindowSpec:
     """All rows up to the current one. Only for reports that are already down to one row per day."""
@@ -14,16 +16,21 @@ def days_so_far(day: str) -> WindowSpec:
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: str, counts: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: str,
+    counts: Sequence[str],
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add ``<count>_so_far`` (the row included) and the group's ``<count>_total``, for each count.
 
     ``groups`` are never null, and ``order`` is unique within a group. The sorted rows are cut into
-    even slices, however large one group is. Each slice is summed up on its own and then shifted by
+    small slices, however large one group is. Each slice is summed up on its own and then shifted by
     the totals of the slices before it. The cuts come from a sample, so they are fixed in a table.
     """
-    in_ranges = rows.repartitionByRange(*groups, order)
-    sliced = materialize(in_ranges.withColumn("slice", F.spark_partition_id()), "slices")
+    in_order = rows.repartitionByRange(*groups, order).sortWithinPartitions(*groups, order)
+    slice_no = F.expr(f"monotonically_increasing_id() div {slice_rows}")
+    sliced = materialize(in_order.withColumn("slice", slice_no), "slices")
 
     group = Window.partitionBy(*groups)
     earlier = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,7 +45,7 @@ def running_totals(
         )
     )
     in_slice = (
-        Window.partitionBy(*groups, "slice")
+        Window.partitionBy("slice", *groups)
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -46,7 +53,7 @@ def running_totals(
         f"{name}_so_far": F.col(f"{name}_before") + F.sum(name).over(in_slice) for name in counts
     }
     return (
-        sliced.join(offsets, [*groups, "slice"], "left")
+        sliced.join(offsets, ["slice", *groups], "left")
         .withColumns(so_far)
         .drop("slice", *[f"{name}_before" for name in counts])
     )

@@ -28,7 +28,7 @@ def _name_at_position(names: Sequence[str]) -> Column:
 
 
 def column_profile(logs: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per column, its finite values' number and extremes; ``kept`` unless it is empty or constant."""
+    """Per column, its finite values' number and extremes; ``kept`` unless empty or constant."""
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -105,7 +105,9 @@ def drift_from(readings: DataFrame, baseline: int, periods: Sequence[int]) -> Da
     )
 
 
-def label_correlations(features: DataFrame, groups: Sequence[str], names: Sequence[str]) -> DataFrame:
+def label_correlations(
+    features: DataFrame, groups: Sequence[str], names: Sequence[str]
+) -> DataFrame:
     """Per group and input: how often it is missing, its mean by label, and its correlation.
 
     With a 0/1 label, Pearson's correlation follows from the two means and the spread.
@@ -137,7 +139,7 @@ def label_correlations(features: DataFrame, groups: Sequence[str], names: Sequen
 
 
 def approach_to_fault(readings: DataFrame, fault_log: DataFrame, days: int) -> DataFrame:
-    """Per attribute and day before the fault, its log-scaled mean and how often it is above zero."""
+    """Per attribute and day before the fault, its log-scaled mean and its share above zero."""
     failing = (
         with_fault_time(readings, fault_log)
         .withColumn("days_to_fault", days_to_fault())

@@ -15,7 +15,9 @@ from platterwatch.functions.attributes import fingerprint, finite_columns
 from platterwatch.functions.columns import evaluated_once, quoted
 from platterwatch.functions.dates import date_from_number
 from platterwatch.functions.identity import has_complete_key
+from platterwatch.operators.joins import look_up
 from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, LOG_COLUMNS
+from platterwatch.sources.scratch import materialize
 
 # What checked rows, from tables or from CSV lines, carry only for the repair of bad ones.
 REPAIR_COLUMNS = ["reason", "delivered_dt", "file_path", "line_no", "line_text"]
@@ -105,7 +107,8 @@ def conflicting_days(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def conflicting_rows(rows: DataFrame) -> DataFrame:
     """Every usable row that belongs to a conflicting disk-day."""
-    return rows.join(conflicting_days(rows), DISK_DAY, "left_semi")
+    conflicts = materialize(conflicting_days(rows), "conflicts")
+    return look_up(rows, conflicts, DISK_DAY, "left_semi")
 
 
 def describe_conflicts(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.identity import has_complete_key
 from platterwatch.operators.ordering import days_so_far
 from platterwatch.operators.readings import stack
-from platterwatch.schema import DISK
+from platterwatch.schema import DISK, SERIAL_FIRST
 from platterwatch.settings import DayRange
 
 
@@ -26,7 +26,7 @@ def first_sightings(rows: DataFrame, noticed_on: Column) -> DataFrame:
     entry of a disk that is already registered.
     """
     first = F.min(F.struct(noticed_on.alias("added_on"), F.col("dt").alias("dt_first")))
-    disks = rows.groupBy(*reversed(DISK)).agg(first.alias("first"))
+    disks = rows.groupBy(SERIAL_FIRST).agg(first.alias("first"))
     return disks.select(*DISK, "first.dt_first", "first.added_on")
 
 

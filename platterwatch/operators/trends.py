@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.attributes import log_scaled
 from platterwatch.operators.readings import merge_copies
-from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, RAW_COUNTERS
+from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, RAW_COUNTERS, SERIAL_FIRST
 from platterwatch.settings import LOOKBACK_DAYS, SLOPE_LAGS, DayRange
 
 
-def _per_disk(within: Sequence[str] = ()) -> WindowSpec:
-    """Led by the serial, because Spark sorts fastest when the first key tells most rows apart."""
-    return Window.partitionBy(*reversed(DISK), *within)
-
-
 def _days_earlier(days: int, within: Sequence[str] = ()) -> WindowSpec:
     """The frame of the same disk's rows dated exactly ``days`` earlier."""
-    return _per_disk(within).orderBy("day_no").rangeBetween(-days, -days)
+    return Window.partitionBy(*SERIAL_FIRST, *within).orderBy("day_no").rangeBetween(-days, -days)
 
 
 def _packed(readings: DataFrame) -> DataFrame:
@@ -69,7 +64,9 @@ def with_slopes(
 ) -> DataFrame:
     """Log-scale the readings and add ``<attribute>_slope``, never looking outside ``within``."""
     others = [name for name in readings.columns if name not in ATTRIBUTES]
-    lagged = _packed(log_scale_counters(readings)).withColumns(
+    # Partitioned by disk alone, the result can join per-disk tables without another shuffle.
+    by_disk = _packed(log_scale_counters(readings)).repartition(*SERIAL_FIRST)
+    lagged = by_disk.withColumns(
         {f"back_{lag}": F.first("values").over(_days_earlier(lag, within)) for lag in lags}
     )
     return _unpack_with_slopes(lagged, others, lags)
@@ -119,7 +116,7 @@ def slopes_as_delivered(
 
 def gaps_between(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The stretches of days without a reading that lie between two readings of a disk."""
-    previous = F.lag("dt").over(_per_disk(within).orderBy("dt"))
+    previous = F.lag("dt").over(Window.partitionBy(*SERIAL_FIRST, *within).orderBy("dt"))
     return (
         readings.select(*within, *DISK_DAY, previous.alias("previous"))
         .where(F.datediff("dt", "previous") > 1)

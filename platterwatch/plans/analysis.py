@@ -1,4 +1,4 @@
-"""Queries that check the assumptions behind the model: its attributes, months, horizon and calendar."""
+"""Queries that check the model's assumptions: its attributes, months, horizon and calendar."""
 
 from datetime import date
 
@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.functions.dates import period_of
+from platterwatch.jobs.curation import prune_columns
 from platterwatch.operators import census, profiling
-from platterwatch.operators.bounded import collect_bounded
 from platterwatch.operators.faults import label_until_fault
-from platterwatch.operators.readings import columns_containing, logged_disk_days, usable
+from platterwatch.operators.readings import logged_disk_days, usable
 from platterwatch.operators.registry import known_disks
 from platterwatch.plans import common
 from platterwatch.schema import NUMERIC_INPUTS
 from platterwatch.settings import HORIZON_DAYS, SCORING_DAYS, DayRange
 from platterwatch.sources.fleet import ParquetFleet
-from platterwatch.sources.scratch import materialize
 
 OLDER_PERIODS = [201803, 201804, 201805, 201806]
 JULY = 201807
@@ -28,13 +27,9 @@ def _labelled_disk_days(fleet: ParquetFleet) -> DataFrame:
 
 
 def prune_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every SMART column, and store the training logs without the empty and constant ones."""
+    """Profile every SMART column, and store the logs without the empty and constant ones."""
     logs = ParquetFleet(spark, data_dir).monthly_logs
-    names = columns_containing(logs, "smart")
-    profile = materialize(profiling.column_profile(logs, names), "column-profile")
-    useless = collect_bounded(profile.where("not kept"), len(names), "columns")
-    materialize(logs.drop(*[row.column_name for row in useless]), "pruned-logs")
-    return profile
+    return prune_columns(logs, into=common.new_table(spark, "pruned-logs"))
 
 
 def attribute_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +52,7 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pre_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each attribute over twice the label horizon before a fault, to see whether the horizon fits."""
+    """Each attribute over twice the label horizon before a fault, to see if the horizon fits."""
     fleet = ParquetFleet(spark, data_dir)
     readings = common.all_readings(fleet)
     return profiling.approach_to_fault(readings, fleet.fault_log, days=2 * HORIZON_DAYS)

@@ -11,7 +11,8 @@ PRUNE_CONSTANT_COLUMNS = """
     SELECT column_name, count(x) AS present_rows, min(x) AS min_value, max(x) AS max_value,
            count(DISTINCT x) > 1 AS kept
     FROM (SELECT column_name, CASE WHEN isfinite(raw) THEN raw END AS x
-          FROM smart_monthly UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS('smart'))))
+          FROM (FROM (SELECT 1) LEFT JOIN smart_monthly ON true)
+               UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS('smart'))))
     GROUP BY column_name"""
 
 ATTRIBUTE_DRIFT_BY_MONTH = f"""

@@ -1,6 +1,6 @@
-"""Lazy plans that several queries start from. Unlike the jobs, they store nothing on the way."""
+"""What several queries share. Unlike the jobs, these plans store nothing on the way."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from platterwatch.operators.faults import label_until_fault
 from platterwatch.operators.features import scoring_features, training_features, window_readings
@@ -8,11 +8,17 @@ from platterwatch.operators.readings import trusted_readings, usable
 from platterwatch.operators.registry import extended, known_disks, scoring_sightings
 from platterwatch.settings import SCORING_DAYS, TRAINING_WINDOWS, Windows, periods_of
 from platterwatch.sources.fleet import Fleet, ParquetFleet
+from platterwatch.sources.scratch import new_folder
+from platterwatch.sources.tables import SnapshotTable
 
 EARLY_WINDOW: Windows = {0: TRAINING_WINDOWS[0]}
 LATE_WINDOW: Windows = {1: TRAINING_WINDOWS[1]}
 
 
+def new_table(spark: SparkSession, purpose: str) -> SnapshotTable:
+    return SnapshotTable(spark, new_folder(spark, purpose))
+
+
 def all_readings(fleet: ParquetFleet) -> DataFrame:
     """The trusted readings of the monthly and daily logs together."""
     return trusted_readings(usable(fleet.all_rows()))

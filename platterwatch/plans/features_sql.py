@@ -10,7 +10,8 @@ BUILD_SCORING_FEATURES = f"SELECT * FROM {sql.SCORING_ROWS}"
 
 ASSEMBLE_FEATURE_VECTORS = f"""
     SELECT *, (54 - list_count(features))::INT AS missing_inputs
-    FROM (SELECT window_no, {DISK}, dt, label, [serial_no, model, {sql.INPUTS}]::DOUBLE[] AS features
+    FROM (SELECT window_no, {DISK}, dt, label,
+                 [serial_no, model, {sql.INPUTS}]::DOUBLE[] AS features
           FROM {sql.TRAINING_ROWS})"""
 
 ENCODE_CATEGORICALS = f"""
@@ -33,7 +34,8 @@ CALENDAR_LAG_VALUES = f"""
     WITH trusted AS MATERIALIZED {readings(sql.ALL_ROWS)}
     SELECT {DISK}, dt, found IS NOT NULL AS lag_found, {each("earlier.{0} AS {0}_shift_3")}
     FROM trusted
-    LEFT JOIN (SELECT * REPLACE (dt + 3 AS dt), 1 AS found FROM trusted) earlier USING ({DISK}, dt)"""
+    LEFT JOIN (SELECT * REPLACE (dt + 3 AS dt), 1 AS found FROM trusted) earlier
+    USING ({DISK}, dt)"""
 
 CALENDAR_FEATURES = f"""
     SELECT *, days_to_last_holiday / (days_to_last_holiday + days_to_next_holiday) AS day_position

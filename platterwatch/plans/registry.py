@@ -16,6 +16,7 @@ from platterwatch.operators.registry import (
 )
 from platterwatch.schema import DISK
 from platterwatch.settings import SCORING_DAYS
+from platterwatch.sources.exports import export_registry
 from platterwatch.sources.fleet import ParquetFleet
 from platterwatch.sources.scratch import materialize, new_folder
 
@@ -28,6 +29,12 @@ def update_registry_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.read()
 
 
+def export_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the updated registry back to its keepers as headered CSV, and return the lines."""
+    registry = update_registry_daily(spark, data_dir)
+    return export_registry(registry, new_folder(spark, "registry-export"))
+
+
 def new_disk_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many unregistered disks each scoring day discovers, and their running total."""
     fleet = ParquetFleet(spark, data_dir)

@@ -5,6 +5,8 @@ from platterwatch.plans.common_sql import DISK
 
 UPDATE_REGISTRY_DAILY = f"SELECT * FROM {sql.REGISTRY}"
 
+EXPORT_REGISTRY_CSV = f"SELECT {DISK}, dt_first FROM {sql.REGISTRY}"
+
 NEW_DISK_RUNNING_TOTAL = f"""
     SELECT scoring_day, count(*) FILTER (added_on = scoring_day) AS new_disks,
            count(added_on) AS total_new_disks

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platterwatch.jobs.curation import sharpen_border
 from platterwatch.operators import resampling
 from platterwatch.operators.faults import label_until_fault
 from platterwatch.operators.trends import log_scale_counters
@@ -23,7 +24,7 @@ def _scaled_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def downsample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every failing row and a repeatable tenth of the healthy ones, with the full window's slopes."""
+    """Every failing row and a repeatable tenth of the healthy ones, sampled after the slopes."""
     rows = common.training_rows(ParquetFleet(spark, data_dir), common.EARLY_WINDOW)
     return resampling.downsample_healthy(rows).selectExpr(*DISK_DAY, "label", *NUMERIC_INPUTS)
 
@@ -38,7 +39,5 @@ def remove_tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tomek_links_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The border pairs of the whole window. Also stores the window without their healthy rows."""
-    rows = _scaled_window(spark, data_dir)
-    links = resampling.tomek_links(rows, tolerance=WINDOW_SEARCH_TOLERANCE)
-    materialize(resampling.without_linked_healthy(rows, links), "sharpened-window")
-    return links
+    sharpened = common.new_table(spark, "sharpened-window")
+    return sharpen_border(_scaled_window(spark, data_dir), sharpened, WINDOW_SEARCH_TOLERANCE)

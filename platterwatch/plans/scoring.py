@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from platterwatch.jobs.scoring import ScoringJob
 from platterwatch.models import evaluation, voting
 from platterwatch.models.boosting import PATIENCE
-from platterwatch.models.members import Ensemble, load_members
+from platterwatch.models.members import Ensemble, ModelStore, load_members
 from platterwatch.models.scoring import with_probabilities
 from platterwatch.operators import alerts
-from platterwatch.operators.faults import label_until_fault
 from platterwatch.plans import common
 from platterwatch.settings import SCORING_DAYS, DayRange
 from platterwatch.sources.exports import AlertExport
-from platterwatch.sources.fleet import ParquetFleet
+from platterwatch.sources.fleet import CsvFleet, ParquetFleet
 from platterwatch.sources.scratch import materialize, new_folder
 
 THRESHOLD_QUANTILE = 0.95
@@ -34,6 +33,15 @@ def backfill_voted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.alerts.read()
 
 
+def alerts_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same backfill for the outlying sites, straight from their CSV logs and registries."""
+    tables, members = _open(spark, data_dir)
+    fleet = CsvFleet(tables.site_files, tables.holidays)
+    job = ScoringJob(spark, fleet, new_folder(spark, "scoring"))
+    job.score(SCORING_DAYS, members)
+    return job.alerts.read()
+
+
 def score_one_day(spark: SparkSession, data_dir: str, day: date = date(2018, 9, 20)) -> DataFrame:
     """Run the daily job for one date, and return every disk's vote."""
     fleet, members = _open(spark, data_dir)
@@ -71,8 +79,8 @@ def alerted_disks(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the alerts match the faults that followed, for each disk model."""
     fleet, members = _open(spark, data_dir)
-    votes = voting.vote(common.scoring_rows(fleet), members)
-    return alerts.accuracy_by_model(label_until_fault(votes, fleet.fault_log))
+    scored = with_probabilities(common.held_out_rows(fleet), members)
+    return alerts.accuracy_by_model(voting.with_majority(scored, members))
 
 
 def alert_lead_time_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +118,9 @@ def auc_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return thresholds at which all members flag a like share of the late window."""
+    """Save the members with thresholds at which they all flag a like share of the late window."""
     fleet, members = _open(spark, data_dir)
     rows = common.training_rows(fleet, common.LATE_WINDOW)
-    thresholds = evaluation.quantile_thresholds(rows, members, THRESHOLD_QUANTILE)
-    return materialize(thresholds, "member-thresholds")
+    calibrated, report = evaluation.calibrate(rows, members, THRESHOLD_QUANTILE)
+    ModelStore(spark, new_folder(spark, "models")).save(calibrated)
+    return report

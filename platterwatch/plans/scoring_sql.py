@@ -2,6 +2,7 @@
 
 from platterwatch.plans import common_sql as sql
 from platterwatch.plans.common_sql import DISK, FAULTS, LABEL, NOT_AFTER_FAULT, SCORING_ROWS
+from platterwatch.plans.site_files_sql import CHECKED_LINES, DAILY_FILES, READ_SIDE_CSV
 from platterwatch.schema import NUMERIC_INPUTS
 
 _MEMBERS = "(SELECT DISTINCT member_no FROM ensemble_trees)"
@@ -66,6 +67,14 @@ BACKFILL_VOTED_ALERTS = f"""
            days, voting
     FROM {VOTED_ALERTS}"""
 
+ALERTS_FROM_CSV = f"""
+    WITH smart_daily AS MATERIALIZED (
+        SELECT * REPLACE (strftime(dt, '%Y%m%d')::INT AS dt)
+        FROM {CHECKED_LINES} JOIN {DAILY_FILES} USING (file_path) WHERE reason IS NULL),
+    first_use AS MATERIALIZED (
+        SELECT {DISK}, listed_date AS dt_first FROM ({READ_SIDE_CSV}) WHERE kind = 'first_use')
+    {BACKFILL_VOTED_ALERTS}"""
+
 _ONE_DAY = "(SELECT DATE '2018-09-20' AS scoring_day)"
 _ONE_DAY_REGISTRY = f"""(
     FROM {sql.FIRST_USE} UNION ALL
@@ -156,10 +165,12 @@ MEMBER_AGREEMENT = f"""
         FROM {probabilities()} GROUP BY {DISK}, dt),
     verdicts AS (
         SELECT x.member_no AS member_a, y.member_no AS member_b,
-               list_contains(detectors, x.member_no) AS a, list_contains(detectors, y.member_no) AS b
+               list_contains(detectors, x.member_no) AS a,
+               list_contains(detectors, y.member_no) AS b
         FROM {_MEMBERS} x JOIN {_MEMBERS} y ON x.member_no < y.member_no LEFT JOIN flagged ON true)
     SELECT member_a, member_b, count(*) FILTER (a AND b) AS both_rows,
-           count(*) FILTER (a AND NOT b) AS only_a_rows, count(*) FILTER (b AND NOT a) AS only_b_rows,
+           count(*) FILTER (a AND NOT b) AS only_a_rows,
+           count(*) FILTER (b AND NOT a) AS only_b_rows,
            count(*) FILTER (NOT a AND NOT b) AS neither_rows,
            both_rows / nullif(count(*) FILTER (a OR b), 0) AS jaccard
     FROM verdicts GROUP BY member_a, member_b"""

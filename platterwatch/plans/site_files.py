@@ -2,29 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platterwatch.jobs.curation import quarantine_lines
 from platterwatch.operators.deliveries import per_scoring_day
 from platterwatch.operators.readings import usable
+from platterwatch.plans.common import new_table
 from platterwatch.settings import SCORING_DAYS, TRAINING_PERIODS
 from platterwatch.sources import csv_parsing
 from platterwatch.sources.fleet import ParquetFleet
-from platterwatch.sources.scratch import materialize
-
-
-def _quarantine(checked: DataFrame) -> DataFrame:
-    """Store the rejected lines for repair. This pass converts no attribute."""
-    return materialize(csv_parsing.rejected_lines(checked), "quarantine")
 
 
 def read_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of every site's training months. Bad lines go to a quarantine."""
     files = ParquetFleet(spark, data_dir).site_files
     checked = csv_parsing.check_monthly_logs(files, TRAINING_PERIODS)
-    _quarantine(checked)
+    quarantine_lines(checked, into=new_table(spark, "quarantine"))
     return usable(checked)
 
 
 def read_daily_csv_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows that each scoring day sees. A file is parsed once, however many days see it."""
+    """The typed rows that each scoring day sees. A file is parsed once for all of them."""
     files = ParquetFleet(spark, data_dir).site_files
     checked = csv_parsing.check_daily_logs(files, SCORING_DAYS.with_lookback())
     return per_scoring_day(usable(checked), SCORING_DAYS)
@@ -38,7 +34,7 @@ def read_side_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all delivered log lines, and store and return the bad ones with the reason."""
     lines = csv_parsing.all_log_lines(ParquetFleet(spark, data_dir).site_files)
-    return _quarantine(csv_parsing.check_log_lines(lines))
+    return quarantine_lines(csv_parsing.check_log_lines(lines), into=new_table(spark, "quarantine"))
 
 
 def csv_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:

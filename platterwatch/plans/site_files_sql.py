@@ -26,7 +26,8 @@ def _decimal(name: str) -> str:
 
 
 _DISK_FIELDS = f"""
-    {_field("'manufacturer'")} AS manufacturer, {_matching("model", "[0-9]{1,18}")}::BIGINT AS model,
+    {_field("'manufacturer'")} AS manufacturer,
+    {_matching("model", "[0-9]{1,18}")}::BIGINT AS model,
     {_field("'serial_number'")} AS serial_number"""
 
 CHECKED_LINES = f"""(

@@ -5,6 +5,9 @@ DISK = ["manufacturer", "model", "serial_number"]
 DISK_DAY = [*DISK, "dt"]
 DISK_MODEL = ["manufacturer", "model"]
 
+# The disk key for windows: Spark sorts fastest when the first column tells most rows apart.
+SERIAL_FIRST = ["serial_number", "model", "manufacturer"]
+
 # The SMART attributes that the failure model uses, in code-point order.
 ATTRIBUTES = [
     "smart_10_normalized",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platterwatch.functions.dates import date_from_digits
+from platterwatch.operators.joins import look_up
 from platterwatch.sources.scratch import materialize
 
 ANY_DIGIT = "[0-9]"
@@ -121,6 +122,6 @@ def number_lines(scan: DataFrame) -> DataFrame:
     )
     last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
     shifts = splits.select("file_path", "split", (last_line - F.col("last_tick")).alias("shift"))
-    return counted.join(shifts, ["file_path", "split"]).selectExpr(
+    return look_up(counted, shifts, ["file_path", "split"], "inner").selectExpr(
         "file_path", "tick + shift as line_no", "line_text"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.columns import evaluated_once
 from platterwatch.functions.dates import date_from_dashed, date_from_digits
 from platterwatch.functions.identity import has_complete_key, whole_number
+from platterwatch.operators.joins import look_up
 from platterwatch.operators.readings import unusable
 from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, LOG_COLUMNS
 from platterwatch.sources.csv_files import FileNames, SiteFiles, file_name, site_name
@@ -25,7 +26,17 @@ _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no = 1").select("file_path", F.split("line_text", ",").alias("names"))
+    """Each file's first line: its ``header_no`` and its ``names``.
+
+    Archives need not number from 1. A pass over the numbers alone finds how far the headers can
+    lie, so that the scan can skip the text of nearly all other lines.
+    """
+    starts = lines.groupBy("file_path").agg(F.min("line_no").alias("start"))
+    candidates = lines.where(F.col("line_no") <= starts.agg(F.max("start")).first()[0])
+    return candidates.groupBy("file_path").agg(
+        F.min("line_no").alias("header_no"),
+        F.split(F.min_by("line_text", "line_no"), ",").alias("names"),
+    )
 
 
 def _bind(lines: DataFrame, columns: Sequence[str], per_file: dict[str, Column]) -> DataFrame:
@@ -39,8 +50,8 @@ def _bind(lines: DataFrame, columns: Sequence[str], per_file: dict[str, Column])
         {"width": F.size("names"), "positions": positions.cast("array<int>"), **per_file}
     )
     return (
-        lines.where("line_no > 1")
-        .join(layouts.drop("names"), "file_path")
+        look_up(lines, layouts.drop("names"), ["file_path"], "inner")
+        .where("line_no > header_no")
         .withColumn("delivered", evaluated_once(F.split("line_text", ",")))
         .selectExpr(
             *per_file,
@@ -66,7 +77,7 @@ def check_log_lines(lines: DataFrame, **per_file: Column) -> DataFrame:
     """
     per_file = {"site": site_name(), **per_file}
     fields = F.col("fields")
-    typed = _bind(lines.where("line_text != '' or line_no = 1"), LOG_COLUMNS, per_file).withColumns(
+    typed = _bind(lines, LOG_COLUMNS, per_file).where("line_text != ''").withColumns(
         {
             "manufacturer": fields[0],
             "model": whole_number(fields[1]),
@@ -112,17 +123,15 @@ def all_log_lines(files: SiteFiles) -> DataFrame:
 
 def describe_layouts(lines: DataFrame) -> DataFrame:
     """Per log file: the needed columns that its header lacks, its unused ones and its size."""
-    files = lines.groupBy("file_path").agg(
-        F.expr("split(collect_list(line_text) filter (where line_no = 1)[0], ',') as names"),
-        F.expr("count_if(line_no > 1 and line_text != '') as data_lines"),
-    )
+    sizes = lines.groupBy("file_path").agg(F.expr("count_if(line_text != '') as filled_lines"))
+    files = _headers(lines).join(sizes, "file_path")
     missing = F.array_except(F.lit(sorted(LOG_COLUMNS)), "names")
     return files.select(
         "file_path",
         F.size("names").alias("column_count"),
         F.array_join(missing, ",").alias("missing_columns"),
         F.size(F.filter("names", lambda name: ~name.isin(LOG_COLUMNS))).alias("unused_columns"),
-        "data_lines",
+        F.expr("filled_lines - int(names != array('')) as data_lines"),
         (~F.arrays_overlap(missing, F.lit(DISK_DAY))).alias("loadable"),
     )
 
@@ -157,3 +166,9 @@ def read_side_files(files: SiteFiles, kinds: Iterable[str] = tuple(SIDE_DATES))
         )
         .withColumn("is_valid", has_complete_key() & F.isnotnull("listed_date"))
     )
+
+
+def side_table(listed: DataFrame, kind: str) -> DataFrame:
+    """One kind of `read_side_files`, under its own column names; the line number is ``seq``."""
+    names = {"listed_date": SIDE_DATES[kind], "line_no": "seq"}
+    return listed.where(F.col("kind") == kind).withColumnsRenamed(names).drop("kind", "is_valid")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from platterwatch.operators.bounded import collect_bounded
 from platterwatch.operators.readings import check_rows, stack
-from platterwatch.schema import DISK, FAULT_LOG_SCHEMA, FIRST_USE_SCHEMA, LAST_SEEN_SCHEMA
+from platterwatch.schema import FAULT_LOG_SCHEMA, FIRST_USE_SCHEMA, LAST_SEEN_SCHEMA
 from platterwatch.settings import DEFAULT_HOLIDAYS, DayRange
 from platterwatch.sources import csv_parsing
 from platterwatch.sources.csv_files import LineArchive, SiteFiles, SiteFolders
 from platterwatch.sources.filesystem import Folder
+from platterwatch.sources.scratch import materialize
 
 MAX_HOLIDAYS = 2000
 
@@ -82,7 +83,7 @@ class ParquetFleet:
 
     @property
     def site_files(self) -> SiteFiles:
-        """The files of outlying sites: the folders under ``sites``, else the ``csv_lines`` table."""
+        """The outlying sites' files: the folders under ``sites``, else the ``csv_lines`` table."""
         if self._folder.has("sites"):
             return SiteFolders(self._spark, self._folder / "sites")
         schema = "file_path string, line_no bigint, line_text string"
@@ -112,13 +113,13 @@ class CsvFleet:
         self._files = files
         self.holidays = holidays
 
-    def _side_table(self, kind: str, *extra: str) -> DataFrame:
-        lines = csv_parsing.read_side_files(self._files, [kind])
-        return lines.selectExpr(*DISK, f"listed_date as {csv_parsing.SIDE_DATES[kind]}", *extra)
+    def _side_table(self, kind: str) -> DataFrame:
+        listed = csv_parsing.read_side_files(self._files, [kind])
+        return csv_parsing.side_table(listed, kind).drop("site")
 
     @property
     def fault_log(self) -> DataFrame:
-        return self._side_table("fault_log", "tag", "line_no as seq")
+        return self._side_table("fault_log")
 
     @property
     def first_use(self) -> DataFrame:
@@ -132,4 +133,6 @@ class CsvFleet:
         return csv_parsing.check_monthly_logs(self._files, periods).drop("site")
 
     def daily_rows(self, file_days: DayRange | None = None) -> DataFrame:
-        return csv_parsing.check_daily_logs(self._files, file_days).drop("site")
+        """Scoring goes over the rows several times, so they are parsed once into a table."""
+        checked = csv_parsing.check_daily_logs(self._files, file_days)
+        return materialize(checked.drop("site"), "daily-rows")

@@ -3,12 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_transient_folders: ContextVar[list[str] | None] = ContextVar("transient_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made Spark's checkpoint folder if it has none.
@@ -28,15 +32,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if (transient := _transient_folders.get()) is not None:
+        transient.append(path)
+    return path
+
+
+@contextmanager
+def transient_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `new_folder` handed out within it.
+
+    This keeps loops and streams from piling up intermediate tables. No DataFrame that was
+    materialized inside the block may be used after it.
+    """
+    made_here: list[str] = []
+    outer = _transient_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _transient_folders.reset(outer)
+        for folder in made_here:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and read that table."""
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, and read that table.
+    """Compute ``rows`` once, into a table in the shared folder.
 
     This cuts the lineage like a checkpoint, and readers can also prune columns and size joins.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_and_read(rows, new_folder(rows.sparkSession, purpose), partition_by)

@@ -33,7 +33,8 @@ class CsvIngest(MicroBatchJob):
         append_batch(self._table, stack([data, headers]), batch_no)
 
     def rows(self) -> DataFrame:
-        return self._table.read().where("kind = 'accepted'").drop("kind", "batch_no", *REPAIR_COLUMNS)
+        accepted = self._table.read().where("kind = 'accepted'")
+        return accepted.drop("kind", "batch_no", *REPAIR_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         return rejected_lines(self._table.read().where("kind = 'rejected'"))
@@ -73,7 +74,10 @@ class HistoryMerge(MicroBatchJob):
         append_batch(self.set_aside, unusable(batch), batch_no)
 
         rows = usable(batch).withColumn("week", F.trunc("dt", "week"))
-        files = [F.min("file_day").alias("first_file_day"), F.max("file_day").alias("last_file_day")]
+        files = [
+            F.min("file_day").alias("first_file_day"),
+            F.max("file_day").alias("last_file_day"),
+        ]
         merged = merge_copies(rows, within=["week"], also=files).drop("conflicting")
         if self._history.exists():
             weeks = rows.agg(F.collect_set("week")).first()[0]

@@ -46,7 +46,7 @@ class DeliveryMonitor:
 
 
 class CoverageMonitor:
-    """Counts, over sliding windows of ``dt``, the disks that report and those that never miss a day.
+    """Counts, over sliding windows of ``dt``, the disks that report at all and every day.
 
     The state is one small bitmap of days per open window and disk, so repeats need no separate
     removal. A row may be as late as the lookback, and the watermark closes a window after that.
