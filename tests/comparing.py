@@ -1,12 +1,19 @@
 """Comparing query results with their SQL definitions, and with each other."""
 
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from platterwatch.plans.catalog import all_queries
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -17,8 +24,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _sorted(table: pa.Table) -> pa.Table:
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     """By the exact columns first, so that rounding cannot change the order of different keys."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     keys = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in keys])
@@ -26,9 +34,7 @@ def _sorted(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; floats may differ by rounding."""
-    actual, expected = (
-        _sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected)
-    )
+    actual, expected = _sorted(actual), _sorted(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for name in actual.column_names:
@@ -44,3 +50,34 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             )
         else:
             assert got == wanted, f"{name} differs"
+
+
+def sql_definitions() -> dict[str, str]:
+    """The SQL definition of each query that has one, found beside its topic module."""
+    definitions = {}
+    for name, query in all_queries().items():
+        if find_spec(module := f"{query.__module__}_sql"):
+            definitions[name] = getattr(import_module(module), name.upper(), None)
+    return {name: sql for name, sql in definitions.items() if sql}
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The ROC area by its definition, over all pairs of a positive and a negative row."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (1 + np.sign(scores[labels == 1, None] - scores[labels == 0]).mean()) / 2
+
+
+@contextmanager
+def running_side_by_side(
+    spark: SparkSession, runs: Iterable[tuple[str, str]]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """The coming result of each (query name, data folder). Small queries mostly wait on Spark."""
+
+    def result(name: str, data_dir: str) -> pa.Table:
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {run: pool.submit(result, *run) for run in runs}
+    finally:
+        pool.shutdown(cancel_futures=True)
