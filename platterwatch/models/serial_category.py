@@ -16,6 +16,7 @@ from platterwatch.models.boosting import Boosting, TrainingSet
 from platterwatch.models.members import ModelStore
 from platterwatch.models.scoring import probabilities
 from platterwatch.models.training import train_members
+from platterwatch.operators.joins import look_up
 from platterwatch.schema import DISK, NUMERIC_INPUTS
 from platterwatch.sources.scratch import materialize, transient_scratch
 from platterwatch.sources.tables import Revisions
@@ -34,7 +35,7 @@ def _counts(features: DataFrame, *keys: str) -> DataFrame:
 
 
 def _rate(positives: Column, rows: Column) -> Column:
-    return F.when(rows > 0, positives / (rows + SMOOTHING_ROWS)).alias("serial_rate")
+    return (positives / (rows + SMOOTHING_ROWS)).alias("serial_rate")
 
 
 def serial_rates(features: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ def serial_rates(features: DataFrame) -> DataFrame:
 
 
 def with_serial_rate(features: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add the saved rate for scoring. It is null for a serial that training never saw."""
-    return features.join(rates, "serial_no", "left")
+    """Add the saved rate for scoring. A serial that training never saw has no failures: 0."""
+    return look_up(features, rates, ["serial_no"]).fillna({"serial_rate": 0.0})
 
 
 def with_cross_fitted_rate(features: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def with_cross_fitted_rate(features: DataFrame) -> DataFrame:
 
     rate = _rate(in_other_folds("positives"), in_other_folds("rows"))
     rates = _counts(folded, "fold").select("serial_no", "fold", rate)
-    return folded.join(rates, ["serial_no", "fold"], "left").drop("fold")
+    return look_up(folded, rates, ["serial_no", "fold"]).fillna({"serial_rate": 0.0}).drop("fold")
 
 
 class SerialCategoryModel:

@@ -28,15 +28,15 @@ _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line: its ``header_no`` and its ``names``.
 
-    Archives need not number from 1. A pass over the numbers alone finds how far the headers can
-    lie, so that the scan can skip the text of nearly all other lines.
+    Archives need not number from 1. A pass over the numbers alone finds where the headers lie,
+    so that the scan can skip the text of nearly all other lines.
     """
-    starts = lines.groupBy("file_path").agg(F.min("line_no").alias("start"))
-    candidates = lines.where(F.col("line_no") <= starts.agg(F.max("start")).first()[0])
-    return candidates.groupBy("file_path").agg(
-        F.min("line_no").alias("header_no"),
-        F.split(F.min_by("line_text", "line_no"), ",").alias("names"),
-    )
+    starts = lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+    lowest, highest = starts.agg(F.min("line_no"), F.max("line_no")).first()
+    first = lines.where(F.col("line_no").between(lowest, highest))
+    if lowest != highest:
+        first = first.join(starts, ["file_path", "line_no"], "left_semi")
+    return first.selectExpr("file_path", "line_no as header_no", "split(line_text, ',') as names")
 
 
 def _bind(lines: DataFrame, columns: Sequence[str], per_file: dict[str, Column]) -> DataFrame:

@@ -149,7 +149,8 @@ def test_model_store_reload(result, scored):
 def test_train_with_serial_category(result, windows):
     holdout, train = (rows for _, rows in result.groupby("dataset"))
     assert_same(train, windows[0], "label", "serial_no")
-    known = holdout.serial_no.isin(train.serial_no.dropna())
-    assert (holdout.serial_rate.notna() == known).all()
+    failed_before = holdout.serial_no.isin(train.serial_no[train.label == 1].dropna())
+    assert (holdout.serial_rate[failed_before] > 0).all()
+    assert (holdout.serial_rate[~failed_before] == 0).all()
     assert holdout.groupby("serial_no").serial_rate.nunique().max() == 1
     assert pairwise_auc(holdout.label, holdout.probability) > 0.9
