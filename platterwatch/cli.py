@@ -68,6 +68,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         _windows(args),
         _days(args),
         grid=args.setting or GRID,
+        positives_only=args.positives_only,
         train=not args.skip_training,
         voters=args.voters,
     )
@@ -171,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         of[command].add_argument(
             "--setting", type=setting, action="append", metavar="RATE,TREES,LEAVES"
         )
+        of[command].add_argument("--positives-only", type=numbers, default=(), metavar="yyyyMM,..")
     for command in (run, score):
         of[command].add_argument("--export", required=True, help="folder for the alert files")
     for command in (score, watch):
@@ -178,7 +180,6 @@ def _parser() -> argparse.ArgumentParser:
 
     of[run].add_argument("--skip-training", action="store_true", help="use the saved members")
     of[stage].add_argument("--relabel", action="store_true", help="also update the stored months")
-    of[train].add_argument("--positives-only", type=numbers, default=(), metavar="yyyyMM,..")
     of[watch].add_argument("--landing", required=True, help="folder in which daily files arrive")
     of[watch].add_argument("--every", help="such as '10 minutes'; default: catch up and end")
 

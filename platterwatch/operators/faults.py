@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.dates import period_of
 from platterwatch.functions.identity import has_complete_key
 from platterwatch.functions.labels import failure_label, is_after_fault
+from platterwatch.operators.joins import look_up
 from platterwatch.operators.readings import stack
 from platterwatch.schema import DISK
 from platterwatch.settings import HORIZON_DAYS
@@ -37,16 +38,24 @@ def first_filed_faults(fault_log: DataFrame) -> DataFrame:
     )
 
 
-def with_fault_time(rows: DataFrame, fault_log: DataFrame) -> DataFrame:
-    """Add each row's ``fault_time``, null for a healthy disk."""
-    return rows.join(first_filed_faults(fault_log).select(*DISK, "fault_time"), DISK, "left")
+def fault_dates(fault_log: DataFrame) -> DataFrame:
+    """Each reported disk with the ``fault_time`` that labels it."""
+    return first_filed_faults(fault_log).select(*DISK, "fault_time")
+
+
+def with_fault_time(disk_days: DataFrame, fault_log: DataFrame) -> DataFrame:
+    """Add ``fault_time``, null for a healthy disk, to rows with no more than a few per disk-day.
+
+    Such rows have no hot key, and a plain join keeps their partitioning. Raw rows need `look_up`.
+    """
+    return disk_days.join(fault_dates(fault_log), DISK, "left")
 
 
 def label_until_fault(
-    rows: DataFrame, fault_log: DataFrame, horizon_days: int = HORIZON_DAYS
+    disk_days: DataFrame, fault_log: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Add ``fault_time`` and ``label``, and drop what a disk logged after its fault."""
-    alive = with_fault_time(rows, fault_log).where(~is_after_fault())
+    alive = with_fault_time(disk_days, fault_log).where(~is_after_fault())
     return alive.withColumn("label", failure_label(horizon_days))
 
 
@@ -69,7 +78,7 @@ def tags_by_fault_day(fault_log: DataFrame) -> DataFrame:
 
 def with_fault_tags(rows: DataFrame, fault_log: DataFrame) -> DataFrame:
     """Each row once per fault date of its serial and model, whatever the manufacturer."""
-    return rows.join(tags_by_fault_day(fault_log), ["serial_number", "model"], "left")
+    return look_up(rows, tags_by_fault_day(fault_log), ["serial_number", "model"])
 
 
 def latest_sightings(last_seen: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def training_features(
 
 
 def scoring_features(
-    daily_rows: DataFrame,
+    deliveries: DataFrame,
     days: DayRange,
     registry: DataFrame,
     holidays: Sequence[date],
@@ -87,9 +87,10 @@ def scoring_features(
 ) -> DataFrame:
     """All model inputs for each of ``days``, as they were known on that day.
 
-    A day looks back over one more file than its longest lag.
+    ``deliveries`` come from `merge_deliveries`. A day looks back over one more file than its
+    longest lag.
     """
-    trends = slopes_as_delivered(daily_rows, days, lags, max(lags) + 1, derived)
+    trends = slopes_as_delivered(deliveries, days, lags, max(lags) + 1, derived)
     return _with_context(trends, registry, holidays)
 
 

@@ -1,5 +1,6 @@
 """Joining raw rows, where one key may hold a large share of them, to a table of lookups."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,26 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
+# The most frequent keys are weighed for salting. No other can hold over 1/500 of the rows.
+FREQUENT_KEYS = 500
+
 _ROW_BYTES = 48
 _FIELD_BYTES = 16
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to ``table``: by broadcast if it is measured to be small, else salted.
+
+    A plain join does neither reliably. The planner overestimates whatever was filtered or
+    aggregated from something large, and adaptive execution does not split a hot key when the table
+    is itself an aggregate. A session with broadcast joins switched off always gets the salted join.
+    """
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if allowed and _size_in_memory(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return _salted_join(rows, table, keys, how)
+
+
 def _size_in_memory(table: DataFrame) -> int:
     """A generous estimate for a table of scalars and arrays of numbers."""
     size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns))
@@ -22,15 +39,22 @@ def _size_in_memory(table: DataFrame) -> int:
     return table.agg(F.zeroifnull(F.sum(size))).first()[0]
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` without shuffling them, if the table is measured to be small.
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread each hot key over as many tasks as it would fill, and copy its lookups to each.
 
-    The planner overestimates whatever was filtered or aggregated from something large, and would
-    shuffle the rows before finding out. A table that really is too large is joined by shuffle, and
-    adaptive execution splits the partitions of hot keys. It can only do so if the next step does
-    not group by the same keys. A session with broadcast joins switched off always shuffles.
+    A sketch finds the hot keys in one pass over the key columns. The salt comes from a row's input
+    partition, which separates even identical rows and is the same when a task is run again.
     """
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if allowed and _size_in_memory(table) <= MAX_BROADCAST_BYTES:
-        table = F.broadcast(table)
-    return rows.join(table, list(keys), how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    most_frequent = F.call_function("approx_top_k", digest, F.lit(FREQUENT_KEYS))
+    total, frequent = rows.agg(F.count("*"), most_frequent).first()
+    of_hot_keys = [
+        F.when(digest == hot, math.ceil(count * tasks / total))
+        for hot, count in frequent
+        if count * tasks > total
+    ]
+    salts = F.coalesce(*of_hot_keys, F.lit(1))
+    copied = table.withColumn("key_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = rows.withColumn("key_salt", F.spark_partition_id() % salts)
+    return spread.join(copied, [*keys, "key_salt"], how).drop("key_salt")

@@ -93,6 +93,11 @@ def merge_copies(
     )
 
 
+def merge_deliveries(daily_rows: DataFrame) -> DataFrame:
+    """What each daily file says about each disk-day: `merge_copies` within a ``file_day``."""
+    return merge_copies(daily_rows, within=["file_day"])
+
+
 def trusted_readings(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One reading per disk-day of usable rows: copies count once, conflicting days are dropped."""
     merged = merge_copies(rows, within)

@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platterwatch.functions.attributes import log_scaled
-from platterwatch.operators.readings import merge_copies
 from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, RAW_COUNTERS, SERIAL_FIRST
 from platterwatch.settings import LOOKBACK_DAYS, SLOPE_LAGS, DayRange
 
 
+def _by_date(within: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*SERIAL_FIRST, *within).orderBy("day_no")
+
+
 def _days_earlier(days: int, within: Sequence[str] = ()) -> WindowSpec:
     """The frame of the same disk's rows dated exactly ``days`` earlier."""
-    return Window.partitionBy(*SERIAL_FIRST, *within).orderBy("day_no").rangeBetween(-days, -days)
+    return _by_date(within).rangeBetween(-days, -days)
 
 
 def _packed(readings: DataFrame) -> DataFrame:
@@ -27,10 +30,8 @@ def _packed(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"day_no": F.unix_date("dt"), "values": values}).drop(*ATTRIBUTES)
 
 
-def _unpack_with_slopes(
-    rows: DataFrame, keep: Sequence[str], lags: Sequence[int], only_if: str = "true"
-) -> DataFrame:
-    """Attributes and slopes from the structs ``values`` and ``back_<lag>``.
+def _unpack_with_slopes(rows: DataFrame, keep: Sequence[str], lags: Sequence[int]) -> DataFrame:
+    """Attributes and slopes from the structs ``values`` and, if ``comparable``, ``back_<lag>``.
 
     A slope is the mean of the differences to each lag, not divided by the lag, and null as soon as
     one of the values is. Training, scoring and streaming all end in this one definition.
@@ -39,7 +40,7 @@ def _unpack_with_slopes(
     def slope(name: str) -> str:
         earlier = " + ".join(f"back_{lag}.{name}" for lag in lags)
         mean_change = f"(values.{name} * {len(lags)} - ({earlier})) / {len(lags)}"
-        return f"if({only_if}, {mean_change}, null) as {name}_slope"
+        return f"if(comparable, {mean_change}, null) as {name}_slope"
 
     return rows.selectExpr(*keep, "values.*", *map(slope, ATTRIBUTES))
 
@@ -66,14 +67,21 @@ def with_slopes(
     others = [name for name in readings.columns if name not in ATTRIBUTES]
     # Partitioned by disk alone, the result can join per-disk tables without another shuffle.
     by_disk = _packed(log_scale_counters(readings)).repartition(*SERIAL_FIRST)
-    lagged = by_disk.withColumns(
-        {f"back_{lag}": F.first("values").over(_days_earlier(lag, within)) for lag in lags}
-    )
+    if max(lags) == len(lags):
+        # Every day back to the longest lag is needed, so counting rows, which is cheaper, will do.
+        by_date = _by_date(within)
+        earlier = {f"back_{lag}": F.lag("values", lag).over(by_date) for lag in lags}
+        comparable = F.col("day_no") - F.lag("day_no", len(lags)).over(by_date) == len(lags)
+    else:
+        frames = {f"back_{lag}": _days_earlier(lag, within) for lag in lags}
+        earlier = {name: F.first("values").over(frame) for name, frame in frames.items()}
+        comparable = F.lit(True)
+    lagged = by_disk.withColumns(earlier | {"comparable": comparable})
     return _unpack_with_slopes(lagged, others, lags)
 
 
 def slopes_as_delivered(
-    daily_rows: DataFrame,
+    deliveries: DataFrame,
     days: DayRange,
     lags: Sequence[int] = SLOPE_LAGS,
     lookback_days: int = LOOKBACK_DAYS,
@@ -83,16 +91,15 @@ def slopes_as_delivered(
 
     A day sees its own file and the ``lookback_days`` before it, so whether an earlier disk-day is
     present, or conflicts, depends on who is asking. Rather than copy every row into each day's
-    batch, this keeps one row per disk-day and file and lets each lag's window frame pick out the
+    batch, this takes the rows of `merge_deliveries` and lets each lag's window frame pick out the
     files in its view. ``derived`` adds columns computed from the untransformed attributes.
     """
     derived = derived or {}
-    in_reach = daily_rows.withColumn("delay", F.datediff("file_day", "dt")).where(
+    in_reach = deliveries.withColumn("delay", F.datediff("file_day", "dt")).where(
         days.reaching_back(lookback_days).holds("file_day")
         & days.reaching_back(max(lags)).holds("dt")
         & F.col("delay").between(-lookback_days, max(lags))
     )
-    deliveries = merge_copies(in_reach, within=["delay"]).withColumns(derived)
 
     def in_view(column: str, lag: int) -> Column:
         return F.expr(f"if(delay >= {lag - lookback_days} and delay <= {lag}, {column}, null)")
@@ -106,12 +113,12 @@ def slopes_as_delivered(
         return F.max_by("values", in_view("delay", lag)).over(_days_earlier(lag))
 
     is_latest_copy = F.col("delay") == F.max(in_view("delay", 0)).over(_days_earlier(0))
-    lagged = _packed(log_scale_counters(deliveries)).withColumns(
-        {"is_reading": agrees(0) & is_latest_copy, "lags_agree": reduce(and_, map(agrees, lags))}
+    lagged = _packed(log_scale_counters(in_reach.withColumns(derived))).withColumns(
+        {"is_reading": agrees(0) & is_latest_copy, "comparable": reduce(and_, map(agrees, lags))}
         | {f"back_{lag}": latest_values(lag) for lag in lags}
     )
     readings = lagged.where(F.col("is_reading") & days.holds("dt"))
-    return _unpack_with_slopes(readings, [*DISK_DAY, *derived], lags, only_if="lags_agree")
+    return _unpack_with_slopes(readings, [*DISK_DAY, *derived], lags)
 
 
 def gaps_between(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from platterwatch.operators.faults import label_until_fault
 from platterwatch.operators.features import scoring_features, training_features, window_readings
-from platterwatch.operators.readings import trusted_readings, usable
+from platterwatch.operators.readings import merge_deliveries, trusted_readings, usable
 from platterwatch.operators.registry import extended, known_disks, scoring_sightings
 from platterwatch.settings import SCORING_DAYS, TRAINING_WINDOWS, Windows, periods_of
 from platterwatch.sources.fleet import Fleet, ParquetFleet
@@ -49,7 +49,7 @@ def scoring_rows(fleet: Fleet, derived: dict[str, Column] | None = None) -> Data
     """The model inputs of all scoring days, as `ScoringJob.features` gives them."""
     rows = usable(fleet.daily_rows(SCORING_DAYS.with_lookback()))
     registry = extended(known_disks(fleet.first_use), scoring_sightings(rows, SCORING_DAYS))
-    return scoring_features(rows, SCORING_DAYS, registry, fleet.holidays, derived)
+    return scoring_features(merge_deliveries(rows), SCORING_DAYS, registry, fleet.holidays, derived)
 
 
 def held_out_rows(fleet: Fleet, derived: dict[str, Column] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from platterwatch.jobs.scoring import ScoringJob
 from platterwatch.jobs.training import TrainingJob
 from platterwatch.operators.faults import label_until_fault
 from platterwatch.operators.features import category_codes, with_calendar, with_feature_vector
-from platterwatch.operators.readings import logged_disk_days, usable
+from platterwatch.operators.readings import logged_disk_days, merge_deliveries, usable
 from platterwatch.operators.trends import lagged_values, slopes_as_delivered, with_slopes
 from platterwatch.plans import common
 from platterwatch.schema import ATTRIBUTES, DISK_DAY, RAW_COUNTERS
@@ -38,7 +38,7 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes for the models and serials of the early window, and the scoring values they miss."""
     fleet = ParquetFleet(spark, data_dir)
     training = common.readings_by_window(fleet, common.EARLY_WINDOW)
-    scoring = slopes_as_delivered(usable(fleet.daily_rows()), SCORING_DAYS)
+    scoring = slopes_as_delivered(merge_deliveries(usable(fleet.daily_rows())), SCORING_DAYS)
     return category_codes(label_until_fault(training, fleet.fault_log), scoring)
 
 

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterwatch.jobs.staging import StagedMonths, account_for_rows
+from platterwatch.jobs.staging import StagedMonths, account_for_rows, with_label_and_status
 from platterwatch.operators import faults
-from platterwatch.operators.readings import usable
+from platterwatch.operators.joins import look_up
 from platterwatch.schema import DISK, DISK_DAY
 from platterwatch.settings import TRAINING_PERIODS, TRAINING_WINDOWS
 from platterwatch.sources.fleet import ParquetFleet
@@ -36,8 +36,9 @@ def concat_fault_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_fault_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row beside each fault date, with its tags, of its serial and model."""
     fleet = ParquetFleet(spark, data_dir)
-    rows = faults.label_until_fault(usable(fleet.monthly_rows(TRAINING_PERIODS)), fleet.fault_log)
-    tagged = faults.with_fault_tags(rows, fleet.fault_log)
+    rows = look_up(fleet.monthly_rows(TRAINING_PERIODS), faults.fault_dates(fleet.fault_log), DISK)
+    staged = with_label_and_status(rows).where("status = 'kept'")
+    tagged = faults.with_fault_tags(staged, fleet.fault_log)
     return tagged.select("period", *DISK_DAY, "label", "fault_time_1", "tag")
 
 

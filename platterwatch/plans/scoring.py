@@ -1,4 +1,4 @@
-"""Queries that score with the fleet's ready-made ensemble and judge the outcome."""
+"""Queries that score with the fleet's ready-made ensemble and measure the outcome."""
 
 from datetime import date
 

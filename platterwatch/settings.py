@@ -28,7 +28,7 @@ class DayRange:
 
     def reaching_back(self, days: int) -> "DayRange":
         """The same range, begun ``days`` earlier."""
-        return DayRange(self.first - timedelta(days), self.last)
+        return DayRange(date.fromordinal(max(1, self.first.toordinal() - days)), self.last)
 
     def until(self, day: date) -> "DayRange":
         """The part of the range up to and including ``day``."""

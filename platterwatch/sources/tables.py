@@ -46,6 +46,11 @@ class Revisions:
         self._records.write_text(draft, json.dumps(record))
         self._records.move_in(self._records / draft, f"{self.count() + 1:08d}.json")
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished writes, which may be cleared while no job uses the table."""
+        in_use = json.dumps(self.latest())
+        return [self.root / name for name in self.root.names("write=*") if name not in in_use]
+
     @staticmethod
     def new_folder_name() -> str:
         """Shaped like a partition, so that one scan can span the folders of several writes."""

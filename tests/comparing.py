@@ -1,6 +1,6 @@
 """Comparing query results with their SQL definitions, and with each other."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import import_module
@@ -69,15 +69,15 @@ def pairwise_auc(labels, scores) -> float:
 
 @contextmanager
 def running_side_by_side(
-    spark: SparkSession, runs: Iterable[tuple[str, str]]
-) -> Iterator[dict[tuple[str, str], Future]]:
-    """The coming result of each (query name, data folder). Small queries mostly wait on Spark."""
+    runs: dict[Hashable, tuple[str, SparkSession, str]],
+) -> Iterator[dict[Hashable, Future]]:
+    """The coming results of (query name, session, data folder). Small queries mostly wait."""
 
-    def result(name: str, data_dir: str) -> pa.Table:
+    def result(name: str, spark: SparkSession, data_dir: str) -> pa.Table:
         return all_queries()[name](spark, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(5)
     try:
-        yield {run: pool.submit(result, *run) for run in runs}
+        yield {key: pool.submit(result, *run) for key, run in runs.items()}
     finally:
         pool.shutdown(cancel_futures=True)

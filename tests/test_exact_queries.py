@@ -16,17 +16,29 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    selected = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
-    runs = [(case["name"], request.getfixturevalue(case["data"])) for case in selected]
-    with running_side_by_side(spark, runs) as coming:
+def shuffling_spark(spark):
+    """A session that takes the paths of a fleet too large for any broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def results(request):
+    runs = {}
+    for test in request.session.items:
+        if test.module is request.module:
+            case, fixture = test.callspec.params, request.getfixturevalue
+            runs[test.name] = case["name"], fixture(case["session"]), fixture(case["data"])
+    with running_side_by_side(runs) as coming:
         yield coming
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-@pytest.mark.parametrize("data", ["toy_dir", "sample_dir", "empty_dir"])
-def test_query_equals_its_definition(request, results, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(results[name, data_dir].result(), run_sql(DEFINITIONS[name], data_dir))
+@pytest.mark.parametrize(
+    ("data", "session"),
+    [("toy_dir", "shuffling_spark"), ("sample_dir", "spark"), ("empty_dir", "spark")],
+)
+def test_query_equals_its_definition(request, results, name, data, session):
+    expected = run_sql(DEFINITIONS[name], request.getfixturevalue(data))
+    assert_same_rows(results[request.node.name].result(), expected)

@@ -10,6 +10,7 @@ from platterwatch.operators.readings import usable
 from platterwatch.plans import common
 from platterwatch.plans.catalog import all_queries
 from platterwatch.sources.csv_parsing import check_monthly_logs
+from tests.comparing import assert_same_rows
 
 # HotSpot interprets methods above this many bytes, at about a fifth of the speed.
 LARGEST_COMPILED_METHOD = 8000
@@ -80,17 +81,17 @@ def test_a_lookup_is_broadcast_only_if_measured_small(spark, monkeypatch, config
         assert join in plan_of(joins.look_up(spark.range(1000), table, ["id"]))
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_shuffled(spark, configure):
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    configure(NO_BROADCASTS | scaled_down)
-    rows = spark.range(0, 150_000, numPartitions=12).selectExpr(
-        "if(id % 3 = 0, 0, id) as disk", "xxhash64(id) as payload"
+@pytest.mark.parametrize("hot_key", ["0", "null"])
+def test_a_hot_key_is_spread_when_the_lookup_is_shuffled(spark, configure, hot_key):
+    rows = spark.range(0, 30_000, numPartitions=24).selectExpr(
+        f"if(id % 3 = 0, {hot_key}, id) as disk"
     )
-    joined = joins.look_up(rows, spark.range(1000).selectExpr("id as disk", "id as fact"), ["disk"])
-    tasks = joined.select("*", F.spark_partition_id().alias("task")).toArrow().to_pandas().task
-    assert tasks.value_counts(normalize=True).max() < 0.1
+    table = spark.range(2000).groupBy(F.expr("int(id div 2) as disk")).count()
+    expected = rows.join(table, "disk", "left").toArrow()
+
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "64"})
+    joined = joins.look_up(rows, table, ["disk"])
+    placed = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(placed.drop_columns("task"), expected)
+    assert placed["task"].to_pandas().value_counts(normalize=True).max() < 0.1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platterwatch.operators.bounded import collect_bounded
 from platterwatch.sources import scratch
 from platterwatch.sources.exports import TELEMETRY_ORDER, AlertExport, export_in_order
-from platterwatch.sources.tables import PartitionedTable, SnapshotTable
+from platterwatch.sources.tables import PartitionedTable, Revisions, SnapshotTable
 from tests.frames import X, daily_rows, day, logged, values
 
 
@@ -50,8 +50,10 @@ def test_a_snapshot_can_be_replaced_by_something_made_from_it(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(3))
+    superseded = [str(folder) for folder in tmp_path.glob("write=*")]
     table.replace(table.read().selectExpr("id * 2 as id"))
     assert values(table.read(), "id") == [(0,), (2,), (4,)]
+    assert Revisions(spark, str(tmp_path)).unused_folders() == superseded
 
 
 def test_only_transient_scratch_is_removed(spark, tmp_path):

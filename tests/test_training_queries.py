@@ -10,21 +10,18 @@ from tests.comparing import pairwise_auc, run_sql, running_side_by_side, sql_def
 from tests.frames import day
 
 
-def query_under(test: pytest.Item) -> str:
-    return test.name.removeprefix("test_")
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, toy_dir):
     tests = [item for item in request.session.items if item.module is request.module]
-    with running_side_by_side(spark, [(query_under(test), toy_dir) for test in tests]) as coming:
+    runs = {test.name: (test.name.removeprefix("test_"), spark, toy_dir) for test in tests}
+    with running_side_by_side(runs) as coming:
         yield coming
 
 
 @pytest.fixture
-def result(request, results, toy_dir) -> pd.DataFrame:
+def result(request, results) -> pd.DataFrame:
     """The result of the query that the test is named after."""
-    return results[query_under(request.node), toy_dir].result().to_pandas()
+    return results[request.node.name].result().to_pandas()
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from platterwatch.operators.readings import check_rows, trusted_readings
+from platterwatch.operators.readings import check_rows, merge_deliveries, trusted_readings
 from platterwatch.operators.trends import slopes_as_delivered, with_slopes
 from platterwatch.settings import DayRange
 from tests.frames import X, daily_rows, day, logged, table, values
@@ -72,6 +72,6 @@ def test_one_pass_equals_settling_day_by_day(spark, histories):
         ]
         rows += [logged(disk, on, file, smart_1_normalized=value) for on, file, value in deliveries]
         expected += [(number, *reading) for reading in day_by_day(deliveries, days)]
-    found = slopes_as_delivered(daily_rows(spark, rows), days)
+    found = slopes_as_delivered(merge_deliveries(daily_rows(spark, rows)), days)
     columns = "model", "dt", "smart_1_normalized", "smart_1_normalized_slope"
     assert values(found, *columns) == expected
