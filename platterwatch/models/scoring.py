@@ -46,13 +46,14 @@ def _to_numpy(names: Sequence[str], arrays: Sequence[pa.Array]) -> _Columns:
     return {name: array.to_numpy(zero_copy_only=False) for name, array in zip(names, arrays)}
 
 
-def _used_inputs(members: Ensemble) -> list[str]:
+def used_inputs(members: Ensemble) -> list[str]:
+    """The columns that at least one split looks at."""
     nodes = (node for member in members for tree in member.trees for node in tree)
     return sorted({node.feature for node in nodes if node.feature is not None})
 
 
 def _per_member(members: Ensemble, link: Callable[[np.ndarray], np.ndarray]) -> Column:
-    inputs = _used_inputs(members)
+    inputs = used_inputs(members)
 
     @F.arrow_udf("array<double>")
     def sum_leaves(*arrays: pa.Array) -> pa.Array:
@@ -94,31 +95,14 @@ def one_row_per_member(rows: DataFrame, members: Ensemble, array: str, name: str
     ).drop(array, "member_at")
 
 
-def tally_rounds(labelled: DataFrame, members: Ensemble, first_round: int = 1) -> DataFrame:
-    """Count ``positives`` and ``negatives`` by member, ``round_no`` and the ``score`` so far.
-
-    Rows that share their leaves share their score, so every batch is counted up before it leaves
-    Python instead of being multiplied by the number of trees.
-    """
-    inputs = _used_inputs(members)
-    names = ["member_no", "round_no", "score", "positives", "negatives"]
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = _to_numpy(batch.schema.names, batch.columns)
-            failing = np.flatnonzero(columns["label"])
-            for member in members:
-                total, tallies = np.zeros(batch.num_rows), []
-                for round_no, tree in enumerate(member.trees, start=1):
-                    total += _leaf_values(tree, columns)
-                    if round_no < first_round:
-                        continue
-                    scores, rows = np.unique(total, return_counts=True)
-                    hits = np.bincount(scores.searchsorted(total[failing]), minlength=len(scores))
-                    owner = np.full(len(scores), member.member_no, dtype=np.int64)
-                    rounds = np.full(len(scores), round_no, dtype=np.int32)
-                    tallies.append((owner, rounds, scores, hits, rows - hits))
-                yield pa.record_batch([np.concatenate(part) for part in zip(*tallies)], names)
-
-    schema = "member_no bigint, round_no int, score double, positives bigint, negatives bigint"
-    return labelled.selectExpr("label", *inputs).mapInArrow(tally, schema)
+def scores_by_round(
+    batch: pa.RecordBatch, members: Ensemble, first_round: int = 1
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Inside a task: each member's number, a round, and the batch's log-odds after that round."""
+    columns = _to_numpy(batch.schema.names, batch.columns)
+    for member in members:
+        total = np.zeros(batch.num_rows)
+        for round_no, tree in enumerate(member.trees, start=1):
+            total = total + _leaf_values(tree, columns)
+            if round_no >= first_round:
+                yield member.member_no, round_no, total

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 * 2**20
@@ -15,15 +15,20 @@ _ROW_BYTES = 48
 _FIELD_BYTES = 16
 
 
+def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether that much may go to every executor. Never in a session with broadcasts turned off."""
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not turned_off and size_in_bytes <= MAX_BROADCAST_BYTES
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table``: by broadcast if it is measured to be small, else salted.
 
     A plain join does neither reliably. The planner overestimates whatever was filtered or
     aggregated from something large, and adaptive execution does not split a hot key when the table
-    is itself an aggregate. A session with broadcast joins switched off always gets the salted join.
+    is itself an aggregate.
     """
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if allowed and _size_in_memory(table) <= MAX_BROADCAST_BYTES:
+    if may_broadcast(rows.sparkSession, _size_in_memory(table)):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, keys, how)
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from platterwatch.jobs.scoring import ScoringJob
 from platterwatch.models import evaluation, voting
 from platterwatch.models.boosting import PATIENCE
+from platterwatch.models.learning_curves import rounds_worth_keeping
 from platterwatch.models.members import Ensemble, ModelStore, load_members
-from platterwatch.models.scoring import with_probabilities
+from platterwatch.models.scoring import used_inputs, with_probabilities
 from platterwatch.operators import alerts
 from platterwatch.plans import common
 from platterwatch.settings import SCORING_DAYS, DayRange
@@ -113,8 +114,8 @@ def member_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each member's trees are worth keeping, judged on the early window."""
     fleet, members = _open(spark, data_dir)
-    rows = common.training_rows(fleet, common.EARLY_WINDOW)
-    return evaluation.rounds_worth_keeping(rows, members, PATIENCE)
+    rows = common.training_rows(fleet, common.EARLY_WINDOW).select("label", *used_inputs(members))
+    return rounds_worth_keeping(materialize(rows, "training"), members, PATIENCE)
 
 
 def member_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from platterwatch.models.evaluation import early_stop
+from platterwatch.models.learning_curves import auc_by_round, early_stop
+from platterwatch.models.members import Member, Node
 from platterwatch.operators.bounded import small_table
 from platterwatch.operators.ordering import running_totals
 from platterwatch.operators.ranking import rank_quality, tally_labels
@@ -41,6 +42,31 @@ def test_area_and_best_cut_equal_brute_force(spark):
     assert [found[group].auc for group in ("tied", "healthy", "failing")] == [0.5, None, None]
 
 
+def stump(threshold: float, above: float) -> list[Node]:
+    return [Node("x", threshold, True, 1, 2), Node(leaf_value=0.0), Node(leaf_value=above)]
+
+
+def test_areas_by_round_are_the_same_with_and_without_a_broadcast(spark, configure):
+    rows = spark.range(0, 900, numPartitions=5).selectExpr(
+        "nullif(id % 11, 3) as x", "int(id % 11 + id % 7 > 12) as label"
+    )
+    steps = {4: [(8, 1.0), (5, 0.5), (9, -2.0), (1, 0.0)], 2: [(6, 0.25), (7, 0.25)]}
+    members = [Member(number, [stump(*step) for step in own]) for number, own in steps.items()]
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    broadcast = values(auc_by_round(rows, members, first_round=2), "member_no", "round_no", "auc")
+    assert auc_by_round(rows.where("label = 1"), members).isEmpty()
+    assert auc_by_round(rows.where("label = 0"), members).isEmpty()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = values(auc_by_round(rows, members, first_round=2), "member_no", "round_no", "auc")
+
+    assert broadcast == shuffled
+    assert [row[:2] for row in broadcast] == [(2, 2), (4, 2), (4, 3), (4, 4)]
+    plain = rows.toArrow().to_pandas()
+    for number, round_no, auc in broadcast:
+        scores = sum((plain.x > threshold) * above for threshold, above in steps[number][:round_no])
+        assert auc == pytest.approx(pairwise_auc(plain.label, scores), abs=1e-12)
+
+
 @pytest.mark.parametrize(
     ("aucs", "best_and_stop"),
     [
