@@ -101,7 +101,9 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score daily files as they arrive."""
     fleet = _fleet(spark, args)
     decide = vote_with(_voters(spark, fleet, args))
-    job = DailyAlerts(spark, args.state, _days(args), fleet.first_use, fleet.holidays, decide)
+    job = DailyAlerts(
+        spark, args.state, _days(args), fleet.first_use, fleet.holidays, decide, args.wait_days
+    )
     if args.csv:
         feed = daily_csv_feed(SiteFolders(spark, args.landing, _file_names(args)))
     else:
@@ -182,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     of[stage].add_argument("--relabel", action="store_true", help="also update the stored months")
     of[watch].add_argument("--landing", required=True, help="folder in which daily files arrive")
     of[watch].add_argument("--every", help="such as '10 minutes'; default: catch up and end")
+    of[watch].add_argument("--wait-days", type=int, default=0, help="for sites that deliver late")
 
     queries = all_queries()
     of[query].add_argument("name", choices=queries, metavar="name")

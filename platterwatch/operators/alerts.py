@@ -80,6 +80,41 @@ def accuracy_by_model(labelled_votes: DataFrame) -> DataFrame:
     return counts.withColumns({"alert_precision": precision, "alert_recall": recall, "f1": f1})
 
 
+def accuracy_by_quorum(labelled_votes: DataFrame, member_count: int) -> DataFrame:
+    """For each number of votes that an alert could require, the rows and disks it would flag.
+
+    Rows are counted by their votes and disks by their highest, and each count then goes to all the
+    quorums that it reaches.
+    """
+    disk = Window.partitionBy(SERIAL_FIRST)
+    is_highest = F.col("voting") == F.max("voting").over(disk)
+    is_highest_true = F.col("voting") == F.expr("max(if(positives > 0, voting, null))").over(disk)
+    counts = {
+        "alert_rows": F.sum("rows"),
+        "true_alert_rows": F.sum("positives"),
+        "alerted_disks": F.count_if("is_highest"),
+        "caught_disks": F.count_if("is_highest_true"),
+    }
+    by_votes = (
+        labelled_votes.groupBy(*DISK, "voting")
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
+        .withColumns({"is_highest": is_highest, "is_highest_true": is_highest_true})
+        .groupBy(F.col("voting").alias("quorum"))
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
+    with_more_votes = Window.orderBy(F.desc("quorum"))
+    all_positives = F.max("true_alert_rows").over(Window.partitionBy())
+    return (
+        labelled_votes.sparkSession.range(0, member_count + 1, numPartitions=1)
+        .selectExpr("int(id) as quorum")
+        .join(by_votes, "quorum", "left")
+        .withColumns({name: F.zeroifnull(F.sum(name).over(with_more_votes)) for name in counts})
+        .withColumn("row_precision", F.try_divide("true_alert_rows", "alert_rows"))
+        .withColumn("row_recall", F.try_divide("true_alert_rows", all_positives))
+        .where("quorum > 0")
+    )
+
+
 def lead_time_by_tag(
     votes: DataFrame, fault_log: DataFrame, days: DayRange, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:

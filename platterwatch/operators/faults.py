@@ -11,7 +11,7 @@ from platterwatch.functions.identity import has_complete_key
 from platterwatch.functions.labels import failure_label, is_after_fault
 from platterwatch.operators.joins import look_up
 from platterwatch.operators.readings import stack
-from platterwatch.schema import DISK
+from platterwatch.schema import DAMAGE_COUNTERS, DISK
 from platterwatch.settings import HORIZON_DAYS
 
 _REPORTS_PER_PIECE = 100_000
@@ -86,14 +86,32 @@ def latest_sightings(last_seen: DataFrame) -> DataFrame:
     return last_seen.where(has_complete_key()).groupBy(DISK).agg(F.max("dt_last").alias("dt_last"))
 
 
+def _not_from_the_future(rows: DataFrame) -> DataFrame:
+    """A row dated after its own file (``period`` or ``file_day``) cannot be right."""
+    return rows.where((period_of("dt") <= F.col("period")) | (F.col("dt") <= F.col("file_day")))
+
+
 def last_logged_days(rows: DataFrame, fault_log: DataFrame) -> DataFrame:
-    """Per disk named in the fault log, the last day that it logged, as ``dt_last``.
+    """Per disk named in the fault log, the last plausible day that it logged, as ``dt_last``."""
+    latest = _not_from_the_future(rows).groupBy(DISK).agg(F.max("dt").alias("dt_last"))
+    return latest.join(fault_log.select(DISK).distinct(), DISK, "left_semi")
+
 
-    A row dated after its own file (``period`` or ``file_day``) cannot be right and is ignored.
+def unreported_departures(rows: DataFrame, fault_log: DataFrame, silent_from: date) -> DataFrame:
+    """The disks that no fault report names and that logged nothing plausible from that day on.
+
+    ``dt_last`` is a disk's last day, and ``damaged_since`` the first on which it showed damage.
     """
-    plausible = (period_of("dt") <= F.col("period")) | (F.col("dt") <= F.col("file_day"))
-    latest = rows.where(plausible).groupBy(DISK).agg(F.max("dt").alias("dt_last"))
-    return latest.join(fault_log.select(DISK).distinct(), DISK, "left_semi")
+    damaged = F.greatest(*DAMAGE_COUNTERS) > 0
+    return (
+        _not_from_the_future(rows)
+        .groupBy(DISK)
+        .agg(
+            F.max("dt").alias("dt_last"), F.min(F.when(damaged, F.col("dt"))).alias("damaged_since")
+        )
+        .where(F.col("dt_last") < silent_from)
+        .join(fault_log.select(DISK).distinct(), DISK, "left_anti")
+    )
 
 
 def disk_outcomes(

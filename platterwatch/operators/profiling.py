@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.attributes import as_vector, finite_columns
 from platterwatch.functions.columns import quoted
-from platterwatch.functions.dates import period_of
 from platterwatch.functions.labels import days_to_fault
 from platterwatch.operators.faults import with_fault_time
 from platterwatch.operators.ordering import running_totals
@@ -66,15 +65,16 @@ def quantiles_by_model(
     )
 
 
-def drift_from(readings: DataFrame, baseline: int, periods: Sequence[int]) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each attribute in each period from the baseline.
+def drift_from(
+    rows: DataFrame, baseline: int, periods: Sequence[int], names: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """The exact Kolmogorov-Smirnov distance of each column in each ``period`` from the baseline.
 
     Every distinct value is counted per period in one row, so a single sort serves all periods.
     """
     every = sorted({*periods, baseline})
-    dated = readings.withColumn("period", period_of("dt")).where(F.col("period").isin(every))
     counts = (
-        _one_row_per_value(dated, ["period"], ATTRIBUTES)
+        _one_row_per_value(rows.where(F.col("period").isin(every)), ["period"], names)
         .where("value is not null")
         .groupBy("position", "value")
         .agg(*[F.expr(f"count_if(period = {period}) as in_{period}") for period in every])
@@ -93,11 +93,11 @@ def drift_from(readings: DataFrame, baseline: int, periods: Sequence[int]) -> Da
     )
     by_period = ", ".join(f"{period}, zeroifnull(in_{period}), ks_{period}" for period in periods)
     return (
-        readings.sparkSession.range(0, len(ATTRIBUTES), numPartitions=1)
+        rows.sparkSession.range(0, len(names), numPartitions=1)
         .selectExpr("int(id) as position")
         .join(measured, "position", "left")
         .select(
-            _name_at_position(ATTRIBUTES).alias("attribute"),
+            _name_at_position(names).alias("attribute"),
             F.zeroifnull(f"in_{baseline}").alias("baseline_count"),
             F.expr(f"stack({len(periods)}, {by_period}) as (period, value_count, ks_distance)"),
         )

@@ -73,6 +73,10 @@ def logged_disk_days(rows: DataFrame) -> DataFrame:
     return rows.select(DISK_DAY).distinct()
 
 
+def _common_values() -> list[Column]:
+    return [F.expr(f"max({name}) as {name}") for name in ATTRIBUTES]
+
+
 def merge_copies(
     rows: DataFrame, within: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
@@ -84,7 +88,7 @@ def merge_copies(
     """
     version = fingerprint()
     return rows.groupBy(*within, *DISK_DAY).agg(
-        *[F.expr(f"max({name}) as {name}") for name in ATTRIBUTES],
+        *_common_values(),
         F.count("*").alias("copies"),
         F.min(version).alias("min_version"),
         F.max(version).alias("max_version"),
@@ -93,9 +97,22 @@ def merge_copies(
     )
 
 
+def merge_again(merged: DataFrame, within: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+    """The attributes and versions of disk-days whose rows went through `merge_copies` in parts.
+
+    They stay the same if a part is merged in twice.
+    """
+    return merged.groupBy(*within, *DISK_DAY).agg(
+        *_common_values(),
+        F.min("min_version").alias("min_version"),
+        F.max("max_version").alias("max_version"),
+        *also,
+    )
+
+
 def merge_deliveries(daily_rows: DataFrame) -> DataFrame:
-    """What each daily file says about each disk-day: `merge_copies` within a ``file_day``."""
-    return merge_copies(daily_rows, within=["file_day"])
+    """What each day's files say about each disk-day: its attributes and span of versions."""
+    return merge_copies(daily_rows, within=["file_day"]).drop("copies", "conflicting")
 
 
 def trusted_readings(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.identity import has_complete_key
 from platterwatch.operators.ordering import days_so_far
 from platterwatch.operators.readings import stack
-from platterwatch.schema import DISK, SERIAL_FIRST
+from platterwatch.schema import DISK
 from platterwatch.settings import DayRange
 
 
@@ -25,9 +25,11 @@ def first_sightings(rows: DataFrame, noticed_on: Column) -> DataFrame:
     An earlier ``dt`` that is only noticed later does not count, just as it would not change the
     entry of a disk that is already registered.
     """
-    first = F.min(F.struct(noticed_on.alias("added_on"), F.col("dt").alias("dt_first")))
-    disks = rows.groupBy(SERIAL_FIRST).agg(first.alias("first"))
-    return disks.select(*DISK, "first.dt_first", "first.added_on")
+    # Both dates in one number: ordering by a struct would make Spark sort all the rows.
+    order = F.unix_date(noticed_on).cast("bigint") * 2**32 + F.unix_date("dt")
+    return rows.groupBy(DISK).agg(
+        F.min_by("dt", order).alias("dt_first"), F.min(noticed_on).alias("added_on")
+    )
 
 
 def scoring_sightings(daily_rows: DataFrame, days: DayRange) -> DataFrame:

@@ -135,3 +135,24 @@ def gaps_between(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             (F.datediff("dt", "previous") - 1).alias("gap_days"),
         )
     )
+
+
+def falling_counters(readings: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """One row per reading and counter whose ``value`` lies below its ``previous_value``.
+
+    That is the disk's last readable one, however long ago. Negative values are unreadable.
+    """
+    by_date = Window.partitionBy(SERIAL_FIRST).orderBy("dt")
+
+    def step(name: str) -> Column:
+        previous = F.last(name, True).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+        values = previous.alias("previous_value"), F.col(name).alias("value")
+        return F.struct(F.lit(name).alias("attribute"), *values)
+
+    readable = [f"if({name} >= 0, {name}, null) as {name}" for name in counters]
+    return (
+        readings.selectExpr(*DISK_DAY, *readable)
+        .withColumn("steps", F.array(*map(step, counters)))
+        .select(*DISK_DAY, F.inline("steps"))
+        .where("value < previous_value")
+    )

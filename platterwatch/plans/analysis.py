@@ -1,5 +1,6 @@
 """Queries that check the model's assumptions: its attributes, months, horizon and calendar."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from platterwatch.functions.dates import period_of
 from platterwatch.jobs.curation import prune_columns
 from platterwatch.operators import census, profiling
 from platterwatch.operators.faults import label_until_fault
-from platterwatch.operators.readings import logged_disk_days, usable
+from platterwatch.operators.readings import logged_disk_days, stack, trusted_readings, usable
 from platterwatch.operators.registry import known_disks
 from platterwatch.plans import common
 from platterwatch.schema import NUMERIC_INPUTS
@@ -35,10 +36,25 @@ def prune_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each attribute in older months lies from July, to choose the training months by."""
     readings = common.monthly_readings(ParquetFleet(spark, data_dir))
-    drift = profiling.drift_from(readings, JULY, OLDER_PERIODS)
+    by_month = readings.withColumn("period", period_of("dt"))
+    drift = profiling.drift_from(by_month, JULY, OLDER_PERIODS)
     return drift.withColumnRenamed("baseline_count", "july_value_count")
 
 
+def scoring_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each scoring week's attributes lie from the late training window's: when to retrain.
+
+    Weeks count from 1, beginning on the first scoring day.
+    """
+    fleet = ParquetFleet(spark, data_dir)
+    window = common.readings_by_window(fleet, common.LATE_WINDOW).withColumn("period", F.lit(0))
+    week_no = F.floor(F.datediff("dt", F.lit(SCORING_DAYS.first)) / 7) + 1
+    later = trusted_readings(usable(fleet.daily_rows()).where(SCORING_DAYS.holds("dt")))
+    both = stack([label_until_fault(window, fleet.fault_log), later.withColumn("period", week_no)])
+    drift = profiling.drift_from(both, 0, range(1, math.ceil(len(SCORING_DAYS) / 7) + 1))
+    return drift.withColumnsRenamed({"period": "week_no", "baseline_count": "training_value_count"})
+
+
 def attribute_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the extreme values of every attribute, for each disk model."""
     readings = common.all_readings(ParquetFleet(spark, data_dir))

@@ -15,26 +15,44 @@ PRUNE_CONSTANT_COLUMNS = """
                UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS('smart'))))
     GROUP BY column_name"""
 
+
+def _drift(rows: str, baseline: int, periods: list[int]) -> str:
+    """``rows`` hold the attributes and the period that they were ``logged_in``."""
+    return f"""(
+        WITH cells AS (
+            SELECT logged_in, attribute, x FROM ({rows}) UNPIVOT (x FOR attribute IN ({VALUES}))),
+        wanted AS (
+            SELECT *, unnest({ATTRIBUTES}) AS attribute FROM (SELECT unnest({periods}) AS period)),
+        shares AS (
+            SELECT period, attribute, logged_in,
+                   count(*) FILTER (logged_in = period) OVER upto
+                       / nullif(count(*) FILTER (logged_in = period) OVER whole, 0) AS own,
+                   count(*) FILTER (logged_in = {baseline}) OVER upto
+                       / nullif(count(*) FILTER (logged_in = {baseline}) OVER whole, 0) AS usual
+            FROM wanted LEFT JOIN cells USING (attribute)
+            WINDOW whole AS (PARTITION BY period, attribute),
+                   upto AS (PARTITION BY period, attribute ORDER BY x))
+        SELECT period, attribute, count(*) FILTER (logged_in = period) AS value_count,
+               count(*) FILTER (logged_in = {baseline}) AS baseline_count,
+               max(abs(own - usual)) AS ks_distance
+        FROM shares GROUP BY period, attribute)"""
+
+
+_BY_MONTH = f"SELECT strftime(dt, '%Y%m')::INT AS logged_in, * FROM {readings(sql.MONTHLY_ROWS)}"
+
 ATTRIBUTE_DRIFT_BY_MONTH = f"""
-    WITH cells AS (
-        SELECT strftime(dt, '%Y%m')::INT AS logged_in, attribute, x
-        FROM {readings(sql.MONTHLY_ROWS)} UNPIVOT (x FOR attribute IN ({VALUES}))),
-    wanted AS (
-        SELECT *, unnest({ATTRIBUTES}) AS attribute
-        FROM (SELECT unnest([201803, 201804, 201805, 201806]) AS period)),
-    shares AS (
-        SELECT period, attribute, logged_in,
-               count(*) FILTER (logged_in = period) OVER upto
-                   / nullif(count(*) FILTER (logged_in = period) OVER whole, 0) AS own,
-               count(*) FILTER (logged_in = 201807) OVER upto
-                   / nullif(count(*) FILTER (logged_in = 201807) OVER whole, 0) AS july
-        FROM wanted LEFT JOIN cells USING (attribute)
-        WINDOW whole AS (PARTITION BY period, attribute),
-               upto AS (PARTITION BY period, attribute ORDER BY x))
-    SELECT period, attribute, count(*) FILTER (logged_in = period) AS value_count,
-           count(*) FILTER (logged_in = 201807) AS july_value_count,
-           max(abs(own - july)) AS ks_distance
-    FROM shares GROUP BY period, attribute"""
+    SELECT * RENAME (baseline_count AS july_value_count)
+    FROM {_drift(_BY_MONTH, 201807, [201803, 201804, 201805, 201806])}"""
+
+_BY_WEEK = f"""
+    SELECT 0 AS logged_in, {VALUES} FROM {readings(sql.staged("201806, 201807"))}
+    UNION ALL
+    SELECT (dt - DATE '2018-08-20') // 7 + 1, {VALUES}
+    FROM {readings(sql.DAILY_ROWS)} JOIN {sql.SCORING_DAYS} ON dt = scoring_day"""
+
+SCORING_DRIFT_BY_WEEK = f"""
+    SELECT * RENAME (period AS week_no, baseline_count AS training_value_count)
+    FROM {_drift(_BY_WEEK, 0, [1, 2, 3, 4, 5, 6])}"""
 
 FEATURE_LABEL_CORRELATION = f"""
     SELECT window_no, feature, count(x) AS present_rows, count(*) - count(x) AS missing_rows,

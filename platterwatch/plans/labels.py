@@ -1,7 +1,7 @@
 """Queries on the fault log and on the labelled training months made with it."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from platterwatch.jobs.staging import StagedMonths, account_for_rows, with_label_and_status
 from platterwatch.operators import faults
 from platterwatch.operators.joins import look_up
+from platterwatch.operators.readings import usable
 from platterwatch.schema import DISK, DISK_DAY
-from platterwatch.settings import TRAINING_PERIODS, TRAINING_WINDOWS
+from platterwatch.settings import SCORING_DAYS, TRAINING_PERIODS, TRAINING_WINDOWS
 from platterwatch.sources.fleet import ParquetFleet
 from platterwatch.sources.scratch import new_folder
 
@@ -18,6 +19,9 @@ from platterwatch.sources.scratch import new_folder
 EARLIER_STAGING_DAY = date(2018, 6, 30)
 SPRING_PERIODS = (201803, 201804)
 
+# A disk that is silent for longer than this has left the fleet.
+LONGEST_OUTAGE_DAYS = 14
+
 
 def _new_store(spark: SparkSession) -> StagedMonths:
     return StagedMonths(spark, new_folder(spark, "staged-months"))
@@ -42,6 +46,16 @@ def attach_fault_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("period", *DISK_DAY, "label", "fault_time_1", "tag")
 
 
+def unreported_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The disks that fell silent without a fault report, and so are labelled healthy to the end.
+
+    Those that showed damage before they went are likely failures which the fault log lacks.
+    """
+    fleet = ParquetFleet(spark, data_dir)
+    silent_from = SCORING_DAYS.last - timedelta(LONGEST_OUTAGE_DAYS)
+    return faults.unreported_departures(usable(fleet.all_rows()), fleet.fault_log, silent_from)
+
+
 def stage_training_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training months, labelled by failure within 30 days, and return them."""
     months = _new_store(spark)

@@ -73,3 +73,10 @@ RELABEL_AFTER_NEW_FAULTS = f"""
            old_label, new_label, coalesce(old_rows, new_rows) AS row_count
     FROM earlier FULL JOIN later USING (period, {DISK}, dt)
     WHERE old_label IS DISTINCT FROM new_label"""
+
+UNREPORTED_DEPARTURES = f"""
+    SELECT {DISK}, max(dt) AS dt_last,
+           min(dt) FILTER (smart_5raw > 0 OR smart_187raw > 0 OR smart_198raw > 0) AS damaged_since
+    FROM {sql.ALL_ROWS} ANTI JOIN fault_log USING ({DISK})
+    WHERE dt <= coalesce(file_day, last_day(make_date(period // 100, period % 100, 1)))
+    GROUP BY {DISK} HAVING dt_last < DATE '2018-09-16'"""

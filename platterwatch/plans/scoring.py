@@ -98,6 +98,19 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return voting.compare_rules(scored, THRESHOLD_BASIS_POINTS)
 
 
+def quorum_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the alerts would gain and lose if they took fewer or more votes than the majority."""
+    fleet, members = _open(spark, data_dir)
+    scored = with_probabilities(common.held_out_rows(fleet), members)
+    return alerts.accuracy_by_quorum(voting.with_majority(scored, members), len(members))
+
+
+def member_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each member's probabilities lie from the failures that followed: why members vote."""
+    fleet, members = _open(spark, data_dir)
+    return evaluation.reliability(common.held_out_rows(fleet), members)
+
+
 def member_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the members' detections overlap, to see which of them add something to the vote."""
     fleet, members = _open(spark, data_dir)

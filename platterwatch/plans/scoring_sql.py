@@ -159,6 +159,30 @@ THRESHOLD_SENSITIVITY = f"""
            true_alert_rows / nullif(sum(label), 0) AS row_recall
     FROM decided GROUP BY rule, threshold_bp"""
 
+QUORUM_SENSITIVITY = f"""
+    WITH tested AS (
+        SELECT {DISK}, voting, {LABEL} AS label
+        FROM {_votes()} LEFT JOIN {FAULTS} USING ({DISK}) WHERE {NOT_AFTER_FAULT})
+    SELECT quorum, count(*) FILTER (voting >= quorum) AS alert_rows,
+           count(*) FILTER (voting >= quorum AND label = 1) AS true_alert_rows,
+           count(DISTINCT ({DISK})) FILTER (voting >= quorum) AS alerted_disks,
+           count(DISTINCT ({DISK})) FILTER (voting >= quorum AND label = 1) AS caught_disks,
+           true_alert_rows / nullif(alert_rows, 0) AS row_precision,
+           true_alert_rows / nullif(sum(label), 0) AS row_recall
+    FROM (SELECT (row_number() OVER ())::INT AS quorum FROM {_MEMBERS}) LEFT JOIN tested ON true
+    GROUP BY quorum"""
+
+_HELD_OUT_ROWS = f"""(
+    SELECT *, {LABEL} AS label FROM {SCORING_ROWS} LEFT JOIN {FAULTS} USING ({DISK})
+    WHERE {NOT_AFTER_FAULT})"""
+
+MEMBER_CALIBRATION = f"""
+    SELECT member_no, floor(score)::BIGINT AS band, count(*) AS scored_rows,
+           avg(1 / (1 + exp(-score))) AS mean_probability, avg(label) AS failure_share
+    FROM (SELECT member_no, row_id, label, sum(leaf_value ORDER BY tree_id) AS score
+          FROM {leaves(_HELD_OUT_ROWS, "label")} GROUP BY ALL)
+    GROUP BY ALL"""
+
 MEMBER_AGREEMENT = f"""
     WITH flagged AS (
         SELECT coalesce(list(member_no) FILTER (detected = 1), []) AS detectors

@@ -2,7 +2,7 @@
 
 from platterwatch.plans import common_sql as sql
 from platterwatch.plans.common_sql import COMPLETE, DAILY_ROWS, DISK, each
-from platterwatch.plans.scoring_sql import VOTED_ALERTS
+from platterwatch.plans.scoring_sql import ALERTS_FROM_CSV, VOTED_ALERTS
 from platterwatch.plans.site_files_sql import CHECKED_LINES, DAILY_FILES
 
 STREAM_CSV_INGEST = f"""
@@ -55,3 +55,5 @@ STREAM_FAULT_LABELS = f"""
     FROM {sql.DISK_DAYS} JOIN {sql.FAULTS} USING ({DISK}) WHERE fault_time - dt BETWEEN 0 AND 30"""
 
 STREAM_DAILY_ALERTS = f"SELECT * FROM {VOTED_ALERTS}"
+
+STREAM_CSV_ALERTS = f"SELECT * EXCLUDE (unique_disk_id) FROM ({ALERTS_FROM_CSV})"

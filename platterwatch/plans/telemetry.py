@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from platterwatch.jobs.history import CleanHistory
 from platterwatch.operators import readings
 from platterwatch.operators.deliveries import needed_files
-from platterwatch.operators.trends import gaps_between
-from platterwatch.schema import DISK_DAY
+from platterwatch.operators.trends import falling_counters, gaps_between
+from platterwatch.plans import common
+from platterwatch.schema import DISK_DAY, LIFETIME_COUNTERS
 from platterwatch.settings import SCORING_DAYS
 from platterwatch.sources.exports import export_in_order
 from platterwatch.sources.fleet import ParquetFleet
@@ -39,6 +40,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps_between(readings.trusted_readings(rows, ["source"]), ["source"])
 
 
+def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a lifetime total fell, through a glitch or a swapped drive, and so fakes a slope."""
+    return falling_counters(common.all_readings(ParquetFleet(spark, data_dir)), LIFETIME_COUNTERS)
+
+
 def scoring_calendar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily files that each scoring day needs, and which of them never arrived."""
     return needed_files(ParquetFleet(spark, data_dir).daily_logs, SCORING_DAYS)

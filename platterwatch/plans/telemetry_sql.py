@@ -11,6 +11,7 @@ from platterwatch.plans.common_sql import (
     each,
     readings,
 )
+from platterwatch.schema import LIFETIME_COUNTERS
 
 CLEAN_TELEMETRY_HISTORY = f"""
     SELECT {DISK}, dt, {VALUES}, count(*) AS copies FROM {ALL_ROWS} GROUP BY {DISK}, dt, {VALUES}
@@ -37,6 +38,12 @@ REPORTING_GAPS = f"""
     FROM (SELECT *, lead(dt) OVER (PARTITION BY source, {DISK} ORDER BY dt) AS resumed FROM days)
     WHERE resumed - dt > 1"""
 
+COUNTER_RESETS = f"""
+    SELECT {DISK}, dt, attribute,
+           lag(x) OVER (PARTITION BY {DISK}, attribute ORDER BY dt) AS previous_value, x AS "value"
+    FROM {readings(ALL_ROWS)} UNPIVOT (x FOR attribute IN ({each("{0}", LIFETIME_COUNTERS)}))
+    WHERE x >= 0 QUALIFY x < previous_value"""
+
 SCORING_CALENDAR_FILES = f"""
     SELECT *, row_count > 0 AS file_found,
            sum(row_count) OVER (PARTITION BY scoring_day) = 0 AS day_skipped

@@ -38,6 +38,12 @@ ATTRIBUTES = [
 RAW_COUNTERS = [name for name in ATTRIBUTES if "raw" in name]
 SLOPES = [f"{name}_slope" for name in ATTRIBUTES]
 
+# Lifetime totals, which can only grow: head parkings, hours in flight, sectors moved, hours on.
+LIFETIME_COUNTERS = [f"smart_{number}raw" for number in (192, 193, 240, 241, 242, 9)]
+
+# Counts of damage to the medium: reported errors, uncorrectable sectors, reallocated sectors.
+DAMAGE_COUNTERS = [f"smart_{number}raw" for number in (187, 198, 5)]
+
 # What a log must deliver.
 LOG_COLUMNS = [*DISK_DAY, *ATTRIBUTES]
 

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterwatch.operators.readings import REPAIR_COLUMNS, merge_copies, stack, unusable, usable
+from platterwatch.operators.readings import (
+    REPAIR_COLUMNS,
+    merge_again,
+    merge_copies,
+    stack,
+    unusable,
+    usable,
+)
 from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY
 from platterwatch.sources.csv_files import FileNames, site_name
 from platterwatch.sources.csv_parsing import check_log_lines, rejected_lines
@@ -98,8 +105,9 @@ class HistoryMerge(MicroBatchJob):
 
     @staticmethod
     def _combine(summaries: DataFrame) -> DataFrame:
-        combiners = dict.fromkeys([*ATTRIBUTES, "max_version", "last_file_day"], "max")
-        combiners |= {"min_version": "min", "first_file_day": "min", "copies": "sum"}
-        return summaries.groupBy("week", *DISK_DAY).agg(
-            *[F.expr(f"{combine}({name}) as {name}") for name, combine in combiners.items()]
-        )
+        totals = [
+            F.sum("copies").alias("copies"),
+            F.min("first_file_day").alias("first_file_day"),
+            F.max("last_file_day").alias("last_file_day"),
+        ]
+        return merge_again(summaries, within=["week"], also=totals)
