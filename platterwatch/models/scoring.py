@@ -2,7 +2,7 @@
 
 A trained ensemble has hundreds of thousands of nodes, far too many for generated SQL. Its trees are
 walked in NumPy instead, one Arrow batch at a time and for all members in the same pass. Only the
-columns that the trees use cross into Python, and scoring adds no shuffle.
+members' inputs cross into Python, and scoring adds no shuffle.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -47,9 +47,13 @@ def _to_numpy(names: Sequence[str], arrays: Sequence[pa.Array]) -> _Columns:
 
 
 def used_inputs(members: Ensemble) -> list[str]:
-    """The columns that at least one split looks at."""
+    """The columns that the members were trained on or split by.
+
+    For a growing member they stay the same, and so Spark can reuse the code it has compiled.
+    """
     nodes = (node for member in members for tree in member.trees for node in tree)
-    return sorted({node.feature for node in nodes if node.feature is not None})
+    split_by = {node.feature for node in nodes if node.feature is not None}
+    return sorted(split_by.union(*(member.inputs for member in members)))
 
 
 def _per_member(members: Ensemble, link: Callable[[np.ndarray], np.ndarray]) -> Column:
