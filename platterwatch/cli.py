@@ -201,8 +201,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("platterwatch").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName("platterwatch").config("spark.ui.enabled", False)
-    spark = builder.getOrCreate()
+    spark = (
+        SparkSession.builder.appName("platterwatch")
+        .config("spark.ui.enabled", False)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .getOrCreate()
+    )
     if args.command is query:
         query(spark, args)
     else:

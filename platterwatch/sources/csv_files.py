@@ -20,6 +20,9 @@ from platterwatch.sources.scratch import materialize
 
 ANY_DIGIT = "[0-9]"
 
+# How the pieces begin when a file is delivered as a folder, the way Spark and Hadoop write one.
+PIECE_PREFIX = "part-"
+
 # By default a file stream ignores whatever was last modified a week before its newest file.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -33,6 +36,11 @@ def site_name() -> Column:
     return F.substring_index("file_path", "/", 1)
 
 
+def _is_named(patterns: list[str]) -> Column:
+    names = [ANY_DIGIT.join(map(re.escape, name.split(ANY_DIGIT))) for name in patterns]
+    return file_name().rlike(rf"\A(?:{'|'.join(names)})\z")
+
+
 @dataclass(frozen=True)
 class FileNames:
     """How sites name their files. ``{}`` stands for yyyyMM or yyyyMMdd."""
@@ -82,13 +90,15 @@ class LineArchive:
     names: FileNames = FileNames()
 
     def lines(self, patterns: list[str]) -> DataFrame:
-        names = [ANY_DIGIT.join(map(re.escape, name.split(ANY_DIGIT))) for name in patterns]
-        return self.table.where(file_name().rlike(rf"\A(?:{'|'.join(names)})\z"))
+        return self.table.where(_is_named(patterns))
 
 
 @dataclass(frozen=True)
 class SiteFolders:
-    """Site files in the folders ``<root>/<site>/``, or directly in ``root`` for a single site."""
+    """Site files in the folders ``<root>/<site>/``, or directly in ``root`` for a single site.
+
+    A large file may come as a folder of the same name, whose pieces hold its lines in name order.
+    """
 
     spark: SparkSession
     root: str
@@ -102,13 +112,17 @@ class SiteFolders:
         return self._scan(self.spark.readStream.options(**ANY_FILE_AGE), patterns)
 
     def _scan(self, reader, patterns: list[str]) -> DataFrame:
-        names = "{" + ",".join(patterns) + "}"
+        names = "{" + ",".join([*patterns, f"{PIECE_PREFIX}*"]) + "}"
         text = reader.text(self.root, pathGlobFilter=names, recursiveFileLookup=True)
+        whole_file = f"regexp_replace(_metadata.file_path, '/{PIECE_PREFIX}[^/]*$', '')"
         # The path is percent-encoded, but a plus sign in it is not a space.
-        path = "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))"
+        path = f"url_decode(replace(substring_index({whole_file}, '/', -2), '+', '%2B'))"
         return text.selectExpr(
-            f"{path} as file_path", "_metadata.file_block_start as split", "value as line_text"
-        )
+            f"{path} as file_path",
+            "_metadata.file_name as piece",
+            "_metadata.file_block_start as split",
+            "value as line_text",
+        ).where(_is_named(patterns))
 
 
 def number_lines(scan: DataFrame) -> DataFrame:
@@ -116,12 +130,13 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
     Each task counts its own lines. Only one count per split is shuffled, to find where it starts.
     """
+    place = ["file_path", "piece", "split"]
     counted = materialize(scan.withColumn("tick", F.monotonically_increasing_id()), "csv-lines")
-    splits = counted.groupBy("file_path", "split").agg(
+    splits = counted.groupBy(place).agg(
         F.count("*").alias("lines"), F.max("tick").alias("last_tick")
     )
-    last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = splits.select("file_path", "split", (last_line - F.col("last_tick")).alias("shift"))
-    return look_up(counted, shifts, ["file_path", "split"], "inner").selectExpr(
+    last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("piece", "split"))
+    shifts = splits.select(*place, (last_line - F.col("last_tick")).alias("shift"))
+    return look_up(counted, shifts, place, "inner").selectExpr(
         "file_path", "tick + shift as line_no", "line_text"
     )

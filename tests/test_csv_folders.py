@@ -1,6 +1,7 @@
 """Real CSV files give the same lines and rows as their archive."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from platterwatch.settings import DayRange
 from platterwatch.sources import csv_parsing
 from platterwatch.sources.csv_files import FileNames, SiteFolders
 from platterwatch.sources.fleet import CsvFleet
+from platterwatch.streaming.replay import replay_site_files
 from tests import toy_fleet
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import day, values
@@ -58,3 +60,19 @@ def test_other_names_compression_and_line_endings(spark, tmp_path):
     rows = usable(fleet.monthly_rows())
     found = values(rows, "period", "manufacturer", "dt", "smart_5raw", "smart_9raw")
     assert found == [(201805, "A", day("05-01"), 3.0, None)]
+
+
+def test_a_large_file_is_replayed_and_read_in_pieces(spark):
+    lines = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, concat('s', id % 2, '/first_use.csv'), 'big/fault_log.csv') as file_path",
+        "id",
+        "string(xxhash64(id)) as line_text",
+    )
+    line_no = "bigint(row_number() over (partition by file_path order by id)) as line_no"
+    lines = lines.selectExpr("file_path", line_no, "line_text")
+    *_, landing = replay_site_files(lines)
+
+    assert len(list(Path(landing).glob("big/fault_log.csv/part-*"))) > 3
+    folders = SiteFolders(spark, landing)
+    assert_same_rows(folders.lines(["fault_log.csv", "first_use.csv"]), lines)
+    assert_same_rows(folders.lines(["first_use.csv"]), lines.where("file_path like 's%'"))
