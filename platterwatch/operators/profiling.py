@@ -16,6 +16,9 @@ from platterwatch.schema import ATTRIBUTES, DISK_MODEL
 # Values closer together than this differ only by rounding.
 _CONSTANT_SPAN = 1e-9
 
+# Exact up to this many values. Beyond, 99 in 100 quantiles are within 0.04% of their rank.
+_SKETCH_SIZE = 8192
+
 
 def _one_row_per_value(rows: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Unpivot to ``position`` and ``value``; a number is cheaper to group by than a name."""
@@ -45,23 +48,27 @@ def column_profile(logs: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def quantiles_by_model(
-    readings: DataFrame, quantiles: dict[str, float], accuracy: int = 2000
-) -> DataFrame:
-    """Per disk model and attribute, the named quantiles, to within 1/``accuracy`` in rank."""
-    levels = ", ".join(map(str, quantiles.values()))
+def quantiles_by_model(readings: DataFrame, quantiles: dict[str, float]) -> DataFrame:
+    """Per disk model and attribute, the named quantiles, each one of the group's own values.
+
+    They come from KLL sketches, which fill twice as fast as Spark's older quantile summaries. The
+    sketches are randomized, so the results for a large group vary slightly from run to run.
+    """
     summaries = [
         f"named_struct('attribute', '{name}', 'value_count', count({name}), "
-        f"'quantiles', percentile_approx({name}, array({levels}), {accuracy}))"
+        f"'sketch', kll_sketch_agg_double({name}, {_SKETCH_SIZE}))"
         for name in ATTRIBUTES
     ]
-    named = [f"quantiles[{position}] as {name}" for position, name in enumerate(quantiles)]
+    named = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(level)).alias(name)
+        for name, level in quantiles.items()
+    ]
     return (
         readings.groupBy(DISK_MODEL)
         .agg(F.expr(f"array({', '.join(summaries)}) as summaries"))
         .select(*DISK_MODEL, F.inline("summaries"))
         .where("value_count > 0")
-        .selectExpr(*DISK_MODEL, "attribute", "value_count", *named)
+        .select(*DISK_MODEL, "attribute", "value_count", *named)
     )
 
 

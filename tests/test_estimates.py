@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from platterwatch.operators.census import active_disks
+from platterwatch.operators.profiling import quantiles_by_model
 from platterwatch.plans import analysis, scoring, scoring_sql
 from platterwatch.plans import common_sql as sql
+from platterwatch.schema import ATTRIBUTES
 from platterwatch.settings import DayRange
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import day, values
@@ -52,6 +54,15 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, toy_dir):
             assert (group <= estimate).sum() >= (level - 0.002) * len(group) - 1
 
 
+def test_quantiles_stay_close_for_a_group_far_larger_than_its_sketch(spark):
+    size, levels = 400_000, {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+    rows = spark.range(size).selectExpr("'A' as manufacturer", "1L as model", "id")
+    unread = dict.fromkeys(ATTRIBUTES, F.lit(None).cast("double"))
+    readings = rows.withColumns(unread | {"smart_9raw": F.expr(f"double(id * 7919 % {size})")})
+    (found,) = quantiles_by_model(readings, levels).collect()
+    assert {name: found[name] / size for name in levels} == pytest.approx(levels, abs=0.002)
+
+
 def test_thresholds_leave_a_twentieth_of_the_rows_above_them(spark, sample_dir):
     late_window = f"(FROM {sql.TRAINING_ROWS} WHERE window_no = 1)"
     exact = run_sql(f"FROM {scoring_sql.probabilities(late_window)}", sample_dir).to_pandas()
