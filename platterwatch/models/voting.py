@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from platterwatch.models.members import Ensemble
 from platterwatch.models.scoring import one_row_per_member, with_probabilities
 from platterwatch.operators.readings import stack
-from platterwatch.schema import DISK, DISK_DAY, SERIAL_FIRST
+from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, SERIAL_FIRST
 
 
 def _detections(members: Ensemble) -> list[str]:
@@ -35,6 +35,29 @@ def vote(features: DataFrame, members: Ensemble) -> DataFrame:
     return decided.select(*DISK_DAY, "days", "voting", "alert")
 
 
+def explain_alerts(features: DataFrame, members: Ensemble) -> DataFrame:
+    """Per alert, each ``attribute`` that it owes votes to, and whether it is ``decisive``.
+
+    The members vote again on the alerted rows alone, with one attribute and its slope missing at a
+    time. ``votes_lost`` is what that costs the alert; a decisive attribute costs it the majority.
+    """
+
+    def voted(rows: DataFrame) -> DataFrame:
+        return with_majority(with_probabilities(rows, members), members)
+
+    blanked = {
+        column: F.expr(f"if(attribute = '{name}', null, {column})")
+        for name in ATTRIBUTES
+        for column in (name, f"{name}_slope")
+    }
+    alerts = voted(features).where("alert").withColumnRenamed("voting", "all_votes")
+    variants = alerts.withColumn("attribute", F.explode(F.lit(ATTRIBUTES))).withColumns(blanked)
+    weakened = voted(variants).where("voting < all_votes")
+    return weakened.selectExpr(
+        *DISK_DAY, "attribute", "all_votes - voting as votes_lost", "not alert as decisive"
+    )
+
+
 def member_verdicts(features: DataFrame, members: Ensemble) -> DataFrame:
     """One row per disk-day and member, with its ``probability`` and ``detected`` flag."""
     scored = with_probabilities(features, members).select(*DISK_DAY, "probabilities")

@@ -77,6 +77,12 @@ def alerted_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.replacement_list(voting.vote(common.scoring_rows(fleet), members))
 
 
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attributes behind each alert, so that a technician knows what to look at."""
+    fleet, members = _open(spark, data_dir)
+    return voting.explain_alerts(common.scoring_rows(fleet), members)
+
+
 def alert_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the alerts match the faults that followed, for each disk model."""
     fleet, members = _open(spark, data_dir)

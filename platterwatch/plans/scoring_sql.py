@@ -3,7 +3,7 @@
 from platterwatch.plans import common_sql as sql
 from platterwatch.plans.common_sql import DISK, FAULTS, LABEL, NOT_AFTER_FAULT, SCORING_ROWS
 from platterwatch.plans.site_files_sql import CHECKED_LINES, DAILY_FILES, READ_SIDE_CSV
-from platterwatch.schema import NUMERIC_INPUTS
+from platterwatch.schema import ATTRIBUTES, NUMERIC_INPUTS
 
 _MEMBERS = "(SELECT DISTINCT member_no FROM ensemble_trees)"
 _MEMBER_COUNT = f"(SELECT count(*) FROM {_MEMBERS})"
@@ -109,6 +109,20 @@ ALERTED_DISKS = f"""
           FROM marked)
     GROUP BY ALL"""
 
+_BLANKED_ALERTS = f"""(
+    SELECT * REPLACE ({sql.each("if(attribute = '{0}', NULL, {0}) AS {0}")},
+                      {sql.each("if(attribute = '{0}', NULL, {0}_slope) AS {0}_slope")})
+    FROM (SELECT scored.*, voting, unnest({ATTRIBUTES}) AS attribute
+          FROM {SCORING_ROWS} scored JOIN {VOTED_ALERTS} USING ({DISK}, dt)))"""
+
+ALERT_REASONS = f"""
+    SELECT {DISK}, dt, attribute, (voting - sum(detected))::INT AS votes_lost,
+           sum(detected) <= {_MEMBER_COUNT} / 2 AS decisive
+    FROM (SELECT {DISK}, dt, attribute, voting, member_no,
+                 (1 / (1 + exp(-sum(leaf_value))) >= 0.0077)::INT AS detected
+          FROM {leaves(_BLANKED_ALERTS, f"{DISK}, dt, attribute, voting")} GROUP BY ALL)
+    GROUP BY {DISK}, dt, attribute, voting HAVING votes_lost > 0"""
+
 ALERT_PRECISION_RECALL = f"""
     WITH disks AS (
         SELECT {DISK}, max({LABEL}) AS failing, bool_or(alert) AS alerted,
