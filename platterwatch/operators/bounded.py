@@ -16,9 +16,11 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A DataFrame of one or more tuples. Arrow spares it the Python tasks that a list needs."""
-    names = StructType.fromDDL(schema).names
-    columns = dict(zip(names, zip(*rows, strict=True), strict=True))
+    """A DataFrame of tuples. Arrow spares it the Python tasks that a list needs."""
+    fields = StructType.fromDDL(schema)
+    if not rows:
+        return no_rows(spark, fields)
+    columns = dict(zip(fields.names, zip(*rows, strict=True), strict=True))
     return spark.createDataFrame(pa.table(columns), schema)
 
 
