@@ -48,6 +48,10 @@ def _windows(args: argparse.Namespace) -> Windows:
     return dict(enumerate(args.window)) if args.window else TRAINING_WINDOWS
 
 
+def _grid(args: argparse.Namespace) -> list[Boosting]:
+    return [dataclasses.replace(settings, bins=args.bins) for settings in args.setting or GRID]
+
+
 def _days(args: argparse.Namespace) -> DayRange:
     return DayRange(args.first_day, args.last_day)
 
@@ -67,7 +71,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         args.export,
         _windows(args),
         _days(args),
-        grid=args.setting or GRID,
+        grid=_grid(args),
         positives_only=args.positives_only,
         train=not args.skip_training,
         voters=args.voters,
@@ -86,7 +90,7 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> None:
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save the ensemble."""
     job = TrainingJob(spark, _fleet(spark, args), args.state)
-    job.train(_windows(args), args.setting or GRID, args.positives_only)
+    job.train(_windows(args), _grid(args), args.positives_only)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,6 +178,9 @@ def _parser() -> argparse.ArgumentParser:
         of[command].add_argument(
             "--setting", type=setting, action="append", metavar="RATE,TREES,LEAVES"
         )
+        of[command].add_argument(
+            "--bins", type=int, default=Boosting.bins, help="per input; more than the disk models"
+        )
         of[command].add_argument("--positives-only", type=numbers, default=(), metavar="yyyyMM,..")
     for command in (run, score):
         of[command].add_argument("--export", required=True, help="folder for the alert files")

@@ -100,7 +100,7 @@ def one_row_per_member(rows: DataFrame, members: Ensemble, array: str, name: str
 
 
 def scores_by_round(
-    batch: pa.RecordBatch, members: Ensemble, first_round: int = 1
+    batch: pa.RecordBatch, members: Ensemble
 ) -> Iterator[tuple[int, int, np.ndarray]]:
     """Inside a task: each member's number, a round, and the batch's log-odds after that round."""
     columns = _to_numpy(batch.schema.names, batch.columns)
@@ -108,5 +108,4 @@ def scores_by_round(
         total = np.zeros(batch.num_rows)
         for round_no, tree in enumerate(member.trees, start=1):
             total = total + _leaf_values(tree, columns)
-            if round_no >= first_round:
-                yield member.member_no, round_no, total
+            yield member.member_no, round_no, total

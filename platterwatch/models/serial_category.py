@@ -5,11 +5,12 @@ its values ordered by failure rate (Fisher, 1958). Each serial is therefore give
 a threshold on that is a choice of serials. No two serials are merged by hashing, their numeric
 order plays no part, and the table of rates stays distributed.
 
-A disk's own labels must not leak into its input, or the trees would learn nothing else. Training
-rows therefore get rates from the disks of other folds only.
+A row's own label must not feed its input, or the trees would learn nothing else. The rate of a day
+therefore counts only the serial's training rows whose labels were final before that day. Fitting
+and scoring use this one rule and the same saved counts, so a row has the same rate in both.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platterwatch.models.boosting import Boosting, TrainingSet
@@ -17,70 +18,59 @@ from platterwatch.models.members import ModelStore
 from platterwatch.models.scoring import probabilities
 from platterwatch.models.training import train_members
 from platterwatch.operators.joins import look_up
-from platterwatch.schema import DISK, NUMERIC_INPUTS
-from platterwatch.sources.scratch import materialize, transient_scratch
+from platterwatch.operators.readings import stack
+from platterwatch.schema import NUMERIC_INPUTS
+from platterwatch.settings import HORIZON_DAYS
+from platterwatch.sources.scratch import materialize, transient_scratch, write_and_read
 from platterwatch.sources.tables import Revisions
 
 INPUTS_WITH_SERIAL = ["serial_rate", *NUMERIC_INPUTS]
 
-FOLDS = 5
+# What is assumed of a serial before any of its rows count. A long healthy record lowers its rate.
+PRIOR_ROWS = 30
+PRIOR_POSITIVES = 1
 
-# A rate counts this many healthy rows on top, so that a handful of rows cannot make it extreme.
-SMOOTHING_ROWS = 10
 
-
-def _counts(features: DataFrame, *keys: str) -> DataFrame:
-    numbered = features.where("serial_no is not null").groupBy("serial_no", *keys)
+def serial_records(features: DataFrame) -> DataFrame:
+    """Each serial's training ``rows`` and ``positives``, by the ``dt`` from which they are known."""
+    known_from = F.date_add("dt", HORIZON_DAYS + 1).alias("dt")
+    numbered = features.where("serial_no is not null").groupBy("serial_no", known_from)
     return numbered.agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
 
 
-def _rate(positives: Column, rows: Column) -> Column:
-    return (positives / (rows + SMOOTHING_ROWS)).alias("serial_rate")
-
-
-def serial_rates(features: DataFrame) -> DataFrame:
-    """One ``serial_rate`` per ``serial_no`` in the training rows; to be saved with the model."""
-    return _counts(features).select("serial_no", _rate(F.col("positives"), F.col("rows")))
-
-
-def with_serial_rate(features: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add the saved rate for scoring. A serial that training never saw has no failures: 0."""
-    return look_up(features, rates, ["serial_no"]).fillna({"serial_rate": 0.0})
-
-
-def with_cross_fitted_rate(features: DataFrame) -> DataFrame:
-    """Add the rate for training: that of the same serial's disks outside the row's own fold."""
-    folded = features.withColumn("fold", F.pmod(F.xxhash64(*DISK), F.lit(FOLDS)))
-
-    def in_other_folds(count: str) -> Column:
-        return F.sum(count).over(Window.partitionBy("serial_no")) - F.col(count)
-
-    rate = _rate(in_other_folds("positives"), in_other_folds("rows"))
-    rates = _counts(folded, "fold").select("serial_no", "fold", rate)
-    return look_up(folded, rates, ["serial_no", "fold"]).fillna({"serial_rate": 0.0}).drop("fold")
+def with_serial_rate(features: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``serial_rate`` from the records known on each row's day; without any it is the prior."""
+    wanted = features.where("serial_no is not null").select("serial_no", "dt")
+    days = stack([records, wanted]).groupBy("serial_no", "dt")
+    days = days.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("rows", "positives")])
+    so_far = Window.partitionBy("serial_no").orderBy("dt")
+    positives, rows = F.sum("positives").over(so_far), F.sum("rows").over(so_far)
+    rate = ((positives + PRIOR_POSITIVES) / (rows + PRIOR_ROWS)).alias("serial_rate")
+    rated = look_up(features, days.select("serial_no", "dt", rate), ["serial_no", "dt"])
+    return rated.fillna({"serial_rate": PRIOR_POSITIVES / PRIOR_ROWS})
 
 
 class SerialCategoryModel:
-    """A member that takes the serial as an input, saved together with its table of rates."""
+    """A member that takes the serial as an input, saved together with the serials' records."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._revisions = Revisions(spark, root)
 
     def train(self, features: DataFrame, settings: Boosting) -> None:
-        """Train on labelled features from a table, and replace member and rates in one step."""
+        """Train on labelled features from a table, and replace member and records in one step."""
         spark, name = self._revisions.spark, self._revisions.new_folder_name()
+        folder = self._revisions.root / name
+        records = write_and_read(serial_records(features), f"{folder}/records")
         with transient_scratch(spark):
-            rated = materialize(with_cross_fitted_rate(features), "training")
+            rated = materialize(with_serial_rate(features, records), "training")
             (trained,) = train_members({0: (TrainingSet(rated, INPUTS_WITH_SERIAL), settings)})
-        folder = self._revisions.root / name
         ModelStore(spark, f"{folder}/member").save([trained.member])
-        serial_rates(features).write.parquet(f"{folder}/rates")
         self._revisions.publish({"folder": name})
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add each row's ``serial_rate`` and ``probability``, from the saved model alone."""
         spark = self._revisions.spark
         folder = self._revisions.root / self._revisions.current()["folder"]
-        rated = with_serial_rate(features, spark.read.parquet(f"{folder}/rates"))
+        rated = with_serial_rate(features, spark.read.parquet(f"{folder}/records"))
         members = ModelStore(spark, f"{folder}/member").load()
         return rated.withColumn("probability", probabilities(members)[0])

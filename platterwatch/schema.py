@@ -1,5 +1,9 @@
 """Names and types of the columns that the whole library shares."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
 # A disk is identified by all three columns: serials recur across models and manufacturers.
 DISK = ["manufacturer", "model", "serial_number"]
 DISK_DAY = [*DISK, "dt"]
@@ -59,3 +63,11 @@ DAILY_LOG_SCHEMA = f"{DISK_SCHEMA}, dt int, {ATTRIBUTE_SCHEMA}, file_day date"
 FAULT_LOG_SCHEMA = f"seq bigint, {DISK_SCHEMA}, fault_time date, tag int"
 FIRST_USE_SCHEMA = f"{DISK_SCHEMA}, dt_first date"
 LAST_SEEN_SCHEMA = f"{DISK_SCHEMA}, dt_last date"
+
+
+def sited(rows: DataFrame, columns: Sequence[str] = ()) -> list[str]:
+    """The columns, followed by ``site`` if the rows have one.
+
+    Each site has disks of its own: where two report the same disk key, these are two drives.
+    """
+    return [*columns, "site"] if "site" in rows.columns else list(columns)

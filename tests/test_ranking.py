@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from platterwatch.models.learning_curves import auc_by_round, early_stop
 from platterwatch.models.members import Member, Node
@@ -42,6 +43,12 @@ def test_area_and_best_cut_equal_brute_force(spark):
     assert [found[group].auc for group in ("tied", "healthy", "failing")] == [0.5, None, None]
 
 
+def test_the_highest_of_equally_good_cuts_is_taken(spark):
+    rows = [(label, float(score)) for score, label in enumerate([0, 1, 0, 0, 1])]
+    scored = small_table(spark, rows, "label int, score double").withColumn("grp", F.lit(0))
+    assert rank_quality(tally_labels(scored), ["grp"]).first().best_cut == 3.0
+
+
 def stump(threshold: float, above: float) -> list[Node]:
     return [Node("x", threshold, True, 1, 2), Node(leaf_value=0.0), Node(leaf_value=above)]
 
@@ -53,14 +60,14 @@ def test_areas_by_round_are_the_same_with_and_without_a_broadcast(spark, configu
     steps = {4: [(8, 1.0), (5, 0.5), (9, -2.0), (1, 0.0)], 2: [(6, 0.25), (7, 0.25)]}
     members = [Member(number, [stump(*step) for step in own]) for number, own in steps.items()]
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    broadcast = values(auc_by_round(rows, members, first_round=2), "member_no", "round_no", "auc")
+    broadcast = values(auc_by_round(rows, members), "member_no", "round_no", "auc")
     assert auc_by_round(rows.where("label = 1"), members).isEmpty()
     assert auc_by_round(rows.where("label = 0"), members).isEmpty()
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    shuffled = values(auc_by_round(rows, members, first_round=2), "member_no", "round_no", "auc")
+    shuffled = values(auc_by_round(rows, members), "member_no", "round_no", "auc")
 
     assert broadcast == shuffled
-    assert [row[:2] for row in broadcast] == [(2, 2), (4, 2), (4, 3), (4, 4)]
+    assert [row[:2] for row in broadcast] == [(2, 1), (2, 2), (4, 1), (4, 2), (4, 3), (4, 4)]
     plain = rows.toArrow().to_pandas()
     for number, round_no, auc in broadcast:
         scores = sum((plain.x > threshold) * above for threshold, above in steps[number][:round_no])

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from platterwatch.models.serial_category import PRIOR_POSITIVES, PRIOR_ROWS
 from platterwatch.plans import common_sql as sql
 from platterwatch.schema import DISK_DAY
 from tests.comparing import pairwise_auc, run_sql, running_side_by_side, sql_definitions
@@ -146,8 +147,8 @@ def test_model_store_reload(result, scored):
 def test_train_with_serial_category(result, windows):
     holdout, train = (rows for _, rows in result.groupby("dataset"))
     assert_same(train, windows[0], "label", "serial_no")
+    prior = PRIOR_POSITIVES / PRIOR_ROWS
     failed_before = holdout.serial_no.isin(train.serial_no[train.label == 1].dropna())
-    assert (holdout.serial_rate[failed_before] > 0).all()
-    assert (holdout.serial_rate[~failed_before] == 0).all()
-    assert holdout.groupby("serial_no").serial_rate.nunique().max() == 1
+    assert holdout.serial_rate[failed_before].max() > prior
+    assert holdout.serial_rate[~failed_before].max() <= prior
     assert pairwise_auc(holdout.label, holdout.probability) > 0.9
