@@ -101,13 +101,19 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     AlertExport(spark, args.export).replace(job.alerts.read(days))
 
 
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score past days again with their late rows, and store which alerts would change."""
+    fleet = _fleet(spark, args)
+    job = ScoringJob(spark, fleet, args.state)
+    job.reconcile(_days(args), _voters(spark, fleet, args)).groupBy("change").count().show()
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score daily files as they arrive."""
+    """Score daily files as they arrive, and keep the exported alerts current."""
     fleet = _fleet(spark, args)
     decide = vote_with(_voters(spark, fleet, args))
-    job = DailyAlerts(
-        spark, args.state, _days(args), fleet.first_use, fleet.holidays, decide, args.wait_days
-    )
+    export = AlertExport(spark, args.export) if args.export else None
+    job = DailyAlerts(spark, args.state, _days(args), fleet, decide, args.wait_days, export)
     if args.csv:
         feed = daily_csv_feed(SiteFolders(spark, args.landing, _file_names(args)))
     else:
@@ -157,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="platterwatch", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     of = {}
-    for command in (run, stage, train, score, watch, query):
+    for command in (run, stage, train, score, reconcile, watch, query):
         of[command] = subparsers.add_parser(
             command.__name__,
             help=command.__doc__,
@@ -166,9 +172,9 @@ def _parser() -> argparse.ArgumentParser:
         )
         of[command].set_defaults(command=command)
 
-    for command in (run, stage, train, score, watch):
+    for command in (run, stage, train, score, reconcile, watch):
         _add_fleet_options(of[command])
-    for command in (run, score, watch):
+    for command in (run, score, reconcile, watch):
         _add_scoring_options(of[command])
     for command in (run, stage, train):
         of[command].add_argument(
@@ -184,12 +190,13 @@ def _parser() -> argparse.ArgumentParser:
         of[command].add_argument("--positives-only", type=numbers, default=(), metavar="yyyyMM,..")
     for command in (run, score):
         of[command].add_argument("--export", required=True, help="folder for the alert files")
-    for command in (score, watch):
+    for command in (score, reconcile, watch):
         of[command].add_argument("--trees", help="a table of trees, instead of the saved members")
 
     of[run].add_argument("--skip-training", action="store_true", help="use the saved members")
     of[stage].add_argument("--relabel", action="store_true", help="also update the stored months")
     of[watch].add_argument("--landing", required=True, help="folder in which daily files arrive")
+    of[watch].add_argument("--export", help="folder for the alert files")
     of[watch].add_argument("--every", help="such as '10 minutes'; default: catch up and end")
     of[watch].add_argument("--wait-days", type=int, default=0, help="for sites that deliver late")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.operators.bounded import collect_bounded
 from platterwatch.operators.registry import known_disks, unregistered
+from platterwatch.schema import DISK, sited
 from platterwatch.sources.scratch import materialize
 from platterwatch.sources.tables import PartitionedTable
 
@@ -19,21 +20,42 @@ MAX_DAYS_PER_INSERT = 100_000
 class Registry:
     """One row per disk: ``dt_first``, and the day that a job added it as ``added_on``.
 
-    Each insert appends only its new disks, so a known disk is never changed or even rewritten.
+    Jobs only append disks. An entry in the hand-kept list outranks what they sighted, so the list
+    may also change a date. No disk is ever removed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, first_use: DataFrame):
-        """``first_use``, the hand-kept registry, is stored as the beginning unless there is one."""
+    def __init__(self, spark: SparkSession, root: str):
         self._table = PartitionedTable(spark, root, "insert_no")
-        if not self._table.exists():
-            self._append(known_disks(first_use))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("insert_no")
+        return self.read_with_origin().drop("sighted_first")
 
     def read_with_origin(self) -> DataFrame:
-        """The registry, with ``inserted`` telling the jobs' disks from the hand-kept ones."""
-        return self._table.read().withColumn("inserted", F.col("insert_no") > 0).drop("insert_no")
+        """The registry with ``sighted_first``, the date that a job gave a disk on inserting it."""
+        return self._table.read().drop("insert_no")
+
+    def take_in(self, first_use: DataFrame) -> "Registry":
+        """Merge the hand-kept list in one step: its new disks, and its dates where these differ.
+
+        A disk that is listed without a date keeps the stored one. Only the parts of the registry
+        that change are rewritten, and nothing is if the list holds no news.
+        """
+        listed = known_disks(first_use).withColumn("sighted_first", F.expr("date(null)"))
+        if not self._table.exists():
+            self._append(listed)
+            return self
+
+        disk = sited(listed, DISK)
+        stored = self._table.read().select(*disk, "insert_no", F.col("dt_first").alias("stored"))
+        is_news = "insert_no is null or (dt_first is not null and not dt_first <=> stored)"
+        news = listed.join(stored, disk, "left").where(is_news).drop("stored")
+        news = news.fillna({"insert_no": len(self._table.keys())})
+        if parts := news.agg(F.collect_set("insert_no")).first()[0]:
+            entered = news.select(*disk, "insert_no", F.col("dt_first").alias("entered"))
+            merged = self._table.read(parts).join(entered, [*disk, "insert_no"], "full")
+            merged = merged.withColumn("dt_first", F.coalesce("entered", "dt_first"))
+            self._table.replace(merged.select(*listed.columns, "insert_no"))
+        return self
 
     def insert(self, sightings: DataFrame) -> dict[date | None, int]:
         """Add the sighted disks that are unknown, and return their number by ``added_on``.
@@ -44,7 +66,7 @@ class Registry:
         by_day = new_disks.groupBy("added_on").count().orderBy("added_on")
         counts = dict(collect_bounded(by_day, MAX_DAYS_PER_INSERT, "days"))
         if counts:
-            self._append(new_disks)
+            self._append(new_disks.withColumn("sighted_first", F.col("dt_first")))
         for day, count in counts.items():
             log.info("registered %d new disks for %s", count, day)
         return counts

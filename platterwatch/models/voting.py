@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.models.members import Ensemble
-from platterwatch.models.scoring import one_row_per_member, with_probabilities
+from platterwatch.models.scoring import log_odds, one_row_per_member, with_probabilities
 from platterwatch.operators.readings import stack
-from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, SERIAL_FIRST
+from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, SERIAL_FIRST, sited
 
 
 def _detections(members: Ensemble) -> list[str]:
@@ -32,29 +32,50 @@ def with_majority(scored: DataFrame, members: Ensemble) -> DataFrame:
 def vote(features: DataFrame, members: Ensemble) -> DataFrame:
     """Each feature row's disk-day and age in ``days``, with ``voting`` and ``alert``."""
     decided = with_majority(with_probabilities(features, members), members)
-    return decided.select(*DISK_DAY, "days", "voting", "alert")
+    return decided.select(*sited(features, DISK_DAY), "days", "voting", "alert")
 
 
 def explain_alerts(features: DataFrame, members: Ensemble) -> DataFrame:
-    """Per alert, each ``attribute`` that it owes votes to, and whether it is ``decisive``.
+    """For every alert, the attributes that it rests on, by ``rank``.
 
     The members vote again on the alerted rows alone, with one attribute and its slope missing at a
-    time. ``votes_lost`` is what that costs the alert; a decisive attribute costs it the majority.
+    time. Attributes rank by the ``log_odds_drop`` of the average member, which also credits those
+    that back each other up and so cost no vote. ``votes_lost`` is what an attribute's absence
+    costs; if it is ``decisive``, the majority. An alert that no attribute adds to, because it rests
+    on age or season, has one row with a null ``attribute``.
     """
 
     def voted(rows: DataFrame) -> DataFrame:
-        return with_majority(with_probabilities(rows, members), members)
+        scored = rows.withColumn("sums", log_odds(members)).withColumns(
+            {
+                "probabilities": F.expr("transform(sums, x -> 1 / (1 + exp(-x)))"),
+                "log_odds": F.expr("aggregate(sums, 0D, (total, x) -> total + x) / size(sums)"),
+            }
+        )
+        return with_majority(scored, members)
 
     blanked = {
         column: F.expr(f"if(attribute = '{name}', null, {column})")
         for name in ATTRIBUTES
         for column in (name, f"{name}_slope")
     }
-    alerts = voted(features).where("alert").withColumnRenamed("voting", "all_votes")
-    variants = alerts.withColumn("attribute", F.explode(F.lit(ATTRIBUTES))).withColumns(blanked)
-    weakened = voted(variants).where("voting < all_votes")
-    return weakened.selectExpr(
-        *DISK_DAY, "attribute", "all_votes - voting as votes_lost", "not alert as decisive"
+    as_alerted = {"voting": "all_votes", "log_odds": "all_log_odds"}
+    alerts = voted(features).where("alert").withColumnsRenamed(as_alerted)
+    variants = alerts.withColumn("attribute", F.explode(F.lit([None, *ATTRIBUTES]))).withColumns(blanked)
+    disk_day = sited(features, DISK_DAY)
+    by_drop = Window.partitionBy(disk_day).orderBy(F.desc("log_odds_drop"), "attribute")
+    return (
+        voted(variants)
+        .selectExpr(
+            *disk_day,
+            "attribute",
+            # Rounded, so that equal drops tie however the trees were summed.
+            "round(all_log_odds - log_odds, 12) as log_odds_drop",
+            "all_votes - voting as votes_lost",
+            "not alert as decisive",
+        )
+        .withColumn("rank", F.row_number().over(by_drop))
+        .where("rank = 1 or log_odds_drop > 0")
     )
 
 

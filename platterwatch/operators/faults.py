@@ -1,6 +1,5 @@
 """The fault log and the last-seen list, reduced to one row per disk and attached to log rows."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from platterwatch.functions.identity import has_complete_key
 from platterwatch.functions.labels import failure_label, is_after_fault
 from platterwatch.operators.joins import look_up
 from platterwatch.operators.readings import stack
-from platterwatch.schema import DAMAGE_COUNTERS, DISK
+from platterwatch.schema import DAMAGE_COUNTERS, DISK, sited
 from platterwatch.settings import HORIZON_DAYS
 
 _REPORTS_PER_PIECE = 100_000
@@ -28,7 +27,7 @@ def first_filed_faults(fault_log: DataFrame) -> DataFrame:
     It counts even if it has no date, or if a later report is back-dated. ``reports`` and
     ``earliest_fault`` describe all of the disk's reports.
     """
-    disks = fault_log.where(has_complete_key()).groupBy(DISK)
+    disks = fault_log.where(has_complete_key()).groupBy(sited(fault_log, DISK))
     return disks.agg(
         F.min("seq").alias("seq"),
         F.min_by("fault_time", "seq").alias("fault_time"),
@@ -40,7 +39,7 @@ def first_filed_faults(fault_log: DataFrame) -> DataFrame:
 
 def fault_dates(fault_log: DataFrame) -> DataFrame:
     """Each reported disk with the ``fault_time`` that labels it."""
-    return first_filed_faults(fault_log).select(*DISK, "fault_time")
+    return first_filed_faults(fault_log).select(*sited(fault_log, DISK), "fault_time")
 
 
 def with_fault_time(disk_days: DataFrame, fault_log: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def with_fault_time(disk_days: DataFrame, fault_log: DataFrame) -> DataFrame:
 
     Such rows have no hot key, and a plain join keeps their partitioning. Raw rows need `look_up`.
     """
-    return disk_days.join(fault_dates(fault_log), DISK, "left")
+    return disk_days.join(fault_dates(fault_log), sited(disk_days, DISK), "left")
 
 
 def label_until_fault(
@@ -114,10 +113,9 @@ def unreported_departures(rows: DataFrame, fault_log: DataFrame, silent_from: da
     )
 
 
-def disk_outcomes(
-    fault_log: DataFrame, last_seen: DataFrame, keys: Sequence[str] = DISK
-) -> DataFrame:
+def disk_outcomes(fault_log: DataFrame, last_seen: DataFrame) -> DataFrame:
     """``fault_time`` and ``dt_last`` side by side, so that log rows need one join for both."""
+    keys = sited(fault_log, DISK)
     both = [fault_log.select(*keys, "fault_time", "seq"), last_seen.select(*keys, "dt_last")]
     disks = stack(both).where(has_complete_key()).groupBy(*keys)
     return disks.agg(

@@ -10,9 +10,16 @@ from platterwatch.functions import calendar
 from platterwatch.functions.attributes import as_vector
 from platterwatch.functions.identity import numeric_serial
 from platterwatch.operators.ordering import running_totals
-from platterwatch.operators.readings import stack, trusted_readings
+from platterwatch.operators.readings import merge_again, stack, trusted_readings
 from platterwatch.operators.trends import slopes_as_delivered, with_slopes
-from platterwatch.schema import ALL_INPUTS, CATEGORICAL_INPUTS, DISK, DISK_DAY, NUMERIC_INPUTS
+from platterwatch.schema import (
+    ALL_INPUTS,
+    CATEGORICAL_INPUTS,
+    DISK,
+    DISK_DAY,
+    NUMERIC_INPUTS,
+    sited,
+)
 from platterwatch.settings import SLOPE_LAGS, DayRange, Windows, periods_of
 
 SCORING_COLUMNS = [*DISK_DAY, "serial_no", *NUMERIC_INPUTS]
@@ -30,12 +37,8 @@ def into_windows(rows: DataFrame, windows: Windows) -> DataFrame:
 
 
 def window_readings(rows: DataFrame, windows: Windows) -> DataFrame:
-    """The trusted readings of each window, judged by that window's rows alone.
-
-    A ``label`` that the rows already have stays, since it is the same for a whole disk-day.
-    """
-    labelled = ["label"] if "label" in rows.columns else []
-    return trusted_readings(into_windows(rows, windows), within=["window_no", *labelled])
+    """The trusted readings of each window, judged by that window's rows alone."""
+    return trusted_readings(into_windows(rows, windows), within=["window_no"])
 
 
 def calendar_inputs(holidays: Sequence[date]) -> dict[str, Column]:
@@ -57,8 +60,9 @@ def with_calendar(rows: DataFrame, holidays: Sequence[date]) -> DataFrame:
 
 def _with_context(trends: DataFrame, registry: DataFrame, holidays: Sequence[date]) -> DataFrame:
     """The trends arrive partitioned and sorted by disk, so the join does not move them again."""
+    disk = sited(trends, DISK)
     return (
-        trends.join(registry.select(*DISK, "dt_first"), DISK, "left")
+        trends.join(registry.select(*disk, "dt_first"), disk, "left")
         .withColumns(
             {"serial_no": numeric_serial(), "days": F.datediff("dt", "dt_first")}
             | calendar_inputs(holidays)
@@ -94,6 +98,15 @@ def scoring_features(
     return _with_context(trends, registry, holidays)
 
 
+def hindsight_features(
+    deliveries: DataFrame, days: DayRange, registry: DataFrame, holidays: Sequence[date]
+) -> DataFrame:
+    """The `scoring_features` that ``days`` would have had if they had seen all these deliveries."""
+    needed = deliveries.where(days.reaching_back(max(SLOPE_LAGS)).holds("dt"))
+    readings = merge_again(needed, within=()).where("min_version = max_version")
+    return _with_context(with_slopes(readings).where(days.holds("dt")), registry, holidays)
+
+
 def with_feature_vector(features: DataFrame, inputs: Sequence[str] = ALL_INPUTS) -> DataFrame:
     """Add the inputs as one array, ``features``, and count its nulls. Nothing is imputed."""
     missing = len(inputs) - F.size(F.array_compact("features"))

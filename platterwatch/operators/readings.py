@@ -16,12 +16,14 @@ from platterwatch.functions.columns import evaluated_once, quoted
 from platterwatch.functions.dates import date_from_number
 from platterwatch.functions.identity import has_complete_key
 from platterwatch.operators.joins import look_up
-from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, LOG_COLUMNS
+from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, LOG_COLUMNS, sited
 from platterwatch.sources.scratch import materialize
 
 # What checked rows, from tables or from CSV lines, carry only for the repair of bad ones.
 REPAIR_COLUMNS = ["reason", "delivered_dt", "file_path", "line_no", "line_text"]
 
+_VERSIONS = ["min_version", "max_version"]
+
 
 def require_columns(rows: DataFrame, needed: Iterable[str]) -> None:
     """Fail before any work is done, naming every needed column that is absent."""
@@ -87,7 +89,7 @@ def merge_copies(
     further aggregates.
     """
     version = fingerprint()
-    return rows.groupBy(*within, *DISK_DAY).agg(
+    return rows.groupBy(*within, *sited(rows, DISK_DAY)).agg(
         *_common_values(),
         F.count("*").alias("copies"),
         F.min(version).alias("min_version"),
@@ -102,7 +104,7 @@ def merge_again(merged: DataFrame, within: Sequence[str], also: Sequence[Column]
 
     They stay the same if a part is merged in twice.
     """
-    return merged.groupBy(*within, *DISK_DAY).agg(
+    return merged.groupBy(*within, *sited(merged, DISK_DAY)).agg(
         *_common_values(),
         F.min("min_version").alias("min_version"),
         F.max("max_version").alias("max_version"),
@@ -115,21 +117,25 @@ def merge_deliveries(daily_rows: DataFrame) -> DataFrame:
     return merge_copies(daily_rows, within=["file_day"]).drop("copies", "conflicting")
 
 
-def trusted_readings(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One reading per disk-day of usable rows: copies count once, conflicting days are dropped."""
-    merged = merge_copies(rows, within)
-    return merged.where("not conflicting").selectExpr(*within, *LOG_COLUMNS)
+def trusted_days(merged: DataFrame) -> DataFrame:
+    """The readings of those disk-days of `merge_copies` whose rows agree."""
+    return merged.where("not conflicting").drop("copies", "conflicting", *_VERSIONS)
+
 
+def conflicting_days(merged: DataFrame) -> DataFrame:
+    """The other disk-days of `merge_copies`, with their ``row_count``."""
+    days = merged.where("conflicting").drop("conflicting", *_VERSIONS, *ATTRIBUTES)
+    return days.withColumnRenamed("copies", "row_count")
 
-def conflicting_days(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The disk-days that `trusted_readings` drops, with their ``row_count``."""
-    merged = merge_copies(rows, within).where("conflicting")
-    return merged.select(*within, *DISK_DAY, F.col("copies").alias("row_count"))
+
+def trusted_readings(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One reading per disk-day of usable rows: copies count once, conflicting days are dropped."""
+    return trusted_days(merge_copies(rows, within))
 
 
 def conflicting_rows(rows: DataFrame) -> DataFrame:
     """Every usable row that belongs to a conflicting disk-day."""
-    conflicts = materialize(conflicting_days(rows), "conflicts")
+    conflicts = materialize(conflicting_days(merge_copies(rows)), "conflicts")
     return look_up(rows, conflicts, DISK_DAY, "left_semi")
 
 

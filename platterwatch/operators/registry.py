@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.identity import has_complete_key
 from platterwatch.operators.ordering import days_so_far
 from platterwatch.operators.readings import stack
-from platterwatch.schema import DISK
+from platterwatch.schema import DISK, sited
 from platterwatch.settings import DayRange
 
 
@@ -15,7 +15,7 @@ def known_disks(first_use: DataFrame) -> DataFrame:
 
     A disk without any date is registered all the same. ``added_on`` is null: no job added it.
     """
-    disks = first_use.where(has_complete_key()).groupBy(DISK)
+    disks = first_use.where(has_complete_key()).groupBy(sited(first_use, DISK))
     return disks.agg(F.min("dt_first").alias("dt_first"), F.expr("date(null) as added_on"))
 
 
@@ -27,7 +27,7 @@ def first_sightings(rows: DataFrame, noticed_on: Column) -> DataFrame:
     """
     # Both dates in one number: ordering by a struct would make Spark sort all the rows.
     order = F.unix_date(noticed_on).cast("bigint") * 2**32 + F.unix_date("dt")
-    return rows.groupBy(DISK).agg(
+    return rows.groupBy(sited(rows, DISK)).agg(
         F.min_by("dt", order).alias("dt_first"), F.min(noticed_on).alias("added_on")
     )
 
@@ -43,7 +43,7 @@ def scoring_sightings(daily_rows: DataFrame, days: DayRange) -> DataFrame:
 
 def unregistered(sightings: DataFrame, registry: DataFrame) -> DataFrame:
     """The sightings, one per disk, of disks that the registry lacks."""
-    return sightings.join(registry, DISK, "left_anti")
+    return sightings.join(registry, sited(sightings, DISK), "left_anti")
 
 
 def extended(registry: DataFrame, sightings: DataFrame) -> DataFrame:

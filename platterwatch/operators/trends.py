@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platterwatch.functions.attributes import log_scaled
-from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, RAW_COUNTERS, SERIAL_FIRST
+from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, RAW_COUNTERS, SERIAL_FIRST, sited
 from platterwatch.settings import LOOKBACK_DAYS, SLOPE_LAGS, DayRange
 
 
@@ -66,7 +66,8 @@ def with_slopes(
     """Log-scale the readings and add ``<attribute>_slope``, never looking outside ``within``."""
     others = [name for name in readings.columns if name not in ATTRIBUTES]
     # Partitioned by disk alone, the result can join per-disk tables without another shuffle.
-    by_disk = _packed(log_scale_counters(readings)).repartition(*SERIAL_FIRST)
+    by_disk = _packed(log_scale_counters(readings)).repartition(*sited(readings, SERIAL_FIRST))
+    within = [*sited(readings), *within]
     if max(lags) == len(lags):
         # Every day back to the longest lag is needed, so counting rows, which is cheaper, will do.
         by_date = _by_date(within)
@@ -94,7 +95,7 @@ def slopes_as_delivered(
     batch, this takes the rows of `merge_deliveries` and lets each lag's window frame pick out the
     files in its view. ``derived`` adds columns computed from the untransformed attributes.
     """
-    derived = derived or {}
+    derived, site = derived or {}, sited(deliveries)
     in_reach = deliveries.withColumn("delay", F.datediff("file_day", "dt")).where(
         days.reaching_back(lookback_days).holds("file_day")
         & days.reaching_back(max(lags)).holds("dt")
@@ -105,20 +106,28 @@ def slopes_as_delivered(
         return F.expr(f"if(delay >= {lag - lookback_days} and delay <= {lag}, {column}, null)")
 
     def agrees(lag: int) -> Column:
-        frame = _days_earlier(lag)
+        frame = _days_earlier(lag, site)
         lowest = F.min(in_view("min_version", lag)).over(frame)
         return lowest == F.max(in_view("max_version", lag)).over(frame)
 
     def latest_values(lag: int) -> Column:
-        return F.max_by("values", in_view("delay", lag)).over(_days_earlier(lag))
+        return F.max_by("values", in_view("delay", lag)).over(_days_earlier(lag, site))
 
-    is_latest_copy = F.col("delay") == F.max(in_view("delay", 0)).over(_days_earlier(0))
+    is_latest_copy = F.col("delay") == F.max(in_view("delay", 0)).over(_days_earlier(0, site))
     lagged = _packed(log_scale_counters(in_reach.withColumns(derived))).withColumns(
         {"is_reading": agrees(0) & is_latest_copy, "comparable": reduce(and_, map(agrees, lags))}
         | {f"back_{lag}": latest_values(lag) for lag in lags}
     )
     readings = lagged.where(F.col("is_reading") & days.holds("dt"))
-    return _unpack_with_slopes(readings, [*DISK_DAY, *derived], lags)
+    return _unpack_with_slopes(readings, [*DISK_DAY, *site, *derived], lags)
+
+
+def conflicts_as_delivered(deliveries: DataFrame, days: DayRange) -> DataFrame:
+    """The disk-days that `slopes_as_delivered` leaves out because the files in their view disagree."""
+    in_view = F.datediff("dt", "file_day").between(0, LOOKBACK_DAYS)
+    disk_days = deliveries.where(days.holds("dt") & in_view).groupBy(sited(deliveries, DISK_DAY))
+    judged = disk_days.agg(F.expr("min(min_version) != max(max_version) as conflicting"))
+    return judged.where("conflicting").drop("conflicting")
 
 
 def gaps_between(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:

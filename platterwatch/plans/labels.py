@@ -12,7 +12,7 @@ from platterwatch.operators.joins import look_up
 from platterwatch.operators.readings import usable
 from platterwatch.schema import DISK, DISK_DAY
 from platterwatch.settings import SCORING_DAYS, TRAINING_PERIODS, TRAINING_WINDOWS
-from platterwatch.sources.fleet import ParquetFleet
+from platterwatch.sources.fleet import CsvFleet, ParquetFleet
 from platterwatch.sources.scratch import new_folder
 
 # The day of an earlier staging, when only part of the faults were known.
@@ -66,7 +66,7 @@ def stage_training_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_months_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store labelled training months straight from the sites' CSV files, and return them."""
     months = _new_store(spark)
-    months.stage_sites(ParquetFleet(spark, data_dir).site_files, TRAINING_PERIODS)
+    months.stage(CsvFleet(ParquetFleet(spark, data_dir).site_files), TRAINING_PERIODS)
     return months.read(TRAINING_PERIODS)
 
 

@@ -1,5 +1,7 @@
 """Queries on the lists of disks: when each entered service, when it was last seen, and its ids."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from platterwatch.operators.registry import (
     unregistered,
 )
 from platterwatch.schema import DISK
-from platterwatch.settings import SCORING_DAYS
+from platterwatch.settings import SCORING_DAYS, DayRange
 from platterwatch.sources.exports import export_registry
 from platterwatch.sources.fleet import ParquetFleet
 from platterwatch.sources.scratch import materialize, new_folder
@@ -24,11 +26,33 @@ from platterwatch.sources.scratch import materialize, new_folder
 def update_registry_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored registry after every scoring day has added the disks that it discovered."""
     fleet = ParquetFleet(spark, data_dir)
-    registry = Registry(spark, new_folder(spark, "registry"), fleet.first_use)
+    registry = Registry(spark, new_folder(spark, "registry")).take_in(fleet.first_use)
     registry.insert(scoring_sightings(usable(fleet.daily_rows()), SCORING_DAYS))
     return registry.read()
 
 
+def merge_registry_edits(
+    spark: SparkSession,
+    data_dir: str,
+    listed_until: date = date(2018, 5, 31),
+    caught_up_on: date = date(2018, 9, 10),
+) -> DataFrame:
+    """The registry after daily runs during which its keepers catch up on the hand-kept list.
+
+    Before ``caught_up_on`` the list is as it stood on ``listed_until``. A disk is ``corrected`` if
+    its entry then replaced the date of its first sighting.
+    """
+    fleet, registry = ParquetFleet(spark, data_dir), Registry(spark, new_folder(spark, "registry"))
+    outdated = fleet.first_use.where(F.col("dt_first") <= listed_until)
+    for first_use, days in (
+        (outdated, SCORING_DAYS.until(caught_up_on - timedelta(1))),
+        (fleet.first_use, DayRange(caught_up_on, SCORING_DAYS.last)),
+    ):
+        registry.take_in(first_use).insert(scoring_sightings(usable(fleet.daily_rows()), days))
+    corrected = F.expr("coalesce(dt_first != sighted_first, false)")
+    return registry.read_with_origin().withColumn("corrected", corrected)
+
+
 def export_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the updated registry back to its keepers as headered CSV, and return the lines."""
     registry = update_registry_daily(spark, data_dir)
@@ -47,12 +71,12 @@ def bootstrap_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = ParquetFleet(spark, data_dir)
     logged = usable(fleet.monthly_rows()).groupBy(DISK).agg(F.min("dt").alias("first_logged"))
     logged = materialize(logged, "first-logged")
-    registry = Registry(spark, new_folder(spark, "registry"), fleet.first_use)
+    registry = Registry(spark, new_folder(spark, "registry")).take_in(fleet.first_use)
     registry.insert(logged.selectExpr(*DISK, "first_logged as dt_first", "date(null) as added_on"))
     return (
         registry.read_with_origin()
         .join(logged, DISK, "left")
-        .select(*DISK, "dt_first", "first_logged", "inserted")
+        .select(*DISK, "dt_first", "first_logged", F.isnotnull("sighted_first").alias("inserted"))
         .withColumn("logged_before_first", F.expr("coalesce(first_logged < dt_first, false)"))
     )
 

@@ -5,6 +5,20 @@ from platterwatch.plans.common_sql import DISK
 
 UPDATE_REGISTRY_DAILY = f"SELECT * FROM {sql.REGISTRY}"
 
+MERGE_REGISTRY_EDITS = f"""
+    WITH sighted AS (
+        SELECT {DISK}, scoring_day, min(dt) AS first_logged FROM {sql.batches()}
+        GROUP BY {DISK}, scoring_day
+        QUALIFY row_number() OVER (PARTITION BY {DISK} ORDER BY scoring_day) = 1),
+    listed AS (
+        SELECT *, if(dt_first <= DATE '2018-05-31', DATE '2018-08-20', DATE '2018-09-10') AS entered
+        FROM {sql.FIRST_USE})
+    SELECT {DISK}, coalesce(listed.dt_first, first_logged) AS dt_first,
+           if(entered <= scoring_day, NULL, scoring_day) AS added_on,
+           if(entered <= scoring_day, NULL, first_logged) AS sighted_first,
+           coalesce(listed.dt_first <> sighted_first, false) AS corrected
+    FROM sighted FULL JOIN listed USING ({DISK})"""
+
 EXPORT_REGISTRY_CSV = f"SELECT {DISK}, dt_first FROM {sql.REGISTRY}"
 
 NEW_DISK_RUNNING_TOTAL = f"""

@@ -35,7 +35,7 @@ def backfill_voted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same backfill for the outlying sites, straight from their CSV logs and registries."""
+    """The same backfill for each outlying ``site``, straight from its CSV logs and registry."""
     tables, members = _open(spark, data_dir)
     fleet = CsvFleet(tables.site_files, tables.holidays)
     job = ScoringJob(spark, fleet, new_folder(spark, "scoring"))
@@ -43,6 +43,12 @@ def alerts_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.alerts.read()
 
 
+def reconcile_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that daily scoring missed, or would not have raised, had all rows been on time."""
+    fleet, members = _open(spark, data_dir)
+    return ScoringJob(spark, fleet, new_folder(spark, "scoring")).reconcile(SCORING_DAYS, members)
+
+
 def score_one_day(spark: SparkSession, data_dir: str, day: date = date(2018, 9, 20)) -> DataFrame:
     """Run the daily job for one date, and return every disk's vote."""
     fleet, members = _open(spark, data_dir)

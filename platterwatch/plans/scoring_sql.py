@@ -67,13 +67,32 @@ BACKFILL_VOTED_ALERTS = f"""
            days, voting
     FROM {VOTED_ALERTS}"""
 
+# Within the scoring, a disk's site travels in front of its manufacturer.
 ALERTS_FROM_CSV = f"""
     WITH smart_daily AS MATERIALIZED (
-        SELECT * REPLACE (strftime(dt, '%Y%m%d')::INT AS dt)
+        SELECT * REPLACE (strftime(dt, '%Y%m%d')::INT AS dt,
+                          site || '/' || manufacturer AS manufacturer)
         FROM {CHECKED_LINES} JOIN {DAILY_FILES} USING (file_path) WHERE reason IS NULL),
     first_use AS MATERIALIZED (
-        SELECT {DISK}, listed_date AS dt_first FROM ({READ_SIDE_CSV}) WHERE kind = 'first_use')
-    {BACKFILL_VOTED_ALERTS}"""
+        SELECT site || '/' || manufacturer AS manufacturer, model, serial_number,
+               listed_date AS dt_first
+        FROM ({READ_SIDE_CSV}) WHERE kind = 'first_use')
+    SELECT regexp_replace(manufacturer, '^[^/]*/', '') AS manufacturer, model, serial_number, dt,
+           regexp_replace(unique_disk_id, '^[^/]*/', '') AS unique_disk_id,
+           split_part(manufacturer, '/', 1) AS site, days, voting
+    FROM ({BACKFILL_VOTED_ALERTS})"""
+
+_ROWS_IN_HINDSIGHT = f"""(
+    SELECT {DISK}, dt, {sql.VALUES}, {sql.SLOPES}, (dt - dt_first)::INT AS days,
+           {sql.CALENDAR_INPUTS}
+    FROM {sql.with_slopes(sql.DAILY_ROWS)} LEFT JOIN {sql.REGISTRY} USING ({DISK})
+    WHERE dt IN {sql.SCORING_DAYS})"""
+
+RECONCILE_LATE_ALERTS = f"""
+    SELECT {DISK}, dt, if(hindsight.alert, 'missed', 'unfounded') AS change,
+           daily.voting AS daily_voting, hindsight.voting AS final_voting
+    FROM {_votes()} daily FULL JOIN {_votes(_ROWS_IN_HINDSIGHT)} hindsight USING ({DISK}, dt)
+    WHERE coalesce(daily.alert, false) <> coalesce(hindsight.alert, false)"""
 
 _ONE_DAY = "(SELECT DATE '2018-09-20' AS scoring_day)"
 _ONE_DAY_REGISTRY = f"""(
@@ -112,16 +131,30 @@ ALERTED_DISKS = f"""
 _BLANKED_ALERTS = f"""(
     SELECT * REPLACE ({sql.each("if(attribute = '{0}', NULL, {0}) AS {0}")},
                       {sql.each("if(attribute = '{0}', NULL, {0}_slope) AS {0}_slope")})
-    FROM (SELECT scored.*, voting, unnest({ATTRIBUTES}) AS attribute
+    FROM (SELECT scored.*, unnest([NULL] || {ATTRIBUTES}) AS attribute
           FROM {SCORING_ROWS} scored JOIN {VOTED_ALERTS} USING ({DISK}, dt)))"""
 
+
+def _log_odds(rows: str, keep: str) -> str:
+    """The mean of the members' log-odds, and the number of members that detect."""
+    return f"""(
+        SELECT {keep}, avg(total) AS log_odds, count_if(1 / (1 + exp(-total)) >= 0.0077) AS votes
+        FROM (SELECT {keep}, member_no, sum(leaf_value) AS total FROM {leaves(rows, keep)}
+              GROUP BY ALL)
+        GROUP BY ALL)"""
+
+
 ALERT_REASONS = f"""
-    SELECT {DISK}, dt, attribute, (voting - sum(detected))::INT AS votes_lost,
-           sum(detected) <= {_MEMBER_COUNT} / 2 AS decisive
-    FROM (SELECT {DISK}, dt, attribute, voting, member_no,
-                 (1 / (1 + exp(-sum(leaf_value))) >= 0.0077)::INT AS detected
-          FROM {leaves(_BLANKED_ALERTS, f"{DISK}, dt, attribute, voting")} GROUP BY ALL)
-    GROUP BY {DISK}, dt, attribute, voting HAVING votes_lost > 0"""
+    WITH variants AS MATERIALIZED {_log_odds(_BLANKED_ALERTS, f"{DISK}, dt, attribute")}
+    SELECT {DISK}, dt, blanked.attribute,
+           round(whole.log_odds - blanked.log_odds, 12) AS log_odds_drop,
+           (whole.votes - blanked.votes)::INT AS votes_lost,
+           blanked.votes <= {_MEMBER_COUNT} / 2 AS decisive,
+           (row_number() OVER (PARTITION BY {DISK}, dt
+                               ORDER BY log_odds_drop DESC, blanked.attribute NULLS FIRST))::INT AS rank
+    FROM variants blanked JOIN variants whole USING ({DISK}, dt)
+    WHERE whole.attribute IS NULL
+    QUALIFY rank = 1 OR log_odds_drop > 0"""
 
 ALERT_PRECISION_RECALL = f"""
     WITH disks AS (

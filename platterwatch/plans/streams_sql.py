@@ -56,4 +56,10 @@ STREAM_FAULT_LABELS = f"""
 
 STREAM_DAILY_ALERTS = f"SELECT * FROM {VOTED_ALERTS}"
 
+STREAM_ALERT_DELIVERY = f"""
+    SELECT run_no, manufacturer, model, {sql.SERIAL_NO} AS serial_number, dt
+    FROM {VOTED_ALERTS}, (VALUES (1), (2)) runs(run_no)
+    WHERE run_no = 2
+       OR dt <= (SELECT max(file_day) FROM smart_daily WHERE file_day <= DATE '2018-09-10')"""
+
 STREAM_CSV_ALERTS = f"SELECT * EXCLUDE (unique_disk_id) FROM ({ALERTS_FROM_CSV})"

@@ -6,16 +6,20 @@ line to the header of its file.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platterwatch.functions.dates import date_from_digits
 from platterwatch.operators.joins import look_up
+from platterwatch.sources.filesystem import Folder
 from platterwatch.sources.scratch import materialize
 
 ANY_DIGIT = "[0-9]"
@@ -26,6 +30,11 @@ PIECE_PREFIX = "part-"
 # By default a file stream ignores whatever was last modified a week before its newest file.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+# The low bits of Spark's increasing ids count the rows of a task.
+_TICKS_PER_TASK = 2**33
+
 
 def file_name() -> Column:
     """The last part of ``file_path``, which has the form ``<site>/<name>``."""
@@ -70,13 +79,20 @@ class FileNames:
         return date_from_digits(F.substring(file_name(), self.daily.index("{}") + 1, 8))
 
 
+class Lines(NamedTuple):
+    """``file_path``, ``line_no`` and ``line_text`` of all lines, and of each file's first alone."""
+
+    rows: DataFrame
+    headers: DataFrame
+
+
 class SiteFiles(Protocol):
     """The CSV files of all sites."""
 
     names: FileNames
 
-    def lines(self, patterns: list[str]) -> DataFrame:
-        """``file_path``, ``line_no`` (from 1) and ``line_text`` of the files with these names.
+    def lines(self, patterns: list[str]) -> Lines:
+        """The lines of the files with these names.
 
         A name may hold `ANY_DIGIT`. Names that no site has delivered are skipped.
         """
@@ -89,22 +105,34 @@ class LineArchive:
     table: DataFrame
     names: FileNames = FileNames()
 
-    def lines(self, patterns: list[str]) -> DataFrame:
-        return self.table.where(_is_named(patterns))
+    def lines(self, patterns: list[str]) -> Lines:
+        """Archives need not number from 1.
+
+        A pass over the numbers alone finds where the headers lie, so that the scan for them can
+        skip the text of nearly all other lines.
+        """
+        rows = self.table.where(_is_named(patterns))
+        starts = rows.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+        lowest, highest = starts.agg(F.min("line_no"), F.max("line_no")).first()
+        headers = rows.where(F.col("line_no").between(lowest, highest))
+        if lowest != highest:
+            headers = headers.join(starts, ["file_path", "line_no"], "left_semi")
+        return Lines(rows, headers)
 
 
 @dataclass(frozen=True)
 class SiteFolders:
-    """Site files in the folders ``<root>/<site>/``, or directly in ``root`` for a single site.
+    """Site files in the folders ``<root>/<site>/``, or directly in ``root`` for the site ''.
 
     A large file may come as a folder of the same name, whose pieces hold its lines in name order.
+    Folders may also be named the way Spark partitions them: ``site=<site>/name=<name>``.
     """
 
     spark: SparkSession
     root: str
     names: FileNames = FileNames()
 
-    def lines(self, patterns: list[str]) -> DataFrame:
+    def lines(self, patterns: list[str]) -> Lines:
         return number_lines(self._scan(self.spark.read, patterns))
 
     def watch(self, patterns: list[str]) -> DataFrame:
@@ -114,9 +142,11 @@ class SiteFolders:
     def _scan(self, reader, patterns: list[str]) -> DataFrame:
         names = "{" + ",".join([*patterns, f"{PIECE_PREFIX}*"]) + "}"
         text = reader.text(self.root, pathGlobFilter=names, recursiveFileLookup=True)
-        whole_file = f"regexp_replace(_metadata.file_path, '/{PIECE_PREFIX}[^/]*$', '')"
-        # The path is percent-encoded, but a plus sign in it is not a space.
-        path = f"url_decode(replace(substring_index({whole_file}, '/', -2), '+', '%2B'))"
+        depth = len(re.findall("/[^/]+", Folder(self.spark, self.root).uri()))
+        around = f"^[^/]*(?:/+[^/]+){{{depth}}}|/{PIECE_PREFIX}[^/]*$"
+        path = _decoded(f"substring_index(regexp_replace(_metadata.file_path, '{around}', ''), '/', -2)")
+        unpartitioned = _decoded(f"replace(substring({path}, 6), '/name=', '/')")
+        path = f"if(startswith({path}, 'site='), {unpartitioned}, {path})"
         return text.selectExpr(
             f"{path} as file_path",
             "_metadata.file_name as piece",
@@ -125,18 +155,50 @@ class SiteFolders:
         ).where(_is_named(patterns))
 
 
-def number_lines(scan: DataFrame) -> DataFrame:
+def _decoded(path: str) -> str:
+    """SQL that undoes the percent-encoding of a path, in which a plus sign is not a space."""
+    return f"url_decode(replace({path}, '+', '%2B'))"
+
+
+def number_lines(scan: DataFrame) -> Lines:
     """Give each scanned line its position in its file, however many tasks share that file.
 
-    Each task counts its own lines. Only one count per split is shuffled, to find where it starts.
+    A first pass notes each split's first line and its number of lines. Later passes number their
+    lines from those notes, so the text is neither copied nor shuffled.
     """
+    # All passes must cut the files alike, also if executors come or go in between.
+    spark = scan.sparkSession
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+
     place = ["file_path", "piece", "split"]
-    counted = materialize(scan.withColumn("tick", F.monotonically_increasing_id()), "csv-lines")
-    splits = counted.groupBy(place).agg(
-        F.count("*").alias("lines"), F.max("tick").alias("last_tick")
+    counted = scan.withColumn("tick", F.monotonically_increasing_id() % _TICKS_PER_TASK)
+    runs = counted.mapInArrow(_runs_of_splits, f"{counted.schema.toDDL()}, lines bigint")
+    in_file = Window.partitionBy("file_path").orderBy("piece", "split")
+    splits = runs.groupBy(place).agg(
+        F.sum("lines").alias("lines"),
+        F.min("tick").alias("first_tick"),
+        F.min_by("line_text", "tick").alias("first_text"),
     )
-    last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("piece", "split"))
-    shifts = splits.select(*place, (last_line - F.col("last_tick")).alias("shift"))
-    return look_up(counted, shifts, place, "inner").selectExpr(
-        "file_path", "tick + shift as line_no", "line_text"
+    splits = splits.withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+    splits = materialize(splits, "csv-splits")
+
+    position = F.col("tick") - F.col("first_tick") + 1
+    line_no = F.when(position.between(1, F.col("lines")), F.col("lines_before") + position)
+    changed = F.raise_error(F.concat("file_path", F.lit(" changed while it was being read")))
+    rows = look_up(counted, splits.drop("first_text"), place)
+    headers = splits.where("lines_before = 0")
+    return Lines(
+        rows.select("file_path", line_no.otherwise(changed).alias("line_no"), "line_text"),
+        headers.selectExpr("file_path", "1L as line_no", "first_text as line_text"),
     )
+
+
+def _runs_of_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row that each batch has of each split, with the number of its ``lines`` there."""
+    for batch in batches:
+        opens = np.arange(batch.num_rows) == 0
+        for name in ("file_path", "piece", "split"):
+            opens[1:] |= np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1]))
+        firsts = np.flatnonzero(opens)
+        yield batch.take(firsts).append_column("lines", np.diff(firsts, append=batch.num_rows))

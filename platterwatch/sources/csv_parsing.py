@@ -16,7 +16,7 @@ from platterwatch.functions.identity import has_complete_key, whole_number
 from platterwatch.operators.joins import look_up
 from platterwatch.operators.readings import unusable
 from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY, LOG_COLUMNS
-from platterwatch.sources.csv_files import FileNames, SiteFiles, file_name, site_name
+from platterwatch.sources.csv_files import FileNames, Lines, SiteFiles, file_name, site_name
 
 # The column that holds the date in each kind of side file.
 SIDE_DATES = {"fault_log": "fault_time", "first_use": "dt_first", "last_seen": "dt_last"}
@@ -25,21 +25,13 @@ SIDE_DATES = {"fault_log": "fault_time", "first_use": "dt_first", "last_seen": "
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line: its ``header_no`` and its ``names``.
-
-    Archives need not number from 1. A pass over the numbers alone finds where the headers lie,
-    so that the scan can skip the text of nearly all other lines.
-    """
-    starts = lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
-    lowest, highest = starts.agg(F.min("line_no"), F.max("line_no")).first()
-    first = lines.where(F.col("line_no").between(lowest, highest))
-    if lowest != highest:
-        first = first.join(starts, ["file_path", "line_no"], "left_semi")
-    return first.selectExpr("file_path", "line_no as header_no", "split(line_text, ',') as names")
+def _headers(lines: Lines) -> DataFrame:
+    """Each file's first line: its ``header_no`` and its ``names``."""
+    names = "split(line_text, ',') as names"
+    return lines.headers.selectExpr("file_path", "line_no as header_no", names)
 
 
-def _bind(lines: DataFrame, columns: Sequence[str], per_file: dict[str, Column]) -> DataFrame:
+def _bind(lines: Lines, columns: Sequence[str], per_file: dict[str, Column]) -> DataFrame:
     """The lines after each header, with ``full_width`` and their ``fields`` in column order.
 
     A field that is empty, or that the header lacks, is null. The ``per_file`` columns are
@@ -50,7 +42,7 @@ def _bind(lines: DataFrame, columns: Sequence[str], per_file: dict[str, Column])
         {"width": F.size("names"), "positions": positions.cast("array<int>"), **per_file}
     )
     return (
-        look_up(lines, layouts.drop("names"), ["file_path"], "inner")
+        look_up(lines.rows, layouts.drop("names"), ["file_path"], "inner")
         .where("line_no > header_no")
         .withColumn("delivered", evaluated_once(F.split("line_text", ",")))
         .selectExpr(
@@ -69,7 +61,7 @@ def _finite_decimals(fields: Column) -> Column:
     return F.transform(numbers, lambda number: F.when(F.abs(number) < float("inf"), number))
 
 
-def check_log_lines(lines: DataFrame, **per_file: Column) -> DataFrame:
+def check_log_lines(lines: Lines, **per_file: Column) -> DataFrame:
     """One typed row per non-empty data line of log files, with its origin.
 
     ``reason`` names the first failed check, 'width', 'key' or 'date', and is null for an accepted
@@ -117,13 +109,13 @@ def check_daily_logs(files: SiteFiles, days: Iterable[date] | None = None) -> Da
     return check_log_lines(files.lines(files.names.of_days(days)), file_day=files.names.file_day())
 
 
-def all_log_lines(files: SiteFiles) -> DataFrame:
+def all_log_lines(files: SiteFiles) -> Lines:
     return files.lines(files.names.of_months() + files.names.of_days())
 
 
-def describe_layouts(lines: DataFrame) -> DataFrame:
+def describe_layouts(lines: Lines) -> DataFrame:
     """Per log file: the needed columns that its header lacks, its unused ones and its size."""
-    sizes = lines.groupBy("file_path").agg(F.expr("count_if(line_text != '') as filled_lines"))
+    sizes = lines.rows.groupBy("file_path").agg(F.expr("count_if(line_text != '') as filled_lines"))
     files = _headers(lines).join(sizes, "file_path")
     missing = F.array_except(F.lit(sorted(LOG_COLUMNS)), "names")
     return files.select(

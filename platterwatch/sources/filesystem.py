@@ -1,7 +1,5 @@
 """Small metadata operations on whichever file system Spark reads and writes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
 
@@ -28,14 +26,13 @@ class Folder:
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths that match a glob; none if the folder is missing."""
         depth = pattern.count("/") + 1
-        paths = (match.getPath().toString() for match in self._matches(pattern))
+        matches = self._fs.globStatus(self._to_path(self / pattern)) or []
+        paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def count(self, pattern: str) -> int:
-        return len(self._matches(pattern))
-
-    def _matches(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._to_path(self / pattern)) or []
+    def uri(self) -> str:
+        """The absolute path, with the file system's scheme."""
+        return self._fs.makeQualified(self._to_path(self.path)).toString()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self / name))

@@ -15,7 +15,6 @@ from platterwatch.settings import DEFAULT_HOLIDAYS, DayRange
 from platterwatch.sources import csv_parsing
 from platterwatch.sources.csv_files import LineArchive, SiteFiles, SiteFolders
 from platterwatch.sources.filesystem import Folder
-from platterwatch.sources.scratch import materialize
 
 MAX_HOLIDAYS = 2000
 
@@ -107,7 +106,7 @@ class ParquetFleet:
 
 
 class CsvFleet:
-    """CSV files, read as one fleet: a disk key means the same disk in every site."""
+    """The CSV files of one or more sites. Every table has ``site``, which is part of the disk key."""
 
     def __init__(self, files: SiteFiles, holidays: Sequence[date] = DEFAULT_HOLIDAYS):
         self._files = files
@@ -115,7 +114,7 @@ class CsvFleet:
 
     def _side_table(self, kind: str) -> DataFrame:
         listed = csv_parsing.read_side_files(self._files, [kind])
-        return csv_parsing.side_table(listed, kind).drop("site")
+        return csv_parsing.side_table(listed, kind)
 
     @property
     def fault_log(self) -> DataFrame:
@@ -130,9 +129,7 @@ class CsvFleet:
         return self._side_table("last_seen")
 
     def monthly_rows(self, periods: Sequence[int] | None = None) -> DataFrame:
-        return csv_parsing.check_monthly_logs(self._files, periods).drop("site")
+        return csv_parsing.check_monthly_logs(self._files, periods)
 
     def daily_rows(self, file_days: DayRange | None = None) -> DataFrame:
-        """Scoring goes over the rows several times, so they are parsed once into a table."""
-        checked = csv_parsing.check_daily_logs(self._files, file_days)
-        return materialize(checked.drop("site"), "daily-rows")
+        return csv_parsing.check_daily_logs(self._files, file_days)

@@ -25,9 +25,18 @@ class Revisions:
         self.spark = spark
         self.root = Folder(spark, root)
         self._records = Folder(spark, self.root / "_revisions")
+        self._known = 0
 
     def count(self) -> int:
-        return self._records.count("*.json")
+        """The number of records. They have no gaps, so a few probes find it without a listing."""
+        count, step = self._known, 1
+        while step:
+            if self._records.has(f"{count + step:08d}.json"):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        self._known = count
+        return count
 
     def latest(self) -> dict[str, Any]:
         """The newest record; empty if nothing was ever published."""
@@ -105,15 +114,21 @@ class PartitionedTable:
         """A value that was published together with the data, such as the last batch merged."""
         return self._revisions.latest().get("notes", {}).get(name, default)
 
-    def replace(self, rows: DataFrame, keys: Iterable[Any] = (), **notes: Any) -> None:
-        """In one step, replace the partitions that ``rows`` has and empty the other ``keys``."""
+    def replace(
+        self, rows: DataFrame, keys: Iterable[Any] = (), retire: Iterable[Any] = (), **notes: Any
+    ) -> None:
+        """In one step, replace the partitions that ``rows`` has and empty the other ``keys``.
+
+        The partitions to ``retire`` are no longer listed afterwards.
+        """
         revisions = self._revisions
         name = revisions.new_folder_name()
         rows.write.partitionBy(self._key, *self._split_by).parquet(revisions.root / name)
         written = Folder(revisions.spark, revisions.root / name).names(f"{self._key}=*")
 
         record = revisions.latest()
-        partitions = record.get("partitions", {})
+        retired = set(map(str, retire))
+        partitions = {k: path for k, path in record.get("partitions", {}).items() if k not in retired}
         partitions |= {str(key): None for key in keys}
         partitions |= {part.removeprefix(f"{self._key}="): f"{name}/{part}" for part in written}
         revisions.publish(

@@ -1,5 +1,7 @@
 """Taking in arriving logs: CSV files into typed rows, and rows into a history of disk-days."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from platterwatch.operators.readings import (
     usable,
 )
 from platterwatch.schema import ATTRIBUTES, DISK, DISK_DAY
-from platterwatch.sources.csv_files import FileNames, site_name
+from platterwatch.sources.csv_files import FileNames, number_lines, site_name
 from platterwatch.sources.csv_parsing import check_log_lines, rejected_lines
 from platterwatch.sources.tables import PartitionedTable
 from platterwatch.streaming.feeds import MicroBatchJob, append_batch
@@ -30,11 +32,11 @@ class CsvIngest(MicroBatchJob):
         self._table = PartitionedTable(spark, f"{root}/lines", "batch_no", split_by=["kind"])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        file_day = self._names.file_day()
+        lines, file_day = number_lines(batch), self._names.file_day()
         kind = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
-        data = check_log_lines(batch, file_day=file_day).withColumn("kind", kind)
+        data = check_log_lines(lines, file_day=file_day).withColumn("kind", kind)
         # Headers are kept too: they record each file's layout, even if it held nothing else.
-        headers = batch.where("line_no = 1").withColumns(
+        headers = lines.headers.withColumns(
             {"site": site_name(), "file_day": file_day, "kind": F.lit("header")}
         )
         append_batch(self._table, stack([data, headers]), batch_no)
@@ -66,35 +68,36 @@ class CsvIngest(MicroBatchJob):
 class HistoryMerge(MicroBatchJob):
     """Upserts checked daily rows into a history of one row per disk-day; no row is too late.
 
-    The history is partitioned by week, and a micro-batch rewrites only the weeks that it touches.
-    Merging is not repeatable, so the micro-batch's number is published together with the weeks.
+    A micro-batch writes only a summary of its own rows, and reading merges these deltas into the
+    weeks that they touch. Every ``compact_every`` batches that merge is stored instead. Merging is
+    not repeatable, so the number of the last merged batch is published together with the weeks.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 28):
         super().__init__(root)
-        self._history = PartitionedTable(spark, f"{root}/history", "week")
+        self._compact_every = compact_every
+        self._weeks = PartitionedTable(spark, f"{root}/history", "week")
+        self._deltas = PartitionedTable(spark, f"{root}/deltas", "batch_no")
         self.set_aside = PartitionedTable(spark, f"{root}/set_aside", "batch_no")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if self._history.note("merged_batch") == batch_no:
-            return
-        append_batch(self.set_aside, unusable(batch), batch_no)
-
-        rows = usable(batch).withColumn("week", F.trunc("dt", "week"))
-        files = [
-            F.min("file_day").alias("first_file_day"),
-            F.max("file_day").alias("last_file_day"),
-        ]
-        merged = merge_copies(rows, within=["week"], also=files).drop("conflicting")
-        if self._history.exists():
-            weeks = rows.agg(F.collect_set("week")).first()[0]
-            merged = self._combine(stack([merged, self._history.read(weeks)]))
-        self._history.replace(merged, merged_batch=batch_no)
+        if self._deltas.missing([batch_no]):
+            append_batch(self.set_aside, unusable(batch), batch_no)
+            rows = usable(batch).withColumn("week", F.trunc("dt", "week"))
+            files = [
+                F.min("file_day").alias("first_file_day"),
+                F.max("file_day").alias("last_file_day"),
+            ]
+            delta = merge_copies(rows, within=["week"], also=files).drop("conflicting")
+            merged = set(self._deltas.keys()) - set(self._pending())
+            self._deltas.replace(delta.withColumn("batch_no", F.lit(batch_no)), [batch_no], merged)
+        if len(self._pending()) >= self._compact_every:
+            self._weeks.replace(self._touched_and_other_weeks()[0], merged_batch=batch_no)
 
     def read(self) -> DataFrame:
         """The history. A ``conflicting`` disk-day stays so for good, and shows no attributes."""
         conflicting = "min_version != max_version"
-        return self._history.read().selectExpr(
+        return stack(self._touched_and_other_weeks()).selectExpr(
             *DISK_DAY,
             *[f"if({conflicting}, null, {name}) as {name}" for name in ATTRIBUTES],
             "copies as deliveries",
@@ -103,6 +106,19 @@ class HistoryMerge(MicroBatchJob):
             f"{conflicting} as conflicting",
         )
 
+    def _pending(self) -> list[str]:
+        """The batches whose deltas are not part of the stored weeks."""
+        merged_batch = self._weeks.note("merged_batch", -math.inf)
+        return [batch_no for batch_no in self._deltas.keys() if int(batch_no) > merged_batch]
+
+    def _touched_and_other_weeks(self) -> list[DataFrame]:
+        deltas = self._deltas.read(self._pending())
+        if not self._weeks.exists():
+            return [self._combine(deltas)]
+        touched = set(map(str, deltas.agg(F.collect_set("week")).first()[0]))
+        others = self._weeks.read(set(self._weeks.keys()) - touched)
+        return [self._combine(stack([deltas, self._weeks.read(touched)])), others]
+
     @staticmethod
     def _combine(summaries: DataFrame) -> DataFrame:
         totals = [

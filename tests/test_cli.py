@@ -27,7 +27,9 @@ def test_train_from_csv_then_score_and_stream_with_the_saved_members(spark, tmp_
     assert_same_rows(export.read(compressed=True), first_export)
 
     ModelStore(spark, f"{tmp_path}/live/models").save(members)
-    main(["watch", *fleet, "--state", f"{tmp_path}/live", "--landing", f"{sites}/main"])
+    live = ["--state", f"{tmp_path}/live", "--export", f"{tmp_path}/live-export"]
+    main(["watch", *fleet, *live, "--landing", f"{sites}/main"])
+    assert_same_rows(AlertExport(spark, f"{tmp_path}/live-export").read(), first_export)
     streamed, batched = (AlertLog(spark, f"{tmp_path}/{job}/alerts") for job in ("live", "state"))
     assert_same_rows(streamed.read(), batched.read())
 

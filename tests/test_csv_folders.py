@@ -6,12 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from platterwatch.jobs.scoring import ScoringJob
+from platterwatch.jobs.training import TrainingJob
+from platterwatch.models.members import Member, Node
 from platterwatch.operators.readings import usable
 from platterwatch.plans import labels, labels_sql
 from platterwatch.settings import DayRange
 from platterwatch.sources import csv_parsing
-from platterwatch.sources.csv_files import FileNames, SiteFolders
+from platterwatch.sources.csv_files import FileNames, LineArchive, SiteFolders
 from platterwatch.sources.fleet import CsvFleet
+from platterwatch.streaming.daily import DailyAlerts, vote_with
+from platterwatch.streaming.feeds import daily_csv_feed
 from platterwatch.streaming.replay import replay_site_files
 from tests import toy_fleet
 from tests.comparing import assert_same_rows, run_sql
@@ -28,7 +33,44 @@ def data_dir(tmp_path_factory):
 def test_lines_keep_their_numbers_when_files_are_split(spark, fleet, data_dir, configure):
     configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1"})
     lines = csv_parsing.all_log_lines(SiteFolders(spark, f"{data_dir}/sites"))
-    assert_same_rows(lines, csv_parsing.all_log_lines(fleet.site_files))
+    for found, expected in zip(lines, csv_parsing.all_log_lines(fleet.site_files)):
+        assert_same_rows(found, expected)
+
+
+def test_lines_come_straight_from_their_file_which_must_not_change_meanwhile(spark, tmp_path):
+    (tmp_path / "first_use.csv").write_text("a\nb c\n")
+    lines = SiteFolders(spark, str(tmp_path)).lines(["first_use.csv"]).rows
+    assert lines.collect() == [("/first_use.csv", 1, "a"), ("/first_use.csv", 2, "b c")]
+    (tmp_path / "first_use.csv").write_text("a\nb\nc\n")
+    with pytest.raises(Exception, match="changed while it was being read"):
+        lines.collect()
+
+
+def test_one_key_in_two_sites_is_two_drives(spark, tmp_path):
+    disk = "manufacturer,model,serial_number"
+    sites = {"north": (1, "2018-08-10", "2018-05-10"), "south": (2, "2018-08-15", "2018-09-30")}
+    for site, (errors, first_use, fault) in sites.items():
+        files = {
+            "smart_log_201805.csv": f"{disk},dt,smart_5raw\nA,1,disk_1,20180501,{errors}",
+            "smart_log_20180820.csv": f"{disk},dt,smart_5raw\nA,1,disk_1,20180820,{errors}\ncut",
+            "first_use.csv": f"{disk},dt_first\nA,1,disk_1,{first_use}",
+            "fault_log.csv": f"{disk},fault_time\nA,1,disk_1,{fault}",
+        }
+        (tmp_path / "sites" / site).mkdir(parents=True)
+        for name, text in files.items():
+            (tmp_path / "sites" / site / name).write_text(text)
+    folders, today = SiteFolders(spark, f"{tmp_path}/sites"), DayRange(day("08-20"), day("08-20"))
+    fleet, eager = CsvFleet(folders), [Member(0, [[Node(leaf_value=9.0)]])]
+
+    labelled = TrainingJob(spark, fleet, f"{tmp_path}/batch").features({0: [201805]})
+    assert values(labelled, "site", "label") == [("north", 1), ("south", 0)]
+    votes = ScoringJob(spark, fleet, f"{tmp_path}/batch").score(today, eager)
+    stream = DailyAlerts(spark, f"{tmp_path}/stream", today, fleet, vote_with(eager))
+    stream.catch_up(daily_csv_feed(folders))
+    for alerts in (votes, stream.alerts.read()):
+        assert values(alerts, "site", "days") == [("north", 10), ("south", 5)]
+    rejected = values(stream.set_aside.read(), "site", "line_no", "line_text", "reason")
+    assert rejected == [(site, 3, "cut", "width") for site in sites]
 
 
 def test_staging_from_site_folders(spark, data_dir, toy_dir):
@@ -39,7 +81,8 @@ def test_staging_from_site_folders(spark, data_dir, toy_dir):
 def test_the_lowest_line_number_is_the_header(fleet):
     lines = csv_parsing.all_log_lines(fleet.site_files)
     shift = 3 * F.length("file_path") - 80
-    renumbered = lines.withColumn("line_no", F.col("line_no") + shift)
+    archive = LineArchive(lines.rows.withColumn("line_no", F.col("line_no") + shift))
+    renumbered = csv_parsing.all_log_lines(archive)
     checked, expected = map(csv_parsing.check_log_lines, (renumbered, lines))
     assert_same_rows(checked.withColumn("line_no", F.col("line_no") - shift), expected)
     assert_same_rows(*map(csv_parsing.describe_layouts, (renumbered, lines)))
@@ -64,7 +107,7 @@ def test_other_names_compression_and_line_endings(spark, tmp_path):
 
 def test_a_large_file_is_replayed_and_read_in_pieces(spark):
     lines = spark.range(9000).selectExpr(
-        "if(id % 3 = 0, concat('s', id % 2, '/first_use.csv'), 'big/fault_log.csv') as file_path",
+        "if(id % 3 = 0, concat('s 1%=+é', id % 2, '/first_use.csv'), 'big/fault_log.csv') as file_path",
         "id",
         "string(xxhash64(id)) as line_text",
     )
@@ -72,7 +115,8 @@ def test_a_large_file_is_replayed_and_read_in_pieces(spark):
     lines = lines.selectExpr("file_path", line_no, "line_text")
     *_, landing = replay_site_files(lines)
 
-    assert len(list(Path(landing).glob("big/fault_log.csv/part-*"))) > 3
+    assert sorted(wave.name for wave in Path(landing).iterdir()) == ["wave=0", "wave=1"]
+    assert len(list(Path(landing).glob("*/site=big/name=fault_log.csv/part-*"))) > 3
     folders = SiteFolders(spark, landing)
-    assert_same_rows(folders.lines(["fault_log.csv", "first_use.csv"]), lines)
-    assert_same_rows(folders.lines(["first_use.csv"]), lines.where("file_path like 's%'"))
+    assert_same_rows(folders.lines(["fault_log.csv", "first_use.csv"]).rows, lines)
+    assert_same_rows(folders.lines(["first_use.csv"]).rows, lines.where("file_path like 's%'"))

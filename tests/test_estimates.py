@@ -1,9 +1,12 @@
 """The estimating queries stay within their stated error of the exact answer."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from platterwatch.models.members import ModelStore
 from platterwatch.operators.census import active_disks
 from platterwatch.operators.profiling import quantiles_by_model
 from platterwatch.plans import analysis, scoring, scoring_sql
@@ -63,10 +66,13 @@ def test_quantiles_stay_close_for_a_group_far_larger_than_its_sketch(spark):
     assert {name: found[name] / size for name in levels} == pytest.approx(levels, abs=0.002)
 
 
-def test_thresholds_leave_a_twentieth_of_the_rows_above_them(spark, sample_dir):
+def test_thresholds_leave_a_twentieth_of_the_rows_above_them(spark, sample_dir, tmp_path):
     late_window = f"(FROM {sql.TRAINING_ROWS} WHERE window_no = 1)"
     exact = run_sql(f"FROM {scoring_sql.probabilities(late_window)}", sample_dir).to_pandas()
-    found = scoring.member_thresholds_approx(spark, sample_dir).collect()
+    with patch.object(scoring, "new_folder", return_value=str(tmp_path)):
+        found = scoring.member_thresholds_approx(spark, sample_dir).collect()
+    saved = {each.member_no: each.threshold for each in ModelStore(spark, str(tmp_path)).load()}
+    assert saved == {row.member_no: row.threshold for row in found}
     assert sorted(row.member_no for row in found) == sorted(set(exact.member_no))
     for row in found:
         chances = exact.probability[exact.member_no == row.member_no].to_numpy()

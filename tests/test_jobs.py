@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pytest
 
+from platterwatch.jobs.curation import prune_columns
 from platterwatch.jobs.history import CleanHistory, LastSeenList
 from platterwatch.jobs.registry import Registry
 from platterwatch.jobs.scoring import ScoringJob
@@ -17,6 +18,7 @@ from platterwatch.operators.registry import scoring_sightings
 from platterwatch.plans import labels_sql, scoring_sql, telemetry_sql
 from platterwatch.schema import DISK_DAY
 from platterwatch.settings import TRAINING_PERIODS, DayRange
+from platterwatch.sources.tables import SnapshotTable
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import X, Y, daily_rows, day, logged, table, values
 from tests.stopping import stopped_before_publishing
@@ -91,7 +93,7 @@ def test_training_windows_account_for_every_staged_disk_day(spark, fleet, tmp_pa
 
 def test_the_registry_only_gains_disks(spark, tmp_path):
     first_use = table(spark, "first_use", [keyed(X, dt_first=day("08-19"))])
-    registry = Registry(spark, f"{tmp_path}/registry", first_use)
+    registry = Registry(spark, f"{tmp_path}/registry").take_in(first_use)
     rows = [logged(X, day("08-17")), logged(Y, day("08-18")), logged(Y, day("08-20"))]
     sightings = scoring_sightings(daily_rows(spark, rows), DayRange(day("08-20"), day("08-20")))
 
@@ -101,7 +103,7 @@ def test_the_registry_only_gains_disks(spark, tmp_path):
 
     assert registry.insert(sightings) == {day("08-20"): 1}
     written = files_in(tmp_path)
-    assert Registry(spark, f"{tmp_path}/registry", first_use).insert(sightings) == {}
+    assert Registry(spark, f"{tmp_path}/registry").take_in(first_use).insert(sightings) == {}
     assert files_in(tmp_path) == written
     assert values(registry.read(), "serial_number", "dt_first", "added_on") == [
         ("disk_1", day("08-19"), None),
@@ -109,6 +111,27 @@ def test_the_registry_only_gains_disks(spark, tmp_path):
     ]
 
 
+def test_entries_in_the_hand_kept_list_reach_a_stored_registry_once(spark, tmp_path):
+    registry = Registry(spark, f"{tmp_path}/registry").take_in(table(spark, "first_use", []))
+    today = DayRange(day("08-20"), day("08-20"))
+    rows = daily_rows(spark, [logged(disk, day("08-18")) for disk in (X, Y)])
+    registry.insert(scoring_sightings(rows, today))
+    entries = [keyed(X, dt_first=day("08-19")), keyed(Y), keyed(("A", 1, "disk_3"))]
+    edited = table(spark, "first_use", entries)
+
+    with stopped_before_publishing("registry"):
+        registry.take_in(edited)
+    assert values(registry.read(), "dt_first") == [(day("08-18"),)] * 2
+    assert values(registry.take_in(edited).read(), "serial_number", "dt_first", "added_on") == [
+        ("disk_1", day("08-19"), day("08-20")),
+        ("disk_2", day("08-18"), day("08-20")),
+        ("disk_3", None, None),
+    ]
+    written = files_in(tmp_path)
+    registry.take_in(edited)
+    assert files_in(tmp_path) == written
+
+
 def test_every_log_row_is_behind_a_reading_or_in_quarantine(spark, fleet, tmp_path, toy_dir):
     history = CleanHistory(spark, str(tmp_path))
     history.rebuild(fleet.all_rows())
@@ -135,7 +158,8 @@ def test_a_second_refresh_of_the_last_seen_list_writes_nothing(spark, fleet, tmp
 def test_scoring_in_pieces_and_again_equals_one_backfill(spark, fleet, tmp_path, toy_dir):
     job, members = ScoringJob(spark, fleet, str(tmp_path)), load_members(fleet.ensemble_trees)
     for first, last in (("08-20", "08-20"), ("08-21", "09-12"), ("09-03", "09-30")):
-        job.score(DayRange(day(first), day(last)), members)
+        votes = job.score(DayRange(day(first), day(last)), members)
+        assert votes.join(job.set_aside.read().where("reason = 'conflict'"), DISK_DAY).isEmpty()
     assert_same_rows(job.alerts.read(), run_sql(scoring_sql.BACKFILL_VOTED_ALERTS, toy_dir))
 
 
@@ -150,3 +174,22 @@ def test_a_rerun_replaces_the_days_alerts_and_what_was_set_aside(spark, fleet, t
     bad_rows = unusable(fleet.daily_rows(today.with_lookback())).count()
     assert set_aside.where("reason != 'conflict'").count() == bad_rows > 0
     assert not set_aside.where("reason = 'conflict' and serial_number = 'disk_0'").isEmpty()
+
+
+def test_reconciling_again_replaces_the_corrections_and_leaves_the_alerts(spark, fleet, tmp_path):
+    job, days = ScoringJob(spark, fleet, str(tmp_path)), DayRange(day("09-18"), day("09-20"))
+    changes = job.reconcile(days, [Member(0, [[Node(leaf_value=9.0)]])])
+    assert values(changes.select("change").distinct(), "change") == [("missed",), ("unfounded",)]
+    job.reconcile(days, [Member(0, [[Node(leaf_value=-9.0)]])])
+    assert job.corrections.read().isEmpty()
+    assert job.alerts.unscored(days) == days
+
+
+def test_pruning_stores_every_row_without_the_useless_columns(spark, fleet, tmp_path):
+    stored = SnapshotTable(spark, str(tmp_path))
+    profile = prune_columns(fleet.monthly_logs, stored)
+    useless = [name for (name,) in values(profile.where("not kept"), "column_name")]
+    assert {"smart_2raw", "smart_3raw"} <= set(useless) and "smart_5raw" not in useless
+    expected = fleet.monthly_logs.drop(*useless)
+    assert (stored.read().columns, stored.read().count()) == (expected.columns, expected.count())
+    assert stored.read().exceptAll(expected).isEmpty()

@@ -1,15 +1,20 @@
 """The shape of the physical plans, which decides how the queries scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from platterwatch.jobs.scoring import ScoringJob
+from platterwatch.jobs.training import TrainingJob
 from platterwatch.operators import joins
 from platterwatch.operators.readings import usable
 from platterwatch.plans import common
 from platterwatch.plans.catalog import all_queries
+from platterwatch.settings import SCORING_DAYS
 from platterwatch.sources.csv_parsing import check_monthly_logs
+from platterwatch.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 
 # HotSpot interprets methods above this many bytes, at about a fifth of the speed.
@@ -37,6 +42,19 @@ def test_training_features_shuffle_the_logs_twice_without_broadcasts(fleet, conf
     assert "Python" not in plan
 
 
+def test_the_feature_jobs_merge_the_logs_by_disk_day_once(spark, fleet, tmp_path, plan_of):
+    jobs = {
+        "scoring": lambda: ScoringJob(spark, fleet, str(tmp_path)).features(SCORING_DAYS),
+        "training": TrainingJob(spark, fleet, str(tmp_path)).features,
+    }
+    for name, features in jobs.items():
+        with patch(f"platterwatch.jobs.{name}.materialize", wraps=materialize) as stored:
+            plan = plan_of(features())
+        (merged,) = stored.call_args_list
+        assert "min_version" in merged.args[0].columns
+        assert "xxhash64" not in plan and "smart_daily" not in plan
+
+
 def test_all_members_score_in_one_pass_and_add_no_shuffle(spark, toy_dir, configure, plan_of):
     configure(NO_BROADCASTS)
     plan = plan_of(all_queries()["member_probabilities"](spark, toy_dir))

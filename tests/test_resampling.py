@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest.mock import patch
 from datetime import timedelta
 
 import numpy as np
@@ -13,6 +14,7 @@ from platterwatch.operators.bounded import small_table
 from platterwatch.plans import resampling as queries
 from platterwatch.plans.common_sql import TRAINING_ROWS
 from platterwatch.schema import ATTRIBUTE_SCHEMA, ATTRIBUTES, DISK_DAY, DISK_SCHEMA
+from platterwatch.sources.tables import SnapshotTable
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import day
 
@@ -79,19 +81,26 @@ def test_near_copies_far_from_the_origin_can_be_told_apart(spark):
     assert reported(resampling.tomek_links(cloud, max_cell_points=100)) == expected
 
 
-def test_window_wide_links_are_nearly_all_true(spark, sample_dir):
-    expected = true_links(run_sql(EARLY_WINDOW, sample_dir).to_pandas())
-    found = reported(queries.tomek_links_approx(spark, sample_dir))
+def test_window_wide_links_are_nearly_all_true_and_lose_their_healthy_end(spark, sample_dir, tmp_path):
+    window = run_sql(EARLY_WINDOW, sample_dir).to_pandas()
+    expected = true_links(window)
+    with patch("platterwatch.plans.common.new_folder", return_value=str(tmp_path)):
+        found = reported(queries.tomek_links_approx(spark, sample_dir))
+    ends = {end for link in found for end in (link[:4], link[4:])}
+    rows = window[[*DISK_DAY, "label"]].itertuples(index=False, name=None)
+    stored = values(SnapshotTable(spark, str(tmp_path)).read(), *DISK_DAY, "label")
+    assert stored == sorted(row for row in rows if row[4] or row[:4] not in ends)
     assert len(expected) > 10
     assert len(found.keys() ^ expected.keys()) <= 0.1 * len(expected)
     assert all(found[link] == pytest.approx(expected[link]) for link in found.keys() & expected)
 
 
-def test_a_tolerant_search_over_small_cells_misses_few_links(spark, sample_dir):
+@pytest.mark.parametrize("max_cell_points", [300, 30])
+def test_a_tolerant_search_over_small_cells_misses_few_links(spark, sample_dir, max_cell_points):
     window = run_sql(EARLY_WINDOW, sample_dir)
     expected = true_links(window.to_pandas())
     links = resampling.tomek_links(
-        spark.createDataFrame(window), (), queries.WINDOW_SEARCH_TOLERANCE, max_cell_points=300
+        spark.createDataFrame(window), (), queries.WINDOW_SEARCH_TOLERANCE, max_cell_points
     )
     found = reported(links)
     assert len(found.keys() ^ expected.keys()) <= 0.1 * len(expected)

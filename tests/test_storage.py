@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from platterwatch.operators.bounded import collect_bounded
 from platterwatch.sources import scratch
 from platterwatch.sources.exports import TELEMETRY_ORDER, AlertExport, export_in_order
+from platterwatch.sources.filesystem import Folder
 from platterwatch.sources.tables import PartitionedTable, Revisions, SnapshotTable
 from tests.frames import X, daily_rows, day, logged, values
 
@@ -83,18 +85,45 @@ def test_a_table_that_should_be_small_is_not_cut_short(spark):
 
 def test_an_export_replaces_the_last_and_has_an_equal_compressed_copy(spark, tmp_path):
     export = AlertExport(spark, str(tmp_path))
+    folders = export.path(), export.path(compressed=True)
     export.replace(daily_rows(spark, [logged(X, day("08-01"))]))
     alerts = [("disk_007", "08-20"), ("disk_007", "08-21"), ("disk_7", "08-20"), ("zq1", "08-20")]
     rows = [logged(("A", 1, serial), day(on)) for serial, on in alerts]
     assert export.replace(daily_rows(spark, rows)) == 3
 
     expected = ["A,1,,2018-08-20", "A,1,7,2018-08-20", "A,1,7,2018-08-20", "A,1,7,2018-08-21"]
-    plain = [path.read_bytes() for path in Path(export.path()).glob("*.csv")]
-    packed = [gzip.decompress(path.read_bytes()) for path in Path(export.path(True)).glob("*.gz")]
+    plain = [path.read_bytes() for path in Path(folders[0]).glob("*.csv")]
+    packed = [gzip.decompress(path.read_bytes()) for path in Path(folders[1]).glob("*.gz")]
     for files in (plain, packed):
         assert sorted(b"".join(files).decode().splitlines()) == expected
 
 
+@pytest.mark.parametrize("renames", [0, 1])
+def test_exporting_again_after_a_stop_leaves_one_whole_export(spark, tmp_path, renames):
+    export, move_in, done = AlertExport(spark, str(tmp_path)), Folder.move_in, []
+    old, new = (daily_rows(spark, [logged(X, day(on))]) for on in ("08-01", "08-02"))
+    export.replace(old)
+
+    def move_or_stop(*arguments):
+        if len(done) == renames:
+            raise InterruptedError
+        done.append(move_in(*arguments))
+
+    with patch.object(Folder, "move_in", move_or_stop), pytest.raises(InterruptedError):
+        export.replace(new)
+    export.replace(new)
+    assert values(export.read(), "dt") == values(export.read(True), "dt") == [(day("08-02"),)]
+
+
+def test_the_newest_revision_is_found_by_a_few_probes(spark, tmp_path):
+    writer = Revisions(spark, str(tmp_path))
+    for number in range(100):
+        writer.publish({"number": number})
+    with patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as probes:
+        assert Revisions(spark, str(tmp_path)).latest() == {"number": 99}
+    assert probes.call_count < 25
+
+
 def test_sorted_files_hold_the_full_rows_in_name_order(fleet, tmp_path):
     export_in_order(fleet.daily_logs, str(tmp_path / "out"))
     files = sorted((tmp_path / "out").glob("*.parquet"))

@@ -1,4 +1,7 @@
-"""The queries that train, with their real settings: exact rows, and accuracy on later days."""
+"""The queries that train, with their real settings: exact rows, and accuracy on later days.
+
+They run on the toy fleet. `test_accuracy` holds them against the supplied, noisy one.
+"""
 
 import numpy as np
 import pandas as pd
@@ -10,6 +13,10 @@ from platterwatch.schema import DISK_DAY
 from tests.comparing import pairwise_auc, run_sql, running_side_by_side, sql_definitions
 from tests.frames import day
 
+LABELLED_IN_HINDSIGHT = f"""
+    SELECT {sql.DISK}, dt, days, CASE WHEN {sql.NOT_AFTER_FAULT} THEN {sql.LABEL} END AS truth
+    FROM {sql.SCORING_ROWS} LEFT JOIN {sql.FAULTS} USING ({sql.DISK})"""
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, toy_dir):
@@ -34,10 +41,7 @@ def windows(toy_dir) -> dict[int, pd.DataFrame]:
 @pytest.fixture(scope="module")
 def scored(toy_dir) -> pd.DataFrame:
     """The scored disk-days with their label in hindsight as ``truth``, null after the fault."""
-    hindsight = f"""
-        SELECT {sql.DISK}, dt, days, CASE WHEN {sql.NOT_AFTER_FAULT} THEN {sql.LABEL} END AS truth
-        FROM {sql.SCORING_ROWS} LEFT JOIN {sql.FAULTS} USING ({sql.DISK})"""
-    return run_sql(hindsight, toy_dir).to_pandas()
+    return run_sql(LABELLED_IN_HINDSIGHT, toy_dir).to_pandas()
 
 
 def assert_same(found: pd.DataFrame, expected: pd.DataFrame, *columns: str) -> None:
