@@ -21,7 +21,8 @@ from platterwatch.llm.frames import whole_text
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<raw>script|style|title|textarea|noscript)(?![^\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-      | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+      | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)
+        (?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
       | <[!?][^>]*+>?
       | (?P<text>.[^<]*+)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
@@ -65,9 +66,10 @@ class _Element(NamedTuple):
             marks |= set() if words & _WRAPPER_WORDS else words & _FURNITURE_WORDS
         if self.in_article:
             marks.discard("header")
+        gap = article_gap if tag == "article" else int(tag in _CONTAINERS and not self.in_article)
         return _Element(
             tag,
-            self.depth + (article_gap if tag == "article" else tag in _CONTAINERS and not self.in_article),
+            self.depth + gap,
             (self.is_furniture or bool(marks)) and tag not in ("html", "body", "main"),
             self.in_article or tag == "article",
             self.in_link or tag == "a",
@@ -81,7 +83,7 @@ class _Line(NamedTuple):
 
 
 def _fragments(page: str, article_gap: int) -> Iterator[tuple[str | None, _Element]]:
-    """The visible texts of a page and, as None, the borders of its blocks, each with its element."""
+    """A page's visible texts and, as None, the borders of its blocks, each with its element."""
     stack, n_open = [_Element()], Counter()
 
     def close(tag: str) -> None:

@@ -100,8 +100,8 @@ def similar_groups(texts: DataFrame, similarity: Similarity = Similarity()) -> D
     def bands(wording: bytes) -> tuple[np.ndarray]:
         return (similarity.band_keys(similarity.shingle_hashes(wording.split())),)
 
-    keyed = settle(expand(texts.select("id", "wording"), bands, ["wording"], "bucket long"), "bands")
-    buckets = settle(recurring(keyed, "bucket"), "collisions")
+    keyed = expand(texts.select("id", "wording"), bands, ["wording"], "bucket long")
+    buckets = settle(recurring(settle(keyed, "bands"), "bucket"), "collisions")
     tile = _tile("bucket", F.ceil(F.col("occurrences") / similarity.tile_size))
     cells = buckets.select("id", F.struct("bucket", tile).alias("cell"))
     groups = connected_components(_verified(cells, texts, similarity)).toDF("id", "component")
@@ -141,8 +141,8 @@ def _cells_across_tiles(texts: DataFrame, groups: DataFrame, similarity: Similar
     """
     t = similarity.threshold - _SLACK
     ranked = _by_rarity(texts, similarity).where(F.col("left") >= t * F.col("size"))
-    ranked = ranked.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    ranked = settle(ranked, "rare-shingles")
+    ranked = ranked.join(groups, "id", "left")
+    ranked = settle(ranked.withColumn("component", F.coalesce("component", "id")), "rare-shingles")
     largest = (
         ranked.groupBy("shingle", "component")
         .agg(F.count("*").alias("texts"), F.min("size").alias("size"))
@@ -171,7 +171,7 @@ def _cells_across_tiles(texts: DataFrame, groups: DataFrame, similarity: Similar
 
 
 def _by_rarity(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's shingles, with their number and how many are ``left`` from each on, rarest first."""
+    """Each text's shingles, its ``size``, and how many are ``left`` from each on, rarest first."""
 
     def distinct_shingles(wording: bytes) -> tuple[np.ndarray]:
         return (np.unique(similarity.shingle_hashes(wording.split())),)

@@ -36,7 +36,7 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
 def expand(rows: DataFrame, function: Callable, inputs: Sequence[str], schema: str) -> DataFrame:
     """Turn each row into any number of rows; its columns other than ``inputs`` are repeated.
 
-    ``function`` takes the values of ``inputs`` and returns a sequence for each column of ``schema``.
+    ``function`` takes the ``inputs`` and returns a sequence for each column of ``schema``.
     """
     kept = [field for field in rows.schema if field.name not in inputs]
     made = StructType.fromDDL(schema).fields

@@ -80,7 +80,7 @@ class _Scanner:
 
         places = [word.span() for word in _WORD.finditer(body.decode())]
         hits = [
-            {"start": places[first][0], "end": places[end - 1][1], "first_word": first, "end_word": end}
+            (places[first][0], places[end - 1][1], first, end)
             for first, end in zip(*true_runs(is_hit), strict=True)
         ]
         return found | {"n_hit": int(is_hit.sum()), "item_ids": sorted(item_ids), "hits": hits}

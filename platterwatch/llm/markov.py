@@ -18,7 +18,7 @@ _SYMBOLS_AT_ONCE = 2**20
 
 
 def _grams(bodies: list[bytes], order: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For a stretch of symbols at a time: each one's text, and its gram with each length of context.
+    """For some symbols at a time: each one's text, and its gram for each length of context.
 
     A gram is packed into a number: a set bit, then the bytes of the context, then the symbol.
     """

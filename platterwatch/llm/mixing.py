@@ -94,7 +94,8 @@ class SplittingTree:
                 first, quotas, dealt = middle, quotas - left, dealt + left
         sources = np.repeat(np.arange(len(quotas), dtype=np.int32), quotas)
         draws = dealt[sources] + np.arange(len(sources)) - np.searchsorted(sources, sources)
-        return sources, (draws * self.strides[sources] + self.shifts[sources]) % self.quotas[sources]
+        permuted = draws * self.strides[sources] + self.shifts[sources]
+        return sources, permuted % self.quotas[sources]
 
 
 class MixPlan:
@@ -187,7 +188,8 @@ def _source_table(sizes: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
         passes = -(-round(target) // max(size, 1))
         last_pass_words = round(target) - max(passes - 1, 0) * size
         blocks = max(1, math.ceil(size / block_words))
-        rows.append((name, no, size, target, passes, last_pass_words, blocks, -(-_TICKETS // blocks)))
+        block_tickets = -(-_TICKETS // blocks)
+        rows.append((name, no, size, target, passes, last_pass_words, blocks, block_tickets))
     return small_table(sizes.sparkSession, rows, _SOURCE_SCHEMA), shards
 
 

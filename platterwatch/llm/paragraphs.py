@@ -33,7 +33,7 @@ from platterwatch.llm.windows import true_runs, window_hashes, window_minima
 
 @dataclass(frozen=True)
 class Paragraphs:
-    """Lines of ``min_words`` are paragraphs, and shared passages as long are sure to be carved out."""
+    """Lines of ``min_words`` are paragraphs; shared passages as long are always carved out."""
 
     min_words: int = 50
     similarity: Similarity = Similarity()
@@ -97,7 +97,7 @@ def _candidates(texts: DataFrame, paragraphs: Paragraphs) -> DataFrame:
 
 
 def repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragraphs()) -> DataFrame:
-    """Every paragraph of a cluster: document ``key``, ``start`` and ``end`` in words, and ``first``.
+    """Every paragraph of a cluster: its ``key``, ``start`` and ``end`` in words, and ``first``.
 
     A cluster is a connected component of similar paragraphs. ``first`` has the key and the range of
     its paragraph with the least id, null last, and then the least start.
@@ -113,7 +113,8 @@ def repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragraphs())
     members = settle(found.join(clusters, "digest").drop("digest", "wording"), "members")
     place = F.struct(F.isnull("key.doc_id").alias("comes_last"), "key", "start", "end")
     repeated = recurring(members, "cluster", F.min(place).alias("first"))
-    return repeated.select("key", "start", "end", F.col("first").dropFields("comes_last").alias("first"))
+    first = F.col("first").dropFields("comes_last")
+    return repeated.select("key", "start", "end", first.alias("first"))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragraphs()) -> DataFrame:

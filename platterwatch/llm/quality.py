@@ -28,7 +28,7 @@ _BYTE_CLASSES = {
     "symbol": string.punctuation.encode().translate(None, b".,;:!?"),
     "non_ascii": bytes(range(128, 256)),
 }
-_IN_CLASS = np.array([[b in members for b in range(256)] for members in _BYTE_CLASSES.values()], float)
+_IN_CLASS = np.array([[b in own for b in range(256)] for own in _BYTE_CLASSES.values()], float)
 
 STATISTICS = (
     *(f"{name}_byte_share" for name in _BYTE_CLASSES),
@@ -46,7 +46,7 @@ STATISTICS = (
 
 
 def statistics(body: bytes) -> list[float]:
-    """The `STATISTICS` of a whole UTF-8 text. None needs a language; all are 0 for an empty text."""
+    """The `STATISTICS` of a whole UTF-8 text. None needs a language; all are 0 if it is empty."""
     shares = np.bincount(np.frombuffer(body, np.uint8), minlength=256) / max(len(body), 1)
     present = shares[shares > 0]
     words, lines = body.split(), [line for line in map(bytes.strip, body.splitlines()) if line]
@@ -111,6 +111,8 @@ def quality_score(model: FlatTrees, text: str = "text") -> Column:
     return score(utf8(text))
 
 
-def drop_low_quality(docs: DataFrame, model: FlatTrees, accept_from: float = ACCEPT_FROM) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: FlatTrees, accept_from: float = ACCEPT_FROM
+) -> DataFrame:
     """The rows, unchanged, whose `quality_score` is ``accept_from`` or more. Repeats fare alike."""
     return docs.where(quality_score(model) >= accept_from)

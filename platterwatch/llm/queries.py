@@ -148,7 +148,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every fiftieth embedding, the five others with the highest inner product in 1/256 steps."""
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantised("embedding", steps=256).alias("vector"))
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)

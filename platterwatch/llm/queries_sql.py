@@ -3,10 +3,11 @@
 BENCHMARK_OVERLAP = r"""
     WITH worded AS (
         SELECT * EXCLUDE (text), regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-        FROM (SELECT doc_id, text FROM documents
-              UNION ALL BY NAME SELECT coalesce(item_id::VARCHAR, '') AS item, text FROM benchmark)),
+        FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME
+              SELECT coalesce(item_id::VARCHAR, '') AS item, text FROM benchmark)),
     places AS (SELECT *, generate_subscripts(words, 1) AS place FROM worded),
     windows AS (
         SELECT item, least(len(words), 10) AS width, words[place : place + width - 1] AS phrase

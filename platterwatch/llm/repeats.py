@@ -37,7 +37,11 @@ from platterwatch.llm.frames import (
 from platterwatch.llm.windows import changes, window_hashes, window_minima
 
 _PIECE = "struct<anchor: long, digest: long>"
-_SHARD = f"bucket long, transform binary, pieces array<struct<piece: {_PIECE}, size: int, copies: long>>"
+_ABOUT_PIECE = f"struct<piece: {_PIECE}, size: int, copies: long>"
+_SHARD = f"bucket long, transform binary, pieces array<{_ABOUT_PIECE}>"
+
+# Adaptive execution would size the tasks that merge by their bytes, which understate the work.
+_BUCKETS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -113,7 +117,7 @@ def _remains(body: bytes | None, removed: list[dict]) -> dict | None:
 
 
 def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """``key``, ``start`` and ``end`` of the repeated runs in texts that stand for ``copies`` each."""
+    """``key``, ``start`` and ``end`` of the repeated runs in texts with so many ``copies``."""
     cuts = expand(texts, search.cut, ["body"], "start long, end long, anchor long, digest long")
     shared = recurring(settle(cuts, "cuts"), "anchor", weight="copies")
     piece = F.struct("anchor", "digest").alias("piece")
@@ -155,8 +159,8 @@ def _distinct_pieces(texts: DataFrame, shared: DataFrame) -> DataFrame:
 def _merged_in_buckets(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     total_bytes = pieces.agg(F.zeroifnull(F.sum("size"))).first()[0]
     buckets = max(1, math.ceil(total_bytes / search.bucket_bytes))
-    # Adaptive execution would size these tasks by their bytes, which understate the work.
-    tasks = min(buckets, max(buckets // 32, 2 * pieces.sparkSession.sparkContext.defaultParallelism))
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    tasks = min(buckets, max(buckets // _BUCKETS_PER_TASK, 2 * cores))
     return (
         pieces.select(
             F.pmod(F.xxhash64("piece.anchor"), F.lit(buckets)).alias("bucket"),

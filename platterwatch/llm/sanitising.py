@@ -1,9 +1,9 @@
 """Masking personal data, and the terms from which it could be inferred.
 
 This is information-theoretic sanitisation (Sánchez and Batet, 2016). Naming a protected entity c
-conveys IC(c) = -log p(c). A term t conveys PMI(c, t) = log(p(c, t) / (p(c) p(t))) of that. Where the
-ratio reaches a threshold, the term gives the entity away. It is then generalised, or removed if its
-generalisation does so too. The probabilities are shares of all documents of the corpus.
+conveys IC(c) = -log p(c). A term t conveys PMI(c, t) = log(p(c, t) / (p(c) p(t))) of that. Where
+the ratio reaches a threshold, the term gives the entity away. It is then generalised, or removed if
+its generalisation does so too. The probabilities are shares of all documents of the corpus.
 """
 
 import re
@@ -92,7 +92,8 @@ class Policy:
         """Each form with the number of texts that hold it. A token is analysed once for all."""
         tokens = pc.ascii_split_whitespace(pa.array(texts))
         token_codes = tokens.flatten().dictionary_encode()
-        forms = pa.array(map(self._forms, token_codes.dictionary.to_pylist()), pa.list_(pa.string()))
+        distinct_tokens = token_codes.dictionary.to_pylist()
+        forms = pa.array(map(self._forms, distinct_tokens), pa.list_(pa.string()))
         form_codes = forms.flatten().dictionary_encode()
         uses = pa.ListArray.from_arrays(forms.offsets, form_codes.indices).take(token_codes.indices)
         text_nos = tokens.value_parent_indices().take(uses.value_parent_indices())
@@ -121,7 +122,7 @@ def _blanked(text: str, spans: list[Span]) -> str:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """``entity``, ``term``, the ``documents`` with both, and the ``share`` PMI / IC that is given away.
+    """``entity``, ``term``, the ``documents`` with both, and the ``share`` PMI / IC given away.
 
     Lists the pairs with the evidence that the policy asks for. An entity that is in every document
     carries no information, and its shares are 0.

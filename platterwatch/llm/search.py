@@ -22,14 +22,14 @@ _RELATIVE_ROUNDING = 1e-9
 
 
 def quantised(vector: str, steps: int) -> Column:
-    """floor(steps * x) for each component; null if the vector or a component is null or not finite."""
+    """floor(steps * x) for each component; null unless all components are finite numbers."""
     doubles = F.col(vector).cast("array<double>")
     is_finite = F.forall(doubles, lambda x: F.abs(x) < math.inf)
     return F.when(is_finite, F.transform(doubles, lambda x: F.floor(steps * x)))
 
 
 def profiles(vectors: np.ndarray) -> list[np.ndarray]:
-    """The profiles of the rows, from coarse to fine: 4, 16, 64... segments of at least 4 components."""
+    """The rows' profiles from coarse to fine: 4 segments, then 16 and so on while each keeps 4."""
     levels, segments = [], _REFINEMENT
     while not levels or segments * _REFINEMENT <= vectors.shape[1]:
         size = max(1, math.ceil(vectors.shape[1] / segments))
@@ -99,16 +99,16 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's best ``k``.
 
     Both tables have an integer ``vec_id`` and a ``vector`` of integers. Both are dealt into blocks
     of about ``block_rows``, and a task holds one block of each, so either may be of any size.
 
     A candidate with the query's id is skipped. Ties go to the smaller id, and with fewer than ``k``
     candidates all are returned. Rows with a null id, vector or component take no part. Shorter
-    vectors, empty ones too, are filled up with zeros. Repeated candidates each take a rank, repeated
-    queries count once, and different queries of one id share a ranking. An empty table gives no
-    rows, and other columns are ignored. Scores that may exceed 64 bits are an error.
+    vectors, empty ones too, are filled up with zeros. Repeated candidates each take a rank,
+    repeated queries count once, and different queries of one id share a ranking. An empty table
+    gives no rows, and other columns are ignored. Scores that may exceed 64 bits are an error.
     """
 
     def in_blocks(rows: DataFrame, name: str) -> tuple[DataFrame, Column]:

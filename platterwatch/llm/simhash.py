@@ -106,10 +106,11 @@ def _grouped(docs: DataFrame, simhash: SimHash) -> tuple[DataFrame, DataFrame]:
     prints = settle(printed.groupBy("fingerprint").agg(F.min(place).alias("own")), "prints")
 
     components = connected_components(close_prints(prints, simhash)).toDF("fingerprint", "group")
-    firsts = components.join(prints, "fingerprint").groupBy("group").agg(F.min("own").alias("first"))
-    linked = components.join(settle(firsts, "group-firsts"), "group")
+    members = components.join(prints, "fingerprint")
+    firsts = settle(members.groupBy("group").agg(F.min("own").alias("first")), "group-firsts")
+    linked = prints.join(components.join(firsts, "group"), "fingerprint", "left")
     first = F.coalesce("first.key", "own.key").alias("first")
-    return printed, settle(prints.join(linked, "fingerprint", "left").select("fingerprint", first), "groups")
+    return printed, settle(linked.select("fingerprint", first), "groups")
 
 
 def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:

@@ -110,8 +110,10 @@ def block_probability(examples: DataFrame, spelling: Spelling = Spelling()) -> C
     return 1 / (1 + F.exp(-slope * ratio - offset))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], spelling: Spelling = Spelling()) -> DataFrame:
-    """The pages with ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` of ``url``.
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], spelling: Spelling = Spelling()
+) -> DataFrame:
+    """Add the ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` of ``url``.
 
     The longest rule that fits gives the verdict, 'allow' or 'block'; of equally long ones, a
     blocking rule. Where none fits, ``rule`` is null and the spelling decides. Only counts of grams

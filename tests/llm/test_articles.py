@@ -50,7 +50,7 @@ def test_furniture_goes_even_if_it_is_long_and_inside_the_article(container, fur
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p>un<b>bro</b>ken &amp;lt; &#233;&eacute;\n\t 1 < 2<br>next", "unbroken &lt; éé 1 < 2\nnext"),
+        ("<p>o<b>n</b>e &amp;lt; &#233;&eacute;\n\t 1 < 2<br>next", "one &lt; éé 1 < 2\nnext"),
         ("<header>Site</header><article><header>Title</header>Hi</article>More", "Title\nHi"),
         ("</p></div>plain text<a href='never closed", "plain text"),
         (f"<title>Menu</title>{MENU}<footer>Legal</footer>", ""),

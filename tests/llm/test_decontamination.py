@@ -53,7 +53,7 @@ def items(spark):
 
 
 @pytest.mark.parametrize("automaton_text_bytes", [10**6, 120])
-def test_hits_equal_a_plain_search_with_one_automaton_or_several(spark, items, automaton_text_bytes):
+def test_one_automaton_or_several_equal_a_plain_search(spark, items, automaton_text_bytes):
     found = collected(find_benchmark_text(documents(spark, DOCS), items, 10, automaton_text_bytes))
     assert len(found) == len(DOCS)
     for row in found:

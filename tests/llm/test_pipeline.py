@@ -56,8 +56,8 @@ def test_only_personal_data_is_rewritten(stages):
 
 
 def test_the_mix_is_half_as_large_again_as_what_was_kept(stages):
-    kept, mixed = (sum(len((row["text"] or "").encode().split()) for row in rows) for rows in stages[4:])
-    assert mixed == pytest.approx(1.5 * kept, abs=2)
+    kept, mixed = (" ".join(row["text"] or "" for row in rows).encode() for rows in stages[4:])
+    assert len(mixed.split()) == pytest.approx(1.5 * len(kept.split()), abs=2)
     assert {row["doc_id"] for row in stages[5]} <= {row["doc_id"] for row in stages[4]}
 
 

@@ -14,7 +14,8 @@ from platterwatch.llm import bwt
 from platterwatch.llm.repeats import RepeatSearch, remove_repeats
 from tests.llm.corpus import collected, documents, odd_rows, prose
 
-PIECES = st.lists(st.text("\x00ab", min_size=1, max_size=25).map(str.encode), min_size=1, max_size=4)
+PIECES = st.text("\x00ab", min_size=1, max_size=25).map(str.encode)
+SHARDS = st.lists(PIECES, min_size=1, max_size=4)
 
 
 def repeated_bytes(bodies: list[bytes], width: int) -> dict[bytes, np.ndarray]:
@@ -29,7 +30,7 @@ def repeated_bytes(bodies: list[bytes], width: int) -> dict[bytes, np.ndarray]:
 
 
 @settings(deadline=None)
-@given(st.lists(PIECES, min_size=1, max_size=4), st.integers(1, 13))
+@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 13))
 def test_a_merge_orders_all_suffixes_and_finds_their_common_prefixes(shards, depth):
     transforms, orders = zip(*map(bwt.transform, shards))
     pieces = [shard[no] for shard, order in zip(shards, orders) for no in order]

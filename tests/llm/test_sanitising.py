@@ -23,7 +23,8 @@ def plain_identifiers(text: str) -> list[tuple[str, int, int]]:
 
     def is_card(value):
         doubled = "".join(str(2 * each) for each in digits(value)[-2::-2])
-        return 16 <= len(digits(value)) <= 19 and sum(digits(value)[::-2] + digits(doubled)) % 10 == 0
+        checksum = sum(digits(value)[::-2] + digits(doubled))
+        return 16 <= len(digits(value)) <= 19 and checksum % 10 == 0
 
     forms = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -90,7 +91,8 @@ def test_disclosing_terms_are_generalised_or_removed_and_the_rest_stays(spark, l
 
 def test_a_policy_can_protect_terms_and_name_broader_ones(spark, letters):
     policy = Policy(protected_terms=frozenset({"gout"}), broader={"quixville": "town"})
-    texts = {row["doc_id"]: row["text"] for row in collected(sanitise(documents(spark, letters), policy))}
+    found = collected(sanitise(documents(spark, letters), policy))
+    texts = {row["doc_id"]: row["text"] for row in found}
     assert texts[0] == "Write to mar* of town at [EMAIL] 0."
     assert texts[201] == "Nothing about [PROTECTED] here"
 

@@ -43,7 +43,8 @@ def test_ranks_equal_a_full_comparison(spark, k, block_rows):
     vectors = np.random.default_rng(1).integers(-2, 3, (300, 70)).cumsum(axis=1).tolist()
     usable = [(n, vectors[n if n % 3 else 0]) for n in range(300)]
     usable += [(300, []), (310, [0] * 70), (320, [9, -9]), (330, vectors[1]), (330, vectors[1])]
-    rows = with_clashing(small_table(spark, [*usable, (340, None), (350, [1, None]), (None, [5])], SCHEMA))
+    unusable = [(340, None), (350, [1, None]), (None, [5])]
+    rows = with_clashing(small_table(spark, usable + unusable, SCHEMA))
 
     expected = []
     for query_id, query in dict(usable).items():

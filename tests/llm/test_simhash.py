@@ -55,28 +55,31 @@ def test_links_connect_just_the_close_prints(spark, distance, max_bucket):
     rng = random.Random(distance)
     prints = [rng.getrandbits(64) for _ in range(20)] + [0, 2**64 - 1]
     for _ in range(400):
-        prints.append(rng.choice(prints) ^ sum(1 << n for n in rng.sample(range(64), rng.randint(1, 5))))
+        flipped = rng.sample(range(64), rng.randint(1, 5))
+        prints.append(rng.choice(prints) ^ sum(1 << place for place in flipped))
     signed = [(each - 2**64 * (each >> 63),) for each in set(prints)]
-    found = close_prints(small_table(spark, signed, "fingerprint long"), SimHash(3, distance, max_bucket))
+    table = small_table(spark, signed, "fingerprint long")
+    found = close_prints(table, SimHash(3, distance, max_bucket))
     links = {frozenset(end % 2**64 for end in link) for link in found.collect()}
 
     def is_close(a, b):
         return (a ^ b).bit_count() <= distance
 
     assert all(is_close(*link) for link in links)
-    assert components(prints, lambda *pair: frozenset(pair) in links) == components(prints, is_close)
+    assert components(prints, lambda a, b: {a, b} in links) == components(prints, is_close)
 
 
 def test_groups_equal_those_of_all_pairs(spark):
     found = near_duplicate_groups(documents(spark, ROWS)).collect()
-    assert Counter((doc_id, each % 2**64, least) for doc_id, each, least in found) == plain_groups(ROWS)
+    assert Counter((n, each % 2**64, least) for n, each, least in found) == plain_groups(ROWS)
     assert len({row.component_id for row in found}) < len({row.fingerprint for row in found})
 
 
 def test_one_row_of_each_group_stays(spark):
     kept = collected(drop_near_duplicates(documents(spark, ROWS)))
     firsts = {(doc_id, each) for doc_id, each, least in plain_groups(ROWS) if doc_id == least}
-    assert Counter((row["doc_id"], plain_fingerprint(row["text"])) for row in kept) == Counter(firsts)
+    assert {(row["doc_id"], plain_fingerprint(row["text"])) for row in kept} == firsts
+    assert len(kept) == len(firsts)
     assert all((row["doc_id"], row["text"]) in ROWS for row in kept)
 
 

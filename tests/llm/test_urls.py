@@ -52,8 +52,8 @@ def test_calibration_recovers_the_true_odds():
 
 def test_the_longest_rule_that_fits_decides(spark):
     cases = [
-        ("https://Shop.EXAMPLE.com/en/x?a=/b", "shop.example.com", "/en/x", "example.com/en/", "block"),
-        ("http://www.example.com/en/#top", "www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("https://M.EXAMPLE.com/en/x?a=/b", "m.example.com", "/en/x", "example.com/en/", "block"),
+        ("http://www.example.com/en/#a", "www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         *[("x://É.net/fr/a://b\nc", "É.net", "/fr/a://b\nc", "net/fr/", "block")] * 2,
         ("http://a.net/FR/", "a.net", "/FR/", None),
