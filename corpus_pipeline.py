@@ -25,7 +25,7 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each SimHash group. Repeated rows are one group, as are wordless ones."""
+    """Keep the least id of each SimHash group. Repeated rows are a group, as are wordless ones."""
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=2))
 
 
