@@ -32,7 +32,7 @@ PRIOR_POSITIVES = 1
 
 
 def serial_records(features: DataFrame) -> DataFrame:
-    """Each serial's training ``rows`` and ``positives``, by the ``dt`` from which they are known."""
+    """Each serial's training ``rows`` and ``positives``, by the ``dt`` they are known from."""
     known_from = F.date_add("dt", HORIZON_DAYS + 1).alias("dt")
     numbered = features.where("serial_no is not null").groupBy("serial_no", known_from)
     return numbered.agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))

@@ -61,11 +61,11 @@ def explain_alerts(features: DataFrame, members: Ensemble) -> DataFrame:
     }
     as_alerted = {"voting": "all_votes", "log_odds": "all_log_odds"}
     alerts = voted(features).where("alert").withColumnsRenamed(as_alerted)
-    variants = alerts.withColumn("attribute", F.explode(F.lit([None, *ATTRIBUTES]))).withColumns(blanked)
+    variants = alerts.withColumn("attribute", F.explode(F.lit([None, *ATTRIBUTES])))
     disk_day = sited(features, DISK_DAY)
     by_drop = Window.partitionBy(disk_day).orderBy(F.desc("log_odds_drop"), "attribute")
     return (
-        voted(variants)
+        voted(variants.withColumns(blanked))
         .selectExpr(
             *disk_day,
             "attribute",

@@ -123,7 +123,7 @@ def slopes_as_delivered(
 
 
 def conflicts_as_delivered(deliveries: DataFrame, days: DayRange) -> DataFrame:
-    """The disk-days that `slopes_as_delivered` leaves out because the files in their view disagree."""
+    """The disk-days that `slopes_as_delivered` leaves out because their files disagree."""
     in_view = F.datediff("dt", "file_day").between(0, LOOKBACK_DAYS)
     disk_days = deliveries.where(days.holds("dt") & in_view).groupBy(sited(deliveries, DISK_DAY))
     judged = disk_days.agg(F.expr("min(min_version) != max(max_version) as conflicting"))

@@ -150,8 +150,8 @@ ALERT_REASONS = f"""
            round(whole.log_odds - blanked.log_odds, 12) AS log_odds_drop,
            (whole.votes - blanked.votes)::INT AS votes_lost,
            blanked.votes <= {_MEMBER_COUNT} / 2 AS decisive,
-           (row_number() OVER (PARTITION BY {DISK}, dt
-                               ORDER BY log_odds_drop DESC, blanked.attribute NULLS FIRST))::INT AS rank
+           (row_number() OVER (PARTITION BY {DISK}, dt ORDER BY log_odds_drop DESC,
+                               blanked.attribute NULLS FIRST))::INT AS rank
     FROM variants blanked JOIN variants whole USING ({DISK}, dt)
     WHERE whole.attribute IS NULL
     QUALIFY rank = 1 OR log_odds_drop > 0"""

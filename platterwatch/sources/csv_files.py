@@ -142,18 +142,22 @@ class SiteFolders:
     def _scan(self, reader, patterns: list[str]) -> DataFrame:
         names = "{" + ",".join([*patterns, f"{PIECE_PREFIX}*"]) + "}"
         text = reader.text(self.root, pathGlobFilter=names, recursiveFileLookup=True)
-        depth = len(re.findall("/[^/]+", Folder(self.spark, self.root).uri()))
-        around = f"^[^/]*(?:/+[^/]+){{{depth}}}|/{PIECE_PREFIX}[^/]*$"
-        path = _decoded(f"substring_index(regexp_replace(_metadata.file_path, '{around}', ''), '/', -2)")
-        unpartitioned = _decoded(f"replace(substring({path}, 6), '/name=', '/')")
-        path = f"if(startswith({path}, 'site='), {unpartitioned}, {path})"
         return text.selectExpr(
-            f"{path} as file_path",
+            f"{self._file_path()} as file_path",
             "_metadata.file_name as piece",
             "_metadata.file_block_start as split",
             "value as line_text",
         ).where(_is_named(patterns))
 
+    def _file_path(self) -> str:
+        """SQL for the ``<site>/<name>`` that a scanned line belongs to."""
+        depth = len(re.findall("/[^/]+", Folder(self.spark, self.root).uri()))
+        root_or_piece = f"^[^/]*(?:/+[^/]+){{{depth}}}|/{PIECE_PREFIX}[^/]*$"
+        relative = f"regexp_replace(_metadata.file_path, '{root_or_piece}', '')"
+        path = _decoded(f"substring_index({relative}, '/', -2)")
+        from_partitions = _decoded(f"replace(substring({path}, 6), '/name=', '/')")
+        return f"if(startswith({path}, 'site='), {from_partitions}, {path})"
+
 
 def _decoded(path: str) -> str:
     """SQL that undoes the percent-encoding of a path, in which a plus sign is not a space."""

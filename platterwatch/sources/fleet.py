@@ -106,7 +106,7 @@ class ParquetFleet:
 
 
 class CsvFleet:
-    """The CSV files of one or more sites. Every table has ``site``, which is part of the disk key."""
+    """The CSV files of one or more sites. In every table, ``site`` is part of the disk key."""
 
     def __init__(self, files: SiteFiles, holidays: Sequence[date] = DEFAULT_HOLIDAYS):
         self._files = files

@@ -127,8 +127,8 @@ class PartitionedTable:
         written = Folder(revisions.spark, revisions.root / name).names(f"{self._key}=*")
 
         record = revisions.latest()
-        retired = set(map(str, retire))
-        partitions = {k: path for k, path in record.get("partitions", {}).items() if k not in retired}
+        listed, retired = record.get("partitions", {}), set(map(str, retire))
+        partitions = {key: path for key, path in listed.items() if key not in retired}
         partitions |= {str(key): None for key in keys}
         partitions |= {part.removeprefix(f"{self._key}="): f"{name}/{part}" for part in written}
         revisions.publish(

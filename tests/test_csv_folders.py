@@ -106,8 +106,9 @@ def test_other_names_compression_and_line_endings(spark, tmp_path):
 
 
 def test_a_large_file_is_replayed_and_read_in_pieces(spark):
+    small_file = "concat('s 1%=+é', id % 2, '/first_use.csv')"
     lines = spark.range(9000).selectExpr(
-        "if(id % 3 = 0, concat('s 1%=+é', id % 2, '/first_use.csv'), 'big/fault_log.csv') as file_path",
+        f"if(id % 3 = 0, {small_file}, 'big/fault_log.csv') as file_path",
         "id",
         "string(xxhash64(id)) as line_text",
     )

@@ -177,7 +177,7 @@ def test_a_rerun_replaces_the_days_alerts_and_what_was_set_aside(spark, fleet, t
 
 
 def test_reconciling_again_replaces_the_corrections_and_leaves_the_alerts(spark, fleet, tmp_path):
-    job, days = ScoringJob(spark, fleet, str(tmp_path)), DayRange(day("09-18"), day("09-20"))
+    job, days = ScoringJob(spark, fleet, str(tmp_path)), DayRange(day("08-20"), day("09-30"))
     changes = job.reconcile(days, [Member(0, [[Node(leaf_value=9.0)]])])
     assert values(changes.select("change").distinct(), "change") == [("missed",), ("unfounded",)]
     job.reconcile(days, [Member(0, [[Node(leaf_value=-9.0)]])])

@@ -81,7 +81,7 @@ def test_near_copies_far_from_the_origin_can_be_told_apart(spark):
     assert reported(resampling.tomek_links(cloud, max_cell_points=100)) == expected
 
 
-def test_window_wide_links_are_nearly_all_true_and_lose_their_healthy_end(spark, sample_dir, tmp_path):
+def test_window_wide_links_are_nearly_all_true_and_are_broken_up(spark, sample_dir, tmp_path):
     window = run_sql(EARLY_WINDOW, sample_dir).to_pandas()
     expected = true_links(window)
     with patch("platterwatch.plans.common.new_folder", return_value=str(tmp_path)):
