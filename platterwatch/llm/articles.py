@@ -5,123 +5,28 @@ blocks apart. Text lengths are summed over a sliding window of lines. An article
 sum surges and ends where it dives to nothing; menus, teasers and small print never get as high.
 """
 
-import html
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from platterwatch.llm.batches import per_row
 from platterwatch.llm.frames import whole_text
+from platterwatch.llm.markup import Line, text_lines
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|textarea|noscript)(?![^\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-      | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)
-        (?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
-      | <[!?][^>]*+>?
-      | (?P<text>.[^<]*+)""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-
-# HTML elements by their part in a page's layout.
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_CONTAINERS = set("article aside div footer form header main nav section".split())
-_BLOCKS = _CONTAINERS | set(
-    """address blockquote body br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4
-    h5 h6 hr li ol p pre summary table td th tr ul""".split()
-)
-_FURNITURE = set(
-    "aside button dialog footer form header iframe menu nav select svg template".split()
-)
-
-# Words that mark furniture in a class, id or role, and words that only say a wrapper has some.
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu nav navbar
-    navigation newsletter notice popup promo related replies share sidebar social sponsor sponsored
-    subscribe""".split()
-)
-_WRAPPER_WORDS = {"has", "no", "with", "without"}
-
-
-class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
-
-    tag: str = ""
-    depth: int = 0
-    is_furniture: bool = False
-    in_article: bool = False
-    in_link: bool = False
-
-    def child(self, tag: str, attributes: str, article_gap: int) -> "_Element":
-        marks = {tag} & _FURNITURE
-        for name in " ".join(_NAMES.findall(attributes)).split():
-            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-            marks |= set() if words & _WRAPPER_WORDS else words & _FURNITURE_WORDS
-        if self.in_article:
-            marks.discard("header")
-        gap = article_gap if tag == "article" else int(tag in _CONTAINERS and not self.in_article)
-        return _Element(
-            tag,
-            self.depth + gap,
-            (self.is_furniture or bool(marks)) and tag not in ("html", "body", "main"),
-            self.in_article or tag == "article",
-            self.in_link or tag == "a",
-        )
-
-
-class _Line(NamedTuple):
-    text: str = ""
-    weight: int = 0
-    in_article: bool = False
-
-
-def _fragments(page: str, article_gap: int) -> Iterator[tuple[str | None, _Element]]:
-    """A page's visible texts and, as None, the borders of its blocks, each with its element."""
-    stack, n_open = [_Element()], Counter()
-
-    def close(tag: str) -> None:
-        left_open = max(n_open[tag] - 1, 0)
-        while n_open[tag] > left_open:
-            n_open[stack.pop().tag] -= 1
-
-    for _, closes, tag, attributes, text in _TOKEN.findall(page):
-        if text and not stack[-1].is_furniture:
-            yield html.unescape(text), stack[-1]
-        if (tag := tag.lower()) in _BLOCKS and tag != "br":
-            close("p")
-        if closes or tag == stack[-1].tag == "li":
-            close(tag)
-        if tag in _BLOCKS:
-            yield None, stack[-1]
-        if tag and not closes and tag not in _VOID and not attributes.endswith("/"):
-            stack.append(stack[-1].child(tag, attributes, article_gap))
-            n_open[tag] += 1
-
-
-def _lines(page: str, article_gap: int) -> list[_Line]:
-    """A line per block, after a blank one for each container left or entered on the way to it.
-
-    A line weighs its characters. Outside an article element, those of links do not count.
-    """
-    lines, depth, shallowest = [], 0, 0
-    for is_border, run in groupby(_fragments(page, article_gap), lambda each: each[0] is None):
-        parts = list(run)
-        element = min((element for _, element in parts), key=lambda element: element.depth)
-        shallowest = min(shallowest, element.depth)
-        if not is_border and (text := " ".join("".join(part for part, _ in parts).split())):
-            plain = "".join(part for part, each in parts if not each.in_link)
-            weight = len(text if element.in_article else " ".join(plain.split()))
-            lines += [_Line()] * min(depth + element.depth - 2 * shallowest, article_gap)
-            lines.append(_Line(text, weight, element.in_article))
-            depth = shallowest = element.depth
-    return lines
+# Article or main elements with less of a page's text than this are taken for teasers.
+_CREDIBLE_SHARE = 0.2
+
+
+def _weights(lines: list[Line]) -> list[int]:
+    """The lengths of the lines; 0 for those outside what the page credibly calls its content."""
+    total = sum(len(line.text) for line in lines)
+    for standing in (2, 1, 0):
+        weights = [len(line.text) * (line.standing >= standing) for line in lines]
+        if sum(weights) >= _CREDIBLE_SHARE * total:
+            break
+    return weights
 
 
 @dataclass(frozen=True)
@@ -137,15 +42,14 @@ class LineBlocks:
 
     def article(self, page: str) -> str:
         """The text between the surges and dives of a page."""
-        lines = _lines(page, self.window)
-        declared = any(line.in_article for line in lines)
-        weights = [line.weight if line.in_article == declared else 0 for line in lines]
-        stretches = list(self._stretches(lines, weights))
+        lines = text_lines(page, wide_gap=self.window)
+        weights = _weights(lines)
+        stretches = list(self._stretches(weights))
         enough = self.min_share * max((sum(weights[each]) for each in stretches), default=0)
         kept = (line for each in stretches if sum(weights[each]) >= enough for line in lines[each])
         return "\n".join(line.text for line in kept if line.text)
 
-    def _stretches(self, lines: list[_Line], weights: list[int]) -> Iterator[slice]:
+    def _stretches(self, weights: list[int]) -> Iterator[slice]:
         """From the first to the last surge between two dives, with the lines that adjoin these.
 
         The adjoining lines are headings and short closing paragraphs, which cannot surge.
@@ -154,12 +58,12 @@ class LineBlocks:
         surge = min(self.surge, max(sums, default=0))
         for has_text, run in groupby(range(len(sums)), lambda first: sums[first] > 0):
             if has_text and (surging := [first for first in run if sums[first] >= surge]):
-                covered = range(surging[0], min(surging[-1] + self.window, len(lines)))
+                covered = range(surging[0], min(surging[-1] + self.window, len(weights)))
                 weighty = [at for at in covered if weights[at]]
                 start, end = weighty[0], weighty[-1] + 1
                 while start and weights[start - 1]:
                     start -= 1
-                while end < len(lines) and weights[end]:
+                while end < len(weights) and weights[end]:
                     end += 1
                 yield slice(start, end)
 
@@ -168,8 +72,8 @@ def extract_articles(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Dat
     """The pages with ``text``: the article in their ``html``, a line for each block.
 
     Character references are decoded, and white space within a block becomes one space. Scripts,
-    styles and whatever the markup names as a menu, advert, form or comment go with the markup. If a
-    page has article elements, only their text weighs. Nothing is shuffled.
+    styles and whatever the markup names as a menu, advert, form or comment go with the markup.
+    Nothing is shuffled.
 
     A page that is null, empty or all furniture gives ''. Pages of any length are read whole, and
     broken markup as far as it goes. Stretches of equal weight all stay. Repeated rows get the same

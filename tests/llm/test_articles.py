@@ -23,6 +23,22 @@ def test_the_distribution_alone_finds_the_article():
     assert article(page) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a1>{side}</div><div class=b2>{body}</div><div class=c3>{side}</div>",
+        "<table><tr><td id=l>{menu}</td><td id=m>{body}</td><td id=r>{side}</td></table>",
+        "<div>{side}</div><main>{body}{menu}</main>",
+        "<div>{body}</div><article>Read this next</article>",
+        "<div class=text>{rows}</div><div>{side}</div>",
+    ],
+)
+def test_side_text_that_surges_too_is_told_from_the_article(layout):
+    rows = "".join(f"<div class=row><div id=c{n}>{b}</div></div>" for n, b in enumerate(BLOCKS))
+    page = layout.format(body=BODY, menu=MENU, rows=rows, side=prose(40, 5))
+    assert article(page) == "\n".join(BLOCKS)
+
+
 def test_parts_of_like_weight_all_stay():
     page = f"<div><div>{BODY}</div></div>{MENU}<div><div>{BODY}</div></div>"
     assert article(page) == "\n".join(BLOCKS * 2)
@@ -33,6 +49,7 @@ def test_parts_of_like_weight_all_stay():
     "furniture",
     [
         "<aside>{}</aside>",
+        "<div style='display: none'>{}</div>",
         "<div class='box ad-slot'><div>{}</div></div>",
         "<section id=readerComments><article><p>{}</article></section>",
         '<p class="cookie_notice">{}',
@@ -55,8 +72,9 @@ def test_furniture_goes_even_if_it_is_long_and_inside_the_article(container, fur
         ("</p></div>plain text<a href='never closed", "plain text"),
         (f"<title>Menu</title>{MENU}<footer>Legal</footer>", ""),
         ("<div>" * 50_000 + "deep" + "</i>" * 50_000 + "<!--" * 50_000, "deep"),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
     ],
-    ids=["inline", "headers", "broken", "no article", "deep"],
+    ids=["inline", "headers", "broken", "no article", "deep", "long references"],
 )
 def test_markup(page, text):
     assert article(page) == text
