@@ -24,6 +24,8 @@ from platterwatch.operators.ordering import running_totals
 
 MAX_SOURCES = 100_000
 
+# NumPy draws from fewer than a billion items.
+_MAX_BLOCKS = 500_000_000
 _TICKETS = 2**62
 _SOURCE_SCHEMA = (
     "source string, source_no int, source_size long, target double,"
@@ -182,7 +184,7 @@ def _source_table(sizes: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     totals.sort(key=lambda row: (row.name is None, row.name))
     targets = recipe.targets([name for name, _ in totals], [size for _, size in totals])
     shards = max(recipe.min_shards, math.ceil(sum(targets) / recipe.shard_words))
-    block_words = max(1, sum(targets) / (shards * recipe.blocks_per_shard))
+    block_words = max(1, sum(targets) / min(shards * recipe.blocks_per_shard, _MAX_BLOCKS))
     rows = []
     for no, ((name, size), target) in enumerate(zip(totals, targets, strict=True)):
         passes = -(-round(target) // max(size, 1))
