@@ -48,7 +48,7 @@ _BUCKETS_PER_TASK = 32
 class RepeatSearch:
     """``min_bytes`` is the length of a repeat. The other settings only decide how work is shared.
 
-    An anchor is chosen among ``anchor_choices`` strings of its window. A task merges about
+    An anchor is chosen among at most ``anchor_choices`` strings of its window. A task merges about
     ``bucket_bytes`` from ``shards`` transforms, with some 150 bytes of memory for each.
     """
 
@@ -63,7 +63,7 @@ class RepeatSearch:
         A piece also ends where its anchor's first place leaves the window. Its windows so have that
         place at different offsets, and cannot equal each other even in periodic text.
         """
-        choices = min(self.anchor_choices, self.min_bytes)
+        choices = min(self.anchor_choices, math.ceil(self.min_bytes * 2 / 3))
         hashes = window_hashes(np.frombuffer(body, np.uint8), self.min_bytes - choices + 1)
         anchors = window_minima(hashes, choices)
         opens = changes(anchors)
