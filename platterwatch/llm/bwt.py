@@ -47,9 +47,12 @@ def _blocks(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.maximum.accumulate(places * opens), np.flatnonzero(~(opens & np.roll(opens, -1)))
 
 
-def _prefix_lengths(depth: int) -> list[int]:
-    """Lengths from 1 to ``depth``, each twice the one before or greater by one."""
-    return [*_prefix_lengths(depth - 1 if depth % 2 else depth // 2), depth] if depth else []
+def _prefix_lengths(first: int, last: int) -> list[int]:
+    """Lengths from ``first`` to ``last``, each twice the one before or greater by one."""
+    if last == first:
+        return [first]
+    before = last - 1 if last % 2 or last < 2 * first else last // 2
+    return [*_prefix_lengths(first, before), last]
 
 
 class Shards:
@@ -64,20 +67,29 @@ class Shards:
             [at + np.argsort(part, kind="stable") for at, part in zip(offsets, parts, strict=True)]
         )
         self.first_symbol = self.last_symbol[self.successor]
+        self.end_rows = np.flatnonzero(self.first_symbol == END)
+        self.successor[self.end_rows] = self.end_rows
 
     def merge(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows in the order of their first ``depth`` symbols, and their common prefixes.
 
         The prefix that a row shares with the one before it is ``depth`` if it is at least that
-        long, and otherwise at least half its true length. No prefix includes an end mark.
+        long, and otherwise as much as the passes confirmed. No prefix includes an end mark.
         """
         places = rows = ahead = np.arange(len(self.successor))
-        symbol = np.where(self.first_symbol == END, rows, self.first_symbol + np.int64(len(rows)))
+        symbol = self.first_symbol + np.int64(len(rows))
+        symbol[self.end_rows] = self.end_rows
         interleave, block, jump, common = np.zeros((4, len(rows)), np.int64)
-        known = 0
-        for length in _prefix_lengths(depth):
+
+        # The first pass takes as many symbols as fit into its keys.
+        rank_bits = (len(rows) + 255).bit_length()
+        known = min((63 - rank_bits) // 8, depth - 1)
+        for _ in range(known):
+            block, ahead = block << 8 | self.first_symbol[ahead], self.successor[ahead]
+
+        for length in _prefix_lengths(known + 1, depth):
             rank, step = (symbol, self.successor) if length == known + 1 else (block, jump)
-            keys = block[rows] << 32 | rank[ahead]
+            keys = block[rows] << rank_bits | rank[ahead]
             # Each transform's keys already ascend, so that this merges runs and sorts nothing.
             order = np.argsort(keys, kind="stable")
             interleave[places] = merged = rows[order]
@@ -94,8 +106,9 @@ class Shards:
     def in_text_order(self, lengths: np.ndarray) -> np.ndarray:
         """The row of each symbol of the pieces, found by walking back from all ends at once."""
         predecessor, rows = np.empty((2, len(self.successor)), np.int64)
-        predecessor[self.successor] = np.arange(len(rows))
-        current, at = np.flatnonzero(self.first_symbol == END), np.cumsum(lengths + 1) - 1
+        inner = np.flatnonzero(self.first_symbol != END)
+        predecessor[self.successor[inner]] = inner
+        current, at = self.end_rows, np.cumsum(lengths + 1) - 1
         while len(current):
             rows[at] = current
             goes_on = self.last_symbol[current] != END
