@@ -19,8 +19,12 @@ def utf8(column: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """Tells documents apart, and joins them, even where ``doc_id`` is null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
+    """Tells documents apart, and joins them, even where ``doc_id`` is null or repeated.
+
+    The digest is nullable, as in a stored key. Otherwise joining the two would take a cast, after
+    which Spark no longer knows that the rows are partitioned by the key.
+    """
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("digest"))
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:

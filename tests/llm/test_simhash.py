@@ -75,8 +75,13 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert len({row.component_id for row in found}) < len({row.fingerprint for row in found})
 
 
-def test_one_row_of_each_group_stays(spark):
-    kept = collected(drop_near_duplicates(documents(spark, ROWS)))
+def test_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    remaining = drop_near_duplicates(documents(spark, ROWS))
+    remaining.explain()
+    assert capsys.readouterr().out.partition("Scan")[0].count("Exchange") == 1
+
+    kept = collected(remaining)
     firsts = {(doc_id, each) for doc_id, each, least in plain_groups(ROWS) if doc_id == least}
     assert {(row["doc_id"], plain_fingerprint(row["text"])) for row in kept} == firsts
     assert len(kept) == len(firsts)
