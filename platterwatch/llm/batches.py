@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -12,6 +12,17 @@ from pyspark.sql.types import DataType, StructType
 # Only so many rows of a batch exist as Python objects at a time.
 _ROWS_AT_ONCE = 512
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Arrow batches end at 8 MB from now on, unless the session has chosen a size.
+
+    Each batch of texts exists several times over, all of them outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def _results(function: Callable, columns: Sequence[pa.Array]) -> Iterator[tuple[int, list]]:
     """For each slice of a batch, its first row and what ``function`` makes of its rows."""
@@ -22,6 +33,7 @@ def _results(function: Callable, columns: Sequence[pa.Array]) -> Iterator[tuple[
 
 def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that calls ``function`` with the values of each row."""
+    prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -38,6 +50,7 @@ def expand(rows: DataFrame, function: Callable, inputs: Sequence[str], schema: s
 
     ``function`` takes the ``inputs`` and returns a sequence for each column of ``schema``.
     """
+    prefer_small_batches(rows.sparkSession)
     kept = [field for field in rows.schema if field.name not in inputs]
     made = StructType.fromDDL(schema).fields
     result = StructType(kept + made)

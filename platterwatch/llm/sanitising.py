@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.llm.batches import expand, per_row
+from platterwatch.llm.batches import expand, per_row, prefer_small_batches
 from platterwatch.llm.frames import document_key, packed, settle, unpacked, whole_text
 from platterwatch.llm.identifiers import Span, digits_of, find_identifiers, mask
 from platterwatch.llm.windows import changes
@@ -29,7 +29,6 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>
 # Stands in the counts for any entity or any term, so that one table holds the margins too.
 _ANY = ""
 _COUNTS = ["entity", "term", "documents"]
-_TEXTS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -71,17 +70,16 @@ class Policy:
         return pairs
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For some texts at a time, how many of them hold each entity, each term and each pair."""
+        """For each batch of texts, how many of them hold each entity, each term and each pair."""
         for batch in batches:
-            for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                pairs, rests = Counter(), []
-                for text in batch[0].slice(first, _TEXTS_AT_ONCE).to_pylist():
-                    entities = self.entities(text)
-                    pairs.update(self.contexts(text, entities) | {(_ANY, _ANY)})
-                    rests.append(_blanked(text, entities))
-                yield pa.record_batch([*zip(*pairs, strict=True), [*pairs.values()]], _COUNTS)
-                terms, documents = self._document_frequencies(rests)
-                yield pa.record_batch([pa.repeat(_ANY, len(terms)), terms, documents], _COUNTS)
+            pairs, rests = Counter({(_ANY, _ANY): batch.num_rows}), []
+            for text in batch[0].to_pylist():
+                entities = self.entities(text)
+                pairs.update(self.contexts(text, entities))
+                rests.append(_blanked(text, entities))
+            yield pa.record_batch([*zip(*pairs, strict=True), [*pairs.values()]], _COUNTS)
+            terms, documents = self._document_frequencies(rests)
+            yield pa.record_batch([pa.repeat(_ANY, len(terms)), terms, documents], _COUNTS)
 
     def _forms(self, text: str) -> list[str]:
         """The terms of a text, and their generalisations."""
@@ -127,6 +125,7 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Lists the pairs with the evidence that the policy asks for. An entity that is in every document
     carries no information, and its shares are 0.
     """
+    prefer_small_batches(docs.sparkSession)
     schema = "entity string, term string, documents long"
     counts = (
         docs.select(whole_text())
