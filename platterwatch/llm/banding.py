@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -58,8 +58,8 @@ class Similarity:
         signature = np.min([(chunk * self._factors).min(axis=0) for chunk in chunks], axis=0)
         return (signature * self._factors).reshape(self.band_shape).sum(axis=1)
 
-    def spanning_links(self, members: list[dict]) -> tuple[list[int], list[int]]:
-        """Just enough verified links to connect all similar members.
+    def verified_links(self, members: list[dict]) -> tuple[list[int], list[int]]:
+        """A link from each member to the least id that a chain of similar members leads to.
 
         Members that are already connected are not compared. Shingles that several members have get
         a bit each, so that an overlap is one bitwise operation.
@@ -74,14 +74,13 @@ class Similarity:
             overlap = (masks[a] & masks[b]).bit_count()
             return overlap / (len(sets[a]) + len(sets[b]) - overlap) >= self.threshold
 
-        groups, links = [], []
+        groups = []
         for new in range(len(members)):
-            partners = [next((old for old in group if similar(old, new)), None) for group in groups]
-            links += [(old, new) for old in partners if old is not None]
-            met = [group for group, old in zip(groups, partners) if old is not None]
-            groups = [group for group, old in zip(groups, partners) if old is None]
-            groups.append([*chain(*met), new])
-        return [members[a]["id"] for a, _ in links], [members[b]["id"] for _, b in links]
+            met = [any(similar(old, new) for old in group) for group in groups]
+            others = [group for group, is_met in zip(groups, met, strict=True) if not is_met]
+            groups = [*others, [*chain(*compress(groups, met)), new]]
+        ids = [sorted(members[each]["id"] for each in group) for group in groups]
+        return [own[0] for own in ids for _ in own[1:]], [each for own in ids for each in own[1:]]
 
 
 def _bit_set(places: list[int]) -> int:
@@ -130,7 +129,7 @@ def _verified(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         .groupBy("cell")
         .agg(F.collect_list(F.struct("id", "wording")).alias("members"))
     )
-    return expand(gathered.drop("cell"), similarity.spanning_links, ["members"], "a long, b long")
+    return expand(gathered.drop("cell"), similarity.verified_links, ["members"], "a long, b long")
 
 
 def _cells_across_tiles(texts: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
