@@ -1,24 +1,30 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.llm.frames import settle
 
+MAX_LAST_EDGES = 50_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_last_edges: int = MAX_LAST_EDGES) -> DataFrame:
     """``node`` and ``component`` for every node that is linked to another.
 
     ``links`` has two columns of node numbers. A component is named after one of its nodes.
 
     In each step every node takes the name of the first of itself and its neighbours, in a fresh
     pseudo-random order. That shrinks any graph, even a long chain, by a constant share. Neighbours
-    are only ever aggregated, so a node may have any number of them.
+    are only ever aggregated, so a node may have any number of them. Once the graph has shrunk to
+    ``max_last_edges``, the steps would be all overhead, and a union-find contracts what is left.
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = _proper(links.toDF("a", "b").select(F.inline(both_ways)))
     steps = []
-    while not edges.isEmpty():
+    while not steps or edges.count() > max_last_edges:
         names = _new_names(edges, seed=len(steps))
         steps.append(names)
         edges = _proper(
@@ -27,12 +33,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
         )
 
-    final = steps.pop() if steps else edges.toDF("node", "component")
+    final = edges.coalesce(1).mapInArrow(_union_find, "node long, component long")
     for names in reversed(steps):
         final = names.join(final.toDF("component", "later"), "component", "left").select(
             "node", F.coalesce("later", "component").alias("component")
         )
-    return settle(final, "components") if steps else final
+    return settle(final, "components")
 
 
 def _proper(edges: DataFrame) -> DataFrame:
@@ -46,3 +52,19 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
     earlier = F.when(turn("a") < turn("b"), F.col("a")).otherwise(F.col("b"))
     names = edges.groupBy("a").agg(F.min_by(earlier, turn(earlier)))
     return settle(names.toDF("node", "component"), "names")
+
+
+def _union_find(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parent = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in edges:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+            parent[root(a)] = root(b)
+    if parent:
+        yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})

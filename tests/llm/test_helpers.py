@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -28,11 +29,13 @@ def test_spans_that_overlap_or_touch_are_merged(spark):
     assert sorted(merged.collect()) == [(1, 0, 11), (1, 12, 13), (2, 5, 6)]
 
 
-def test_components_of_a_chain_a_star_and_scattered_links(spark):
+@pytest.mark.parametrize("max_last_edges", [0, 1000])
+def test_components_of_a_chain_a_star_and_scattered_links(spark, max_last_edges):
     rng = random.Random(1)
     links = {(n, n + 1) for n in range(60)} | {(n, -1) for n in range(100, 200)} | {(70, 70)}
     links |= {(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(50)}
     expected = components(range(-1, 400), lambda a, b: (a, b) in links or (b, a) in links)
-    found = connected_components(small_table(spark, sorted(links), "x long, y long")).collect()
+    table = small_table(spark, sorted(links), "x long, y long")
+    found = connected_components(table, max_last_edges).collect()
     assert grouped(found) == {group for group in expected if len(group) > 1}
     assert len(found) == len(dict(found))
