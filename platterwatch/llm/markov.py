@@ -1,86 +1,99 @@
-"""Variable-order Markov models of the bytes of short texts, with Witten-Bell smoothing."""
+"""Variable-order Markov models of the bytes of texts, with Witten-Bell smoothing.
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+A model is a table with a row for each gram. It keeps every count and grows with the corpus, so it
+is smoothed and applied by joins and never has to fit into one process.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platterwatch.llm.frames import utf8
+from platterwatch.llm.batches import expand
+from platterwatch.llm.frames import settle, utf8
+from platterwatch.operators.joins import look_up
 
 MAX_ORDER = 6
 
 # Bytes that UTF-8 never uses mark what comes before a text, and its end.
 _BEFORE, _END = b"\xfe", b"\xff"
-_SYMBOLS_AT_ONCE = 2**20
+_SYMBOLS = 256
+
+
+def _symbols(texts: DataFrame, order: int, *kept: str) -> DataFrame:
+    """A row for each symbol of ``text``. Its ``gram`` packs the context and then the symbol."""
+
+    def grams(body: bytes) -> tuple[np.ndarray]:
+        last_eight = np.ndarray(len(body) + 1, ">i8", _BEFORE * 7 + body + _END, strides=1)
+        return (last_eight & _SYMBOLS ** (order + 1) - 1,)
+
+    return expand(texts.select(*kept, utf8().alias("body")), grams, ["body"], "gram long")
 
 
-def _grams(bodies: list[bytes], order: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For some symbols at a time: each one's text, and its gram for each length of context.
+def _shortened(context: int) -> Column:
+    """``gram`` with only so many bytes of its context."""
+    return F.col("gram") % _SYMBOLS ** (context + 1)
 
-    A gram is packed into a number: a set bit, then the bytes of the context, then the symbol.
+
+def _corrections(counts: DataFrame, models: Sequence[str], order: int) -> DataFrame:
+    """For each gram and length of ``context``: its ``own`` share, and that left to shorter ones.
+
+    A context keeps the more for itself, the more often it was seen and the fewer different symbols
+    followed it. It has at most 256 rows, however common it is.
     """
-    joined = np.frombuffer(b"".join(_BEFORE * order + body + _END for body in bodies), np.uint8)
-    ends = np.cumsum([order + len(body) + 1 for body in bodies])
-    for first in range(0, len(joined), _SYMBOLS_AT_ONCE):
-        places = first + np.flatnonzero(joined[first : first + _SYMBOLS_AT_ONCE] != _BEFORE[0])
-        packed, grams = 0, []
-        for back in range(order + 1):
-            packed = packed | joined[places - back].astype(np.int64) << 8 * back
-            grams.append(packed | 1 << 8 * (back + 1))
-        yield np.searchsorted(ends, places, side="right"), grams
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The columns of ``values`` that belong to the wanted keys; zeros for unknown ones."""
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return values[..., places] * (keys[places] == wanted)
-
-
-@dataclass(frozen=True)
-class MarkovModel:
-    """The ``counts`` of sorted ``grams``. Without any, all bytes are equally likely."""
-
-    order: int
-    grams: np.ndarray
-    counts: np.ndarray
-
-    def mean_log_likelihoods(self, bodies: list[bytes]) -> np.ndarray:
-        """The log-likelihood of each text for each of its symbols, of which its end is one.
-
-        Each known context corrects the estimate of the next shorter one, the more so the more often
-        it was seen and the fewer different symbols followed it.
-        """
-        contexts, which, kinds = np.unique(self.grams >> 8, return_inverse=True, return_counts=True)
-        followers = np.array([np.bincount(which, self.counts), kinds])
-        totals = np.zeros(len(bodies))
-        for texts, grams in _grams(bodies, self.order):
-            p = np.full(len(texts), 1 / 256)
-            for gram in grams if len(contexts) else ():
-                seen, different = _look_up(contexts, followers, gram >> 8)
-                escape = np.maximum(different, 1)
-                p = (_look_up(self.grams, self.counts, gram) + escape * p) / (seen + escape)
-            totals += np.bincount(texts, np.log(p), len(bodies))
-        return totals / [len(body) + 1 for body in bodies]
-
-
-def fit_markov_model(texts: DataFrame, column: str, order: int, max_grams: int) -> MarkovModel:
-    """Count the grams of all texts, with contexts of up to ``order`` bytes.
-
-    The model keeps the ``max_grams`` most frequent. No gram is more frequent than its shorter
-    forms, so it looks far back where there is evidence, and less far elsewhere.
+    forms = [
+        F.struct(F.lit(context).alias("context"), _shortened(context).alias("gram"))
+        for context in range(order + 1)
+    ]
+    followers = Window.partitionBy("context", F.shiftright("gram", 8))
+
+    def shares(model: str) -> Column:
+        escape = F.greatest(F.count_if(F.col(model) > 0).over(followers), F.lit(1))
+        total = F.sum(model).over(followers) + escape
+        return F.struct((F.col(model) / total).alias("own"), (escape / total).alias("left"))
+
+    return (
+        counts.select(F.inline(F.array(*forms)), *models)
+        .groupBy("context", "gram")
+        .agg(*[F.sum(model).alias(model) for model in models])
+        .select("context", "gram", *[shares(model).alias(model) for model in models])
+    )
+
+
+def gram_probabilities(texts: DataFrame, models: Sequence[str], order: int) -> DataFrame:
+    """Each ``gram`` of the texts, with the probability of its last symbol under each model.
+
+    ``models`` name columns that say how often a ``text`` counts for each, which may be not at all.
+    In a model without any counts, all bytes are equally likely.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be 0 to {MAX_ORDER}")
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, grams in _grams(batch[0].to_pylist(), order):
-                yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "n"])
-
-    counts = texts.select(utf8(column)).mapInArrow(counted, "gram long, n long")
-    counts = counts.groupBy("gram").agg(F.sum("n").alias("n"))
-    table = counts.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow().sort_by("gram")
-    return MarkovModel(order, table["gram"].to_numpy(), table["n"].to_numpy())
+    totals = [F.sum(model).alias(model) for model in models]
+    counts = _symbols(texts, order, *models).groupBy("gram").agg(*totals)
+    corrections = settle(_corrections(counts, models, order), "gram-shares")
+
+    known = corrections.where("context = 0").selectExpr(
+        "gram", *[f"{model}.own + {model}.left / {_SYMBOLS} AS {model}" for model in models]
+    )
+    # A gram has at most 256 longer forms, so none of these joins has a hot key.
+    for context in range(1, order + 1):
+        shorter = known.select(F.col("gram").alias("suffix"), F.struct(*models).alias("shorter"))
+        known = (
+            corrections.where(F.col("context") == context)
+            .withColumn("suffix", _shortened(context - 1))
+            .join(shorter, "suffix")
+            .selectExpr("gram", *[f"{m}.own + {m}.left * shorter.{m} AS {m}" for m in models])
+        )
+    return settle(known, "gram-probabilities")
+
+
+def mean_log_likelihoods(texts: DataFrame, models: Sequence[str], order: int) -> DataFrame:
+    """Each ``id`` with its text's log-likelihood per symbol, under each of `gram_probabilities`.
+
+    ``texts`` is a stored table with a unique ``id``. The end of a text counts as a symbol. Grams
+    that most texts have, such as 'http', are salted once the model is too large to broadcast.
+    """
+    probabilities = gram_probabilities(texts, models, order)
+    symbols = look_up(_symbols(texts, order, "id"), probabilities, ["gram"], "inner")
+    return symbols.groupBy("id").agg(*[F.avg(F.log(model)).alias(model) for model in models])

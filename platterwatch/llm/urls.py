@@ -11,13 +11,14 @@ from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.llm.boosted_trees import logistic
-from platterwatch.llm.frames import packed, unpacked, utf8
-from platterwatch.llm.markov import fit_markov_model
+from platterwatch.llm.frames import packed, settle, unpacked, whole_text
+from platterwatch.llm.markov import mean_log_likelihoods
+
+_VERDICTS = ("allow", "block")
 
 
 class Rule(NamedTuple):
@@ -30,14 +31,13 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Spelling:
-    """Models of up to ``order`` bytes of context and ``max_grams`` grams, which bounds their size.
+    """Models that look back over up to ``order`` bytes.
 
     One in ``folds`` ruled URLs is held out for calibration. A URL is blocked if that is likelier
     than ``block_above``.
     """
 
     order: int = 4
-    max_grams: int = 1_000_000
     folds: int = 5
     block_above: float = 0.5
 
@@ -75,39 +75,33 @@ def calibrate(ratios: np.ndarray, blocked: np.ndarray, total: np.ndarray) -> tup
     return float(line[0]), float(line[1])
 
 
-def block_probability(examples: DataFrame, spelling: Spelling = Spelling()) -> Column:
-    """How likely ``url`` is to be blocked, learnt from all ``examples`` with a ``verdict``.
+def block_probabilities(examples: DataFrame, spelling: Spelling = Spelling()) -> DataFrame:
+    """Each ``url`` once, with its ``block_probability``, learnt from all rows with a ``verdict``.
 
     Unless there are both allowed and blocked URLs to learn from, it is one half.
     """
-    held_out = F.pmod(F.xxhash64("url"), F.lit(spelling.folds)) == 0
-    allowed, blocked = (
-        fit_markov_model(
-            examples.where(~held_out & (F.col("verdict") == verdict)),
-            "url",
-            spelling.order,
-            spelling.max_grams,
-        )
-        for verdict in ("allow", "block")
-    )
-    if not len(allowed.grams) or not len(blocked.grams):
-        return F.lit(0.5)
-
-    @F.arrow_udf("double")
-    def likelihood_ratio(urls: pa.Array) -> pa.Array:
-        bodies = urls.to_pylist()
-        return pa.array(blocked.mean_log_likelihoods(bodies) - allowed.mean_log_likelihoods(bodies))
+    ruled = F.struct(*[F.count_if(F.col("verdict") == each).alias(each) for each in _VERDICTS])
+    urls = examples.groupBy("url").agg(ruled.alias("ruled"))
+    urls = settle(urls.withColumn("id", F.monotonically_increasing_id()), "urls")
 
-    ratio = likelihood_ratio(utf8("url"))
+    held_out = F.pmod(F.xxhash64("url"), F.lit(spelling.folds)) == 0
+    counted = [F.when(held_out, 0).otherwise(F.col("ruled")[v]).alias(v) for v in _VERDICTS]
+    texts = urls.select("id", F.col("url").alias("text"), *counted)
+    if not all(texts.agg(*map(F.sum, _VERDICTS)).first()):
+        return urls.select("url", F.lit(0.5).alias("block_probability"))
+
+    likelihoods = mean_log_likelihoods(texts, _VERDICTS, spelling.order)
+    ratios = likelihoods.selectExpr("id", "block - allow AS ratio")
+    scored = settle(urls.join(ratios, "id"), "url-ratios")
     # A mean of logarithms stays within a few hundred, so that the rounded ratios are few.
     histogram = (
-        examples.where(held_out & F.isnotnull("verdict"))
-        .select(F.round(ratio, 2).alias("ratio"), "verdict")
-        .groupBy("ratio")
-        .agg(F.count_if(F.col("verdict") == "block"), F.count("*"))
+        scored.where(held_out)
+        .groupBy(F.round("ratio", 2).alias("ratio"))
+        .agg(F.sum("ruled.block"), F.expr("sum(ruled.allow + ruled.block)"))
     )
     slope, offset = calibrate(*(each.to_numpy() for each in histogram.toArrow().sort_by("ratio")))
-    return 1 / (1 + F.exp(-slope * ratio - offset))
+    probability = 1 / (1 + F.exp(-slope * F.col("ratio") - offset))
+    return scored.select("url", probability.alias("block_probability"))
 
 
 def judge_urls(
@@ -116,15 +110,16 @@ def judge_urls(
     """Add the ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` of ``url``.
 
     The longest rule that fits gives the verdict, 'allow' or 'block'; of equally long ones, a
-    blocking rule. Where none fits, ``rule`` is null and the spelling decides. Only counts of grams
-    are shuffled, so that one host may hold any share of the pages.
+    blocking rule. Where none fits, ``rule`` is null and the spelling decides. Each distinct URL is
+    scored once and nothing is grouped by host, so one host may hold any share of the pages. The
+    scores are joined back by URL, so leave out heavy columns that are not needed afterwards.
 
     A URL that is null or lacks '://' has an empty host and path, and null is spelt as ''. URLs of
     any length are read whole, and repeated rows each count. A probability equal to the bar allows.
     No rows give no rows; other columns pass through.
     """
-    rows = _with_rule(packed(pages, url=F.col("url").cast("string")), rules)
-    rows = rows.withColumn("block_probability", block_probability(rows, spelling))
+    rows = _with_rule(packed(pages, url=whole_text("url")), rules)
+    rows = rows.join(block_probabilities(rows, spelling), "url")
     guess = F.when(F.col("block_probability") > spelling.block_above, "block").otherwise("allow")
     return unpacked(
         rows,

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from platterwatch.llm.boosted_trees import logistic
-from platterwatch.llm.markov import fit_markov_model
+from platterwatch.llm.markov import gram_probabilities, mean_log_likelihoods
 from platterwatch.llm.queries import URL_RULES
 from platterwatch.llm.urls import Rule, calibrate, judge_urls
 from platterwatch.operators.bounded import small_table
@@ -18,7 +18,8 @@ def pages(spark, urls):
     return with_clashing(small_table(spark, [(url,) for url in urls], "url string"))
 
 
-def test_likelihoods_equal_plain_witten_bell_smoothing(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_likelihoods_equal_plain_witten_bell_smoothing(spark, configure, broadcast_limit):
     def steps(text):
         symbols = ["start"] * 3 + list(text.encode()) + ["end"]
         for at in range(3, len(symbols)):
@@ -35,12 +36,21 @@ def test_likelihoods_equal_plain_witten_bell_smoothing(spark):
             p = (seen[symbol] + len(seen) * p) / (seen.total() + len(seen))
         return math.log(p)
 
-    tests = ["abra", "", "zebré"]
-    expected = [np.mean([log_probability(*step) for step in steps(text)]) for text in tests]
-    model = fit_markov_model(pages(spark, corpus), "url", order=3, max_grams=1000)
-    assert model.mean_log_likelihoods([text.encode() for text in tests]) == pytest.approx(expected)
-    small = fit_markov_model(pages(spark, corpus), "url", order=3, max_grams=9)
-    assert sorted(small.counts) == sorted(model.counts)[-9:]
+    texts = [*corpus, "abra", "", "zebré"]
+    expected = [np.mean([log_probability(*step) for step in steps(text)]) for text in texts]
+    rows = [(at, text, int(at < len(corpus)), 0) for at, text in enumerate(texts)]
+    table = small_table(spark, rows, "id long, text string, taught long, untaught long")
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    found = sorted(mean_log_likelihoods(table, ["taught", "untaught"], order=3).collect())
+    assert [row.taught for row in found] == pytest.approx(expected)
+    assert [row.untaught for row in found] == pytest.approx([-math.log(256)] * len(texts))
+
+
+def test_the_model_keeps_every_gram_however_rare(spark):
+    texts = spark.range(20_000).selectExpr("sha2(string(id), 256) AS text", "1 AS n")
+    padded = [f"^^^^^^{row.text}$" for row in texts.collect()]
+    grams = {text[at : at + 7] for text in padded for at in range(len(text) - 6)}
+    assert gram_probabilities(texts, ["n"], order=6).count() == len(grams) > 1_000_000
 
 
 def test_calibration_recovers_the_true_odds():
@@ -62,7 +72,9 @@ def test_the_longest_rule_that_fits_decides(spark):
         *((url, "", "", None) for url in ("example.com/en/", "", None)),
     ]
     found = collected(judge_urls(pages(spark, [case[0] for case in cases]), URL_RULES))
-    for row, case in zip(found, cases, strict=True):
+    assert Counter(row["url"] for row in found) == Counter(case[0] for case in cases)
+    for row in found:
+        case = next(case for case in cases if case[0] == row["url"])
         assert tuple(map(row.get, ("url", "host", "path", "rule", "verdict")))[: len(case)] == case
         assert row["verdict"] in ("allow", "block")
 
@@ -75,10 +87,12 @@ def test_unruled_urls_are_judged_by_their_spelling(spark):
     unruled = urls(100, "casino-bonus", "new") + urls(100, "city-library", "new")
     rules = [Rule("block", "bad"), Rule("allow", "good")]
     found = collected(judge_urls(pages(spark, unruled + ruled), rules))
-    assert [row["verdict"] for row in found[:200]] == ["block"] * 100 + ["allow"] * 100
+    verdicts = {row["url"]: row["verdict"] for row in found}
+    assert [verdicts[url] for url in unruled] == ["block"] * 100 + ["allow"] * 100
 
 
 def test_without_examples_of_both_kinds_nothing_more_is_blocked(spark):
     found = judge_urls(pages(spark, ["http://a.bad/", "http://a.bad.org/"]), [Rule("block", "bad")])
-    assert [row["verdict"] for row in collected(found)] == ["block", "allow"]
+    verdicts = {row["url"]: row["verdict"] for row in collected(found)}
+    assert verdicts == {"http://a.bad/": "block", "http://a.bad.org/": "allow"}
     assert judge_urls(pages(spark, []), []).collect() == []
