@@ -2,18 +2,19 @@
 
 import math
 import random
-from unittest.mock import patch
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from platterwatch.operators import resampling
+from platterwatch.operators import neighbours, resampling
 from platterwatch.operators.bounded import small_table
 from platterwatch.plans import resampling as queries
 from platterwatch.plans.common_sql import TRAINING_ROWS
 from platterwatch.schema import ATTRIBUTE_SCHEMA, ATTRIBUTES, DISK_DAY, DISK_SCHEMA
+from platterwatch.sources.scratch import materialize
 from platterwatch.sources.tables import SnapshotTable
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import day, values
@@ -69,6 +70,27 @@ def test_links_stay_exact_when_blocks_are_cut_into_many_cells(lattice, blocks):
     assert reported(resampling.tomek_links(lattice, blocks, max_cell_points=24)) == expected
 
 
+def test_only_the_points_of_crowded_cells_are_written_again(spark):
+    points = spark.range(1300).selectExpr(
+        "if(id < 300, 'crowded', string(id % 50)) as block",
+        "struct(id) as key",
+        "array(sin(id), cos(3 * id)) as vector",
+    )
+    written = []
+
+    def counting(rows, purpose):
+        table = materialize(rows, purpose)
+        if purpose == "points":
+            written.append(table.count())
+        return table
+
+    with patch.object(neighbours, "materialize", counting):
+        index = neighbours.NeighbourIndex(points, max_cell_points=100)
+    assert written[0] == 1300 and max(written[1:]) == 300
+    assert sorted(row.key.id for row in index.points.collect()) == list(range(1300))
+    assert index.points.groupBy("block", "cell").count().where("count > 100").isEmpty()
+
+
 def test_near_copies_far_from_the_origin_can_be_told_apart(spark):
     rng = random.Random(5)
     rows = [
