@@ -1,99 +1,43 @@
 """Removing paragraphs that repeat, word for word or nearly, while their first occurrence stays.
 
-A paragraph is a long line. One that collides with another in a MinHash band is a candidate. A
-passage that was pasted into the middle of a line, or that spans short lines, would hide from that.
-So it is carved out as a paragraph of its own: *markers*, runs of words that are picked by their
-content alone, show where a stretch that the same documents share begins and ends.
+A paragraph is a long line. A passage that was pasted into the middle of a line, or that spans short
+lines, would hide among them. So `passages` carves it out, from end to end, as one of its own.
 
-Only the candidates' words are moved. They are banded, verified and grouped by `banding`.
+Equal paragraphs are reduced to one by their digest, then banded, verified and grouped by `banding`.
 """
 
 import re
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.llm.banding import Similarity, similar_groups
+from platterwatch.llm.banding import similar_groups
 from platterwatch.llm.batches import expand, per_row
-from platterwatch.llm.frames import (
-    document_key,
-    merge_spans,
-    packed,
-    recurring,
-    settle,
-    unpacked,
-    utf8,
-    with_places,
-)
-from platterwatch.llm.windows import true_runs, window_hashes, window_minima
+from platterwatch.llm.frames import document_key, packed, recurring, settle, unpacked, utf8
+from platterwatch.llm.passages import Passages, shared_passages
+from platterwatch.llm.windows import true_runs
 
 
 @dataclass(frozen=True)
-class Paragraphs:
+class Paragraphs(Passages):
     """Lines of ``min_words`` are paragraphs; shared passages as long are always carved out."""
 
-    min_words: int = 50
-    similarity: Similarity = Similarity()
-
-    def __post_init__(self):
-        if self.min_words < self.similarity.shingle_words + 2:
-            raise ValueError("a paragraph must be at least two words longer than a shingle")
-
-    @property
-    def marker_words(self) -> int:
-        """The longest markers of which every passage of ``min_words`` holds one."""
-        return (self.min_words + self.similarity.shingle_words + 1) // 2
-
-    def signatures(self, body: bytes) -> tuple[np.ndarray, ...]:
-        """The first word, end and signature of each band of a paragraph, and of each marker."""
+    def lines(self, body: bytes) -> tuple[list, ...]:
+        """The first word, end and wording of each line that is a paragraph."""
         lines = [line.split() for line in body.lower().split(b"\n")]
-        shingles = self.similarity.shingle_hashes(list(chain.from_iterable(lines)))
-        borders = np.cumsum([0, *map(len, lines)])
-        long = np.flatnonzero(np.diff(borders) >= self.min_words)
-        starts, ends, bands = borders[long], borders[long + 1], self.similarity.band_shape[0]
-        keys = [
-            self.similarity.band_keys(shingles[start : end - self.similarity.shingle_words + 1])
-            for start, end in zip(starts, ends, strict=True)
-        ]
-        places, markers = self._markers(shingles)
-        return (
-            np.concatenate([places, np.repeat(starts, bands)]),
-            np.concatenate([places + self.marker_words, np.repeat(ends, bands)]),
-            np.concatenate([markers, *keys]),
-        )
-
-    def _markers(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The runs whose least shingle comes first or last (Edgar's closed syncmers, 2021).
-
-        A text's first and last run are added, so that whole copies are carved out whole.
-        """
-        width = self.marker_words - self.similarity.shingle_words + 1
-        least = window_minima(shingles, width)
-        is_marker = (least == shingles[: len(least)]) | (least == shingles[width - 1 :])
-        is_marker[:1] = is_marker[-1:] = True
-        return np.flatnonzero(is_marker), window_hashes(shingles, width)[is_marker]
+        words, ranges = list(chain(*lines)), set(pairwise(accumulate(map(len, lines), initial=0)))
+        ranges = sorted((a, b) for a, b in ranges if b - a >= self.min_words)
+        wordings = [b" ".join(words[a:b]) for a, b in ranges]
+        return [a for a, _ in ranges], [b for _, b in ranges], wordings
 
 
 def _candidates(texts: DataFrame, paragraphs: Paragraphs) -> DataFrame:
-    """``key``, word range and ``wording`` of the colliding lines and the carved passages."""
-    schema = "start long, end long, signature long"
-    signatures = settle(expand(texts, paragraphs.signatures, ["body"], schema), "signatures")
-    sharers = F.sum(F.hash("key")).alias("sharers")
-    shared = settle(recurring(signatures, "signature", sharers).drop("signature"), "shared")
-    is_line = F.col("end") - F.col("start") >= paragraphs.min_words
-    passages = merge_spans(shared.where(~is_line), "key", "sharers").drop("sharers")
-    places = shared.where(is_line).select(*passages.columns).union(passages)
-
-    def cut_out(body: bytes, places: list[dict]) -> tuple[list, ...]:
-        words = body.lower().split()
-        starts, ends = [place["start"] for place in places], [place["end"] for place in places]
-        return starts, ends, [b" ".join(words[a:b]) for a, b in zip(starts, ends, strict=True)]
-
-    schema = "start long, end long, wording binary"
-    return expand(with_places(texts, places), cut_out, ["body", "places"], schema)
+    """``key``, word range and ``wording`` of the lines and the carved passages."""
+    lines = expand(texts, paragraphs.lines, ["body"], "start long, end long, wording binary")
+    return lines.unionByName(settle(shared_passages(texts, paragraphs), "passages"))
 
 
 def repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragraphs()) -> DataFrame:
@@ -103,14 +47,13 @@ def repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragraphs())
     its paragraph with the least id, null last, and then the least start.
     """
     texts = docs.select(document_key().alias("key"), utf8().alias("body"))
-    digest = F.unhex(F.md5("wording"))
-    found = settle(_candidates(texts, paragraphs).withColumn("digest", digest), "candidates")
+    found = _candidates(texts, paragraphs).withColumn("digest", F.unhex(F.md5("wording")))
     wordings = found.select("digest", "wording").distinct()
     wordings = settle(wordings.withColumn("id", F.monotonically_increasing_id()), "wordings")
 
     groups = wordings.join(similar_groups(wordings, paragraphs.similarity), "id", "left")
     clusters = groups.select("digest", F.coalesce("component", "id").alias("cluster"))
-    members = settle(found.join(clusters, "digest").drop("digest", "wording"), "members")
+    members = settle(found.join(clusters, "digest").drop("digest", "wording").distinct(), "members")
     place = F.struct(F.isnull("key.doc_id").alias("comes_last"), "key", "start", "end")
     repeated = recurring(members, "cluster", F.min(place).alias("first"))
     first = F.col("first").dropFields("comes_last")
@@ -123,7 +66,7 @@ def remove_repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragra
     Words are runs of anything but ASCII white space, compared with A-Z lower-cased. Adds
     ``n_removed_words`` and ``repeats``: each paragraph of a cluster with its ``start`` and ``end``
     in words, the ``first_doc_id`` and ``first_start`` that name the cluster, and whether it was
-    ``removed``. A carved passage ends at its outermost markers, so some words at its rims may stay.
+    ``removed``. A carved passage runs from the first to the last word that its two sides share.
 
     Texts of any length are searched whole; those that lose nothing, null and empty ones too, stay
     as they are. Rows equal in id and text are one document and get the same result. Among equal ids
