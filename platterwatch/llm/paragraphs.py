@@ -1,7 +1,7 @@
 """Removing paragraphs that repeat, word for word or nearly, while their first occurrence stays.
 
-A paragraph is a long line. A passage that was pasted into the middle of a line, or that spans short
-lines, would hide among them. So `passages` carves it out, from end to end, as one of its own.
+A paragraph is a line that holds a shingle. A passage that was pasted into the middle of a line, or
+that spans lines, would hide among them. So `passages` carves it out, end to end, as one of its own.
 
 Equal paragraphs are reduced to one by their digest, then banded, verified and grouped by `banding`.
 """
@@ -23,21 +23,28 @@ from platterwatch.llm.windows import true_runs
 
 @dataclass(frozen=True)
 class Paragraphs(Passages):
-    """Lines of ``min_words`` are paragraphs; shared passages as long are always carved out."""
+    """Lines that hold a shingle are paragraphs, and so are shared passages of ``min_words``."""
 
-    def lines(self, body: bytes) -> tuple[list, ...]:
-        """The first word, end and wording of each line that is a paragraph."""
-        lines = [line.split() for line in body.lower().split(b"\n")]
-        words, ranges = list(chain(*lines)), set(pairwise(accumulate(map(len, lines), initial=0)))
-        ranges = sorted((a, b) for a, b in ranges if b - a >= self.min_words)
-        wordings = [b" ".join(words[a:b]) for a, b in ranges]
-        return [a for a, _ in ranges], [b for _, b in ranges], wordings
+    def lines(self, body: bytes) -> tuple[tuple, ...]:
+        """The first word, end and wording of each line, and whether near copies repeat it too.
+
+        A text too short for a passage is added whole, so that its exact copies lose every line.
+        """
+        lines = [words for line in body.lower().split(b"\n") if (words := line.split())]
+        borders = list(accumulate(map(len, lines), initial=0))
+        rows = [(a, b, b" ".join(words), True) for (a, b), words in zip(pairwise(borders), lines)]
+        if len(lines) > 1 and borders[-1] < self.min_words:
+            rows.append((0, borders[-1], b" ".join(chain(*lines)), False))
+        rows = [row for row in rows if row[1] - row[0] >= self.similarity.shingle_words]
+        return tuple(zip(*rows, strict=True)) or ((),) * 4
 
 
 def _candidates(texts: DataFrame, paragraphs: Paragraphs) -> DataFrame:
-    """``key``, word range and ``wording`` of the lines and the carved passages."""
-    lines = expand(texts, paragraphs.lines, ["body"], "start long, end long, wording binary")
-    return lines.unionByName(settle(shared_passages(texts, paragraphs), "passages"))
+    """``key``, word range, ``wording`` and ``is_banded`` of the lines and the carved passages."""
+    schema = "start long, end long, wording binary, is_banded boolean"
+    lines = expand(texts, paragraphs.lines, ["body"], schema)
+    passages = settle(shared_passages(texts, paragraphs), "passages")
+    return lines.unionByName(passages.withColumn("is_banded", F.lit(True)))
 
 
 def repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragraphs()) -> DataFrame:
@@ -47,11 +54,13 @@ def repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragraphs())
     its paragraph with the least id, null last, and then the least start.
     """
     texts = docs.select(document_key().alias("key"), utf8().alias("body"))
-    found = _candidates(texts, paragraphs).withColumn("digest", F.unhex(F.md5("wording")))
+    digest = F.struct(F.unhex(F.md5("wording")).alias("md5"), "is_banded")
+    found = _candidates(texts, paragraphs).withColumn("digest", digest).drop("is_banded")
     wordings = found.select("digest", "wording").distinct()
     wordings = settle(wordings.withColumn("id", F.monotonically_increasing_id()), "wordings")
 
-    groups = wordings.join(similar_groups(wordings, paragraphs.similarity), "id", "left")
+    similar = similar_groups(wordings.where("digest.is_banded"), paragraphs.similarity)
+    groups = wordings.join(similar, "id", "left")
     clusters = groups.select("digest", F.coalesce("component", "id").alias("cluster"))
     members = settle(found.join(clusters, "digest").drop("digest", "wording").distinct(), "members")
     place = F.struct(F.isnull("key.doc_id").alias("comes_last"), "key", "start", "end")

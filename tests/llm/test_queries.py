@@ -56,16 +56,27 @@ def test_paragraph_dedup(result, texts):
         words = text.encode().lower().split()
         return [b" ".join(words[at : at + length]) for at in range(len(words) - length + 1)]
 
+    def lines(text):
+        return Counter(filter(None, (frozenset(runs(line, 5)) for line in text.split("\n"))))
+
+    def recurs(line):
+        return sum(5 * len(line & other) >= 4 * len(line | other) for other in all_lines) > 1
+
+    all_lines = [line for text in texts.values() for line in lines(text).elements()]
     short_runs = Counter(run for text in texts.values() for run in runs(text, 15))
     for row, text in rows_by_document(result, texts):
         assert len(text.split()) - len(row["text"].split()) == row["n_removed_words"]
-        assert row["text"] == text or any(short_runs[run] > 1 for run in runs(text, 15))
+        if row["text"] != text and not any(short_runs[run] > 1 for run in runs(text, 15)):
+            lost = lines(text) - lines(row["text"])
+            assert lost and all(map(recurs, lost)) and lines(row["text"]) < lines(text)
         assert all(first <= row["doc_id"] for first in row["first_doc_ids"])
     before, after = (
         Counter(run for text in corpus for run in set(runs(text, 50)))
         for corpus in (texts.values(), result["text"].to_pylist())
     )
     assert max(before.values()) > max(after.values()) == 1
+    kept_lines = sum(map(lines, result["text"].to_pylist()), Counter())
+    assert max(Counter(all_lines).values()) > max(kept_lines.values()) == 1
 
 
 def test_repeated_bytes(result, texts):
