@@ -7,7 +7,6 @@ its generalisation does so too. The probabilities are shares of all documents of
 """
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -15,10 +14,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.llm.batches import expand, per_row, prefer_small_batches
+from platterwatch.llm.batches import per_row, prefer_small_batches
 from platterwatch.llm.frames import document_key, packed, settle, unpacked, whole_text
 from platterwatch.llm.identifiers import Span, digits_of, find_identifiers, mask
 from platterwatch.llm.windows import changes
@@ -26,23 +25,25 @@ from platterwatch.llm.windows import changes
 _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
-# Stands in the counts for any entity or any term, so that one table holds the margins too.
+# Stands in the counts for any entity or any term, so that one table holds both margins.
 _ANY = ""
 _COUNTS = ["entity", "term", "documents"]
 
+# Keeps rounding from pruning a pair that lies exactly on the threshold.
+_SLACK = 1e-9
+
 
 @dataclass(frozen=True)
 class Policy:
     """What to protect, and how strictly.
 
     Protected are all identifiers, and the lower-case ``protected_terms``. A term occurs with an
-    entity if it is among the ``reach`` terms on either side. It discloses the entity if it conveys
+    entity if one document holds both, however far apart. It discloses the entity if it conveys
     ``threshold`` of its information, on the evidence of ``min_documents`` or more; one alone would
     convict every rare word. It generalises to its entry in ``broader``, or else to its stem.
     """
 
     threshold: float = 0.9
-    reach: int = 10
     min_documents: int = 2
     protected_terms: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -58,26 +59,21 @@ class Policy:
             spans += [Span("protected", *match.span(), "[PROTECTED]") for match in named]
         return spans
 
-    def contexts(self, text: str, entities: list[Span]) -> set[tuple[str, str]]:
-        """Each entity of a text with each term near it, and with that term's generalisation."""
-        terms = list(_TERM.finditer(_blanked(text, entities))) if entities else []
-        pairs = set()
-        for kind, start, end, _ in entities:
-            value = digits_of(text[start:end]) if kind in ("card", "phone") else text[start:end]
-            entity, at = f"{kind}:{value.lower()}", bisect_left(terms, start, key=re.Match.start)
-            near = " ".join(match[0] for match in terms[max(at - self.reach, 0) : at + self.reach])
-            pairs |= {(entity, term) for term in [_ANY, *self._forms(near)]}
-        return pairs
+    def contents(self, text: str) -> dict:
+        """The distinct ``entities`` of a text, and its other ``terms`` with their general forms."""
+        spans = self.entities(text)
+        tokens = " ".join(set(_blanked(text, spans).split()))
+        return {"entities": sorted(_names(text, spans)), "terms": sorted(set(self._forms(tokens)))}
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each batch of texts, how many of them hold each entity, each term and each pair."""
+        """For each batch of texts, how many of them hold each entity and each term."""
         for batch in batches:
-            pairs, rests = Counter({(_ANY, _ANY): batch.num_rows}), []
+            named, rests = Counter({_ANY: batch.num_rows}), []
             for text in batch[0].to_pylist():
                 entities = self.entities(text)
-                pairs.update(self.contexts(text, entities))
+                named.update(_names(text, entities))
                 rests.append(_blanked(text, entities))
-            yield pa.record_batch([*zip(*pairs, strict=True), [*pairs.values()]], _COUNTS)
+            yield pa.record_batch([[*named], [_ANY] * len(named), [*named.values()]], _COUNTS)
             terms, documents = self._document_frequencies(rests)
             yield pa.record_batch([pa.repeat(_ANY, len(terms)), terms, documents], _COUNTS)
 
@@ -109,6 +105,12 @@ class Policy:
         return {"text": mask(text, spans), "spans": spans}
 
 
+def _names(text: str, entities: list[Span]) -> set[str]:
+    """The entities by kind and value, whatever their case or the spacing of their digits."""
+    values = ((kind, text[start:end]) for kind, start, end, _ in entities)
+    return {f"{k}:{digits_of(v) if k in ('card', 'phone') else v.lower()}" for k, v in values}
+
+
 def _blanked(text: str, spans: list[Span]) -> str:
     """The text with spaces in place of the spans, so that offsets stay as they are."""
     if not spans:
@@ -125,6 +127,24 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Lists the pairs with the evidence that the policy asks for. An entity that is in every document
     carries no information, and its shares are 0.
     """
+    return _shares(_meetings(docs, _exposed(docs, policy), policy), policy)
+
+
+def _is_exposed(policy: Policy) -> Column:
+    return per_row(lambda text: bool(policy.entities(text)), "boolean")(whole_text())
+
+
+def _exposed(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The ``row`` and ``key`` of the documents that hold an entity, stored."""
+    return settle(packed(docs.where(_is_exposed(policy)), key=document_key()), "exposed")
+
+
+def _meetings(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` of each exposed row with each ``term`` of that row, and the row's ``key``.
+
+    ``with_entity`` and ``with_term`` count their documents among the ``total``. What is too rare
+    to be evidence is left out before anything is paired.
+    """
     prefer_small_batches(docs.sparkSession)
     schema = "entity string, term string, documents long"
     counts = (
@@ -139,11 +159,33 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     terms = counts.where(any_entity).select("term", F.col("documents").alias("with_term"))
     entities = counts.where(any_term).select("entity", F.col("documents").alias("with_entity"))
 
-    information = F.log(total / F.col("with_entity"))
-    conveyed = information + F.log(F.col("documents") / F.col("with_term"))
-    share = F.zeroifnull(F.try_divide(conveyed, information)).alias("share")
-    pairs = counts.where(~any_entity & ~any_term).join(terms, "term").join(entities, "entity")
-    return pairs.select("entity", "term", "documents", share)
+    read = per_row(policy.contents, "struct<entities: array<string>, terms: array<string>>")
+    contents = exposed.select("key", read(whole_text("row.text")).alias("has"))
+    contents = settle(contents.select("key", "has.*"), "contents")
+    held = contents.select("key", F.explode("entities").alias("entity")).join(entities, "entity")
+    held = held.groupBy("key").agg(F.collect_set(F.struct("entity", "with_entity")).alias("held"))
+    return (
+        contents.join(settle(held, "held"), "key")
+        .select("key", "held", F.explode("terms").alias("term"))
+        .join(terms, "term")
+        .select("key", "term", "with_term", F.inline("held"), F.lit(total).alias("total"))
+    )
+
+
+def _share(documents: str) -> Column:
+    """PMI / IC, if so many documents hold both the entity and the term."""
+    information = F.log(F.col("total") / F.col("with_entity"))
+    conveyed = information + F.log(F.col(documents) / F.col("with_term"))
+    return F.zeroifnull(F.try_divide(conveyed, information))
+
+
+def _shares(meetings: DataFrame, policy: Policy) -> DataFrame:
+    return (
+        meetings.groupBy("entity", "term", "with_entity", "with_term", "total")
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") >= policy.min_documents)
+        .select("entity", "term", "documents", _share("documents").alias("share"))
+    )
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "spans") -> DataFrame:
@@ -151,24 +193,21 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "sp
 
     Adds the spans: ``kind``, ``start``, exclusive ``end`` (in code points of the original) and
     ``replacement``, ordered by kind and then by start. The kinds are those of `identifiers.KINDS`,
-    then 'protected' and 'term'. A disclosing term goes throughout each document in which it stands
-    near its entity. Documents without an entity are left as they are, and are never shuffled.
+    then 'protected' and 'term'. A disclosing term goes throughout each document that holds its
+    entity. Documents without an entity are left as they are, and are never shuffled.
 
     A null text has no spans and stays null. Texts of any length are searched whole. Repeated rows
     each count as a document and get the same result, and ids may be null. A share equal to the
     threshold discloses. No rows give no rows; other columns pass through.
     """
-    is_exposed = per_row(lambda text: bool(policy.entities(text)), "boolean")(whole_text())
-    exposed = settle(packed(docs.where(is_exposed), key=document_key()), "exposed")
-    disclosing = disclosures(docs, policy).where(F.col("share") >= policy.threshold)
-
-    def pairs_of(text: str) -> tuple:
-        return tuple(zip(*policy.contexts(text, policy.entities(text)), strict=True))
-
-    texts = exposed.select("key", whole_text("row.text").alias("text"))
+    exposed = _exposed(docs, policy)
+    # A term conveys most if it is in all of the entity's documents. So it cannot disclose unless
+    # df(term) <= df(entity) * (N / df(entity)) ** (1 - threshold), and pruning by that is exact.
+    may_disclose = _share("with_entity") >= policy.threshold - _SLACK
+    meetings = settle(_meetings(docs, exposed, policy).where(may_disclose), "meetings")
+    disclosing = _shares(meetings, policy).where(F.col("share") >= policy.threshold)
     unsafe = (
-        expand(texts, pairs_of, ["text"], "entity string, term string")
-        .join(settle(disclosing, "disclosing"), ["entity", "term"], "left_semi")
+        meetings.join(settle(disclosing, "disclosing"), ["entity", "term"], "left_semi")
         .groupBy("key")
         .agg(F.collect_set("term").alias("terms"))
     )
@@ -177,4 +216,5 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "sp
         "row", rewrite(whole_text("row.text"), "terms").alias("new")
     )
     changed = unpacked(rewritten, text=F.col("new.text"), **{spans_column: F.col("new.spans")})
-    return docs.where(~is_exposed).withColumn(spans_column, F.array().cast(_SPANS)).union(changed)
+    unexposed = docs.where(~_is_exposed(policy))
+    return unexposed.withColumn(spans_column, F.array().cast(_SPANS)).union(changed)

@@ -89,6 +89,26 @@ def test_disclosing_terms_are_generalised_or_removed_and_the_rest_stays(spark, l
     assert quoted == [("email", "q@x.example"), ("term", "Marzipanov"), ("term", "Quixville")]
 
 
+def test_a_term_discloses_from_anywhere_in_the_document(spark):
+    # Made-up letters, with the name far from the address in all but one.
+    body = " ".join(f"word{n}" for n in range(40))
+    far, near = f"Quixville {body} q@x.example", f"{body} Quixville q@x.example"
+    docs = documents(spark, [(0, far), (0, far), (1, near), *((n, body) for n in range(2, 60))])
+    shares = {row.term: (row.documents, row.share) for row in disclosures(docs).collect()}
+    assert shares["quixville"] == (3, 1)
+    assert Counter(row["text"] for row in collected(sanitise(docs))) == {
+        f"[REMOVED] {body} [EMAIL]": 2,
+        f"{body} [REMOVED] [EMAIL]": 1,
+        body: 58,
+    }
+
+
+def test_pruning_keeps_a_term_that_lies_on_the_threshold(spark):
+    texts = ["edge over q@x.example"] * 2 + ["edge over"] * 6 + ["over"] + ["other"] * 23
+    found = collected(sanitise(documents(spark, enumerate(texts)), Policy(threshold=0.5)))
+    assert [row["text"] for row in found if row["spans"]] == ["[REMOVED] over [EMAIL]"] * 2
+
+
 def test_a_policy_can_protect_terms_and_name_broader_ones(spark, letters):
     policy = Policy(protected_terms=frozenset({"gout"}), broader={"quixville": "town"})
     found = collected(sanitise(documents(spark, letters), policy))
