@@ -6,6 +6,7 @@ their names. Every stage reads whole texts, accepts nulls in any column and give
 """
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a row for each use of a document, in shuffled shards. Wordless ones are never used."""
-    return mix_sources(docs, RECIPE).withColumn("n_chars", F.length("text").cast("long"))
+    """Give a row for each use of a whole document, in shuffled shards. Wordless ones get none."""
+    mix = mix_sources(docs, replace(RECIPE, whole_documents=True))
+    return mix.withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [

@@ -40,6 +40,9 @@ class Recipe:
     ``weigh`` gets the source names by code point, null last, and returns their weights. The mix
     holds ``scale`` times the words of the input, but no source more than ``max_passes`` times.
     Shards hold about ``shard_words``, or fewer to make ``min_shards``.
+
+    The document that crosses a source's target is cut there. With ``whole_documents`` it is taken
+    whole or left out instead, whichever comes nearer the target; a tie takes it.
     """
 
     weigh: Callable[[Sequence[str | None]], Sequence[float]]
@@ -49,6 +52,7 @@ class Recipe:
     min_shards: int = 16
     blocks_per_shard: int = 512
     seed: int = 0
+    whole_documents: bool = False
 
     def targets(self, names: Sequence[str | None], sizes: Sequence[int]) -> list[float]:
         """The words to take from each source. What one cannot give, the others share by weight."""
@@ -147,6 +151,7 @@ class MixPlan:
             .groupBy("source_no", "ticket")
             .agg(F.sum("size").alias("words"), F.count("*").alias("holders"))
         )
+        wanted = "IF(2 * missing >= words, words, 0)" if self.recipe.whole_documents else "missing"
         return (
             running_totals(tickets, ["source_no"], "ticket", ["words"])
             .join(F.broadcast(self.sources), "source_no")
@@ -155,7 +160,7 @@ class MixPlan:
             .select(
                 *self.sources.columns,
                 F.col("ticket").alias("last_ticket"),
-                F.expr("missing div holders").alias("last_words"),
+                F.expr(f"{wanted} div holders").alias("last_words"),
             )
         )
 
@@ -208,8 +213,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix: documents repeated or left out until each ``source`` meets its target.
 
-    The added columns are those of `MixPlan.draw`. Documents stay whole, except that the last one
-    drawn from each source ends at the word that meets the target. Reruns give the same mix.
+    The added columns are those of `MixPlan.draw`. Documents stay whole; the recipe says whether
+    the last one drawn from each source does too, or ends at the target. Reruns give the same mix.
 
     Null is a source like any other. Documents without words, null texts among them, are never
     drawn. Rows that tie in id, source and size, such as repeated rows, are drawn together and share

@@ -77,6 +77,13 @@ def test_every_source_meets_its_target_in_shuffled_shards(spark):
     assert [use["text"] for use in again] == [use["text"] for use in mix]
 
 
+@pytest.mark.parametrize("target, uses", [(4, 0), (24, 2), (25, 3), (30, 3), (44, 4), (46, 5)])
+def test_whole_documents_come_as_near_the_target_as_they_can(spark, target, uses):
+    docs = small_table(spark, [(n, " ".join(words(10, n)), "only") for n in range(4)], SCHEMA)
+    mix = mix_sources(docs, Recipe(lambda _: [1], target / 40, whole_documents=True)).collect()
+    assert [(use.taken, len(use.text.split())) for use in mix] == [(10, 10)] * uses
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_no_words_give_no_mix(spark, rows):
     assert mix_sources(small_table(spark, rows, SCHEMA), RECIPE).collect() == []

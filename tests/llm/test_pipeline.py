@@ -1,9 +1,13 @@
 """The whole pipeline, on a made-up corpus with junk, copies, benchmark text and an address."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from platterwatch.llm.frames import settle
+from platterwatch.llm.mixing import mix_sources
+from platterwatch.llm.queries import RECIPE
 from platterwatch.operators.bounded import small_table
 from tests.llm.corpus import collected, odd_rows, prose, with_clashing
 from tests.llm.test_quality import LABELS, TEXTS
@@ -55,9 +59,19 @@ def test_only_personal_data_is_rewritten(stages):
     assert changed["n_chars"] == len(changed["text"])
 
 
-def test_the_mix_is_half_as_large_again_as_what_was_kept(stages):
-    kept, mixed = (" ".join(row["text"] or "" for row in rows).encode() for rows in stages[4:])
-    assert len(mixed.split()) == pytest.approx(1.5 * len(kept.split()), abs=2)
+def test_the_mix_holds_only_whole_documents(stages):
+    assert {row["text"] for row in stages[5]} <= {row["text"] for row in stages[4]}
+
+
+def test_the_mix_is_half_as_large_again_as_what_was_kept_to_the_nearest_documents(spark, stages):
+    kept = [(row["doc_id"], row["text"] or "", row["source"]) for row in stages[4]]
+    kept = [(n, text, source, text, len(text.encode().split())) for n, text, source in kept]
+    schema = "doc_id long, text string, source string, whole string, words long"
+    exact = mix_sources(small_table(spark, kept, schema), RECIPE).collect()
+    mixed = " ".join(use.text for use in exact).encode()
+    assert len(mixed.split()) == pytest.approx(1.5 * sum(row[-1] for row in kept), abs=2)
+    nearest = Counter((use.doc_id, use.whole) for use in exact if 2 * use.taken >= use.words)
+    assert Counter((row["doc_id"], row["text"]) for row in stages[5]) == nearest
     assert {row["doc_id"] for row in stages[5]} <= {row["doc_id"] for row in stages[4]}
 
 
