@@ -1,9 +1,11 @@
 """DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platterwatch.sources.scratch import materialize
+from platterwatch.sources.scratch import new_folder, transient_scratch, write_and_read
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -46,11 +48,22 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
 
     Spark would keep them until some garbage collection, so that the steps of a job pile up on disk.
     """
+    return _store(rows, new_folder(rows.sparkSession, purpose))
+
+
+def settle_alone(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`settle` the result of some steps, and remove the tables that they made on the way."""
+    folder = new_folder(spark, purpose)
+    with transient_scratch(spark):
+        return _store(steps(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, purpose)
+        return write_and_read(rows, folder)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

@@ -21,6 +21,7 @@ from platterwatch.llm.repeats import remove_repeats
 from platterwatch.llm.sanitising import sanitise
 from platterwatch.llm.search import quantised, top_inner_products
 from platterwatch.llm.simhash import near_duplicate_groups
+from platterwatch.llm.subspaces import embedding_groups
 from platterwatch.llm.urls import Rule, judge_urls
 
 URL_RULES = (
@@ -158,3 +159,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule if any."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).drop("url")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and the least id that they lead to."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
