@@ -131,6 +131,8 @@ class Subspaces:
             cosines = vectors[a] @ vectors[b].T / np.outer(lengths[a], lengths[b])
             a, b, near = _trimmed(a, b, near & (cosines >= self.min_cosine))
             for earlier in range(block):
+                if not near.size:
+                    break
                 taken = _within(points[a, earlier], points[b, earlier], budget)
                 a, b, near = _trimmed(a, b, near & ~taken)
             links[a] += near @ copies[b]
