@@ -61,6 +61,8 @@ DISK_SCHEMA = "manufacturer string, model bigint, serial_number string"
 ATTRIBUTE_SCHEMA = ", ".join(f"{name} double" for name in ATTRIBUTES)
 DAILY_LOG_SCHEMA = f"{DISK_SCHEMA}, dt int, {ATTRIBUTE_SCHEMA}, file_day date"
 FAULT_LOG_SCHEMA = f"seq bigint, {DISK_SCHEMA}, fault_time date, tag int"
+DATED_REPORT_SCHEMA = f"{FAULT_LOG_SCHEMA}, known_on date"
+ALERT_SCHEMA = f"{DISK_SCHEMA}, dt date, voting int"
 FIRST_USE_SCHEMA = f"{DISK_SCHEMA}, dt_first date"
 LAST_SEEN_SCHEMA = f"{DISK_SCHEMA}, dt_last date"
 

@@ -20,6 +20,12 @@ class DayRange:
         """From the earliest to the latest of ``days``; without any, an empty range long ago."""
         return cls(min(days, default=date(1900, 1, 2)), max(days, default=date(1900, 1, 1)))
 
+    @classmethod
+    def of_month(cls, period: int) -> "DayRange":
+        """The days of a yyyyMM period."""
+        first = date(*divmod(period, 100), 1)
+        return cls(first, (first + timedelta(31)).replace(day=1) - timedelta(1))
+
     def __len__(self) -> int:
         return max(0, (self.last - self.first).days + 1)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.operators.bounded import collect_bounded
+from platterwatch.operators.filings import dated_reports
 from platterwatch.operators.readings import check_rows, stack
 from platterwatch.schema import FAULT_LOG_SCHEMA, FIRST_USE_SCHEMA, LAST_SEEN_SCHEMA
 from platterwatch.settings import DEFAULT_HOLIDAYS, DayRange
@@ -20,9 +21,10 @@ MAX_HOLIDAYS = 2000
 
 
 class Fleet(Protocol):
-    """What the jobs need to know about a fleet."""
+    """What the jobs need to know about a fleet. ``fault_reports`` is the log with ``known_on``."""
 
     fault_log: DataFrame
+    fault_reports: DataFrame
     first_use: DataFrame
     last_seen: DataFrame
     holidays: Sequence[date]
@@ -33,6 +35,24 @@ class Fleet(Protocol):
     def daily_rows(self, file_days: DayRange | None = None) -> DataFrame:
         """The checked rows of the given daily files, or of all, with their ``file_day``."""
 
+    def kept_daily_rows(self, file_days: DayRange | None = None) -> DataFrame:
+        """The same, together with the daily files that are only kept and never scored."""
+
+
+def rows_of_months(fleet: Fleet, periods: Sequence[int]) -> DataFrame:
+    """The checked rows of each ``period``: its monthly file or, without one, its daily files."""
+    months = [fleet.monthly_rows(periods)]
+    for period in periods:
+        if fleet.monthly_rows([period]).isEmpty():
+            days = fleet.kept_daily_rows(DayRange.of_month(period))
+            months.append(days.withColumn("period", F.lit(period)).drop("file_day"))
+    return stack(months)
+
+
+def whole_history(fleet: Fleet) -> DataFrame:
+    """The checked rows of every log. Each has either a ``period`` or a ``file_day``."""
+    return stack([fleet.monthly_rows(), fleet.kept_daily_rows()])
+
 
 class ParquetFleet:
     """A folder that holds each table as ``<name>.parquet``, a file or a partitioned folder.
@@ -62,6 +82,14 @@ class ParquetFleet:
     def fault_log(self) -> DataFrame:
         return self._table("fault_log", FAULT_LOG_SCHEMA)
 
+    @property
+    def fault_reports(self) -> DataFrame:
+        """Dated by the table ``fault_filings``, if the fleet has one."""
+        if not self._folder.has("fault_filings.parquet"):
+            return dated_reports(self.fault_log)
+        filings = self._table("fault_filings", "seq bigint, filed_on date")
+        return dated_reports(self.fault_log, filings)
+
     @property
     def first_use(self) -> DataFrame:
         return self._table("first_use", FIRST_USE_SCHEMA)
@@ -95,7 +123,17 @@ class ParquetFleet:
         return check_rows(logs, keep=["period"])
 
     def daily_rows(self, file_days: DayRange | None = None) -> DataFrame:
-        logs = self.daily_logs
+        return self._rows_of_days(self.daily_logs, file_days)
+
+    def kept_daily_rows(self, file_days: DayRange | None = None) -> DataFrame:
+        """Also those of the optional ``smart_interim``: the files from before scoring began."""
+        tables = [self.daily_logs]
+        if self._folder.has("smart_interim.parquet"):
+            tables.append(self._table("smart_interim"))
+        return stack(self._rows_of_days(logs, file_days) for logs in tables)
+
+    @staticmethod
+    def _rows_of_days(logs: DataFrame, file_days: DayRange | None) -> DataFrame:
         if file_days is not None:
             logs = logs.where(file_days.holds("file_day"))
         return check_rows(logs, keep=["file_day"])
@@ -120,6 +158,10 @@ class CsvFleet:
     def fault_log(self) -> DataFrame:
         return self._side_table("fault_log")
 
+    @property
+    def fault_reports(self) -> DataFrame:
+        return dated_reports(self.fault_log)
+
     @property
     def first_use(self) -> DataFrame:
         return self._side_table("first_use")
@@ -133,3 +175,5 @@ class CsvFleet:
 
     def daily_rows(self, file_days: DayRange | None = None) -> DataFrame:
         return csv_parsing.check_daily_logs(self._files, file_days)
+
+    kept_daily_rows = daily_rows

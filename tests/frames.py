@@ -1,5 +1,7 @@
 """Short ways to write tiny input tables."""
 
+import io
+from contextlib import redirect_stdout
 from datetime import date
 
 import pyarrow as pa
@@ -35,3 +37,10 @@ def daily_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of a small result, sorted by them."""
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

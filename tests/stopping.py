@@ -1,7 +1,7 @@
-"""Stopping a job just before one of its writes would take effect."""
+"""Stopping a job just before or just after one of its writes takes effect."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -10,15 +10,26 @@ from platterwatch.sources.tables import Revisions
 
 
 @contextmanager
-def stopped_before_publishing(table_name: str) -> Iterator[None]:
-    """The block must fail at the table with this folder name, its data files already written."""
+def _stopped_at(table_name: str, once_published: bool) -> Iterator[None]:
     publish = Revisions.publish
 
     def publish_or_stop(revisions: Revisions, record: dict) -> None:
-        if revisions.root.path.endswith(f"/{table_name}"):
+        stops = revisions.root.path.endswith(f"/{table_name}")
+        if once_published or not stops:
+            publish(revisions, record)
+        if stops:
             raise InterruptedError("power cut")
-        publish(revisions, record)
 
     with patch.object(Revisions, "publish", publish_or_stop):
         with pytest.raises(Exception, match="power cut"):
             yield
+
+
+def stopped_before_publishing(table_name: str) -> AbstractContextManager:
+    """The block must fail at the table with this folder name, its data files already written."""
+    return _stopped_at(table_name, once_published=False)
+
+
+def stopped_after_publishing(table_name: str) -> AbstractContextManager:
+    """The block must fail once a write to the table with this folder name has taken effect."""
+    return _stopped_at(table_name, once_published=True)

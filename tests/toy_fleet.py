@@ -52,6 +52,8 @@ _NODE = {
 SCHEMAS = {
     "smart_monthly": _LOG | {"file_month": pa.int32()},
     "smart_daily": _LOG | {"file_day": pa.date32()},
+    "smart_interim": _LOG | {"file_day": pa.date32()},
+    "fault_filings": {"seq": pa.int64(), "filed_on": pa.date32()},
     "fault_log": {"seq": pa.int64()} | _KEY | {"fault_time": pa.date32(), "tag": pa.int32()},
     "first_use": _KEY | {"dt_first": pa.date32()},
     "last_seen": _KEY | {"dt_last": pa.date32()},
@@ -154,6 +156,25 @@ def _fault_log(rng: random.Random) -> list[dict]:
     ]
 
 
+def _interim_logs(rng: random.Random) -> list[dict]:
+    """They overlap the other logs by a day at either end, with other values."""
+    return [
+        row | {"file_day": max(day + timedelta(rng.choice([0] * 8 + [-1, 3])), date(2018, 8, 1))}
+        for day in DayRange(MONTHLY_DAYS.last, DAILY_DAYS.first)
+        for row in _rows_of(day, DISKS[day.day % 7 :], rng)
+    ]
+
+
+def _filings(fault_log: list[dict], rng: random.Random) -> list[dict]:
+    """Reports are handed in at once, much later, before their fault, without a date or never."""
+    delays = [0, 0, 1, 1, 2, 2, 3, 3, 30, 61, -2, None]
+    return [
+        {"seq": report["seq"], "filed_on": None if delay is None else began + timedelta(delay)}
+        for report in rng.sample(fault_log, len(fault_log) - 8)
+        for began, delay in [(report["fault_time"] or date(2018, 6, 20), rng.choice(delays))]
+    ]
+
+
 def _hand_kept(column: str, begin: date, disks: list[tuple], rng: random.Random) -> list[dict]:
     strangers = [("Z", 1, "disk_404"), (None, 1, "disk_100")]
     return [
@@ -261,7 +282,11 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "ensemble_trees": _ensemble_trees(rng),
     }
     made["csv_lines"] = _csv_lines(made, rng)
-    return {name: rng.sample(rows, len(rows)) for name, rows in made.items()}
+    shuffled = {name: rng.sample(rows, len(rows)) for name, rows in made.items()}
+    return shuffled | {
+        "smart_interim": _interim_logs(rng),
+        "fault_filings": _filings(made["fault_log"], rng),
+    }
 
 
 def write(folder: Path, rows: dict[str, list[dict]]) -> str:
