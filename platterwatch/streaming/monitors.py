@@ -13,6 +13,7 @@ from platterwatch.operators.readings import stack, usable
 from platterwatch.schema import DISK, DISK_MODEL
 from platterwatch.settings import LOOKBACK_DAYS
 from platterwatch.sources.tables import PartitionedTable, SnapshotTable
+from platterwatch.streaming.event_time import DAY_SECONDS
 from platterwatch.streaming.feeds import (
     BEFORE_FIRST_BATCH,
     append_batch,
@@ -23,8 +24,6 @@ from platterwatch.streaming.feeds import (
 
 WINDOW_DAYS = LOOKBACK_DAYS + 1
 
-_DAY_SECONDS = 24 * 60 * 60
-
 
 class DeliveryMonitor:
     """Counts each file's invalid, early and late rows. Its state is one row per file."""
@@ -58,7 +57,7 @@ class CoverageMonitor:
 
     def start(self, checked: DataFrame, every: str | None = None) -> StreamingQuery:
         # Midnights in UTC, because Spark aligns windows to those whatever the session's time zone.
-        midnight = F.timestamp_seconds(F.unix_date("dt").cast("bigint") * _DAY_SECONDS)
+        midnight = F.timestamp_seconds(F.unix_date("dt").cast("bigint") * DAY_SECONDS)
         presence = (
             usable(checked)
             .where(F.datediff("file_day", "dt").between(0, LOOKBACK_DAYS))
@@ -86,7 +85,7 @@ class CoverageMonitor:
 
     @staticmethod
     def _by_model(presence: DataFrame) -> DataFrame:
-        last_day = f"date_from_unix_date(int(unix_seconds(window.end) div {_DAY_SECONDS}) - 1)"
+        last_day = f"date_from_unix_date(int(unix_seconds(window.end) div {DAY_SECONDS}) - 1)"
         return presence.groupBy(F.expr(last_day).alias("window_end"), *DISK_MODEL).agg(
             F.sum(F.bit_count("days")).alias("disk_days"),
             F.count("*").alias("disks"),
