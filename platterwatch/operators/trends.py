@@ -64,9 +64,16 @@ def with_slopes(
     readings: DataFrame, within: Sequence[str] = (), lags: Sequence[int] = SLOPE_LAGS
 ) -> DataFrame:
     """Log-scale the readings and add ``<attribute>_slope``, never looking outside ``within``."""
-    others = [name for name in readings.columns if name not in ATTRIBUTES]
     # Partitioned by disk alone, the result can join per-disk tables without another shuffle.
-    by_disk = _packed(log_scale_counters(readings)).repartition(*sited(readings, SERIAL_FIRST))
+    return with_slopes_in_place(readings.repartition(*sited(readings, SERIAL_FIRST)), within, lags)
+
+
+def with_slopes_in_place(
+    readings: DataFrame, within: Sequence[str] = (), lags: Sequence[int] = SLOPE_LAGS
+) -> DataFrame:
+    """`with_slopes`, without a shuffle if the readings are partitioned by disk or by ``within``."""
+    others = [name for name in readings.columns if name not in ATTRIBUTES]
+    by_disk = _packed(log_scale_counters(readings))
     within = [*sited(readings), *within]
     if max(lags) == len(lags):
         # Every day back to the longest lag is needed, so counting rows, which is cheaper, will do.

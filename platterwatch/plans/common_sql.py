@@ -47,6 +47,12 @@ MONTHLY_ROWS = _usable("smart_monthly", "file_month AS period")
 DAILY_ROWS = _usable("smart_daily", "file_day")
 ALL_ROWS = f"(FROM {MONTHLY_ROWS} UNION ALL BY NAME FROM {DAILY_ROWS})"
 DISK_DAYS = f"(SELECT DISTINCT {DISK}, dt FROM {ALL_ROWS})"
+INTERIM_ROWS = _usable("smart_interim", "file_day")
+HISTORY_ROWS = f"(FROM {ALL_ROWS} UNION ALL BY NAME FROM {INTERIM_ROWS})"
+HISTORY_DAYS = f"(SELECT DISTINCT {DISK}, dt FROM {HISTORY_ROWS})"
+DATED_REPORTS = """(
+    SELECT fault_log.*, coalesce(filed_on, fault_time) AS known_on
+    FROM fault_log LEFT JOIN fault_filings USING (seq))"""
 
 
 def readings(rows: str, keys: str = DISK) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platterwatch.jobs.disk_store import DiskStore
 from platterwatch.jobs.history import CleanHistory
 from platterwatch.operators import readings
 from platterwatch.operators.deliveries import needed_files
@@ -11,7 +12,7 @@ from platterwatch.plans import common
 from platterwatch.schema import DISK_DAY, LIFETIME_COUNTERS
 from platterwatch.settings import SCORING_DAYS
 from platterwatch.sources.exports import export_in_order
-from platterwatch.sources.fleet import ParquetFleet
+from platterwatch.sources.fleet import ParquetFleet, whole_history
 from platterwatch.sources.scratch import new_folder
 
 
@@ -22,6 +23,13 @@ def clean_telemetry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def disk_health_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all logs by disk, and give each attribute's last value, last change and peak slope."""
+    fleet, store = ParquetFleet(spark, data_dir), DiskStore(spark, new_folder(spark, "disks"))
+    store.add(whole_history(fleet), fleet.first_use)
+    return store.health_records()
+
+
 def conflicting_disk_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disk-days whose rows disagree, which every trend feature has to do without."""
     rows = readings.usable(ParquetFleet(spark, data_dir).all_rows())

@@ -1,5 +1,6 @@
 """The results of `telemetry`, stated in DuckDB SQL."""
 
+from platterwatch.plans import common_sql as sql
 from platterwatch.plans.common_sql import (
     ALL_ROWS,
     DAILY_ROWS,
@@ -56,3 +57,23 @@ EXPORT_SORTED_TELEMETRY = f"""
     SELECT row_number() OVER (ORDER BY model NULLS LAST, serial_number NULLS LAST,
                                        dt NULLS LAST, manufacturer NULLS LAST) AS row_no, *
     FROM (SELECT {DISK}, {REAL_DT} AS dt FROM smart_daily)"""
+
+PLAUSIBLE_ROWS = f"""(
+    FROM {sql.HISTORY_ROWS} WHERE year(dt) * 100 + month(dt) <= period OR dt <= file_day)"""
+
+_NAMES = sql.each("'{0}'")
+
+DISK_HEALTH_RECORDS = f"""
+    WITH present AS (
+        SELECT *, lag(value) OVER (PARTITION BY {DISK}, attribute ORDER BY dt) AS previous
+        FROM (SELECT {DISK}, dt, unnest([{_NAMES}]) AS attribute, unnest([{sql.VALUES}]) AS value
+              FROM {sql.readings(PLAUSIBLE_ROWS)})
+        WHERE value IS NOT NULL),
+    slopes AS (
+        SELECT {DISK}, dt, unnest([{_NAMES}]) AS attribute, unnest([{sql.SLOPES}]) AS slope
+        FROM {sql.with_slopes(PLAUSIBLE_ROWS)})
+    SELECT {DISK}, attribute, count(*) AS present_days, max(dt) AS last_dt,
+           arg_max(value, dt) AS last_value, max(dt - dt_first)::INT AS days,
+           max(dt) FILTER (value <> previous) AS changed_on, max(slope) AS peak_slope
+    FROM present JOIN slopes USING ({DISK}, dt, attribute) LEFT JOIN {sql.FIRST_USE} USING ({DISK})
+    GROUP BY {DISK}, attribute"""
