@@ -34,11 +34,13 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 
 def _size_in_memory(table: DataFrame) -> int:
-    """A generous estimate for a table of scalars and arrays of numbers."""
+    """A generous estimate for a table of scalars and arrays of them."""
     size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns))
     for name, kind in table.dtypes:
         if kind == "string":
             size += F.zeroifnull(F.octet_length(name))
+        elif kind == "array<string>":
+            size += F.zeroifnull(F.octet_length(F.array_join(name, " " * _FIELD_BYTES)))
         elif kind.startswith("array"):
             size += 8 * F.zeroifnull(F.array_size(name))
     return table.agg(F.zeroifnull(F.sum(size))).first()[0]

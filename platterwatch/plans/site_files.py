@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch.jobs.curation import quarantine_lines
+from platterwatch.jobs.log_archive import LogArchive
 from platterwatch.operators.deliveries import per_scoring_day
 from platterwatch.operators.readings import usable
 from platterwatch.plans.common import new_table
 from platterwatch.settings import SCORING_DAYS, TRAINING_PERIODS
 from platterwatch.sources import csv_parsing
 from platterwatch.sources.fleet import ParquetFleet
+from platterwatch.sources.scratch import new_folder
+
+
+def _archive(spark: SparkSession, data_dir: str) -> LogArchive:
+    archive = LogArchive(spark, new_folder(spark, "log-archive"))
+    archive.load(csv_parsing.all_log_lines(ParquetFleet(spark, data_dir).site_files))
+    return archive
 
 
 def read_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +49,13 @@ def csv_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file, what its header lacks or has to spare, to be looked at before loading it."""
     lines = csv_parsing.all_log_lines(ParquetFleet(spark, data_dir).site_files)
     return csv_parsing.describe_layouts(lines)
+
+
+def ingest_unlisted_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sites' logs with all their columns, and return the fields outside the usual 24."""
+    return _archive(spark, data_dir).unlisted_values()
+
+
+def unlisted_column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which further columns the sites deliver, and which of them vary and might be worth using."""
+    return _archive(spark, data_dir).inventory()

@@ -10,6 +10,8 @@ _LINES = """(
            string_split(line.line_text, ',') AS fields, string_split(head.line_text, ',') AS names
     FROM csv_lines line JOIN csv_lines head USING (file_path) WHERE head.line_no = 1)"""
 
+_NUMBER = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
 
 def _field(name: str) -> str:
     return f"nullif(fields[list_position(names, {name})], '')"
@@ -20,7 +22,7 @@ def _matching(name: str, pattern: str) -> str:
 
 
 def _decimal(name: str) -> str:
-    text = _matching(name, "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?")
+    text = _matching(name, _NUMBER)
     number = f"try_cast({text} AS DOUBLE)"
     return f"CASE WHEN isfinite({number}) THEN {number} END AS {name}"
 
@@ -79,3 +81,18 @@ CSV_LAYOUT_REPORT = f"""
            count(*) FILTER (line_no > 1 AND line_text <> '') AS data_lines,
            list_has_all(names, ['manufacturer', 'model', 'serial_number', 'dt']) AS loadable
     FROM {_LINES} WHERE stamp <> '' GROUP BY file_path, names"""
+
+INGEST_UNLISTED_ATTRIBUTES = f"""
+    SELECT *, CASE WHEN regexp_full_match(value_text, '{_NUMBER}')
+                    AND isfinite(try_cast(value_text AS DOUBLE))
+                   THEN try_cast(value_text AS DOUBLE) END AS value
+    FROM (SELECT file_path, line_no, {DISK}, dt,
+                 unnest(names) AS column_name, unnest(fields) AS value_text
+          FROM {CHECKED_LINES} WHERE reason IS NULL)
+    WHERE value_text <> '' AND column_name NOT IN {tuple(LOG_COLUMNS)}"""
+
+UNLISTED_COLUMN_INVENTORY = f"""
+    SELECT column_name, count(DISTINCT split_part(file_path, '/', 1)) AS sites,
+           count(*) AS filled_fields, count(value) AS numeric_fields, min(value) AS min_value,
+           max(value) AS max_value, count(DISTINCT value) > 1 AS varies
+    FROM ({INGEST_UNLISTED_ATTRIBUTES}) GROUP BY column_name"""

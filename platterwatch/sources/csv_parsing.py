@@ -31,16 +31,27 @@ def _headers(lines: Lines) -> DataFrame:
     return lines.headers.selectExpr("file_path", "line_no as header_no", names)
 
 
-def _bind(lines: Lines, columns: Sequence[str], per_file: dict[str, Column]) -> DataFrame:
+def _bind(
+    lines: Lines, columns: Sequence[str], per_file: dict[str, Column], unlisted: bool = False
+) -> DataFrame:
     """The lines after each header, with ``full_width`` and their ``fields`` in column order.
 
     A field that is empty, or that the header lacks, is null. The ``per_file`` columns are
-    computed from ``file_path``, once for each file.
+    computed from ``file_path``, once for each file. On request the map ``unlisted`` holds all other
+    fields that are not empty, by their names.
     """
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
-    layouts = _headers(lines).withColumns(
-        {"width": F.size("names"), "positions": positions.cast("array<int>"), **per_file}
-    )
+
+    def positions(wanted: Column) -> Column:
+        return F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+
+    layout, rest = {"width": F.size("names"), "positions": positions(F.lit(list(columns)))}, []
+    if unlisted:
+        others = F.array_except("names", F.lit(list(columns)))
+        layout |= {"other_names": others, "other_positions": positions(others)}
+        values = "transform(other_positions, at -> get(delivered, at))"
+        filled = f"map_filter(map_from_arrays(other_names, {values}), (name, text) -> text != '')"
+        rest = [f"{filled} as unlisted"]
+    layouts = _headers(lines).withColumns(layout | per_file)
     return (
         look_up(lines.rows, layouts.drop("names"), ["file_path"], "inner")
         .where("line_no > header_no")
@@ -51,14 +62,27 @@ def _bind(lines: Lines, columns: Sequence[str], per_file: dict[str, Column]) ->
             "line_no",
             "line_text",
             "size(delivered) = width as full_width",
+            *rest,
             "explode(array(transform(positions, at -> nullif(get(delivered, at), '')))) as fields",
         )
     )
 
 
+def _decimal(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL), text.cast("double"))
+
+
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def finite_decimal(text: Column) -> Column:
+    """A field as a number, with sign, fraction and exponent allowed; null if it is none or huge."""
+    return _finite(_decimal(text))
+
+
 def _finite_decimals(fields: Column) -> Column:
-    numbers = F.transform(fields, lambda text: F.when(text.rlike(_DECIMAL), text.cast("double")))
-    return F.transform(numbers, lambda number: F.when(F.abs(number) < float("inf"), number))
+    return F.transform(F.transform(fields, _decimal), _finite)
 
 
 def check_log_lines(lines: Lines, **per_file: Column) -> DataFrame:
@@ -67,9 +91,18 @@ def check_log_lines(lines: Lines, **per_file: Column) -> DataFrame:
     ``reason`` names the first failed check, 'width', 'key' or 'date', and is null for an accepted
     line. Only rejected lines keep their ``line_text``. A bad attribute is null and rejects nothing.
     """
+    return _checked(lines, per_file, unlisted=False)
+
+
+def check_whole_lines(lines: Lines) -> DataFrame:
+    """`check_log_lines`, with a line's other filled fields, unchanged, in the map ``unlisted``."""
+    return _checked(lines, {}, unlisted=True)
+
+
+def _checked(lines: Lines, per_file: dict[str, Column], unlisted: bool) -> DataFrame:
     per_file = {"site": site_name(), **per_file}
     fields = F.col("fields")
-    typed = _bind(lines, LOG_COLUMNS, per_file).where("line_text != ''").withColumns(
+    typed = _bind(lines, LOG_COLUMNS, per_file, unlisted).where("line_text != ''").withColumns(
         {
             "manufacturer": fields[0],
             "model": whole_number(fields[1]),
@@ -91,6 +124,7 @@ def check_log_lines(lines: Lines, **per_file: Column) -> DataFrame:
         "line_no",
         "reason",
         "if(reason is null, null, line_text) as line_text",
+        *(["unlisted"] if unlisted else []),
     )
 
 
