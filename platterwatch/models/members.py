@@ -79,6 +79,23 @@ _TREE_TABLE = pa.schema(
 )
 
 
+def tree_table(spark: SparkSession, members: Ensemble) -> DataFrame:
+    """The members as the table that `load_members` reads."""
+    trees = [
+        {
+            "member_no": member.member_no,
+            "tree_id": tree_id,
+            "nodes": [tuple(node) for node in tree],
+            "threshold": member.threshold,
+            "inputs": member.inputs,
+            "categories": list(member.categories.items()),
+        }
+        for member in members
+        for tree_id, tree in enumerate(member.trees, start=1)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(trees, _TREE_TABLE))
+
+
 def load_members(trees: DataFrame, numbers: Sequence[int] | None = None) -> list[Member]:
     """All members of a table of ``member_no``, ``tree_id`` and ``nodes``, or those so numbered.
 
@@ -120,22 +137,14 @@ class ModelStore:
     def exists(self) -> bool:
         return self._table.exists()
 
-    def save(self, members: Ensemble, retire_others: bool = False) -> None:
+    def save(self, members: Ensemble, retire_others: bool = False, **notes: int) -> None:
         """Save the members in one step, each replacing an earlier one of its number."""
-        trees = [
-            {
-                "member_no": member.member_no,
-                "tree_id": tree_id,
-                "nodes": [tuple(node) for node in tree],
-                "threshold": member.threshold,
-                "inputs": member.inputs,
-                "categories": list(member.categories.items()),
-            }
-            for member in members
-            for tree_id, tree in enumerate(member.trees, start=1)
-        ]
-        table = self._spark.createDataFrame(pa.Table.from_pylist(trees, _TREE_TABLE))
-        self._table.replace(table, self._table.keys() if retire_others else ())
+        retired = self._table.keys() if retire_others else ()
+        self._table.replace(tree_table(self._spark, members), retired, **notes)
+
+    def note(self, name: str) -> int | None:
+        """A figure that was saved together with the members."""
+        return self._table.note(name)
 
     def load(self, numbers: Sequence[int] | None = None) -> list[Member]:
         """The members with the given numbers, or all of them."""

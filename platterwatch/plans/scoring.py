@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from platterwatch.jobs.scoring import ScoringJob
@@ -9,9 +10,11 @@ from platterwatch.models import evaluation, voting
 from platterwatch.models.boosting import PATIENCE
 from platterwatch.models.learning_curves import rounds_worth_keeping
 from platterwatch.models.members import Ensemble, ModelStore, load_members
+from platterwatch.models.pipeline import scoring_pipeline
 from platterwatch.models.scoring import used_inputs, with_probabilities
 from platterwatch.operators import alerts
 from platterwatch.plans import common
+from platterwatch.schema import DISK_DAY
 from platterwatch.settings import SCORING_DAYS, DayRange
 from platterwatch.sources.exports import AlertExport
 from platterwatch.sources.fleet import CsvFleet, ParquetFleet
@@ -34,6 +37,15 @@ def backfill_voted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.alerts.read()
 
 
+def saved_pipeline_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save all that scoring needs as one ML pipeline, and let a loaded copy vote on raw logs."""
+    fleet, members = _open(spark, data_dir)
+    folder = new_folder(spark, "pipeline")
+    scoring_pipeline(members, SCORING_DAYS, fleet.first_use, fleet.holidays).save(folder)
+    votes = PipelineModel.load(folder).transform(fleet.daily_logs)
+    return votes.select(*DISK_DAY, "days", "voting", "alert")
+
+
 def alerts_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same backfill for each outlying ``site``, straight from its CSV logs and registry."""
     tables, members = _open(spark, data_dir)

@@ -67,6 +67,8 @@ BACKFILL_VOTED_ALERTS = f"""
            days, voting
     FROM {VOTED_ALERTS}"""
 
+SAVED_PIPELINE_VOTES = f"SELECT * FROM {_votes()}"
+
 # Within the scoring, a disk's site travels in front of its manufacturer.
 ALERTS_FROM_CSV = f"""
     WITH smart_daily AS MATERIALIZED (
