@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -112,3 +113,44 @@ def failures_by_holiday_distance(labelled_days: DataFrame, holidays: Sequence[da
         .agg(F.sum("disks").alias("disk_days"), F.sum("faults").alias("fault_days"))
         .withColumn("fault_rate", F.expr("fault_days / disk_days"))
     )
+
+
+def reliability_by_quarter(labelled_days: DataFrame, registry: DataFrame) -> DataFrame:
+    """Annual failure rates by make, quarter and ``vintage``, the year of first use, with subtotals.
+
+    The make is the manufacturer with or without the model, or neither. Columns that a row sums over
+    are null, and ``total_level`` has a bit for each: 8 for the manufacturer, 4 for the model, 2 for
+    the quarter and 1 for the vintage. That tells a subtotal from an unknown vintage.
+
+    Only the finest groups are expanded into the twelve groupings. A disk has one make and vintage,
+    so over all quarters the distinct disks are those that are in their first one.
+    """
+    cell = [*DISK_MODEL, "quarter_start", "vintage"]
+    first_quarter = F.min("quarter_start").over(Window.partitionBy(SERIAL_FIRST))
+    finest = (
+        labelled_days.groupBy(*DISK, F.trunc("dt", "quarter").alias("quarter_start"))
+        .agg(F.count("*").alias("days"), F.expr("count_if(dt = fault_time) as faults"))
+        .join(registry.select(*DISK, F.year("dt_first").alias("vintage")), DISK, "left")
+        .withColumn("is_new", F.col("quarter_start") == first_quarter)
+        .groupBy(cell)
+        .agg(
+            F.sum("days").alias("days"),
+            F.sum("faults").alias("faults"),
+            F.count("*").alias("present"),
+            F.count_if("is_new").alias("new"),
+        )
+    )
+    makes = [DISK_MODEL, ["manufacturer"], []]
+    choices = product(makes, [["quarter_start"], []], [["vintage"], []])
+    over_all_quarters = F.grouping("quarter_start") == 1
+    return (
+        finest.groupingSets([make + quarter + vintage for make, quarter, vintage in choices], *cell)
+        .agg(
+            F.grouping_id().cast("int").alias("total_level"),
+            F.sum("days").alias("disk_days"),
+            F.when(over_all_quarters, F.sum("new")).otherwise(F.sum("present")).alias("disks"),
+            F.sum("faults").alias("failures"),
+        )
+        .select("total_level", *cell, "disk_days", "disks", "failures")
+        .withColumn("annual_failure_rate", F.expr("365 * failures / disk_days"))
+    )

@@ -15,7 +15,7 @@ from platterwatch.operators.registry import known_disks
 from platterwatch.plans import common
 from platterwatch.schema import NUMERIC_INPUTS
 from platterwatch.settings import HORIZON_DAYS, SCORING_DAYS, DayRange
-from platterwatch.sources.fleet import ParquetFleet
+from platterwatch.sources.fleet import ParquetFleet, whole_history
 
 OLDER_PERIODS = [201803, 201804, 201805, 201806]
 JULY = 201807
@@ -95,6 +95,13 @@ def failure_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.failures_by_age(_labelled_disk_days(fleet), registry, AGE_BAND_DAYS)
 
 
+def quarterly_reliability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual failure rates by manufacturer, model, quarter and vintage, with all subtotals."""
+    fleet = ParquetFleet(spark, data_dir)
+    days = label_until_fault(logged_disk_days(usable(whole_history(fleet))), fleet.fault_log)
+    return census.reliability_by_quarter(days, known_disks(fleet.first_use))
+
+
 def fault_rate_by_holiday_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether faults are reported more often around holidays, as the holiday inputs assume."""
     fleet = ParquetFleet(spark, data_dir)

@@ -98,3 +98,14 @@ FAULT_RATE_BY_HOLIDAY_DISTANCE = f"""
                  {sql.TO_NEXT_HOLIDAY} AS "next", {sql.TO_LAST_HOLIDAY} AS "last"
           FROM {_DAYS_UNTIL_FAULT}) UNPIVOT (distance_days FOR side IN ("next", "last"))
     GROUP BY side, distance_days"""
+
+QUARTERLY_RELIABILITY_REPORT = f"""
+    SELECT grouping(manufacturer, model, quarter_start, vintage)::INT AS total_level,
+           manufacturer, model, quarter_start, vintage, count(*) AS disk_days,
+           count(DISTINCT disk) AS disks, count(*) FILTER (dt = fault_time) AS failures,
+           365 * failures / disk_days AS annual_failure_rate
+    FROM (SELECT *, ({DISK}) AS disk, date_trunc('quarter', dt)::DATE AS quarter_start,
+                 year(dt_first)::INT AS vintage
+          FROM {sql.HISTORY_DAYS} LEFT JOIN {FAULTS} USING ({DISK})
+          LEFT JOIN {sql.FIRST_USE} USING ({DISK}) WHERE {sql.NOT_AFTER_FAULT})
+    GROUP BY ROLLUP (manufacturer, model), CUBE (quarter_start, vintage) HAVING count(*) > 0"""
