@@ -1,16 +1,15 @@
 """The numeric serial as a category with as many values as the fleet has disks.
 
 MLlib would need a bin for every value. A tree's best split of a category, however, is a cut through
-its values ordered by failure rate (Fisher, 1958). Each serial is therefore given its own rate, and
-a threshold on that is a choice of serials. No two serials are merged by hashing, their numeric
-order plays no part, and the table of rates stays distributed.
+its values ordered by failure rate (Fisher, 1958). Each serial is therefore given one code, its rate
+in the training rows, and a threshold on that is a choice of serials. No two serials are merged by
+hashing, their numeric order plays no part, and the table of codes stays distributed.
 
-A row's own label must not feed its input, or the trees would learn nothing else. The rate of a day
-therefore counts only the serial's training rows whose labels were final before that day. Fitting
-and scoring use this one rule and the same saved counts, so a row has the same rate in both.
+Like any category of identities, this lets the trees memorise which disks failed. Such a member can
+only be judged on later days, never on its training rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.models.boosting import Boosting, TrainingSet
@@ -18,59 +17,48 @@ from platterwatch.models.members import ModelStore
 from platterwatch.models.scoring import probabilities
 from platterwatch.models.training import train_members
 from platterwatch.operators.joins import look_up
-from platterwatch.operators.readings import stack
 from platterwatch.schema import NUMERIC_INPUTS
-from platterwatch.settings import HORIZON_DAYS
 from platterwatch.sources.scratch import materialize, transient_scratch, write_and_read
 from platterwatch.sources.tables import Revisions
 
-INPUTS_WITH_SERIAL = ["serial_rate", *NUMERIC_INPUTS]
+INPUTS_WITH_SERIAL = ["serial_code", *NUMERIC_INPUTS]
 
-# What is assumed of a serial before any of its rows count. A long healthy record lowers its rate.
-PRIOR_ROWS = 30
-PRIOR_POSITIVES = 1
+# Healthy rows that every serial is credited with, so that a few rows cannot put it first.
+SMOOTHING_ROWS = 10
 
 
-def serial_records(features: DataFrame) -> DataFrame:
-    """Each serial's training ``rows`` and ``positives``, by the ``dt`` they are known from."""
-    known_from = F.date_add("dt", HORIZON_DAYS + 1).alias("dt")
-    numbered = features.where("serial_no is not null").groupBy("serial_no", known_from)
-    return numbered.agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
+def serial_codes(features: DataFrame) -> DataFrame:
+    """The ``serial_code`` of each ``serial_no`` in the labelled rows."""
+    code = F.sum("label") / (F.count("*") + SMOOTHING_ROWS)
+    return features.dropna(subset="serial_no").groupBy("serial_no").agg(code.alias("serial_code"))
 
 
-def with_serial_rate(features: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``serial_rate`` from the records known on each row's day; without any it is the prior."""
-    wanted = features.where("serial_no is not null").select("serial_no", "dt")
-    days = stack([records, wanted]).groupBy("serial_no", "dt")
-    days = days.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("rows", "positives")])
-    so_far = Window.partitionBy("serial_no").orderBy("dt")
-    positives, rows = F.sum("positives").over(so_far), F.sum("rows").over(so_far)
-    rate = ((positives + PRIOR_POSITIVES) / (rows + PRIOR_ROWS)).alias("serial_rate")
-    rated = look_up(features, days.select("serial_no", "dt", rate), ["serial_no", "dt"])
-    return rated.fillna({"serial_rate": PRIOR_POSITIVES / PRIOR_ROWS})
+def with_serial_code(features: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the code. An unknown serial gets null, which goes with the serials that never failed."""
+    return look_up(features, codes, ["serial_no"])
 
 
 class SerialCategoryModel:
-    """A member that takes the serial as an input, saved together with the serials' records."""
+    """A member that takes the serial as an input, saved together with the serials' codes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._revisions = Revisions(spark, root)
 
     def train(self, features: DataFrame, settings: Boosting) -> None:
-        """Train on labelled features from a table, and replace member and records in one step."""
+        """Train on labelled features from a table, and replace member and codes in one step."""
         spark, name = self._revisions.spark, self._revisions.new_folder_name()
         folder = self._revisions.root / name
-        records = write_and_read(serial_records(features), f"{folder}/records")
+        codes = write_and_read(serial_codes(features), f"{folder}/codes")
         with transient_scratch(spark):
-            rated = materialize(with_serial_rate(features, records), "training")
-            (trained,) = train_members({0: (TrainingSet(rated, INPUTS_WITH_SERIAL), settings)})
+            coded = materialize(with_serial_code(features, codes), "training")
+            (trained,) = train_members({0: (TrainingSet(coded, INPUTS_WITH_SERIAL), settings)})
         ModelStore(spark, f"{folder}/member").save([trained.member])
         self._revisions.publish({"folder": name})
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add each row's ``serial_rate`` and ``probability``, from the saved model alone."""
+        """Add each row's ``serial_code`` and ``probability``, from the saved model alone."""
         spark = self._revisions.spark
         folder = self._revisions.root / self._revisions.current()["folder"]
-        rated = with_serial_rate(features, spark.read.parquet(f"{folder}/records"))
+        coded = with_serial_code(features, spark.read.parquet(f"{folder}/codes"))
         members = ModelStore(spark, f"{folder}/member").load()
-        return rated.withColumn("probability", probabilities(members)[0])
+        return coded.withColumn("probability", probabilities(members)[0])

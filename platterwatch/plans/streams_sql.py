@@ -63,3 +63,13 @@ STREAM_ALERT_DELIVERY = f"""
        OR dt <= (SELECT max(file_day) FROM smart_daily WHERE file_day <= DATE '2018-09-10')"""
 
 STREAM_CSV_ALERTS = f"SELECT * EXCLUDE (unique_disk_id) FROM ({ALERTS_FROM_CSV})"
+
+STREAM_SILENT_DISKS = f"""
+    WITH heard AS (
+        SELECT {DISK}, file_day AS last_heard,
+               lead(file_day) OVER (PARTITION BY {DISK} ORDER BY file_day) AS cleared_on
+        FROM (SELECT DISTINCT {DISK}, file_day FROM smart_daily WHERE {COMPLETE}))
+    SELECT {DISK}, min(file_day) AS raised_on, last_heard, cleared_on
+    FROM heard JOIN (SELECT DISTINCT file_day FROM smart_daily)
+      ON file_day >= last_heard + 5 AND (cleared_on IS NULL OR file_day < cleared_on)
+    GROUP BY ALL"""

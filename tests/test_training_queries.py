@@ -3,13 +3,15 @@
 They run on the toy fleet. `test_accuracy` holds them against the supplied, noisy one.
 """
 
+from datetime import date
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from platterwatch.models.serial_category import PRIOR_POSITIVES, PRIOR_ROWS
 from platterwatch.plans import common_sql as sql
-from platterwatch.schema import DISK_DAY
+from platterwatch.schema import DISK, DISK_DAY
 from tests.comparing import pairwise_auc, run_sql, running_side_by_side, sql_definitions
 from tests.frames import day
 
@@ -79,15 +81,40 @@ def test_train_ensemble_grid(result, windows):
     assert result.threshold.between(0, 1).all()
 
 
-def test_stream_alerts_with_retraining(result, scored):
-    assert not result.duplicated(DISK_DAY).any()
-    in_force = np.where(result.dt < day("09-19"), day("08-20"), day("09-19"))
-    assert (result.generation == in_force).all()
-    judged = with_truth(result, scored)
-    assert list(judged.groupby("generation").truth.mean() > 0.8) == [True, True]
+def window_sizes(data_dir: str, trained_on: date, periods: str) -> np.ndarray:
+    """The rows of a window and the failing ones among them, by the reports known before a day."""
+    known = sql.first_filed(f"(FROM {sql.DATED_REPORTS} WHERE known_on < DATE '{trained_on}')")
+    month = "coalesce(period, CASE WHEN month(file_day) = 8 THEN 201808 END)"
+    rows = f"""SELECT count(*), sum({sql.LABEL})::BIGINT
+               FROM {sql.readings(f"(FROM {sql.HISTORY_ROWS} WHERE {month} IN ({periods}))")}
+               LEFT JOIN {known} USING ({sql.DISK}) WHERE {sql.NOT_AFTER_FAULT}"""
+    return run_sql(rows, data_dir).to_pandas().to_numpy()[0]
+
+
+def test_stream_alerts_with_retraining(result, scored, toy_dir):
+    assert_same(result, scored, "days")
+    assert (result.alert == (result.voting > 7)).all()
+    in_force = np.where(result.dt < day("09-20"), day("08-20"), day("09-20"))
+    assert (result.trained_on == in_force).all()
+    windows = pairwise(["201805, 201806", "201806, 201807", "201807, 201808"])
+    for (trained_on, rows), both in zip(result.groupby("trained_on"), windows, strict=True):
+        sizes = sum(window_sizes(toy_dir, trained_on, periods) for periods in both)
+        assert (rows[["train_rows", "positive_rows"]] == sizes).all(axis=None)
+    judged = with_truth(result[result.alert], scored)
+    assert list(judged.groupby("trained_on").truth.mean() > 0.8) == [True, True]
     assert judged.truth.sum() > 0.8 * scored.truth.sum()
 
 
+def test_cross_validate_by_disk(result, windows):
+    assert_same(result, windows[1], "label")
+    disks = result.groupby(DISK).agg(fails=("label", "max"), fold=("fold", "unique"))
+    assert (disks.fold.map(len) == 1).all()
+    sizes = pd.crosstab(disks.fold.map(min), disks.fails)
+    assert sizes.shape == (5, 2) and (sizes.max() - sizes.min() <= 1).all()
+    assert result.probability.between(0, 1).all()
+    assert pairwise_auc(result.label, result.probability) > 0.9
+
+
 def test_training_window_trial(result, windows, scored):
     result = result.sort_values("first_period")
     assert list(result.first_period) == [201803, 201804, 201805, 201806]
@@ -151,8 +178,7 @@ def test_model_store_reload(result, scored):
 def test_train_with_serial_category(result, windows):
     holdout, train = (rows for _, rows in result.groupby("dataset"))
     assert_same(train, windows[0], "label", "serial_no")
-    prior = PRIOR_POSITIVES / PRIOR_ROWS
-    failed_before = holdout.serial_no.isin(train.serial_no[train.label == 1].dropna())
-    assert holdout.serial_rate[failed_before].max() > prior
-    assert holdout.serial_rate[~failed_before].max() <= prior
+    assert (result.groupby("serial_no").serial_code.nunique(dropna=False) == 1).all()
+    failed_in_training = result.serial_no.isin(train.serial_no[train.label == 1].dropna())
+    assert ((result.serial_code > 0) == failed_in_training).all()
     assert pairwise_auc(holdout.label, holdout.probability) > 0.9
