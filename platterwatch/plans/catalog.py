@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platterwatch.plans import (
     analysis,
     features,
+    follow_up,
     labels,
     registry,
     resampling,
@@ -30,6 +31,7 @@ TOPICS = (
     training,
     scoring,
     streams,
+    follow_up,
     analysis,
 )
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.jobs.staging import StagedMonths, account_for_rows, with_label_and_status
-from platterwatch.operators import faults
+from platterwatch.operators import faults, filings
 from platterwatch.operators.joins import look_up
-from platterwatch.operators.readings import usable
+from platterwatch.operators.readings import logged_disk_days, usable
 from platterwatch.schema import DISK, DISK_DAY
 from platterwatch.settings import SCORING_DAYS, TRAINING_PERIODS, TRAINING_WINDOWS
-from platterwatch.sources.fleet import CsvFleet, ParquetFleet
+from platterwatch.sources.fleet import CsvFleet, ParquetFleet, whole_history
 from platterwatch.sources.scratch import new_folder
 
 # The day of an earlier staging, when only part of the faults were known.
@@ -46,6 +46,23 @@ def attach_fault_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("period", *DISK_DAY, "label", "fault_time_1", "tag")
 
 
+def faults_known_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged disk-day with the fault that was known on that day, for replays of the past."""
+    fleet = ParquetFleet(spark, data_dir)
+    disk_days = logged_disk_days(usable(whole_history(fleet)))
+    return filings.with_known_faults(disk_days, fleet.fault_reports)
+
+
+def nearest_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily log row with its disk's last fault, and its next within 30 days, by any report.
+
+    Labels go by the first-filed report alone, so this shows the repeat failures that they miss.
+    """
+    fleet = ParquetFleet(spark, data_dir)
+    rows = usable(fleet.daily_rows()).select("file_day", *DISK_DAY)
+    return filings.with_nearest_faults(rows, fleet.fault_log)
+
+
 def unreported_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disks that fell silent without a fault report, and so are labelled healthy to the end.
 

@@ -80,3 +80,26 @@ UNREPORTED_DEPARTURES = f"""
     FROM {sql.ALL_ROWS} ANTI JOIN fault_log USING ({DISK})
     WHERE dt <= coalesce(file_day, last_day(make_date(period // 100, period % 100, 1)))
     GROUP BY {DISK} HAVING dt_last < DATE '2018-09-16'"""
+
+FAULTS_KNOWN_BY_DAY = f"""
+    WITH known AS (
+        SELECT {DISK}, dt, count(*) OVER same_day AS reports, seq, fault_time, tag,
+               max(known_on) OVER same_day AS last_known_on
+        FROM {sql.HISTORY_DAYS} JOIN {sql.DATED_REPORTS} USING ({DISK}) WHERE known_on <= dt
+        WINDOW same_day AS (PARTITION BY {DISK}, dt) QUALIFY seq = min(seq) OVER same_day),
+    firsts AS (
+        SELECT {DISK}, fault_time AS first_fault, known_on AS first_known
+        FROM {sql.DATED_REPORTS} SEMI JOIN {FAULTS} USING (seq))
+    SELECT {DISK}, dt, coalesce(reports, 0) AS known_reports, seq, fault_time, tag, last_known_on,
+           coalesce(first_fault <= dt AND first_known > dt, false) AS report_pending
+    FROM {sql.HISTORY_DAYS} LEFT JOIN known USING ({DISK}, dt) LEFT JOIN firsts USING ({DISK})"""
+
+_SAME_DISK = sql.each("fault.{0} = logged.{0}", DISK.split(", "), " AND ")
+
+NEAREST_FAULTS = f"""
+    SELECT file_day, {DISK}, dt,
+           (SELECT max(fault_time) FROM fault_log fault
+            WHERE {_SAME_DISK} AND fault_time < dt) AS last_fault,
+           (SELECT min(fault_time) FROM fault_log fault
+            WHERE {_SAME_DISK} AND fault_time - dt BETWEEN 0 AND 30) AS next_fault
+    FROM {sql.DAILY_ROWS} logged"""

@@ -42,6 +42,21 @@ def test_training_features_shuffle_the_logs_twice_without_broadcasts(fleet, conf
     assert "Python" not in plan
 
 
+def test_known_faults_shuffle_the_days_twice_and_pair_none_with_reports(
+    spark, toy_dir, configure, plan_of
+):
+    configure(NO_BROADCASTS)
+    plan = plan_of(all_queries()["faults_known_by_day"](spark, toy_dir))
+    steps = re.findall(r"- (Exchange|Window|\w+Join)\b", plan[: plan.index("FileScan")])
+    assert steps == ["SortMergeJoin", "Window", "Exchange", "Exchange"]
+    assert "smart_5raw" not in plan
+
+
+def test_all_subtotals_come_from_one_expansion(spark, toy_dir, plan_of):
+    plan = plan_of(all_queries()["quarterly_reliability_report"](spark, toy_dir))
+    assert plan.count("Expand") == 1 and plan.count("FileScan") == 5
+
+
 def test_the_feature_jobs_merge_the_logs_by_disk_day_once(spark, fleet, tmp_path, plan_of):
     jobs = {
         "scoring": lambda: ScoringJob(spark, fleet, str(tmp_path)).features(SCORING_DAYS),
