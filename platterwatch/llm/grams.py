@@ -121,15 +121,15 @@ def near_words(words: DataFrame, index: GramIndex = GramIndex()) -> DataFrame:
     A word is compared with a bounded number of others, so the work grows with the vocabulary and
     with the pairs found, not with its square.
     """
-    dictionary = words.sparkSession.sparkContext.broadcast(GramDictionary.of(words, index))
+    frequent = words.sparkSession.sparkContext.broadcast(GramDictionary.of(words, index).frequent)
     postings = expand(
         words.select("word", F.col("word").alias("spelling")),
-        lambda word: dictionary.value.postings(word),
+        lambda word: GramDictionary(index, frequent.value).postings(word),
         ["spelling"],
         "gram string, at int, bound int, bitmap long",
     )
     postings = settle(postings, "postings").withColumn("length", F.length("word"))
-    dictionary.unpersist()
+    frequent.unpersist()
 
     # A list holds the words of one length. A word probes those of its own length and one less.
     lists = ["gram", "length"]
@@ -151,7 +151,7 @@ def _merged(probes: DataFrame, postings: DataFrame) -> DataFrame:
 
     same_list = F.expr("probe.gram = listed.gram AND probe.length = listed.length")
     in_place = F.expr("probe.at - listed.at IN (0, 1)")
-    merges = same_list & in_place & within_bound("probe", "listed") & within_bound("listed", "probe")
+    merges = [same_list, in_place, within_bound("probe", "listed"), within_bound("listed", "probe")]
     pairs = probes.alias("probe").join(postings.alias("listed").hint("merge"), merges)
     return pairs.selectExpr("probe.word", "listed.word AS other")
 

@@ -36,7 +36,7 @@ class Shape:
 
     def __post_init__(self):
         if self.fan_out < 2 or self.block_levels < 1:
-            raise ValueError("a tree needs a fan-out of two or more, and a block at least one level")
+            raise ValueError("fan_out must be at least 2, and block_levels at least 1")
 
     def levels_for(self, nodes: int) -> int:
         """The levels of the blocks for trees of at most so many nodes."""
@@ -209,11 +209,14 @@ def _rolled_up(nodes: DataFrame, levels: int, fan_out: int) -> DataFrame:
     for level, digit in enumerate(digits):
         run = F.collect_list(F.struct(F.col(digit).cast("int").alias("place"), "node"))
         children = F.array_sort(run, lambda one, other: one.place - other.place).node
-        rows = rows.groupBy("tree", "block", "width", *digits[level + 1 :])
         joined = F.array_join("children.digest", "")
         digest = F.when(_has_level(level, fan_out), F.sha2(joined, 256)).otherwise(joined)
-        rows = rows.agg(children.alias("children"))
-        rows = rows.withColumn("node", F.struct(digest.alias("digest"), "children")).drop("children")
+        rows = (
+            rows.groupBy("tree", "block", "width", *digits[level + 1 :])
+            .agg(children.alias("children"))
+            .withColumn("node", F.struct(digest.alias("digest"), "children"))
+            .drop("children")
+        )
     return rows
 
 
@@ -224,7 +227,8 @@ def _unrolled(blocks: DataFrame, levels: int, fan_out: int) -> DataFrame:
     def children_with_proofs(level: int) -> Column:
         def with_proof(child: Column, place: Column) -> Column:
             before, after = F.slice(digests, 1, place), F.slice(digests, place + 2, fan_out)
-            longer = F.array_prepend("proof", F.struct(before.alias("before"), after.alias("after")))
+            step = F.struct(before.alias("before"), after.alias("after"))
+            longer = F.array_prepend("proof", step)
             proof = F.when(_has_level(level, fan_out), longer).otherwise(F.col("proof"))
             return F.struct(child.alias("node"), proof.alias("proof"))
 

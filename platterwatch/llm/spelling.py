@@ -51,7 +51,7 @@ def spelling_groups(occurrences: DataFrame, variants: Variants = Variants()) ->
     ignored, repeated rows each count, and words may be of any length. No rows give no rows, and
     other columns are ignored. Counts combine before the shuffle, so any word may be frequent.
     """
-    return settle_alone(occurrences.sparkSession, lambda: _groups(occurrences, variants), "variants")
+    return settle_alone(occurrences.sparkSession, lambda: _groups(occurrences, variants), "groups")
 
 
 def _groups(occurrences: DataFrame, variants: Variants) -> DataFrame:

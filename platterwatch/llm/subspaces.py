@@ -247,7 +247,8 @@ def _linked(distinct: DataFrame, subspaces: Subspaces) -> DataFrame:
     )
     members = settle(members, "members")
     names = settle(members.groupBy("component").agg(F.min("least_id").alias("component_id")), "ids")
-    return members.join(names, "component").select("digest_0", "digest_1", "n_links", "component_id")
+    named = members.join(names, "component")
+    return named.select("digest_0", "digest_1", "n_links", "component_id")
 
 
 def _tiles(nodes: DataFrame, subspaces: Subspaces) -> DataFrame:

@@ -51,7 +51,8 @@ def dense_words(count: int) -> list[str]:
     """Words over so few letters that nearly all have neighbours, and grams repeat within them."""
     rng = random.Random(5)
     letters, weights = "abé\0\U0001f4be", [20, 10, 4, 1, 1]
-    return sorted({"".join(rng.choices(letters, weights, k=rng.randint(0, 9))) for _ in range(count)})
+    drawn = (rng.choices(letters, weights, k=rng.randint(0, 9)) for _ in range(count))
+    return sorted(set(map("".join, drawn)))
 
 
 @settings(deadline=None, max_examples=500)
@@ -65,7 +66,8 @@ def test_an_edit_affects_no_more_grams_than_the_bound(data, min_length, growth):
 
     for one, two in [(word, other), (other, word)]:
         grams = dictionary.decompose(one)
-        assert (Counter(grams) - Counter(dictionary.decompose(two))).total() <= affected_bound(grams)
+        affected = Counter(grams) - Counter(dictionary.decompose(two))
+        assert affected.total() <= affected_bound(grams)
     probes, listed = (set(zip(*dictionary.postings(each)[:2])) for each in (word, other))
     assert listed & {(gram, at - shift) for gram, at in probes for shift in (0, 1)}
 

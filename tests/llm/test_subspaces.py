@@ -24,7 +24,8 @@ def planted(dimension: int) -> np.ndarray:
     """Strangers, pairs on both sides of the threshold, a long chain, a dense cloud and copies."""
     rng = np.random.default_rng(dimension)
     strangers = rng.normal(size=(500, dimension))
-    partners = strangers[:400] + rng.normal(size=(400, dimension)) * rng.uniform(0.25, 0.4, (400, 1))
+    noise = rng.normal(size=(400, dimension)) * rng.uniform(0.25, 0.4, (400, 1))
+    partners = strangers[:400] + noise
     angles = np.arange(12)[:, None] * 0.2
     chain = np.cos(angles) * strangers[-1] + np.sin(angles) * strangers[-2]
     cloud = strangers[0] + 0.2 * rng.normal(size=(500, dimension))
