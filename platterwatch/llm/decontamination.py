@@ -1,15 +1,16 @@
 """Finding benchmark questions and answers in documents, with one Aho-Corasick automaton.
 
-Both sides are normalised: A-Z is lower-cased, and every run of ASCII characters other than letters
-and digits becomes one space. The automaton holds each window of consecutive benchmark words, so a
-single scan of a text finds all of them. Hits are mapped back to offsets in the original text.
+Both sides are normalised: A-Z is lower-cased, and ASCII characters other than letters and digits
+part the words. The automaton reads one symbol per word. It holds each item once, cut into pieces of
+half a window, so that every window holds a whole piece and a single scan of a text meets them all.
+Each match is extended word by word, and hits are mapped back to offsets in the original text.
 """
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from itertools import chain
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -17,11 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.llm.batches import per_row
-from platterwatch.llm.frames import packed, settle, unpacked, utf8
-from platterwatch.llm.windows import true_runs
+from platterwatch.llm.frames import packed, unpacked, utf8
+from platterwatch.llm.windows import true_runs, word_hashes
 
-# An automaton over windows of ten words takes some 500 bytes for each byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 2**20
+# Every Python worker holds the scanner, which takes about ten bytes per byte of benchmark text.
+MAX_BENCHMARK_BYTES = 128 * 2**20
+
+# The automaton tries a state's symbols one by one, so a small alphabet is the faster one.
+_SYMBOLS = 64
+_PLACES_AT_ONCE = 65_536
 
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _NORMAL_BYTES = bytes(b if _WORD.match(chr(b)) else ord(" ") for b in range(256)).lower()
@@ -31,77 +36,106 @@ _FINDINGS = (
 )
 
 
-def _words(body: bytes) -> list[bytes]:
-    return body.translate(_NORMAL_BYTES).split()
+def _words(body: bytes) -> np.ndarray:
+    return word_hashes(body.translate(_NORMAL_BYTES).split())
 
 
-def _spaced(words: Sequence[bytes]) -> str:
-    """One character per byte, with spaces on both sides so that only whole words can match."""
-    return (b" %b " % b" ".join(words)).decode("latin-1")
+def _symbols(words: np.ndarray) -> str:
+    return (words % _SYMBOLS + ord("0")).astype(np.uint8).tobytes().decode()
 
 
-class _Scanner:
-    """Travels to the tasks as the benchmark's text, which is far smaller than its automaton."""
+class Scanner(NamedTuple):
+    """A benchmark's automaton, and its ``words`` with a ``window`` of blanks around every item.
 
-    def __init__(self, items: Sequence[tuple[str, bytes]], window: int):
-        self.items, self.window = items, window
+    The automaton gives a piece's number n. That piece ends at the ``places`` from ``bounds[n]`` to
+    before ``bounds[n + 1]``. Per item, ``starts`` is its first word and ``widths`` its window.
+    """
 
-    @cached_property
-    def automaton(self) -> ahocorasick.Automaton:
-        owners = defaultdict(set)
-        for item_id, body in self.items:
-            if words := _words(body):
-                for first in range(max(len(words) - self.window, 0) + 1):
-                    owners[_spaced(words[first : first + self.window])].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for pattern, item_ids in owners.items():
-            automaton.add_word(pattern, (pattern.count(" ") - 1, item_ids))
+    window: int
+    automaton: ahocorasick.Automaton
+    words: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    widths: np.ndarray
+    item_ids: Sequence[str]
+
+    @classmethod
+    def of(cls, item_ids: Sequence[str], bodies: Sequence[bytes], window: int) -> "Scanner":
+        items, blank = list(map(_words, bodies)), np.zeros(window, np.uint64)
+        sizes = np.array(list(map(len, items)), np.int64)
+        starts, ends_of = np.cumsum(sizes + window) - sizes, defaultdict(list)
+        for start, symbols in zip(starts.tolist(), map(_symbols, items), strict=True):
+            step = (window + 1) // 2 if len(symbols) >= window else max(len(symbols), 1)
+            for end in range(step, len(symbols) + 1, step):
+                ends_of[symbols[end - step : end]].append(start + end - 1)
+
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, piece in enumerate(ends_of):
+            automaton.add_word(piece, number)
         automaton.make_automaton()
-        return automaton
-
-    def scan(self, body: bytes, earlier: dict | None) -> dict:
-        """What this automaton finds in a text, added to what earlier ones found."""
+        words = np.concatenate([blank, *(part for item in items for part in (item, blank))])
+        places = np.fromiter(chain.from_iterable(ends_of.values()), np.int64)
+        bounds = np.cumsum([0, *map(len, ends_of.values())])
+        widths = np.minimum(sizes, window)
+        return cls(window, automaton, words, places, bounds, starts, widths, item_ids)
+
+    def scan(self, body: bytes) -> dict:
+        """What a text shares with the benchmark."""
         words = _words(body)
-        found = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "hits": []}
-        normal = _spaced(words)
-        matches = list(self.automaton.iter(normal)) if len(self.automaton) else []
+        found = {"n_words": len(words), "n_hit": 0, "item_ids": [], "hits": []}
+        matches = list(self.automaton.iter(_symbols(words))) if len(self.places) else []
         if not matches:
             return found
 
-        is_hit, item_ids = np.zeros(len(words), bool), set(found["item_ids"])
-        for hit in found["hits"]:
-            is_hit[hit["first_word"] : hit["end_word"]] = True
-        counted_to = end_word = 0
-        for last_space, (length, owners) in matches:
-            end_word += normal.count(" ", counted_to, last_space)
-            counted_to = last_space
-            is_hit[end_word - length : end_word] = True
-            item_ids |= owners
-
-        places = [word.span() for word in _WORD.finditer(body.decode())]
+        is_hit, items = np.zeros(len(words), bool), set()
+        around = np.arange(1 - self.window, self.window)
+        padded = np.concatenate([words, np.ones(self.window, np.uint64)])
+        for here, there in self._meetings(words, *np.array(matches).T):
+            equal = padded[here[:, None] + around] == self.words[there[:, None] + around]
+            breaks = np.cumsum(~equal, axis=1)
+            in_run = equal & (breaks == breaks[:, [self.window - 1]])
+            item = np.searchsorted(self.starts, there, "right") - 1
+            is_whole = in_run.sum(axis=1) >= self.widths[item]
+            is_hit[(here[:, None] + around)[in_run & is_whole[:, None]]] = True
+            items.update(item[is_whole].tolist())
+        if not items:
+            return found
+
+        spans = [word.span() for word in _WORD.finditer(body.decode())]
         hits = [
-            (places[first][0], places[end - 1][1], first, end)
+            (spans[first][0], spans[end - 1][1], first, end)
             for first, end in zip(*true_runs(is_hit), strict=True)
         ]
-        return found | {"n_hit": int(is_hit.sum()), "item_ids": sorted(item_ids), "hits": hits}
-
-
-def _scanners(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator[_Scanner]:
-    """One scanner, or as many as it takes to give each about ``max_bytes`` of the benchmark."""
+        item_ids = sorted({self.item_ids[item] for item in items})
+        return found | {"n_hit": int(is_hit.sum()), "item_ids": item_ids, "hits": hits}
+
+    def _meetings(self, words: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> Iterator[tuple]:
+        """In portions, where the matches end in the text, and on the same word in the benchmark."""
+        reach = np.cumsum(self.bounds[pieces + 1] - self.bounds[pieces])
+        for first in range(0, reach[-1], _PLACES_AT_ONCE):
+            numbers = np.arange(first, min(first + _PLACES_AT_ONCE, reach[-1]))
+            match = np.searchsorted(reach, numbers, "right")
+            here = ends[match]
+            there = self.places[self.bounds[pieces[match] + 1] - (reach[match] - numbers)]
+            if (same := words[here] == self.words[there]).any():
+                yield here[same], there[same]
+
+
+def _scanner(benchmark: DataFrame, window: int, max_bytes: int) -> Scanner:
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), utf8().alias("body")).distinct()
-    size = F.zeroifnull(F.sum(F.octet_length("item_id") + F.octet_length("body")))
-    parts = max(1, math.ceil(items.agg(size).first()[0] / max_bytes))
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "body"), F.lit(parts)) == part)
-        yield _Scanner([(row.item_id, bytes(row.body)) for row in own.collect()], window)
+    size = F.zeroifnull(F.sum(F.octet_length("item_id") + F.octet_length("body") + window))
+    if (measured := items.agg(size).first()[0]) > max_bytes:
+        raise ValueError(f"the benchmark takes {measured} bytes, more than {max_bytes}")
+    return Scanner.of(*items.toArrow().to_pydict().values(), window)
 
 
 def find_benchmark_text(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    automaton_text_bytes: int = AUTOMATON_TEXT_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """The documents, with the passages that they share with ``benchmark`` (``item_id``, ``text``).
 
@@ -110,18 +144,18 @@ def find_benchmark_text(
     hit. Adds ``n_words``, ``n_hit``, the sorted ``item_ids`` as text, and ``hits``: each run of hit
     words, with ``start`` and exclusive ``end`` in code points of the original text.
 
-    The documents are never shuffled. A benchmark of over ``automaton_text_bytes`` is split among
-    several automata, which costs a pass over the documents for each and gives the same result.
+    The documents are scanned once, and neither shuffled nor stored. The benchmark is measured
+    before it is broadcast; one of over ``max_benchmark_bytes`` is an error, never cut short.
 
     Null and empty texts have no words and no windows, and texts of any length are scanned whole.
     Repeated documents are each reported; repeated items count once, and a null item id reads as
     ''. An empty benchmark hits nothing. Other columns pass through.
     """
-    rows = packed(docs, found=F.lit(None).cast(_FINDINGS))
-    for part, scanner in enumerate(_scanners(benchmark, window, automaton_text_bytes)):
-        scan = per_row(scanner.scan, _FINDINGS)
-        rows = settle(rows, "scanned") if part else rows
-        rows = rows.withColumn("found", scan(utf8("row.text"), "found"))
+    # As a plain tuple it can be loaded where this package is not installed.
+    parts = tuple(_scanner(benchmark, window, max_benchmark_bytes))
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
+    scan = per_row(lambda body: Scanner(*shared.value).scan(body), _FINDINGS)
+    rows = packed(docs).withColumn("found", scan(utf8("row.text")))
     names = rows.schema["found"].dataType.names
     return unpacked(rows, **{name: F.col("found")[name] for name in names})
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
@@ -15,6 +16,11 @@ def _doublings(width: int) -> Iterator[int]:
         covered += shift
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive values; none if there are fewer."""
     hashes, factor = values.astype(np.uint64), _GOLDEN_RATIO

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from platterwatch.llm.decontamination import drop_contaminated, find_benchmark_text
+from platterwatch.llm.decontamination import Scanner, drop_contaminated, find_benchmark_text
 from platterwatch.operators.bounded import small_table
+from tests.frames import plan_text
 from tests.llm.corpus import collected, documents, odd_rows, words
 
 QUESTION = words(25, "question")
@@ -33,12 +36,12 @@ def normal_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
-def searched(text):
+def searched(text, benchmark=ITEMS, window=10):
     """The words of a text that are hit, and the items that hit them."""
     own, hit, items = normal_words(text), set(), set()
-    for item_id, item in ITEMS:
+    for item_id, item in benchmark:
         item = normal_words(item)
-        width = min(len(item), 10)
+        width = min(len(item), window)
         windows = [item[at : at + width] for at in range(len(item) - width + 1) if item]
         for at in range(len(own)):
             if own[at : at + width] in windows:
@@ -52,9 +55,13 @@ def items(spark):
     return small_table(spark, ITEMS, "item_id long, text string")
 
 
-@pytest.mark.parametrize("automaton_text_bytes", [10**6, 120])
-def test_one_automaton_or_several_equal_a_plain_search(spark, items, automaton_text_bytes):
-    found = collected(find_benchmark_text(documents(spark, DOCS), items, 10, automaton_text_bytes))
+@pytest.mark.parametrize("other_megabytes", [0, 20])
+def test_one_scan_equals_a_plain_search_whatever_the_benchmark(spark, items, other_megabytes):
+    filler = "array_join(transform(sequence(1, 125), n -> left(sha(concat(id, '/', n)), 7)), ' ')"
+    others = spark.range(1000 * other_megabytes).selectExpr("id + 100", filler)
+    scanned = find_benchmark_text(documents(spark, DOCS), items.union(others))
+    assert scanned.inputFiles() == [] and plan_text(scanned).count("ArrowEvalPython") == 1
+    found = collected(scanned)
     assert len(found) == len(DOCS)
     for row in found:
         hit, item_ids = searched(row["text"])
@@ -64,6 +71,21 @@ def test_one_automaton_or_several_equal_a_plain_search(spark, items, automaton_t
     assert {row["doc_id"] for row in found if row["n_hit"]} == {1, 4, 5}
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("ab", max_size=30).map(" ".join), min_size=1), st.integers(1, 7))
+def test_texts_of_two_words_are_hit_as_a_plain_search_says(texts, window):
+    text, *items = texts
+    item_ids = [f"item{no}" for no in range(len(items))]
+    found = Scanner.of(item_ids, [item.encode() for item in items], window).scan(text.encode())
+    hit, hitting = searched(text, zip(item_ids, items), window)
+    assert (found["n_hit"], found["item_ids"]) == (len(hit), hitting)
+
+
+def test_an_oversized_benchmark_is_not_fetched(spark, items):
+    with pytest.raises(ValueError, match="more than 120"):
+        find_benchmark_text(documents(spark, DOCS), items, max_benchmark_bytes=120)
+
+
 def test_only_contaminated_rows_are_dropped(spark, items):
     docs = documents(spark, DOCS)
     kept = drop_contaminated(docs, items)
