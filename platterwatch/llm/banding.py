@@ -1,24 +1,24 @@
 """Grouping texts whose word shingles are similar, by MinHash bands and exact verification."""
 
 import math
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, compress
+from itertools import accumulate, chain, compress, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from platterwatch.llm.batches import expand
 from platterwatch.llm.components import connected_components
 from platterwatch.llm.frames import recurring, settle
-from platterwatch.llm.windows import window_hashes
+from platterwatch.llm.windows import window_hashes, word_hashes
 
 # Keeps rounding from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
+_HASHES_AT_ONCE = 2**16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -44,19 +44,27 @@ class Similarity:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
 
     @cached_property
-    def _factors(self) -> np.ndarray:
+    def factors(self) -> np.ndarray:
         """Odd numbers, each of which permutes the 64-bit hashes."""
         return np.random.default_rng(0).integers(-(2**63), 2**63, math.prod(self.band_shape)) | 1
 
     def shingle_hashes(self, words: list[bytes]) -> np.ndarray:
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        return window_hashes(hashes, self.shingle_words)
+        return window_hashes(word_hashes(words), self.shingle_words)
 
     def band_keys(self, shingles: np.ndarray) -> np.ndarray:
         """A key for each band of the MinHash signature of one or more shingles."""
-        chunks = (shingles[at : at + 4096, None] for at in range(0, len(shingles), 4096))
-        signature = np.min([(chunk * self._factors).min(axis=0) for chunk in chunks], axis=0)
-        return (signature * self._factors).reshape(self.band_shape).sum(axis=1)
+        return self.band_keys_between(shingles, [0], [len(shingles)])[0]
+
+    def band_keys_between(self, shingles: np.ndarray, starts: list, ends: list) -> np.ndarray:
+        """A row of `band_keys` for each range of a text's shingles, from one pass over them all."""
+        padded, borders = np.append(shingles, 0), np.ravel([starts, ends], order="F")
+        step = math.ceil(_HASHES_AT_ONCE / len(padded))
+        minima = [
+            np.minimum.reduceat(self.factors[first : first + step, None] * padded, borders, axis=1)
+            for first in range(0, len(self.factors), step)
+        ]
+        signatures = np.concatenate(minima)[:, ::2].T
+        return (signatures * self.factors).reshape(-1, *self.band_shape).sum(axis=2)
 
     def verified_links(self, members: list[dict]) -> tuple[list[int], list[int]]:
         """A link from each member to the least id that a chain of similar members leads to.
@@ -64,11 +72,12 @@ class Similarity:
         Members that are already connected are not compared. Shingles that several members have get
         a bit each, so that an overlap is one bitwise operation.
         """
-        word_lists = (member["wording"].split() for member in members)
-        sets = [set(zip(*(words[n:] for n in range(self.shingle_words)))) for words in word_lists]
-        shared = (shingle for shingle, n in Counter(chain(*sets)).items() if n > 1)
-        bit = {shingle: place for place, shingle in enumerate(shared)}
-        masks = [_bit_set([bit[shingle] for shingle in own & bit.keys()]) for own in sets]
+        sets = [set(self.shingle_hashes(each["wording"].split()).tolist()) for each in members]
+        everything = np.fromiter(chain(*sets), np.int64)
+        _, shingle, holders = np.unique(everything, return_inverse=True, return_counts=True)
+        bits = np.where(holders > 1, np.cumsum(holders > 1), 0)[shingle]
+        borders = pairwise(accumulate(map(len, sets), initial=0))
+        masks = [_bit_set(bits[start:end]) >> 1 for start, end in borders]
 
         def similar(a: int, b: int) -> bool:
             overlap = (masks[a] & masks[b]).bit_count()
@@ -83,8 +92,8 @@ class Similarity:
         return [own[0] for own in ids for _ in own[1:]], [each for own in ids for each in own[1:]]
 
 
-def _bit_set(places: list[int]) -> int:
-    flags = np.bincount(np.array(places, np.intp))
+def _bit_set(places: np.ndarray) -> int:
+    flags = np.bincount(places)
     return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 

@@ -1,9 +1,10 @@
 """Removing paragraphs that repeat, word for word or nearly, while their first occurrence stays.
 
-A paragraph is a line that holds a shingle. A passage that was pasted into the middle of a line, or
-that spans lines, would hide among them. So `passages` carves it out, end to end, as one of its own.
+A paragraph is a line. A passage that was pasted into the middle of a line, or that spans lines,
+would hide among them. So `passages` carves it out, end to end, as one of its own.
 
-Equal paragraphs are reduced to one by their digest, then banded, verified and grouped by `banding`.
+Paragraphs travel as digests and MinHash bands. Equal ones are reduced to one, and only those whose
+bands collide have their words fetched, to be verified and grouped by `banding`.
 """
 
 import re
@@ -13,38 +14,88 @@ from itertools import accumulate, chain, pairwise
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from platterwatch.llm.banding import similar_groups
 from platterwatch.llm.batches import expand, per_row
-from platterwatch.llm.frames import document_key, packed, recurring, settle, unpacked, utf8
-from platterwatch.llm.passages import Passages, shared_passages
+from platterwatch.llm.frames import (
+    document_key,
+    packed,
+    recurring,
+    settle,
+    settle_alone,
+    unpacked,
+    utf8,
+)
+from platterwatch.llm.passages import Passages, corpus_order, with_excerpts, wordings_at
 from platterwatch.llm.windows import true_runs
 
+_PARAGRAPH = "start long, end long, digest binary, bands array<long>"
+
 
 @dataclass(frozen=True)
 class Paragraphs(Passages):
-    """Lines that hold a shingle are paragraphs, and so are shared passages of ``min_words``."""
+    """Lines of ``min_line_words`` are paragraphs, and so are shared passages of ``min_words``.
+
+    Shorter lines, such as 'Yes.' or a heading, recur in unrelated texts; set the minimum to 1 to
+    remove those too. A line that is shorter than a shingle is similar only to its exact copies.
+    """
+
+    min_line_words: int = 5
 
     def lines(self, body: bytes) -> tuple[tuple, ...]:
-        """The first word, end and wording of each line, and whether near copies repeat it too.
+        """The first word, end, digest and bands of each line.
 
         A text too short for a passage is added whole, so that its exact copies lose every line.
         """
         lines = [words for line in body.lower().split(b"\n") if (words := line.split())]
-        borders = list(accumulate(map(len, lines), initial=0))
-        rows = [(a, b, b" ".join(words), True) for (a, b), words in zip(pairwise(borders), lines)]
-        if len(lines) > 1 and borders[-1] < self.min_words:
-            rows.append((0, borders[-1], b" ".join(chain(*lines)), False))
-        rows = [row for row in rows if row[1] - row[0] >= self.similarity.shingle_words]
+        words, borders = list(chain(*lines)), accumulate(map(len, lines), initial=0)
+        ranges = [(a, b) for a, b in pairwise(borders) if b - a >= self.min_line_words]
+        bands, rim = {}, self.similarity.shingle_words - 1
+        if shingled := [(a, b - rim) for a, b in ranges if a < b - rim]:
+            (starts, ends), shingles = zip(*shingled), self.similarity.shingle_hashes(words)
+            bands = dict(zip(starts, self.similarity.band_keys_between(shingles, starts, ends)))
+        rows = [(a, b, _digest(words[a:b]), bands.get(a)) for a, b in ranges]
+        if 0 < len(words) < self.min_words and ranges != [(0, len(words))]:
+            rows.append((0, len(words), _digest([b"", *words]), None))
         return tuple(zip(*rows, strict=True)) or ((),) * 4
 
+    def passages(self, body: bytes, excerpts: list[dict]) -> tuple[tuple, ...]:
+        """The same for each carved passage, after the key of its text if that is an earlier one."""
+        rows, bands = [], {}
+        for key, start, words in self.carve_all(body, excerpts):
+            if (digest := _digest(words)) not in bands:
+                bands[digest] = self.similarity.band_keys(self.similarity.shingle_hashes(words))
+            rows.append((key, start, start + len(words), digest, bands[digest]))
+        return tuple(zip(*rows, strict=True)) or ((),) * 5
+
+
+def _digest(words: list[bytes]) -> bytes:
+    return xxh3_128_digest(b" ".join(words))
+
 
 def _candidates(texts: DataFrame, paragraphs: Paragraphs) -> DataFrame:
-    """``key``, word range, ``wording`` and ``is_banded`` of the lines and the carved passages."""
-    schema = "start long, end long, wording binary, is_banded boolean"
-    lines = expand(texts, paragraphs.lines, ["body"], schema)
-    passages = settle(shared_passages(texts, paragraphs), "passages")
-    return lines.unionByName(passages.withColumn("is_banded", F.lit(True)))
+    """``key``, word range, ``digest`` and ``bands`` of the lines and the carved passages."""
+    schema = f"earlier {texts.schema['key'].dataType.simpleString()}, {_PARAGRAPH}"
+    sharers = with_excerpts(texts, paragraphs)
+    passages = expand(sharers, paragraphs.passages, ["body", "excerpts"], schema)
+    passages = passages.withColumn("key", F.coalesce("earlier", "key")).drop("earlier")
+    return expand(texts, paragraphs.lines, ["body"], _PARAGRAPH).union(passages)
+
+
+def _similar_digests(texts: DataFrame, found: DataFrame, paragraphs: Paragraphs) -> DataFrame:
+    """``digest`` and ``component`` of the paragraphs that are similar to a different one."""
+
+    def colliding() -> DataFrame:
+        distinct = found.dropDuplicates(["digest"])
+        distinct = settle(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct")
+        collisions = recurring(distinct.select("id", F.explode("bands").alias("band")), "band")
+        return distinct.drop("bands").join(collisions.select("id").distinct(), "id")
+
+    suspects = settle_alone(texts.sparkSession, colliding, "colliding")
+    wordings = settle(wordings_at(texts, suspects).drop("key"), "wordings")
+    groups = similar_groups(wordings, paragraphs.similarity)
+    return suspects.join(groups, "id").select("digest", "component")
 
 
 def repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragraphs()) -> DataFrame:
@@ -53,18 +104,13 @@ def repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragraphs())
     A cluster is a connected component of similar paragraphs. ``first`` has the key and the range of
     its paragraph with the least id, null last, and then the least start.
     """
-    texts = docs.select(document_key().alias("key"), utf8().alias("body"))
-    digest = F.struct(F.unhex(F.md5("wording")).alias("md5"), "is_banded")
-    found = _candidates(texts, paragraphs).withColumn("digest", digest).drop("is_banded")
-    wordings = found.select("digest", "wording").distinct()
-    wordings = settle(wordings.withColumn("id", F.monotonically_increasing_id()), "wordings")
-
-    similar = similar_groups(wordings.where("digest.is_banded"), paragraphs.similarity)
-    groups = wordings.join(similar, "id", "left")
-    clusters = groups.select("digest", F.coalesce("component", "id").alias("cluster"))
-    members = settle(found.join(clusters, "digest").drop("digest", "wording").distinct(), "members")
-    place = F.struct(F.isnull("key.doc_id").alias("comes_last"), "key", "start", "end")
-    repeated = recurring(members, "cluster", F.min(place).alias("first"))
+    spark, texts = docs.sparkSession, docs.select(document_key().alias("key"), utf8().alias("body"))
+    found = settle_alone(spark, lambda: _candidates(texts, paragraphs), "paragraphs")
+    similar = settle_alone(spark, lambda: _similar_digests(texts, found, paragraphs), "similar")
+    cluster = F.coalesce(F.col("component").cast("string").cast("binary"), "digest")
+    members = found.join(similar, "digest", "left").withColumn("cluster", cluster)
+    members = settle(members.select("cluster", "key", "start", "end").distinct(), "members")
+    repeated = recurring(members, "cluster", F.min(corpus_order("start", "end")).alias("first"))
     first = F.col("first").dropFields("comes_last")
     return repeated.select("key", "start", "end", first.alias("first"))
 
@@ -89,13 +135,16 @@ def remove_repeated_paragraphs(docs: DataFrame, paragraphs: Paragraphs = Paragra
         F.col("first.start").alias("first_start"),
         (~overlaps_first).alias("removed"),
     )
-    by_document = repeated_paragraphs(docs, paragraphs).groupBy("key")
-    repeats = by_document.agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
+
+    def repeats() -> DataFrame:
+        by_document = repeated_paragraphs(docs, paragraphs).groupBy("key")
+        return by_document.agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
+
     removed = F.filter("repeats", lambda each: each["removed"])
     shorten = per_row(_without, "struct<text: string, words: long>")
     rows = (
         packed(docs, key=document_key())
-        .join(settle(repeats, "repeats"), "key", "left")
+        .join(settle_alone(docs.sparkSession, repeats, "repeats"), "key", "left")
         .withColumn("cut", shorten(F.when(F.size(removed) > 0, utf8("row.text")), removed))
     )
     return unpacked(

@@ -1,25 +1,35 @@
-"""Finding the passages that texts share, wherever they lie among the lines.
+"""Carving out the passages that texts may share, wherever they lie among the lines.
 
-*Markers*, short runs of words that are picked by their content alone, are the seeds. Where one
-recurs, the two texts are aligned word by word in both directions, over edits too, to the ends of
-what they share. A marker with many occurrences is first searched for the pairs worth aligning.
+Windows slide over each text and get MinHash bands, of which only the changes are kept. A narrow
+band of one hash, the *marker*, is sure to recur in any two similar passages. A wide band tells a
+whole passage from its popular parts. Each place is aligned, word by word and over edits too, with
+the first place of its band. That costs one alignment per place however frequent a passage is, and
+gives the passage its ends. Which of the carved passages are similar is for `banding` to say.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count, pairwise, takewhile
+from itertools import pairwise, takewhile
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.llm.banding import Similarity
 from platterwatch.llm.batches import expand
-from platterwatch.llm.frames import recurring, settle, with_places
-from platterwatch.llm.windows import window_hashes, window_minima
+from platterwatch.llm.frames import recurring, settle, settle_alone
+from platterwatch.llm.windows import changes, window_hashes, window_minima
+
+_WIDE_BAND_HASHES = 4
+
+# Earlier texts travel to those that repeat them in excerpts of so many words.
+_EXCERPT_WORDS = 64
+
+# The low bits of a permuted hash make room for its position.
+_POSITION = 2**32 - 1
 
 # Keeps rounding from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -28,6 +38,22 @@ _SLACK = 1e-9
 Run = tuple[int, int, int]
 # A passage's start and end in the one text, and then in the other.
 Match = tuple[int, int, int, int]
+# Whether a passage lies in the later text, and its start and end there.
+Side = tuple[bool, int, int]
+# The key of a passage's text, or None for the text in hand, its start there, and its words.
+Passage = tuple[dict | None, int, list[bytes]]
+
+
+class _Stretch(NamedTuple):
+    """Adjoining excerpts of the text with a ``key`` or, without one, the whole text in hand."""
+
+    key: dict | None
+    start: int
+    words: list[bytes]
+    seeds: list[tuple[int, int]]
+
+    def is_apart_from(self, key: dict | None, start: int) -> bool:
+        return key != self.key or (key is not None and start != self.start + len(self.words))
 
 
 @dataclass(frozen=True)
@@ -65,88 +91,51 @@ class Passages:
         shingle_words = self.similarity.shingle_words
         return min(2 * shingle_words, self.sure_run + shingle_words - 1)
 
-    def signatures(self, body: bytes) -> tuple[np.ndarray, ...]:
-        """The first word, end and signature of each marker: the least one of any sure run.
+    def signatures(self, body: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The band keys of a text's windows, each after the word at which its least hash starts."""
+        shingles = self.similarity.shingle_hashes(body.lower().split())
+        return tuple(map(np.concatenate, zip(self._markers(shingles), self._wide_bands(shingles))))
+
+    def _markers(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least run of `marker_words` in any sure run.
 
         Where a marker keeps overlapping itself, the text is periodic. Its first two places and its
         last then seed every alignment that those in between would.
         """
         width = self.marker_words - self.similarity.shingle_words + 1
-        hashes = window_hashes(self.similarity.shingle_hashes(body.lower().split()), width)
+        hashes = window_hashes(shingles, width)
         choices = self.sure_run - width + 1
         if len(hashes) < choices:
-            return (hashes[:0],) * 3
-        least = np.pad(window_minima(hashes, choices), choices - 1, "edge")
+            return hashes[:0], hashes[:0]
+        least = window_minima(hashes, choices)
+        least = least.take(np.arange(1 - choices, len(hashes)), mode="clip")
         places = np.flatnonzero(hashes == ~window_minima(~least, choices))
         goes_on = (np.diff(hashes[places]) == 0) & (np.diff(places) <= self.marker_words)
         places = np.delete(places, 2 + np.flatnonzero(goes_on[:-2] & goes_on[1:-1] & goes_on[2:]))
-        return places, places + self.marker_words, hashes[places]
+        return places, hashes[places]
+
+    def _wide_bands(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One band of the signature of every ``min_words``, wherever it differs from the last."""
+        factors = self.similarity.factors[:_WIDE_BAND_HASHES]
+        placed = shingles[:, None] * factors & ~_POSITION | np.arange(len(shingles))[:, None]
+        window = self.min_words - self.similarity.shingle_words + 1
+        places = window_minima(placed, window) & _POSITION
+        keys = shingles[places] @ factors
+        is_new = changes(keys)
+        return places[is_new, 0], keys[is_new]
 
     def surroundings(self, at: int) -> slice:
         """The words of all stretches of ``min_words`` that hold the marker at a word."""
         return slice(max(0, at + self.marker_words - self.min_words), at + self.min_words)
 
-    def contexts(self, body: bytes, places: list[dict]) -> tuple[list, ...]:
-        """The start, the signature and the surrounding words of some markers of a text."""
-        words, starts = body.lower().split(), [place["start"] for place in places]
-        contexts = [b" ".join(words[self.surroundings(start)]) for start in starts]
-        return starts, [place["signature"] for place in places], contexts
-
-    def partners(self, members: list[dict]) -> tuple[list, ...]:
-        """Pairs of places of one marker, given in order: a later one and one that it repeats.
-
-        Any partner holds one of a member's rarest shingles, so a mass of short boilerplate is
-        never compared. Once there is a partner, others count only if they share a longer passage.
-        """
-        holders, placed, firsts, pairs = defaultdict(list), defaultdict(list), {}, []
-        for no, member in enumerate(members):
-            words, at = self._located(member)
-            if (first := firsts.setdefault((member["context"], at), no)) != no:
-                pairs.append((no, first))
-                continue
-            shingles, counts = list(map(hash, self._shingles(words))), defaultdict(count)
-            anywhere = [holders[shingle + next(counts[shingle])] for shingle in shingles]
-            in_place = [placed[shingle + offset] for offset, shingle in enumerate(shingles, -at)]
-            pairs += [(no, each) for each in self._partners_of(members, no, anywhere, in_place)]
-            for numbers in anywhere + in_place:
-                numbers.append(no)
-        return tuple([members[pair[side]]["place"] for pair in pairs] for side in (0, 1))
-
-    def _located(self, member: dict) -> tuple[list[bytes], int]:
-        at = member["place"]["start"]
-        return member["context"].split(), at - self.surroundings(at).start
-
-    def _partners_of(self, members: list, no: int, anywhere: list, in_place: list) -> Iterator[int]:
-        """The lists name the earlier members with each shingle, at any offset and at its own."""
-        known, (a, i) = sorted(filter(None, anywhere), key=len), self._located(members[no])
-        to_try = known[: max(0, len(known) - self.min_overlap + 1)]
-        start, end, tried = math.inf, 0, set()
-        while to_try:
-            for other in to_try.pop(0):
-                if other in tried:
-                    continue
-                tried.add(other)
-                b, j = self._located(members[other])
-                here, there = members[no]["place"], members[other]["place"]
-                lag = here["start"] - there["start"] if here["key"] == there["key"] else math.inf
-                matches = self._matches(a, b, self._runs(a, b, i, j, lag))
-                found = [match for match in matches if match[0] <= i < match[1]]
-                if found and (found[0][0] < start or found[-1][1] > end):
-                    start, end = min(start, found[0][0]), max(end, found[-1][1])
-                    rims = (start - 1, end - self.similarity.shingle_words + 1)
-                    to_try = [in_place[at] for at in rims if 0 <= at < len(in_place)]
-                    yield other
-                    break
-
-    def carve(self, later: bytes, earlier: bytes | None, seeds: list[dict]) -> tuple[list, ...]:
-        """Both sides of each passage around the seeds: whether it is the later, range and wording.
+    def carve(self, a: list[bytes], b: list[bytes], seeds: list[tuple[int, int]]) -> set[Side]:
+        """The passages around pairs of equal places in the words of a later and an earlier text.
 
-        Without an ``earlier`` text, the text repeats itself.
+        If both are the same list, the text repeats itself. Where two texts have drifted too far
+        apart to be similar, the later side is carved all the same: it may resemble a third.
         """
-        a = later.lower().split()
-        b = a if earlier is None else earlier.lower().split()
         walked, covered, sides = {}, np.zeros(len(a), bool), set()
-        for i, j in sorted((seed["later"], seed["earlier"]) for seed in seeds):
+        for i, j in sorted(seeds):
             if i in walked.get(i - j, ()) or covered[self.surroundings(i)].all():
                 continue
             runs = self._runs(a, b, i, j, i - j if a is b else math.inf)
@@ -160,8 +149,29 @@ class Passages:
                 covered[match[0] : match[1]] = True
                 for piece in self._periods(match) if a is b else [match]:
                     sides |= {(True, *piece[:2]), (False, *piece[2:])}
-        rows = [(side, p, q, b" ".join((a if side else b)[p:q])) for side, p, q in sorted(sides)]
-        return tuple(zip(*rows, strict=True)) or ((),) * 4
+            start, end = runs[0][0], runs[-1][0] + runs[-1][2]
+            if a is not b and end - start >= self.min_words and not covered[start:end].all():
+                sides.add((True, start, end))
+        return sides
+
+    def carve_all(self, body: bytes, excerpts: list[dict]) -> Iterator[Passage]:
+        """The passages of a text and of the earlier texts of which it has ``excerpts``."""
+        own, stretches, seen = body.lower().split(), [], set()
+        for excerpt in excerpts:
+            key, start = excerpt["earlier"], excerpt["start"]
+            if not stretches or stretches[-1].is_apart_from(key, start):
+                stretches.append(_Stretch(key, start, [], []) if key else _Stretch(key, 0, own, []))
+            _, offset, words, seeds = stretches[-1]
+            if key:
+                words.extend(excerpt["wording"].split())
+            seeds.extend((at["here"], at["there"] - offset) for at in excerpt["seeds"])
+        for key, offset, words, seeds in stretches:
+            for is_later, start, end in sorted(self.carve(own, words, seeds)):
+                if not is_later:
+                    yield key, offset + start, words[start:end]
+                elif (start, end) not in seen:
+                    seen.add((start, end))
+                    yield None, start, own[start:end]
 
     def _runs(self, a: list[bytes], b: list[bytes], i: int, j: int, lag: float) -> list[Run]:
         """The runs of the alignment through word ``i`` of ``a`` and ``j`` of ``b``, in order.
@@ -259,53 +269,66 @@ def _shortest_edit(a: list[bytes], b: list[bytes], apart: int) -> tuple[int, int
     return None
 
 
-def shared_passages(texts: DataFrame, passages: Passages) -> DataFrame:
-    """``key``, word range and ``wording`` of each passage that repeats another, and of that other.
+def corpus_order(*within_text: str) -> Column:
+    """Sorts places by id, null last, and then by these columns."""
+    return F.struct(F.isnull("key.doc_id").alias("comes_last"), "key", *within_text)
 
-    ``texts`` has a ``key`` and a ``body``. One task holds all the surroundings of a marker.
+
+def wordings_at(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``key``, ``id`` and ``wording`` of the ranges of words from ``start`` to before ``end``."""
+
+    def read(body: bytes, wanted: list[dict]) -> tuple[list, list]:
+        words = body.lower().split()
+        wordings = [b" ".join(words[each["start"] : each["end"]]) for each in wanted]
+        return [each["id"] for each in wanted], wordings
+
+    listed = F.collect_set(F.struct("id", "start", "end"))
+    wanted = ranges.groupBy("key").agg(listed.alias("wanted"))
+    holders = texts.join(settle(wanted, "ranges"), "key").dropDuplicates(["key"])
+    return expand(holders, read, ["body", "wanted"], "id long, wording binary")
+
+
+def with_excerpts(texts: DataFrame, passages: Passages) -> DataFrame:
+    """The texts that repeat a band, each with the ``excerpts`` that `Passages.carve_all` needs.
+
+    ``texts`` has a ``key`` and a ``body``. Only keys and offsets meet by band, in aggregates and
+    joins, so no row or task holds the places of a frequent passage. Words are fetched afterwards,
+    and only around the first places of the bands that recur.
     """
-    schema = "start long, end long, signature long"
-    markers = settle(expand(texts, passages.signatures, ["body"], schema).drop("end"), "markers")
-    shared = settle(recurring(markers, "signature"), "shared")
-    sharers = settle(with_places(texts, shared), "sharers")
-    pairs = settle(_seeded_pairs(shared, sharers, passages), "pairs")
-
-    def bodies(side: str) -> DataFrame:
-        return sharers.select(F.col("key").alias(side), F.col("body").alias(f"{side}_body"))
-
-    both = (
-        pairs.join(bodies("later"), "later")
-        .join(bodies("earlier"), "earlier")
-        .withColumn("earlier_body", F.expr("IF(later = earlier, NULL, earlier_body)"))
-    )
-    schema = "is_later boolean, start long, end long, wording binary"
-    sides = expand(both, passages.carve, ["later_body", "earlier_body", "seeds"], schema)
-    return sides.selectExpr("IF(is_later, later, earlier) AS key", "start", "end", "wording")
-
-
-def _seeded_pairs(shared: DataFrame, sharers: DataFrame, passages: Passages) -> DataFrame:
-    """The keys ``later`` and ``earlier`` of texts to align, and the starts of their ``seeds``."""
-    place = F.struct(F.isnull("key.doc_id").alias("comes_last"), "key", "start")
-    twice = (
-        shared.where("occurrences = 2")
-        .groupBy("signature")
-        .agg(F.max(place).alias("later"), F.min(place).alias("earlier"))
-        .drop("signature")
-    )
-    often = sharers.withColumn("places", F.filter("places", lambda each: each["occurrences"] > 2))
-    often, schema = often.where("size(places) > 0"), "start long, signature long, context binary"
-    contexts = expand(often, passages.contexts, ["body", "places"], schema)
-    members = F.sort_array(F.collect_list(F.struct(place.alias("place"), "context")))
-    groups = contexts.groupBy("signature").agg(members.alias("members")).drop("signature")
-    kind = twice.schema["later"].dataType.simpleString()
-    chosen = expand(groups, passages.partners, ["members"], f"later {kind}, earlier {kind}")
-
-    seed = F.struct(F.col("later.start").alias("later"), F.col("earlier.start").alias("earlier"))
+
+    def excerpts() -> DataFrame:
+        seeds = settle_alone(texts.sparkSession, lambda: _seeds(texts, passages), "seeds")
+        words = ["start AS id", "start", f"start + {_EXCERPT_WORDS} AS end"]
+        wanted = seeds.where("earlier IS NOT NULL").selectExpr("earlier AS key", *words)
+        wordings = settle(wordings_at(texts, wanted), "words").toDF("earlier", "start", "wording")
+        excerpt = F.struct("earlier", "start", "wording", "seeds")
+        by_text = seeds.join(wordings, ["earlier", "start"], "left").groupBy("key")
+        return by_text.agg(F.sort_array(F.collect_list(excerpt)).alias("excerpts"))
+
+    return texts.join(settle_alone(texts.sparkSession, excerpts, "excerpts"), "key")
+
+
+def _seeds(texts: DataFrame, passages: Passages) -> DataFrame:
+    """Per ``key`` and excerpt that it needs: the ``earlier`` text, ``start`` and ``seeds`` there.
+
+    Where a text repeats itself, ``earlier`` is null.
+    """
+    bands = settle(expand(texts, passages.signatures, ["body"], "at long, band long"), "bands")
+    shared = settle(recurring(bands, "band").drop("occurrences"), "shared-bands")
+    margins = -passages.min_words, passages.min_words
+    reach = [f"greatest(there + {margin}, 0) div {_EXCERPT_WORDS}" for margin in margins]
+    seed = F.when(F.col("excerpt") == F.col("seeded"), F.struct("here", "there"))
     return (
-        twice.union(chosen)
-        .where("later != earlier")
-        .select("later.key", "earlier.key", seed)
-        .toDF("later", "earlier", "seed")
-        .groupBy("later", "earlier")
-        .agg(F.collect_list("seed").alias("seeds"))
+        recurring(shared, "band", F.min(corpus_order("at")).alias("first"))
+        .where("key != first.key OR at != first.at")
+        .groupBy(
+            "key",
+            F.expr("nullif(first.key, key) AS earlier"),
+            F.expr("at - first.at AS lag"),
+            F.expr(f"first.at div {_EXCERPT_WORDS} AS seeded"),
+        )
+        .agg(F.min("at").alias("here"), F.min("first.at").alias("there"))
+        .withColumn("excerpt", F.explode(F.sequence(*map(F.expr, reach))))
+        .groupBy("key", "earlier", (F.col("excerpt") * _EXCERPT_WORDS).alias("start"))
+        .agg(F.collect_list(seed).alias("seeds"))
     )
