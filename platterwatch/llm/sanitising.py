@@ -6,6 +6,7 @@ the ratio reaches a threshold, the term gives the entity away. It is then genera
 its generalisation does so too. The probabilities are shares of all documents of the corpus.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.llm.batches import per_row, prefer_small_batches
-from platterwatch.llm.frames import document_key, packed, settle, unpacked, whole_text
+from platterwatch.llm.frames import document_key, packed, settle, settle_alone, unpacked, whole_text
 from platterwatch.llm.identifiers import Span, digits_of, find_identifiers, mask
 from platterwatch.llm.windows import changes
 
@@ -28,6 +29,7 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>
 # Stands in the counts for any entity or any term, so that one table holds both margins.
 _ANY = ""
 _COUNTS = ["entity", "term", "documents"]
+_GROUPS = ["entity_group", "term_group"]
 
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -125,9 +127,16 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``entity``, ``term``, the ``documents`` with both, and the ``share`` PMI / IC given away.
 
     Lists the pairs with the evidence that the policy asks for. An entity that is in every document
-    carries no information, and its shares are 0.
+    carries no information, and its shares are 0. This is a report for auditing a policy, and as
+    large as those pairs are many; `sanitise` never lists them.
     """
-    return _shares(_meetings(docs, _exposed(docs, policy), policy), policy)
+    entities, terms, meetings = _meetings(docs, _exposed(docs, policy), policy, -math.inf)
+    return (
+        _shares(meetings, policy)
+        .join(entities.select("entity", "entity_group").distinct(), "entity_group")
+        .join(terms.select("term", "term_group").distinct(), "term_group")
+        .select("entity", "term", "documents", "share")
+    )
 
 
 def _is_exposed(policy: Policy) -> Column:
@@ -139,55 +148,107 @@ def _exposed(docs: DataFrame, policy: Policy) -> DataFrame:
     return settle(packed(docs.where(_is_exposed(policy)), key=document_key()), "exposed")
 
 
-def _meetings(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` of each exposed row with each ``term`` of that row, and the row's ``key``.
-
-    ``with_entity`` and ``with_term`` count their documents among the ``total``. What is too rare
-    to be evidence is left out before anything is paired.
-    """
+def _margins(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, int]:
+    """The ``documents`` of each entity and of each term that has enough, and the number of all."""
     prefer_small_batches(docs.sparkSession)
-    schema = "entity string, term string, documents long"
     counts = (
         docs.select(whole_text())
-        .mapInArrow(policy.count, schema)
+        .mapInArrow(policy.count, "entity string, term string, documents long")
         .groupBy("entity", "term")
         .agg(F.sum("documents").alias("documents"))
     )
     counts = settle(counts.where(F.col("documents") >= policy.min_documents), "term-counts")
     any_entity, any_term = F.col("entity") == _ANY, F.col("term") == _ANY
     total = counts.where(any_entity & any_term).agg(F.zeroifnull(F.max("documents"))).first()[0]
-    terms = counts.where(any_entity).select("term", F.col("documents").alias("with_term"))
-    entities = counts.where(any_term).select("entity", F.col("documents").alias("with_entity"))
+    return counts.where(any_term).drop("term"), counts.where(any_entity).drop("entity"), total
+
 
+def _grouped(holdings: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_group``, the same for all values with the same ``documents`` and holders."""
+    holdings = settle(holdings, "holdings")
+    holders = [F.bit_xor(F.xxhash64(F.lit(seed), "key")).alias(f"digest{seed}") for seed in (0, 1)]
+    group = F.struct("documents", *holders).alias(f"{name}_group")
+    groups = settle(holdings.groupBy(name, "documents").agg(group), "groups")
+    return holdings.join(groups.drop("documents"), name)
+
+
+def _meetings(
+    docs: DataFrame, exposed: DataFrame, policy: Policy, min_share: float
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each ``key``'s entities, its terms, and its pairs of their groups that may reach a share.
+
+    Entities or terms that occur in the same documents have the same shares, so one stands for all.
+    A list of thousands of names and addresses is then a single pair, however often it is copied.
+    """
+    entity_counts, term_counts, total = _margins(docs, policy)
     read = per_row(policy.contents, "struct<entities: array<string>, terms: array<string>>")
     contents = exposed.select("key", read(whole_text("row.text")).alias("has"))
     contents = settle(contents.select("key", "has.*"), "contents")
-    held = contents.select("key", F.explode("entities").alias("entity")).join(entities, "entity")
-    held = held.groupBy("key").agg(F.collect_set(F.struct("entity", "with_entity")).alias("held"))
-    return (
-        contents.join(settle(held, "held"), "key")
-        .select("key", "held", F.explode("terms").alias("term"))
-        .join(terms, "term")
-        .select("key", "term", "with_term", F.inline("held"), F.lit(total).alias("total"))
+    entities = (
+        contents.select("key", F.explode("entities").alias("entity"))
+        .join(entity_counts, "entity")
+        .groupBy("key", "entity", "documents")
+        .agg(F.count("*").alias("copies"))
     )
+    entities = _grouped(entities, "entity")
+
+    # A term conveys most if it is in all of the entity's documents. So it cannot reach the share
+    # unless df(term) <= df(entity) * (N / df(entity)) ** (1 - share), and pruning by that is exact.
+    with_entity = F.col("entity_group.documents")
+    limit = with_entity * F.pow(total / with_entity, 1 - min_share + _SLACK)
+    terms = (
+        contents.join(entities.groupBy("key").agg(F.max(limit).alias("limit")), "key")
+        .select("key", "limit", F.explode("terms").alias("term"))
+        .join(term_counts, "term")
+        .where("documents <= limit")
+    )
+    terms = _grouped(terms, "term")
+    meetings = _paired(
+        entities.select("key", "copies", "entity_group").distinct(),
+        settle(terms.select("key", "term_group").distinct(), "term-groups"),
+        F.col("term_group.documents") <= limit,
+        policy.min_documents,
+    )
+    return entities, terms, meetings.withColumn("total", F.lit(total))
 
 
-def _share(documents: str) -> Column:
-    """PMI / IC, if so many documents hold both the entity and the term."""
-    information = F.log(F.col("total") / F.col("with_entity"))
-    conveyed = information + F.log(F.col(documents) / F.col("with_term"))
-    return F.zeroifnull(F.try_divide(conveyed, information))
+def _paired(entities: DataFrame, terms: DataFrame, viable: Column, min_documents: int) -> DataFrame:
+    """The ``viable`` pairs of groups in each document, less some that lack the evidence.
+
+    A pair must occur in several documents. So an entity's document with the most terms is only
+    searched for the pairs that its other documents have, which keeps a directory from pairing
+    everyone in it with everyone else.
+    """
+    entities = entities.join(terms.groupBy("key").agg(F.count("*").alias("width")), "key")
+    widest = entities.where(F.col("copies") < min_documents).groupBy("entity_group")
+    widest = widest.agg(F.max(F.struct("width", "key", "copies")).alias("widest"))
+    entities = settle(entities.join(settle(widest, "widest"), "entity_group", "left"), "holders")
+    met = entities.where("NOT key <=> widest.key").join(terms, "key").where(viable)
+    sought = met.select("widest.key", "widest.copies", *_GROUPS).distinct()
+    return sought.join(terms, ["key", "term_group"]).unionByName(met.select(sought.columns))
 
 
 def _shares(meetings: DataFrame, policy: Policy) -> DataFrame:
+    """PMI / IC for each two groups that enough ``documents`` hold together."""
+    information = F.log(F.col("total") / F.col("entity_group.documents"))
+    conveyed = information + F.log(F.col("documents") / F.col("term_group.documents"))
     return (
-        meetings.groupBy("entity", "term", "with_entity", "with_term", "total")
-        .agg(F.count("*").alias("documents"))
+        meetings.groupBy(*_GROUPS, "total")
+        .agg(F.sum("copies").alias("documents"))
         .where(F.col("documents") >= policy.min_documents)
-        .select("entity", "term", "documents", _share("documents").alias("share"))
+        .withColumn("share", F.zeroifnull(F.try_divide(conveyed, information)))
     )
 
 
+def _unsafe_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``key`` with the ``terms`` that disclose one of its entities, if there are any."""
+    _, terms, meetings = _meetings(docs, exposed, policy, policy.threshold)
+    disclosing = _shares(meetings, policy).where(F.col("share") >= policy.threshold)
+    unsafe = meetings.join(settle(disclosing, "disclosing"), _GROUPS, "left_semi")
+    unsafe = terms.join(unsafe.select("key", "term_group").distinct(), ["key", "term_group"])
+    return unsafe.groupBy("key").agg(F.collect_set("term").alias("terms"))
+
+
 def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "spans") -> DataFrame:
     """The documents with entities masked in ``text``, and the terms that disclose them replaced.
 
@@ -201,16 +262,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_column: str = "sp
     threshold discloses. No rows give no rows; other columns pass through.
     """
     exposed = _exposed(docs, policy)
-    # A term conveys most if it is in all of the entity's documents. So it cannot disclose unless
-    # df(term) <= df(entity) * (N / df(entity)) ** (1 - threshold), and pruning by that is exact.
-    may_disclose = _share("with_entity") >= policy.threshold - _SLACK
-    meetings = settle(_meetings(docs, exposed, policy).where(may_disclose), "meetings")
-    disclosing = _shares(meetings, policy).where(F.col("share") >= policy.threshold)
-    unsafe = (
-        meetings.join(settle(disclosing, "disclosing"), ["entity", "term"], "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set("term").alias("terms"))
-    )
+    unsafe = settle_alone(docs.sparkSession, lambda: _unsafe_terms(docs, exposed, policy), "unsafe")
     rewrite = per_row(policy.rewrite, f"struct<text: string, spans: {_SPANS}>")
     rewritten = exposed.join(unsafe, "key", "left").select(
         "row", rewrite(whole_text("row.text"), "terms").alias("new")

@@ -1,13 +1,17 @@
 """Identifiers and the terms that disclose them. Every name, address and number here is made up."""
 
 import math
+import random
 import re
 from collections import Counter
+from itertools import product
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from platterwatch.llm import sanitising
 from platterwatch.llm.identifiers import find_identifiers, mask
 from platterwatch.llm.sanitising import Policy, disclosures, sanitise
 from tests.llm.corpus import collected, documents, odd_rows
@@ -40,6 +44,33 @@ def plain_identifiers(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
+def plain_term_spans(texts: list[str], threshold: float = 0.9) -> dict[str, list[tuple]]:
+    """The disclosing terms of each text, from the counts of every entity with every term."""
+
+    def read(text):
+        entities = set()
+        for kind, start, end in plain_identifiers(rest := text):
+            value = text[start:end].lower()
+            entities.add((kind, value if kind in ("email", "ip") else re.sub("[^0-9]", "", value)))
+            rest = rest[:start] + " " * (end - start) + rest[end:]
+        words = [(match[0].lower(), match.span()) for match in re.finditer(r"\w+", rest)]
+        return entities, {form for word, _ in words for form in (word, f"{word[:3]}*")}, words
+
+    contents, held = list(map(read, texts)), Counter()
+    for named, terms, _ in contents:
+        held.update([*named, *terms, *product(named, terms)])
+
+    def discloses(entity, term):
+        information = math.log(len(texts) / held[entity])
+        both = held[entity, term]
+        return both >= 2 and information + math.log(both / held[term]) >= threshold * information
+
+    return {
+        text: [("term", *span) for word, span in words if any(discloses(e, word) for e in named)]
+        for text, (named, _, words) in zip(texts, contents)
+    }
+
+
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_identifiers_equal_the_plain_patterns_and_none_survives_masking(text):
@@ -122,5 +153,33 @@ def test_an_entity_in_every_document_carries_no_information(spark):
     assert [row["text"] for row in collected(found)] == ["ask [EMAIL]"] * 3
 
 
+def test_term_spans_equal_the_counts_of_all_pairs(spark):
+    rng, texts = random.Random(4), []
+    for _ in range(300):
+        people = rng.sample(range(60), rng.choice([0, 0, 1, 1, 1, 2, 9]))
+        names = [f"{part}{no}" for no in people for part in "ab" if rng.random() < 0.8]
+        addresses = [f"p{no}@x.example" for no in people if rng.random() < 0.7]
+        texts.append(" ".join([*names, *addresses, f"w{rng.randrange(40)}", "dear"]))
+    rows = [*enumerate(texts), *enumerate(texts[:30])]
+    expected = plain_term_spans([text for _, text in rows], threshold=0.8)
+    assert 100 < sum(map(len, expected.values())) < sum(text.count("b") for text in texts) * 2
+    for row in collected(sanitise(documents(spark, rows), Policy(threshold=0.8))):
+        spans = [(span["kind"], span["start"], span["end"]) for span in row["spans"]]
+        assert [span for span in spans if span[0] == "term"] == expected[texts[row["doc_id"]]]
+
+
+def test_long_lists_of_people_are_not_paired_entry_by_entry(spark):
+    def entries(prefix, count):
+        return [f"{prefix}name{no} {prefix}{no}@x.example" for no in range(count)]
+
+    copied, listed_once = "\n".join(entries("a", 20_000)), entries("b", 1000)
+    texts = [copied, copied, "\n".join(listed_once), *listed_once]
+    with patch.object(sanitising, "_shares", wraps=sanitising._shares) as judged:
+        with patch("platterwatch.llm.frames.transient_scratch"):
+            found = collected(sanitise(documents(spark, enumerate(texts))))
+    assert judged.call_args.args[0].count() < 5000
+    assert not any("name" in row["text"] or "@" in row["text"] for row in found)
+
+
 def test_no_documents(spark):
     assert sanitise(documents(spark, [])).collect() == []
