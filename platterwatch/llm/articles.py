@@ -3,6 +3,7 @@
 Stripping the markup leaves a line for each block of text, with blank lines where the layout keeps
 blocks apart. Text lengths are summed over a sliding window of lines. An article begins where that
 sum surges and ends where it dives to nothing; menus, teasers and small print never get as high.
+What the markup calls a block only lowers its weight.
 """
 
 from collections.abc import Iterator
@@ -18,15 +19,8 @@ from platterwatch.llm.markup import Line, text_lines
 # Article or main elements with less of a page's text than this are taken for teasers.
 _CREDIBLE_SHARE = 0.2
 
-
-def _weights(lines: list[Line]) -> list[int]:
-    """The lengths of the lines; 0 for those outside what the page credibly calls its content."""
-    total = sum(len(line.text) for line in lines)
-    for standing in (2, 1, 0):
-        weights = [len(line.text) * (line.standing >= standing) for line in lines]
-        if sum(weights) >= _CREDIBLE_SHARE * total:
-            break
-    return weights
+# What a character counts for where the markup speaks against it.
+_DISCOUNT = 0.05
 
 
 @dataclass(frozen=True)
@@ -43,13 +37,32 @@ class LineBlocks:
     def article(self, page: str) -> str:
         """The text between the surges and dives of a page."""
         lines = text_lines(page, wide_gap=self.window)
-        weights = _weights(lines)
+        weights = self.weights(lines)
         stretches = list(self._stretches(weights))
         enough = self.min_share * max((sum(weights[each]) for each in stretches), default=0)
         kept = (line for each in stretches if sum(weights[each]) >= enough for line in lines[each])
         return "\n".join(line.text for line in kept if line.text)
 
-    def _stretches(self, weights: list[int]) -> Iterator[slice]:
+    def weights(self, lines: list[Line]) -> list[float]:
+        """The lines' lengths, discounted in furniture and outside what is credibly called content.
+
+        Where the other text is marked as content or can surge, discounted lines stay far below it
+        however long they are. Elsewhere they count only if one of them could surge.
+        """
+        plain = [line.length * (not line.is_furniture) for line in lines]
+        for standing in (2, 1, 0):
+            favoured = [size * (line.standing >= standing) for size, line in zip(plain, lines)]
+            if sum(favoured) > _CREDIBLE_SHARE * sum(plain):
+                break
+        content = sum(favoured)
+        rest = sum(line.length for line in lines) - content
+        if standing or content >= self.surge:
+            discount = _DISCOUNT * content / max(content, rest)
+        else:
+            discount = _DISCOUNT * any(line.length >= self.surge for line in lines)
+        return [size or discount * line.length for size, line in zip(favoured, lines)]
+
+    def _stretches(self, weights: list[float]) -> Iterator[slice]:
         """From the first to the last surge between two dives, with the lines that adjoin these.
 
         The adjoining lines are headings and short closing paragraphs, which cannot surge.
@@ -72,11 +85,10 @@ def extract_articles(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Dat
     """The pages with ``text``: the article in their ``html``, a line for each block.
 
     Character references are decoded, and white space within a block becomes one space. Scripts,
-    styles and whatever the markup names as a menu, advert, form or comment go with the markup.
-    Nothing is shuffled.
+    styles and adverts or comments set into the article go with the markup. Nothing is shuffled.
 
-    A page that is null, empty or all furniture gives ''. Pages of any length are read whole, and
-    broken markup as far as it goes. Stretches of equal weight all stay. Repeated rows get the same
-    text, no rows give no rows, and other columns pass through.
+    A page that is null, empty or has only small furniture gives ''. Pages of any length are read
+    whole, and broken markup as far as it goes. Stretches of equal weight all stay. Repeated rows
+    get the same text, no rows give no rows, and other columns pass through.
     """
     return pages.withColumn("text", per_row(blocks.article, "string")(whole_text("html")))

@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
@@ -16,21 +17,26 @@ _TOKEN = re.compile(
       | (?P<text>.[^<]*+)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"\shidden(?![\w-])|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # Eight digits already exceed every code point, and thousands could not be converted.
 _CODE_POINT = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by their part in a page's layout.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_CONTAINERS = set("article aside div footer form header main nav section td".split())
-_BLOCKS = _CONTAINERS | set(
-    """address blockquote body br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4
-    h5 h6 hr li ol p pre summary table th tr ul""".split()
-)
-_FURNITURE = set(
-    "aside button dialog footer form header iframe menu nav select svg template".split()
+_CONTAINERS = set("article aside div footer form header main menu nav section td".split())
+_PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
+_BLOCKS = _CONTAINERS | _PROSE
+_BLOCKS |= set(
+    """address blockquote body br caption dd details dl dt fieldset figcaption figure hr li ol pre
+    summary table th tr ul""".split()
 )
+_CONTROLS = set("button dialog iframe select svg template".split())
+_FURNITURE = set("aside footer menu nav".split())
+# Mostly furniture, but some sites wrap whole pages in them.
+_LIKELY_FURNITURE = {"form", "header"}
+# Only on these does a name describe the layout. On a heading or a span it describes the text.
+_NAMED_BY_PURPOSE = _CONTAINERS - {"main"} | set("dl li ol p table ul".split())
 
 # Words that mark furniture in a class, id or role, and words that only say a wrapper has some.
 _FURNITURE_WORDS = set(
@@ -44,12 +50,32 @@ _WRAPPER_WORDS = {"has", "no", "with", "without"}
 # A block with more of its characters in links is a menu entry.
 _MAX_LINK_SHARE = 0.7
 
+# What holds most of a page's unlinked text wraps its content, whatever it is called, if it has the
+# title too or leaves fewer characters than this outside all furniture.
+_SHORTEST_ARTICLE = 160
+
 
 class Line(NamedTuple):
-    """A block of text, or a blank. ``standing`` is 2 in an article element, and 1 in main."""
+    """A block of text, or a blank. A menu entry's characters do not count in its ``length``.
+
+    ``standing`` is 2 in an article element, and 1 in main.
+    """
 
     text: str = ""
+    length: int = 0
     standing: int = 0
+    is_furniture: bool = False
+
+
+@dataclass
+class _Hint:
+    """An element that its tag or name marks as furniture, and how much text it holds."""
+
+    outer: "_Hint | None"
+    is_sure: bool
+    has_title: bool
+    length: int = 0
+    holds_true: bool = True
 
 
 class _Element(NamedTuple):
@@ -64,34 +90,53 @@ class _Element(NamedTuple):
     region: int = 0
     is_named: bool = False
     standing: int = 0
-    is_furniture: bool = False
+    hint: _Hint | None = None
+    is_hidden: bool = False
     in_link: bool = False
 
-    def child(self, tag: str, attributes: str) -> "_Element":
-        names = _naming_words(attributes) if attributes else frozenset()
-        marks = {tag} & _FURNITURE | names & _FURNITURE_WORDS
-        if self.standing:
-            marks.discard("header")
-        is_furniture = self.is_furniture or marks or _HIDDEN.search(attributes)
+    def child(self, tag: str, attributes: str, hints: list[_Hint]) -> "_Element":
+        """The element that a tag opens here. If it looks like furniture, it joins the ``hints``."""
+        names, is_hidden = _read_attributes(attributes) if attributes else (frozenset(), False)
+        marks, hint = {tag} & (_FURNITURE | _LIKELY_FURNITURE), self.hint
+        if tag in _NAMED_BY_PURPOSE:
+            marks |= names & _FURNITURE_WORDS
+        if marks - {"header"} if self.standing else marks:
+            hint = _Hint(hint, tag in _FURNITURE, tag == "article" and self.standing < 2)
+            hints.append(hint)
+        elif hint and tag in ("h1", "main"):
+            hint.has_title = True
         divides = tag in _CONTAINERS and (self.standing < 2 or tag == "article")
+        is_prose = self.tag in (_PROSE if self.standing else ("h1", "h2"))
         return _Element(
             tag,
             self.depth + divides,
             hash((self.region, tag, names)) if divides else self.region,
             bool(names) if divides else self.is_named,
             max(self.standing, {"main": 1, "article": 2}.get(tag, 0)),
-            bool(is_furniture) and tag not in ("html", "body", "main"),
-            self.in_link or (tag == "a" and self.tag not in ("h1", "h2")),
+            hint,
+            (self.is_hidden or is_hidden or tag in _CONTROLS) and tag not in ("html", "body"),
+            self.in_link or (tag == "a" and not is_prose),
         )
 
 
-def _naming_words(attributes: str) -> frozenset[str]:
-    names = " ".join(_NAMES.findall(attributes)).split()
+class _Block(NamedTuple):
+    """A block's line and element, and the least depth that the page reached since the last one."""
+
+    line: Line
+    element: _Element
+    shared_depth: int
+
+
+def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
+    """The words of an element's class, id and role, and whether it is hidden."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     worded = ({word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} for name in names)
-    return frozenset().union(*(words for words in worded if not words & _WRAPPER_WORDS))
+    words = frozenset().union(*(words for words in worded if not words & _WRAPPER_WORDS))
+    return words, "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
 
 
-def _fragments(page: str) -> Iterator[tuple[str | None, _Element]]:
+def _fragments(page: str, hints: list[_Hint]) -> Iterator[tuple[str | None, _Element]]:
     """A page's visible texts and, as None, the borders of its blocks, each with its element."""
     stack, n_open = [_Element()], Counter()
 
@@ -101,7 +146,7 @@ def _fragments(page: str) -> Iterator[tuple[str | None, _Element]]:
             n_open[stack.pop().tag] -= 1
 
     for _, closes, tag, attributes, text in _TOKEN.findall(page):
-        if text and not stack[-1].is_furniture:
+        if text and not stack[-1].is_hidden:
             yield html.unescape(_CODE_POINT.sub(r"&#\1", text)), stack[-1]
         if (tag := tag.lower()) in _BLOCKS and tag != "br":
             close("p")
@@ -110,34 +155,76 @@ def _fragments(page: str) -> Iterator[tuple[str | None, _Element]]:
         if tag in _BLOCKS:
             yield None, stack[-1]
         if tag and not closes and tag not in _VOID and not attributes.endswith("/"):
-            stack.append(stack[-1].child(tag, attributes))
+            stack.append(stack[-1].child(tag, attributes, hints))
             n_open[tag] += 1
 
 
-def text_lines(page: str, wide_gap: int) -> list[Line]:
-    """A line for each block of a page, with references decoded and white space collapsed.
-
-    Scripts, styles and whatever the markup names as a menu, advert, form or comment leave nothing.
-    Other menu entries leave a blank line, as does each container between two blocks. Containers of
-    different kinds are ``wide_gap`` blank lines apart, and those of one name not at all.
-    """
-    lines, previous, shared_depth = [], _Element(), 0
-    for is_border, run in groupby(_fragments(page), lambda each: each[0] is None):
+def _blocks(page: str) -> list[_Block]:
+    """The page's blocks. Afterwards each of their hints knows whether it holds true."""
+    blocks, hints, shared_depth = [], [], 0
+    for is_border, run in groupby(_fragments(page, hints), lambda each: each[0] is None):
         parts, elements = zip(*run, strict=True)
         shared_depth = min(shared_depth, *(element.depth for element in elements))
         if is_border or not (words := "".join(parts).split()):
             continue
         element, text = elements[0], " ".join(words)
-        left, entered = previous.depth - shared_depth, element.depth - shared_depth
-        if element.region != previous.region:
-            lines += [Line()] * (wide_gap if left and entered else min(left + entered, wide_gap))
-        elif not element.is_named:
-            lines += [Line()] * min(left + entered, wide_gap - 1)
-        previous, shared_depth = element, element.depth
-
         linked = "".join(part for part, each in zip(parts, elements, strict=True) if each.in_link)
-        if sum(map(len, linked.split())) <= _MAX_LINK_SHARE * sum(map(len, words)):
-            lines.append(Line(text, element.standing))
-        elif not element.standing:
-            lines.append(Line())
-    return lines
+        is_entry = sum(map(len, linked.split())) > _MAX_LINK_SHARE * sum(map(len, words))
+        line = Line(text, 0 if is_entry else len(text), element.standing)
+        blocks.append(_Block(line, element, shared_depth))
+        shared_depth = element.depth
+        if element.hint:
+            element.hint.length += line.length
+    _judge(hints, blocks)
+    return blocks
+
+
+def _judge(hints: list[_Hint], blocks: list[_Block]) -> None:
+    """Overrule the hints on elements that wrap the page's content."""
+    page_length = sum(line.length for line, *_ in blocks)
+    has_content = any(line.standing and not element.hint for line, element, _ in blocks)
+    unmarked = page_length - sum(hint.length for hint in hints)
+    for hint in reversed(hints):
+        if hint.outer:
+            hint.outer.length += hint.length
+            hint.outer.has_title |= hint.has_title
+    for hint in hints:
+        is_the_only_text = unmarked < _SHORTEST_ARTICLE <= hint.length and not has_content
+        is_wrapper = 2 * hint.length > page_length and (hint.has_title or is_the_only_text)
+        in_furniture = hint.outer is not None and hint.outer.holds_true
+        hint.holds_true = hint.is_sure or in_furniture or not is_wrapper
+
+
+def _blanks(previous: _Element, element: _Element, shared_depth: int, wide_gap: int) -> int:
+    left, entered = previous.depth - shared_depth, element.depth - shared_depth
+    if element.region != previous.region:
+        return wide_gap if left and entered else min(left + entered, wide_gap)
+    return 0 if element.is_named else min(left + entered, wide_gap - 1)
+
+
+def text_lines(page: str, wide_gap: int) -> list[Line]:
+    """A line for each block of a page, with references decoded and white space collapsed.
+
+    Scripts, styles, controls and hidden elements leave nothing. Each container between two blocks
+    leaves a blank line: those of different kinds are ``wide_gap`` apart, and those of one name not
+    at all. Furniture stands that far from everything else, and so do the menus of a main or article
+    element. Only where furniture interrupts a run of text is it left out, and such a menu is text.
+    """
+    gap, lines, aside = [Line()] * wide_gap, [], []
+    previous, shared_depth = _Element(), 0
+    for line, element, depth in _blocks(page):
+        shared_depth = min(shared_depth, depth)
+        if element.hint and element.hint.holds_true:
+            aside.append(line._replace(is_furniture=True))
+        elif line.standing and not line.length:
+            aside.append(line)
+        else:
+            blanks = _blanks(previous, element, shared_depth, wide_gap) if lines else wide_gap
+            lines += gap[:blanks]
+            if blanks < wide_gap:
+                lines += [each._replace(length=1) for each in aside if not each.is_furniture]
+            elif aside:
+                lines += aside + gap
+            lines.append(line)
+            previous, shared_depth, aside = element, element.depth, []
+    return lines + gap + aside

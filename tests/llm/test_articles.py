@@ -1,7 +1,10 @@
 """Extracting articles from pages that are made up for the tests."""
 
 import html
+import re
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +42,67 @@ def test_side_text_that_surges_too_is_told_from_the_article(layout):
     assert article(page) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form id=page>{menu}<div>{body}</div><footer>Legal</footer></form>",
+        "{menu}<article class='post tag-social-media'>{body}</article><aside>{side}</aside>",
+        "<div class=content-sidebar-wrap><div>{body}</div><div class=sidebar>{side}</div></div>",
+        "<div class=content-sidebar-wrap><article>{body}</article></div><div>{side}</div>",
+    ],
+)
+def test_a_wrapper_that_sounds_like_furniture_keeps_its_article(wrapper):
+    assert article(wrapper.format(body=BODY, menu=MENU, side=prose(40, 5))) == "\n".join(BLOCKS)
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "block",
+    [
+        "<h2 id=related-work>Short.</h2>",
+        "<pre><span class=comment>Short.</span></pre>",
+        "<p title='the hidden cost of class=ad'>Short.</p>",
+        "<h3><a href=/x>Short.</a></h3>",
+        "<p><a href=/x>Short.</a></p>",
+        "<ul><li><a href=/x>Short.</a></ul>",
+    ],
+)
+def test_parts_of_the_article_that_sound_like_furniture_stay(container, block):
+    page = f"{MENU}<{container}>{BODY.replace('<p>Short.</p>', block)}</{container}>"
+    assert article(page) == "\n".join(BLOCKS)
+
+
+def test_comments_go_however_far_they_outweigh_the_article():
+    page = f"<div>{BODY}</div><div id=comments>{f'<p>{prose(100, 6)}' * 200}</div>"
+    assert article(page) == "\n".join(BLOCKS)
+
+
+def plain_line_blocks(boxes: list[list[str]]) -> str:
+    """The method with nothing else, for blocks of text in boxes that lie three lines apart."""
+    peaks = [max(sum(map(len, box[at : at + 3])) for at in range(len(box))) for box in boxes]
+    surging = [box for box, peak in zip(boxes, peaks) if peak >= min(160, max(peaks))]
+    heaviest = max(len("".join(box)) for box in surging)
+    return "\n".join(line for box in surging if 2 * len("".join(box)) >= heaviest for line in box)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(1, 200).map("x".__mul__), min_size=1), min_size=1))
+def test_a_page_without_hints_is_read_as_by_the_plain_method(boxes):
+    page = "".join(f"<div id={'k' * n}q><p>{'<p>'.join(box)}</div>" for n, box in enumerate(boxes))
+    assert article(page) == plain_line_blocks(boxes)
+
+
+def test_the_surges_and_dives_are_what_frees_the_supplied_pages_of_their_furniture(sample_dir):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist()
+    articles = list(map(article, pages))
+    with patch.object(LineBlocks, "_stretches", lambda _, weights: [slice(0, len(weights))]):
+        assert all(len(article(page)) > len(text) for page, text in zip(pages, articles))
+
+    unmarked = [re.sub(r"<(/?)(nav|article|footer)>", r"<\1div id=x\2>", page) for page in pages]
+    unmarked = [page.replace('class="ad"', "") for page in unmarked]
+    assert sum(article(page) == text for page, text in zip(unmarked, articles)) > 0.95 * len(pages)
+
+
 def test_parts_of_like_weight_all_stay():
     page = f"<div><div>{BODY}</div></div>{MENU}<div><div>{BODY}</div></div>"
     assert article(page) == "\n".join(BLOCKS * 2)
