@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 16_384
 
 _REFINEMENT = 4
+_BOUNDS_AT_ONCE = 2**20
 _RELATIVE_ROUNDING = 1e-9
 
 
@@ -28,51 +29,80 @@ def quantised(vector: str, steps: int) -> Column:
     return F.when(is_finite, F.transform(doubles, lambda x: F.floor(steps * x)))
 
 
+def _profile(vectors: np.ndarray, segments: int) -> np.ndarray:
+    size = max(1, math.ceil(vectors.shape[1] / segments))
+    padded = np.pad(vectors.astype(float), ((0, 0), (0, segments * size - vectors.shape[1])))
+    cut = padded.reshape(len(vectors), segments, size)
+    return math.sqrt(size) * np.hstack([cut.mean(axis=2), cut.std(axis=2)])
+
+
 def profiles(vectors: np.ndarray) -> list[np.ndarray]:
-    """The rows' profiles from coarse to fine: 4 segments, then 16 and so on while each keeps 4."""
+    """The rows' profiles from coarse to fine: 4 segments, then 16 and so on while each keeps 4.
+
+    Vectors without any structure have nearly the same deviations, and pass all of those. So the
+    finest profile gives most components a segment of their own, and the last eighth shares one.
+    """
     levels, segments = [], _REFINEMENT
     while not levels or segments * _REFINEMENT <= vectors.shape[1]:
-        size = max(1, math.ceil(vectors.shape[1] / segments))
-        padded = np.pad(vectors.astype(float), ((0, 0), (0, segments * size - vectors.shape[1])))
-        cut = padded.reshape(len(vectors), segments, size)
-        levels.append(math.sqrt(size) * np.hstack([cut.mean(axis=2), cut.std(axis=2)]))
+        levels.append(_profile(vectors, segments))
         segments *= _REFINEMENT
-    return levels
+    single = vectors.shape[1] * 7 // 8
+    return [*levels, np.hstack([vectors[:, :single], _profile(vectors[:, single:], 1)])]
 
 
 class ProfiledBlock:
-    """A block of integer vectors with their profiles."""
+    """A block of integer vectors with their profiles. It counts the pairs ``scored`` exactly."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors, self.profiles = ids, vectors, profiles(vectors)
         self.longest = np.linalg.norm(self.profiles[0], axis=1).max(initial=0)
-
-    def best(self, query_id: int, query: np.ndarray, own: list[np.ndarray], k: int) -> tuple:
-        """The ids and scores of the best ``k`` other ids for a query with the profiles ``own``.
-
-        Candidates come in growing batches, highest bound first, so that the bar rises early.
+        self.scored = 0
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Three rows, of query ids, ids and scores, with each query's best ``k`` other ids."""
+        found, at_once = [np.empty((3, 0), np.int64)], math.ceil(_BOUNDS_AT_ONCE / len(self.ids))
+        for first in range(0, len(queries), at_once):
+            own_ids, own = query_ids[first : first + at_once], queries[first : first + at_once]
+            for query_id, query, rows in zip(own_ids, own, self._survivors(own_ids, own, k)):
+                ids, scores = self.ids[rows], self.vectors[rows] @ query
+                top = np.lexsort((ids, -scores))[:k]
+                found.append([np.full_like(top, query_id), ids[top], scores[top]])
+                self.scored += len(rows)
+        return np.hstack(found)
+
+    def _survivors(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query, the rows whose bounds reach its bar on every level.
+
+        A level bounds all queries at once, against the rows that any of them still needs.
         """
-        ceiling = np.linalg.norm(own[0]) * self.longest
-        if ceiling * (1 + _RELATIVE_ROUNDING) >= 2**63:
-            raise OverflowError(f"the scores of query {query_id} may not fit into 64 bits")
-        bounds = self.profiles[0] @ own[0]
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self.ids[waiting] != query_id]
-        ids = scores = np.empty(0, np.int64)
-        bar, batch_size = -math.inf, 16 * k
-        while len(waiting) and bounds[waiting[0]] >= bar:
-            rows, waiting = waiting[:batch_size], waiting[batch_size:]
-            rows = rows[bounds[rows] >= bar]
-            for level, profile in zip(self.profiles[1:], own[1:], strict=True):
-                rows = rows[level[rows] @ profile >= bar]
-            exact = self.vectors[rows] @ query
-            ids = np.append(ids, self.ids[rows[exact >= bar]])
-            scores = np.append(scores, exact[exact >= bar])
-            top = np.lexsort((ids, -scores))[:k]
-            ids, scores, batch_size = ids[top], scores[top], batch_size * _REFINEMENT
-            if len(top) == k:
-                bar = scores[-1] - _RELATIVE_ROUNDING * ceiling
-        return ids, scores
+        levels = profiles(queries)
+        ceilings = np.linalg.norm(levels[0], axis=1) * self.longest
+        if ceilings.max() * (1 + _RELATIVE_ROUNDING) >= 2**63:
+            culprit = query_ids[ceilings.argmax()]
+            raise OverflowError(f"the scores of query {culprit} may not fit into 64 bits")
+        rows, bars = np.arange(len(self.ids)), np.full(len(queries), -math.inf)
+        alive = query_ids[:, None] != self.ids
+        for own, level in zip(levels, self.profiles, strict=True):
+            bounds = np.where(alive, own @ level[rows].T, -math.inf)
+            bars = np.maximum(bars, self._bars(queries, rows, bounds, k))
+            alive &= bounds >= (bars - _RELATIVE_ROUNDING * ceilings)[:, None]
+            if not (needed := alive.any(axis=0)).all():
+                rows, alive = rows[needed], alive[:, needed]
+        return [rows[each] for each in alive]
+
+    def _bars(
+        self, queries: np.ndarray, rows: np.ndarray, bounds: np.ndarray, k: int
+    ) -> np.ndarray:
+        """A score that ``k`` rows reach for each query, from a few rows with high bounds."""
+        lots = _REFINEMENT * k
+        if not (size := len(rows) // lots):
+            return np.full(len(queries), -math.inf)
+        picks = bounds[:, : lots * size].reshape(-1, lots, size).argmax(axis=2)
+        picks += size * np.arange(lots)
+        scores = np.einsum("qpd,qd->qp", self.vectors[rows[picks]], queries)
+        self.scored += scores.size
+        is_candidate = np.take_along_axis(bounds, picks, axis=1) > -math.inf
+        return np.sort(np.where(is_candidate, scores, -math.inf))[:, -k]
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -84,16 +114,14 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    found = np.empty((3, 0), np.int64)
     if queries.num_rows and candidates.num_rows:
         sides = queries["vector"], candidates["vector"]
         width = max(pc.max(pc.list_value_length(side)).as_py() for side in sides)
         asked, stored = (_matrix(side, width) for side in sides)
         block = ProfiledBlock(candidates["vec_id"].to_numpy(), stored)
-        for query_id, query, *own in zip(queries["vec_id"].to_numpy(), asked, *profiles(asked)):
-            ids, scores = block.best(query_id, query, own, k)
-            found.append([np.full_like(ids, query_id), ids, scores])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+        found = block.best(queries["vec_id"].to_numpy(), asked, k)
+    return pa.table(list(found), ["query_id", "vec_id", "score"])
 
 
 def top_inner_products(

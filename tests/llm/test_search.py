@@ -1,8 +1,10 @@
 """Top inner products, against scoring every pair."""
 
 import math
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,19 +25,19 @@ def test_profiles_bound_inner_products_from_above(width, seed):
 
 
 def test_few_candidates_of_smooth_data_are_scored_exactly():
-    class Counting(np.ndarray):
-        scored = 0
-
-        def __matmul__(self, query):
-            Counting.scored += len(self)
-            return np.asarray(self) @ query
-
     vectors = np.random.default_rng(0).integers(-9, 10, (5000, 64)).cumsum(axis=1)
     block = ProfiledBlock(np.arange(5000), vectors)
-    block.vectors = vectors.view(Counting)
-    _, scores = block.best(0, vectors[0], [level[0] for level in block.profiles], k=5)
+    *_, scores = block.best(block.ids[:1], vectors[:1], k=5)
     assert scores.tolist() == sorted(vectors[1:] @ vectors[0], reverse=True)[:5]
-    assert Counting.scored < 250
+    assert block.scored < 250
+
+
+def test_most_pairs_of_the_supplied_embeddings_are_never_scored(sample_dir):
+    table = pq.read_table(Path(sample_dir).with_name("sf0.1") / "embeddings.parquet")
+    vectors = np.floor(256 * np.array(table["embedding"].to_pylist())).astype(np.int64)
+    block = ProfiledBlock(table["vec_id"].to_numpy(), vectors)
+    block.best(block.ids[::50], vectors[::50], k=5)
+    assert block.scored < 0.25 * len(vectors) * len(vectors[::50])
 
 
 @pytest.mark.parametrize(("k", "block_rows"), [(5, 10_000), (2, 25), (1000, 150)])
@@ -58,7 +60,7 @@ def test_ranks_equal_a_full_comparison(spark, k, block_rows):
 def test_scores_never_wrap_around():
     block = ProfiledBlock(np.arange(2), np.full((2, 4), 2**31))
     with pytest.raises(OverflowError):
-        block.best(0, block.vectors[0], [level[0] for level in block.profiles], k=1)
+        block.best(block.ids, block.vectors, k=1)
 
 
 def test_only_finite_vectors_are_quantised(spark):
