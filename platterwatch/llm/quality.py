@@ -66,6 +66,13 @@ def statistics(body: bytes) -> list[float]:
     ]
 
 
+def _least_hashes(rows: DataFrame, columns: list[str], count: int) -> DataFrame:
+    """So many rows of a stored table. A generous cut first keeps the rest from the merging task."""
+    digest = F.xxhash64(*columns)
+    share = (2 * count + 100) / max(rows.agg(F.approx_count_distinct(digest)).first()[0], 1)
+    return rows.where(digest <= (share - 0.5) * 2.0**64).orderBy(digest).limit(count)
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -78,7 +85,8 @@ def train_quality_model(
     documents. A hash of the id picks it, so that it does not depend on the partitioning.
 
     Labels that are null, lack an id or a document, or contradict each other are ignored, and
-    repeated ones count once. Without any, every score is one half.
+    repeated ones count once. Without any, as for empty tables, every score is one half. Other
+    columns are ignored.
     """
     agreed = (
         labels.where(F.col("quality").isin(0, 1))
@@ -87,12 +95,13 @@ def train_quality_model(
         .where(F.col("label").isin(0, 1))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    sample = settle(agreed.orderBy(F.xxhash64("doc_id")).limit(max_training_rows), "sample")
+    sample = _least_hashes(settle(agreed, "labels"), ["doc_id"], max_training_rows)
+    sample = settle(sample, "sample")
     labelled = look_up(docs.select("doc_id", "text"), sample, ["doc_id"], "inner")
     inputs = per_row(statistics, "array<double>")(utf8()).alias("inputs")
     examples = settle(labelled.select("doc_id", "label", inputs), "examples")
     # The limit is needed again where ids repeat.
-    table = examples.orderBy(F.xxhash64("doc_id", "inputs")).limit(max_training_rows).toArrow()
+    table = _least_hashes(examples, ["doc_id", "inputs"], max_training_rows).toArrow()
     matrix = table["inputs"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
     return boosting.fit(matrix, table["label"].to_numpy())
 
@@ -114,5 +123,8 @@ def quality_score(model: FlatTrees, text: str = "text") -> Column:
 def drop_low_quality(
     docs: DataFrame, model: FlatTrees, accept_from: float = ACCEPT_FROM
 ) -> DataFrame:
-    """The rows, unchanged, whose `quality_score` is ``accept_from`` or more. Repeats fare alike."""
+    """The rows, with all their columns, whose `quality_score` is ``accept_from`` or more.
+
+    Repeated rows fare alike, and no rows give no rows.
+    """
     return docs.where(quality_score(model) >= accept_from)

@@ -1,8 +1,10 @@
 """The quality classifier. The junk is deliberately corrupted text, made up for the tests."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from platterwatch.llm import queries
 from platterwatch.llm.boosted_trees import HistogramBoosting, logistic
 from platterwatch.llm.quality import (
     STATISTICS,
@@ -12,6 +14,7 @@ from platterwatch.llm.quality import (
     train_quality_model,
 )
 from platterwatch.operators.bounded import small_table
+from tests.comparing import pairwise_auc
 from tests.llm.corpus import collected, documents, odd_rows, prose
 
 SPOILERS = [str.upper, lambda text: text.replace(" ", "## "), lambda text: text[:7] * 60]
@@ -42,6 +45,35 @@ def test_trees_learn_an_interaction_and_are_walked_as_one_by_one():
     np.testing.assert_allclose(model.probabilities(inputs[:50]), logistic(model.prior + sums))
 
 
+def test_a_split_is_the_best_of_all_bin_borders():
+    rng = np.random.default_rng(1)
+    inputs = rng.random((400, 3))
+    labels = (inputs[:, 1] + rng.normal(0, 0.2, 400) > 0.7).astype(int)
+    stump = HistogramBoosting(trees=1, depth=1, bins=16).fit(inputs, labels)
+    p = logistic(stump.prior)
+
+    def fit(split):
+        sides = (labels[(inputs[:, split[0]] > split[1]) == right] for right in (False, True))
+        return sum((side - p).sum() ** 2 / (len(side) * p * (1 - p) + 1) for side in sides)
+
+    splits = [(n, np.quantile(inputs[:, n], cut / 16)) for n in range(3) for cut in range(1, 16)]
+    assert (stump.feature.item(), stump.threshold.item()) == max(splits, key=fit)
+
+
+def test_held_out_labels_are_predicted_and_play_no_part(spark, sample_dir, tmp_path):
+    def scores(folder):
+        return queries.quality_scores(spark, str(folder)).orderBy("doc_id").toPandas()
+
+    scored, labels = scores(sample_dir), pd.read_parquet(f"{sample_dir}/labels.parquet")
+    held_out = scored[scored.held_out].merge(labels)
+    assert pairwise_auc(held_out.quality, held_out.score) > 0.9
+
+    labels.loc[labels.doc_id.isin(held_out.doc_id), "quality"] ^= 1
+    labels.to_parquet(tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    pd.testing.assert_frame_equal(scores(tmp_path), scored)
+
+
 def test_statistics_cover_the_whole_text():
     assert statistics(b"") == [0] * len(STATISTICS)
     found = dict(zip(STATISTICS, statistics(b"so so\n" * 50_000 + b"LAST LINE."), strict=True))
