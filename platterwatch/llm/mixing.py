@@ -41,8 +41,8 @@ class Recipe:
     holds ``scale`` times the words of the input, but no source more than ``max_passes`` times.
     Shards hold about ``shard_words``, or fewer to make ``min_shards``.
 
-    The document that crosses a source's target is cut there. With ``whole_documents`` it is taken
-    whole or left out instead, whichever comes nearer the target; a tie takes it.
+    The document that crosses a source's target is taken whole or left out, whichever comes nearer
+    the target; a tie takes it. Without ``whole_documents`` it is cut at the target instead.
     """
 
     weigh: Callable[[Sequence[str | None]], Sequence[float]]
@@ -52,7 +52,7 @@ class Recipe:
     min_shards: int = 16
     blocks_per_shard: int = 512
     seed: int = 0
-    whole_documents: bool = False
+    whole_documents: bool = True
 
     def targets(self, names: Sequence[str | None], sizes: Sequence[int]) -> list[float]:
         """The words to take from each source. What one cannot give, the others share by weight."""
@@ -218,7 +218,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Null is a source like any other. Documents without words, null texts among them, are never
     drawn. Rows that tie in id, source and size, such as repeated rows, are drawn together and share
-    the last words equally, rounded down. No rows give no rows; other columns pass through.
+    the last words equally, rounded down. Texts of any length are counted whole. No rows give no
+    rows; other columns pass through.
     """
     plan = MixPlan(document_sizes(docs), recipe)
     sized = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=word_count())

@@ -14,7 +14,9 @@ from tests.llm.corpus import collected, with_clashing, words
 
 SCHEMA = "doc_id long, text string, source string"
 WEIGHTS = {"big": 1, "small": 6, "wordless": 3, "é": 1, None: 1, "unwanted": 0}
-RECIPE = Recipe(lambda names: [WEIGHTS[name] for name in names], scale=0.9, min_shards=5)
+RECIPE = Recipe(
+    lambda names: [WEIGHTS[name] for name in names], scale=0.9, min_shards=5, whole_documents=False
+)
 
 
 @settings(deadline=None)
@@ -80,7 +82,7 @@ def test_every_source_meets_its_target_in_shuffled_shards(spark):
 @pytest.mark.parametrize("target, uses", [(4, 0), (24, 2), (25, 3), (30, 3), (44, 4), (46, 5)])
 def test_whole_documents_come_as_near_the_target_as_they_can(spark, target, uses):
     docs = small_table(spark, [(n, " ".join(words(10, n)), "only") for n in range(4)], SCHEMA)
-    mix = mix_sources(docs, Recipe(lambda _: [1], target / 40, whole_documents=True)).collect()
+    mix = mix_sources(docs, Recipe(lambda _: [1], target / 40)).collect()
     assert [(use.taken, len(use.text.split())) for use in mix] == [(10, 10)] * uses
 
 

@@ -1,6 +1,7 @@
 """The whole pipeline, on a made-up corpus with junk, copies, benchmark text and an address."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -67,7 +68,8 @@ def test_the_mix_is_half_as_large_again_as_what_was_kept_to_the_nearest_document
     kept = [(row["doc_id"], row["text"] or "", row["source"]) for row in stages[4]]
     kept = [(n, text, source, text, len(text.encode().split())) for n, text, source in kept]
     schema = "doc_id long, text string, source string, whole string, words long"
-    exact = mix_sources(small_table(spark, kept, schema), RECIPE).collect()
+    to_the_word = replace(RECIPE, whole_documents=False)
+    exact = mix_sources(small_table(spark, kept, schema), to_the_word).collect()
     mixed = " ".join(use.text for use in exact).encode()
     assert len(mixed.split()) == pytest.approx(1.5 * sum(row[-1] for row in kept), abs=2)
     nearest = Counter((use.doc_id, use.whole) for use in exact if 2 * use.taken >= use.words)

@@ -14,8 +14,9 @@ import pytest
 
 from platterwatch.llm import queries, queries_sql
 from tests.comparing import assert_same_rows, pairwise_auc, run_sql
+from tests.llm import test_subspaces
 from tests.llm.test_repeats import repeated_bytes
-from tests.llm.test_sanitising import plain_identifiers
+from tests.llm.test_sanitising import plain_identifiers, plain_term_spans
 from tests.llm.test_simhash import plain_groups
 
 
@@ -100,7 +101,9 @@ def test_source_mix(result, texts):
     assert (mix.taken <= 2 * mix["size"]).all()
     assert (sources["size"] == sources.source_size).all()
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
-    assert (sources.taken - sources.target).abs().max() <= 0.5
+    assert (mix.taken % mix["size"] == 0).all()
+    longest = mix.groupby("source")["size"].max().to_numpy()
+    assert ((sources.taken - sources.target).abs() <= (longest + 1) / 2).all()
     per_weight = sources.target / np.resize([3, 1, 2], len(sources))
     assert np.allclose(per_weight[sources.target < 2 * sources.source_size], per_weight.max())
 
@@ -110,12 +113,13 @@ def test_benchmark_overlap(result, data_dir):
 
 
 def test_personal_data(result, texts):
+    terms = plain_term_spans(list(texts.values()))
     for row, text in rows_by_document(result, texts):
         spans = plain_identifiers(text)
         listed, counts = ",".join("%s:%d:%d" % span for span in spans), Counter(s[0] for s in spans)
         assert all(row[f"n_{kind}"] == counts[kind] for kind in ("email", "ip", "card", "phone"))
         assert row["base_sha256"] == sha256(listed.encode()).hexdigest()
-        assert re.fullmatch(rf"{listed}(,term:\d+:\d+)*", row["spans"])
+        assert row["spans"] == ",".join("%s:%d:%d" % span for span in spans + terms[text])
 
 
 def test_quality_scores(result, texts, data_dir):
@@ -126,6 +130,12 @@ def test_quality_scores(result, texts, data_dir):
     assert pairwise_auc(labelled.quality, labelled.score) > 0.9
 
 
+def test_embedding_duplicates(result, data_dir):
+    embeddings = pd.read_parquet(f"{data_dir}/embeddings.parquet").sort_values("vec_id")
+    expected = test_subspaces.plain_groups(np.stack(embeddings.embedding).astype(float))
+    assert sorted(tuple(row.values()) for row in result.to_pylist()) == expected
+
+
 def test_article_texts(result, data_dir):
     pages = pd.read_parquet(f"{data_dir}/pages.parquet").merge(result.to_pandas(), how="outer")
     for page in pages.itertuples():
@@ -144,5 +154,11 @@ def test_url_verdicts(result, data_dir):
     verdicts = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
     for page in pages.itertuples():
         assert f"://{page.host}{page.path}" in page.url.lower()
+        fitting = [
+            rule.host + rule.path
+            for rule in queries.URL_RULES
+            if f".{page.host}".endswith(f".{rule.host}") and page.path.startswith(rule.path)
+        ]
+        assert (page.rule if pd.notna(page.rule) else None) == max(fitting, key=len, default=None)
         guess = "block" if page.block_probability > 0.5 else "allow"
         assert page.verdict == verdicts.get(page.rule, guess)
