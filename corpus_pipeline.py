@@ -6,13 +6,12 @@ their names. Every stage reads whole texts, accepts nulls in any column and give
 """
 
 import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.llm.decontamination import drop_contaminated
-from platterwatch.llm.frames import settle
+from platterwatch.llm.frames import settle_alone
 from platterwatch.llm.mixing import mix_sources
 from platterwatch.llm.quality import drop_low_quality
 from platterwatch.llm.queries import RECIPE, quality_model, read_table
@@ -21,7 +20,10 @@ from platterwatch.llm.simhash import SimHash, drop_near_duplicates
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Null scores as empty, and repeated rows alike."""
+    """Drop what the quality classifier rejects; a score on the bar stays.
+
+    Null scores as empty, and repeated rows alike.
+    """
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
@@ -36,15 +38,24 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite the texts that hold personal data, and their ``n_chars``. Every row stays."""
+    """Rewrite the texts that hold personal data, and their ``n_chars`` if there is that column.
+
+    Every row stays. A term that lies exactly on the threshold of disclosure is replaced.
+    """
     spans = f"spans_{uuid.uuid4().hex}"
-    n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return sanitise(docs, spans_column=spans).withColumn("n_chars", n_chars).drop(spans)
+    masked = sanitise(docs, spans_column=spans)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        masked = masked.withColumn("n_chars", n_chars)
+    return masked.drop(spans)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a row for each use of a whole document, in shuffled shards. Wordless ones get none."""
-    mix = mix_sources(docs, replace(RECIPE, whole_documents=True))
+    """Give a row for each use of a whole document, in shuffled shards. Wordless ones get none.
+
+    A document that overshoots its source's target by as much as it would fall short is taken.
+    """
+    mix = mix_sources(docs, RECIPE)
     return mix.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -58,8 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mix of ``documents``. Each stage is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
-    return docs
+    """The mix of ``documents``.
+
+    Each stage is written to the shared folder, read from there, and removed once the next is done.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return settle_alone(spark, lambda: stage(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)
