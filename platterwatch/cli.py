@@ -9,11 +9,14 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from platterwatch.jobs.disk_store import DiskStore
 from platterwatch.jobs.end_to_end import predict_failures
-from platterwatch.jobs.scoring import ScoringJob
+from platterwatch.jobs.replacements import WorkOrders, daily_budgets
+from platterwatch.jobs.scoring import AlertLog, ScoringJob
 from platterwatch.jobs.training import TrainingJob
 from platterwatch.models.boosting import Boosting
 from platterwatch.models.members import Ensemble, load_members
+from platterwatch.models.pipeline import scoring_pipeline
 from platterwatch.models.training import GRID
 from platterwatch.plans.catalog import all_queries
 from platterwatch.settings import (
@@ -26,10 +29,14 @@ from platterwatch.settings import (
 )
 from platterwatch.sources.csv_files import FileNames, SiteFolders
 from platterwatch.sources.exports import AlertExport
-from platterwatch.sources.fleet import CsvFleet, Fleet, ParquetFleet
+from platterwatch.sources.fleet import CsvFleet, Fleet, ParquetFleet, whole_history
 from platterwatch.sources.scratch import transient_scratch
+from platterwatch.streaming import feeds
 from platterwatch.streaming.daily import DailyAlerts, vote_with
-from platterwatch.streaming.feeds import daily_csv_feed, daily_log_feed
+from platterwatch.streaming.episodes import AlertEpisodes
+from platterwatch.streaming.outcomes import AlertOutcomes
+from platterwatch.streaming.retraining import Retrainer
+from platterwatch.streaming.silence import SilentDisks
 
 _NAME_FIELDS = dataclasses.fields(FileNames)
 
@@ -97,8 +104,18 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a day or a range of days and export its alerts."""
     fleet, days = _fleet(spark, args), _days(args)
     job = ScoringJob(spark, fleet, args.state)
-    job.score(days, _voters(spark, fleet, args))
+    votes = job.score(days, _voters(spark, fleet, args))
     AlertExport(spark, args.export).replace(job.alerts.read(days))
+    if args.replace_one_in:
+        budgets = daily_budgets(votes, days, args.replace_one_in)
+        WorkOrders(spark, f"{args.state}/work_orders").plan(job.alerts.read(), budgets)
+
+
+def package(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the members and all else that scoring needs as one pyspark.ml pipeline."""
+    fleet = _fleet(spark, args)
+    members = _voters(spark, fleet, args)
+    scoring_pipeline(members, _days(args), fleet.first_use, fleet.holidays).save(args.out)
 
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,16 +128,54 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score daily files as they arrive, and keep the exported alerts current."""
     fleet = _fleet(spark, args)
-    decide = vote_with(_voters(spark, fleet, args))
+    if args.train_on:
+        decide = Retrainer(spark, args.state, fleet, args.train_on, _grid(args)).vote
+    else:
+        decide = vote_with(_voters(spark, fleet, args))
     export = AlertExport(spark, args.export) if args.export else None
     job = DailyAlerts(spark, args.state, _days(args), fleet, decide, args.wait_days, export)
     if args.csv:
-        feed = daily_csv_feed(SiteFolders(spark, args.landing, _file_names(args)))
+        feed = feeds.daily_csv_feed(SiteFolders(spark, args.landing, _file_names(args)))
     else:
-        feed = daily_log_feed(spark, args.landing)
+        feed = feeds.daily_log_feed(spark, args.landing)
     job.start(feed, args.every).awaitTermination()
 
 
+def listen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Raise an alarm for each disk that drops out of the daily files, and show the open ones."""
+    job = SilentDisks(spark, f"{args.state}/silent_disks")
+    job.start(feeds.daily_log_stream(spark, args.landing), args.every).awaitTermination()
+    job.read().where("cleared_on is null").show(truncate=False)
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the new alerts into episodes, and confirm or expire them by the new fault reports."""
+    landing = f"{args.state}/alert_feed"
+    AlertLog(spark, f"{args.state}/alerts").hand_over(landing)
+    alerts = feeds.alert_stream(spark, landing, args.sites)
+    AlertEpisodes(spark, f"{args.state}/episodes").catch_up(alerts)
+    outcomes = AlertOutcomes(spark, f"{args.state}/outcomes")
+    reports = feeds.dated_report_stream(spark, args.reports, args.sites)
+    outcomes.catch_up(alerts, reports, args.through)
+    outcomes.read().groupBy("outcome").count().show()
+
+
+def store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add all logs, or one day's files, to the history that is stored by disk."""
+    fleet = _fleet(spark, args)
+    rows = fleet.daily_rows(DayRange(args.day, args.day)) if args.day else whole_history(fleet)
+    disks = DiskStore(spark, f"{args.state}/disks", args.buckets)
+    disks.add(rows, fleet.first_use)
+    if args.compact:
+        disks.compact()
+
+
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the latest stored readings of one disk."""
+    readings = DiskStore(spark, f"{args.state}/disks").history(*args.disk)
+    readings.orderBy("dt", ascending=False).show(truncate=False)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query."""
     result = all_queries()[args.name](spark, args.data)
@@ -143,7 +198,6 @@ def _add_fleet_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of the fleet's Parquet tables")
     source.add_argument("--csv", help="folder under which the fleet's CSV files lie")
-    parser.add_argument("--state", required=True, help="folder of all that is kept between runs")
     csv = parser.add_argument_group("with --csv")
     for field in _NAME_FIELDS:
         option = f"--{field.name.replace('_', '-')}-name"
@@ -162,8 +216,8 @@ def _add_scoring_options(parser: argparse.ArgumentParser) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="platterwatch", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    of = {}
-    for command in (run, stage, train, score, reconcile, watch, query):
+    on_a_fleet, of = (run, stage, train, score, reconcile, watch, package, store), {}
+    for command in (*on_a_fleet, history, listen, follow, query):
         of[command] = subparsers.add_parser(
             command.__name__,
             help=command.__doc__,
@@ -172,33 +226,46 @@ def _parser() -> argparse.ArgumentParser:
         )
         of[command].set_defaults(command=command)
 
-    for command in (run, stage, train, score, reconcile, watch):
+    for command in on_a_fleet:
         _add_fleet_options(of[command])
-    for command in (run, score, reconcile, watch):
+    for command in (*on_a_fleet, history, listen, follow):
+        of[command].add_argument("--state", required=True, help="folder of all that is kept")
+    for command in (run, score, reconcile, watch, package):
         _add_scoring_options(of[command])
     for command in (run, stage, train):
         of[command].add_argument(
             "--window", type=numbers, action="append", metavar="yyyyMM,..", help="repeatable"
         )
-    for command in (run, train):
+    for command in (run, train, watch):
         of[command].add_argument(
             "--setting", type=setting, action="append", metavar="RATE,TREES,LEAVES"
         )
-        of[command].add_argument(
-            "--bins", type=int, default=Boosting.bins, help="per input; more than the disk models"
-        )
+        of[command].add_argument("--bins", type=int, default=Boosting.bins, help="per input")
+    for command in (run, train):
         of[command].add_argument("--positives-only", type=numbers, default=(), metavar="yyyyMM,..")
     for command in (run, score):
         of[command].add_argument("--export", required=True, help="folder for the alert files")
-    for command in (score, reconcile, watch):
+    for command in (score, reconcile, watch, package):
         of[command].add_argument("--trees", help="a table of trees, instead of the saved members")
+    for command in (watch, listen):
+        of[command].add_argument("--landing", required=True, help="where the daily files arrive")
+        of[command].add_argument("--every", help="such as '10 minutes'; default: catch up and end")
 
     of[run].add_argument("--skip-training", action="store_true", help="use the saved members")
     of[stage].add_argument("--relabel", action="store_true", help="also update the stored months")
-    of[watch].add_argument("--landing", required=True, help="folder in which daily files arrive")
+    of[score].add_argument("--replace-one-in", type=int, metavar="DISKS", help="order replacements")
+    of[package].add_argument("--out", required=True, help="new folder for the pipeline")
     of[watch].add_argument("--export", help="folder for the alert files")
-    of[watch].add_argument("--every", help="such as '10 minutes'; default: catch up and end")
     of[watch].add_argument("--wait-days", type=int, default=0, help="for sites that deliver late")
+    a_date = {"type": date.fromisoformat, "metavar": "DATE"}
+    of[watch].add_argument("--train-on", nargs="+", help="days on which to retrain", **a_date)
+    of[store].add_argument("--day", help="default: all logs", **a_date)
+    of[store].add_argument("--buckets", type=int, help="fixed when the store is first written")
+    of[store].add_argument("--compact", action="store_true", help="merge all additions afterwards")
+    of[history].add_argument("disk", nargs="+", help="manufacturer, model, serial and any site")
+    of[follow].add_argument("--reports", required=True, help="where the fault reports arrive")
+    of[follow].add_argument("--through", help="all alerts and reports up to it are in", **a_date)
+    of[follow].add_argument("--sites", action="store_true", help="alerts and reports name a site")
 
     queries = all_queries()
     of[query].add_argument("name", choices=queries, metavar="name")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platterwatch.operators.bounded import small_table
 from platterwatch.operators.readings import stack
-from platterwatch.schema import DISK, DISK_SCHEMA
+from platterwatch.schema import DISK, DISK_SCHEMA, sited
 from platterwatch.sources.tables import PartitionedTable
 from platterwatch.streaming.event_time import await_backlog, timed
 from platterwatch.streaming.feeds import (
@@ -29,7 +29,6 @@ _SUMMARY = {
 _EPISODE_SCHEMA = (
     f"{DISK_SCHEMA}, first_alert date, last_alert date, alert_days bigint, max_voting int"
 )
-_STATE = f"struct<session struct<start timestamp, end timestamp>, {_EPISODE_SCHEMA}>"
 
 
 class AlertEpisodes:
@@ -52,7 +51,7 @@ class AlertEpisodes:
         session = F.session_window("alerted_at", f"{24 * self._gap_days + 12} hours")
         episodes = (
             timed(alerts, "dt", "alerted_at", self._late_days)
-            .groupBy(session, *DISK)
+            .groupBy(session, *sited(alerts, DISK))
             .agg(*[F.expr(total).alias(name) for name, total in _SUMMARY.items()])
             .drop("session_window")
         )
@@ -72,6 +71,6 @@ class AlertEpisodes:
             return small_table(self._spark, [], f"{_EPISODE_SCHEMA}, is_final boolean")
         closed = self._closed.read().where(F.col("batch_no") <= batch_no).drop("batch_no")
         state = self._spark.read.load(checkpoint_of(self._root), "statestore", batchId=batch_no)
-        still_open = state.select(F.col("value").cast(_STATE)).select("value.*").drop("session")
+        still_open = state.select("value.*").toDF("session", *closed.columns).drop("session")
         parts = {True: closed, False: still_open}
         return stack(rows.withColumn("is_final", F.lit(final)) for final, rows in parts.items())

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platterwatch.functions.identity import has_complete_key
 from platterwatch.operators.bounded import small_table
 from platterwatch.operators.readings import stack
-from platterwatch.schema import DISK, DISK_DAY, DISK_SCHEMA
+from platterwatch.schema import DISK, DISK_DAY, DISK_SCHEMA, sited
 from platterwatch.settings import HORIZON_DAYS, DayRange
 from platterwatch.sources.scratch import materialize, transient_scratch
 from platterwatch.sources.tables import PartitionedTable
@@ -84,17 +84,18 @@ class AlertOutcomes:
         Reports are summed up by day first. That keeps a much-reported disk from crowding the join,
         and releases all of a day's reports in one micro-batch, so that ties fall the same way.
         """
-        waiting = self._clock.timed(alerts.select(DISK_DAY), "dt", "alerted_at", self._late_days)
+        disk, disk_day = sited(alerts, DISK), sited(alerts, DISK_DAY)
+        waiting = self._clock.timed(alerts.select(disk_day), "dt", "alerted_at", self._late_days)
         usable = reports.where(has_complete_key()).dropna(subset=["fault_time", "known_on"])
         daily = (
             self._clock.timed(usable, "known_on", "known_at", self._late_days)
-            .groupBy(F.window("known_at", "1 hour"), *DISK, "fault_time", "known_on")
+            .groupBy(F.window("known_at", "1 hour"), *disk, "fault_time", "known_on")
             .agg(F.min("seq").alias("seq"))
             .withColumn("known_at", F.window_time("window"))
             .drop("window")
         )
         confirms = [
-            *[f"alert.{name} = report.{name}" for name in DISK],
+            *[f"alert.{name} = report.{name}" for name in disk],
             "known_at >= alerted_at",
             # The spare hours allow for a change of clocks in the session's time zone.
             f"known_at < alerted_at + interval {24 * self._wait_days + 6} hours",
@@ -103,7 +104,7 @@ class AlertOutcomes:
         return (
             waiting.alias("alert")
             .join(daily.alias("report"), F.expr(" and ".join(confirms)), "left")
-            .select(*[f"alert.{name}" for name in DISK_DAY], "seq", "fault_time", "known_on")
+            .select(*[f"alert.{name}" for name in disk_day], "seq", "fault_time", "known_on")
         )
 
     def _store(self, matches: DataFrame, batch_no: int) -> None:
@@ -114,14 +115,15 @@ class AlertOutcomes:
             if days:
                 self._confirm(matches.where("seq is not null"), min(days))
             if expired:
-                alerts = matches.where("seq is null").select(DISK_DAY).distinct()
+                alerts = matches.where("seq is null").select(sited(matches, DISK_DAY)).distinct()
                 self._expired.replace(alerts)
 
     def _confirm(self, matches: DataFrame, first_day: date) -> None:
         """Store each alert's first match, unless one of the days before has confirmed it."""
         report = F.min(F.struct("known_on", "seq", "fault_time")).alias("report")
-        firsts = matches.groupBy(DISK_DAY).agg(report).select(*DISK_DAY, "report.*")
+        disk_day = sited(matches, DISK_DAY)
+        firsts = matches.groupBy(disk_day).agg(report).select(*disk_day, "report.*")
         if self._confirmed.exists():
             before = DayRange(first_day - timedelta(self._wait_days), first_day - timedelta(1))
-            firsts = firsts.join(self._confirmed.read(before), DISK_DAY, "left_anti")
+            firsts = firsts.join(self._confirmed.read(before), disk_day, "left_anti")
         self._confirmed.replace(firsts)

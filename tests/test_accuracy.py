@@ -32,6 +32,15 @@ def test_failure_alerts_end_to_end(result, scored):
     assert judged.truth[judged.alert].mean() >= 3 * judged.truth.mean()
 
 
+def test_stream_alerts_with_retraining(result, scored):
+    assert len(result) == len(scored) and result.trained_on.nunique() == 2
+    test_failure_alerts_end_to_end(result, scored)
+
+
+def test_cross_validate_by_disk(result):
+    assert pairwise_auc(result.label, result.probability) >= 0.6
+
+
 def test_train_boosted_trees(result):
     for dataset, least in (("train", 0.8), ("score", 0.7)):
         rows = result[result.dataset == dataset].dropna(subset="label")

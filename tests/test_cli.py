@@ -1,14 +1,21 @@
 """The command line, from raw CSV files to the alert file."""
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from platterwatch.cli import main
+from platterwatch.jobs.replacements import WorkOrders
 from platterwatch.jobs.scoring import AlertLog
 from platterwatch.models.members import ModelStore
 from platterwatch.plans.labels_sql import FIRST_FAULT_PER_DISK
+from platterwatch.settings import DayRange
 from platterwatch.sources.exports import AlertExport
+from platterwatch.streaming.episodes import AlertEpisodes
+from platterwatch.streaming.outcomes import AlertOutcomes
 from tests import toy_fleet
 from tests.comparing import assert_same_rows, run_sql
+from tests.frames import X, daily_rows, day, logged, table, values
 
 
 def test_train_from_csv_then_score_and_stream_with_the_saved_members(spark, tmp_path):
@@ -40,9 +47,35 @@ def test_the_steps_one_by_one(spark, toy_dir, tmp_path):
     main(["stage", *fleet, *window, "--relabel"])
     main(["train", *fleet, *window, "--positives-only", "201805", "--setting", "0.1,1,4"])
     one_day = ["--first-day", "2018-09-20", "--last-day", "2018-09-20"]
-    main(["score", *fleet, *one_day, "--export", f"{tmp_path}/export"])
+    main(["score", *fleet, *one_day, "--export", f"{tmp_path}/export", "--replace-one-in", "500"])
     days = AlertExport(spark, f"{tmp_path}/export").read().select("dt").distinct().collect()
     assert [str(row.dt) for row in days] == ["2018-09-20"]
+    assert WorkOrders(spark, f"{tmp_path}/state/work_orders").read().count() == 1
+    main(["package", *fleet, "--out", f"{tmp_path}/pipeline"])
+    assert len(PipelineModel.load(f"{tmp_path}/pipeline").stages[-1].members()) == 1
+
+
+def test_a_day_is_stored_by_disk_and_looked_up(spark, toy_dir, tmp_path, capsys):
+    main(["store", "--data", toy_dir, "--state", str(tmp_path), "--day", "2018-08-21"])
+    main(["history", "--state", str(tmp_path), "A", "1", "disk_100"])
+    assert "disk_100" in capsys.readouterr().out
+
+
+def test_the_same_key_is_followed_up_in_each_site_by_itself(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    today, sites = day("08-20"), F.explode(F.lit(["north", "south"]))
+    votes = {"voting": F.lit(9), "alert": F.lit(True), "site": sites}
+    alerts = daily_rows(spark, [logged(X, today)]).withColumns(votes)
+    AlertLog(spark, f"{tmp_path}/alerts").replace(alerts, DayRange(today, today))
+    report = table(spark, "fault_log", [toy_fleet.keyed(X, seq=1, fault_time=today)])
+    report.selectExpr("*", "fault_time known_on", "'south' site").write.parquet(f"{tmp_path}/in")
+
+    folders = ["--state", str(tmp_path), "--reports", f"{tmp_path}/in"]
+    main(["follow", *folders, "--sites", "--through", "2018-12-31"])
+    outcomes = AlertOutcomes(spark, f"{tmp_path}/outcomes").read()
+    assert values(outcomes, "site", "outcome") == [("north", "expired"), ("south", "confirmed")]
+    episodes = AlertEpisodes(spark, f"{tmp_path}/episodes").read()
+    assert values(episodes, "site", "alert_days") == [("north", 1), ("south", 1)]
 
 
 def test_a_query_by_name(spark, toy_dir, tmp_path):
