@@ -67,7 +67,10 @@ def test_paragraph_dedup(result, texts):
     short_runs = Counter(run for text in texts.values() for run in runs(text, 15))
     for row, text in rows_by_document(result, texts):
         assert len(text.split()) - len(row["text"].split()) == row["n_removed_words"]
-        if row["text"] != text and not any(short_runs[run] > 1 for run in runs(text, 15)):
+        if row["text"] != text and not lines(text):
+            (original,) = row["first_doc_ids"]
+            assert row["text"] == "" and runs(text, 1) == runs(texts[original], 1)
+        elif row["text"] != text and not any(short_runs[run] > 1 for run in runs(text, 15)):
             lost = lines(text) - lines(row["text"])
             assert lost and all(map(recurs, lost)) and lines(row["text"]) < lines(text)
         assert all(first <= row["doc_id"] for first in row["first_doc_ids"])
