@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from platterwatch.llm.batches import per_row
 from platterwatch.llm.frames import packed, unpacked, utf8
-from platterwatch.llm.windows import true_runs, word_hashes
+from platterwatch.llm.windows import true_runs
+from platterwatch.llm.words import word_hashes
 
 # Every Python worker holds the scanner, which takes about ten bytes per byte of benchmark text.
 MAX_BENCHMARK_BYTES = 128 * 2**20
@@ -37,7 +38,7 @@ _FINDINGS = (
 
 
 def _words(body: bytes) -> np.ndarray:
-    return word_hashes(body.translate(_NORMAL_BYTES).split())
+    return word_hashes(body.translate(_NORMAL_BYTES))
 
 
 def _symbols(words: np.ndarray) -> str:
