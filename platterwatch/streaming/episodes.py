@@ -71,6 +71,8 @@ class AlertEpisodes:
             return small_table(self._spark, [], f"{_EPISODE_SCHEMA}, is_final boolean")
         closed = self._closed.read().where(F.col("batch_no") <= batch_no).drop("batch_no")
         state = self._spark.read.load(checkpoint_of(self._root), "statestore", batchId=batch_no)
-        still_open = state.select("value.*").toDF("session", *closed.columns).drop("session")
+        # The state's own field names repeat, so they are replaced before any field is picked.
+        named = f"struct<session struct<start timestamp, end timestamp>, {closed.schema.toDDL()}>"
+        still_open = state.select(F.col("value").cast(named)).select("value.*").drop("session")
         parts = {True: closed, False: still_open}
         return stack(rows.withColumn("is_final", F.lit(final)) for final, rows in parts.items())
