@@ -39,13 +39,13 @@ class Fleet(Protocol):
         """The same, together with the daily files that are only kept and never scored."""
 
 
-def rows_of_months(fleet: Fleet, periods: Sequence[int]) -> DataFrame:
-    """The checked rows of each ``period``: its monthly file or, without one, its daily files."""
-    months = [fleet.monthly_rows(periods)]
-    for period in periods:
-        if fleet.monthly_rows([period]).isEmpty():
-            days = fleet.kept_daily_rows(DayRange.of_month(period))
-            months.append(days.withColumn("period", F.lit(period)).drop("file_day"))
+def rows_of_months(fleet: Fleet, periods: Sequence[int], daily_from: int) -> DataFrame:
+    """The checked rows of each ``period``: its monthly file, or from a month on its daily files."""
+    monthly = [period for period in periods if period < daily_from]
+    months = [fleet.monthly_rows(monthly)] if monthly else []
+    for period in sorted(set(periods) - set(monthly)):
+        days = fleet.kept_daily_rows(DayRange.of_month(period))
+        months.append(days.withColumn("period", F.lit(period)).drop("file_day"))
     return stack(months)
 
 
