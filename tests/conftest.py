@@ -1,30 +1,48 @@
 import os
 from collections.abc import Iterator
+from contextlib import closing
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from platterwatch.sources.fleet import ParquetFleet
 from tests import toy_fleet
+from tests.background import BackgroundQueries, Run, start_spark
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests of whole queries come last, since their results are computed in the meantime."""
+    items.sort(key=lambda test: test.get_closest_marker("query") is not None)
+
+
+def _run_of(test: pytest.Item, request: pytest.FixtureRequest) -> Run:
+    def run(data: str, name: str = test.name.removeprefix("test_"), broadcasts: bool = True) -> Run:
+        return Run(name, request.getfixturevalue(data), broadcasts)
+
+    marker = test.get_closest_marker("query")
+    return run(*marker.args, **marker.kwargs)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background(request, tmp_path_factory: pytest.TempPathFactory) -> Iterator[BackgroundQueries]:
+    tests = [test for test in request.session.items if test.get_closest_marker("query")]
+    runs = [_run_of(test, request) for test in tests]
+    with closing(BackgroundQueries(runs, str(tmp_path_factory.mktemp("background")))) as queries:
+        yield queries
+
+
+@pytest.fixture
+def query_result(request, background: BackgroundQueries) -> pa.Table:
+    """The result of the query that the test's marker names, or that the test is named after."""
+    return background.result(_run_of(request.node, request))
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
-        # Far from UTC, and with a change of clocks in the scoring range.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("FATAL")
-    yield session
-    session.stop()
+    with start_spark(str(tmp_path_factory.mktemp("shared"))) as session:
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +59,13 @@ def toy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return toy_fleet.write(tmp_path_factory.mktemp("toy-fleet"), toy_fleet.tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A fleet with an ensemble and nothing else."""
+    trees = toy_fleet.tables()["ensemble_trees"]
+    return toy_fleet.write(tmp_path_factory.mktemp("empty-fleet"), {"ensemble_trees": trees})
+
+
 @pytest.fixture
 def fleet(spark: SparkSession, toy_dir: str) -> ParquetFleet:
     return ParquetFleet(spark, toy_dir)

@@ -3,22 +3,15 @@
 import pandas as pd
 import pytest
 
-from tests.comparing import pairwise_auc, run_sql, running_side_by_side
+from tests.comparing import pairwise_auc, run_sql
 from tests.test_training_queries import LABELLED_IN_HINDSIGHT, with_truth
 
-
-@pytest.fixture(scope="module")
-def results(request, spark, sample_dir):
-    tests = [item for item in request.session.items if item.module is request.module]
-    runs = {test.name: (test.name.removeprefix("test_"), spark, sample_dir) for test in tests}
-    with running_side_by_side(runs) as coming:
-        yield coming
+pytestmark = pytest.mark.query("sample_dir")
 
 
 @pytest.fixture
-def result(request, results) -> pd.DataFrame:
-    """The result of the query that the test is named after."""
-    return results[request.node.name].result().to_pandas()
+def result(query_result) -> pd.DataFrame:
+    return query_result.to_pandas()
 
 
 @pytest.fixture(scope="module")

@@ -2,43 +2,17 @@
 
 import pytest
 
-from tests import toy_fleet
-from tests.comparing import assert_same_rows, run_sql, running_side_by_side, sql_definitions
+from tests.comparing import assert_same_rows, run_sql, sql_definitions
 
 DEFINITIONS = sql_definitions()
 
+CASES = [
+    pytest.param(data, name, marks=pytest.mark.query(data, name, broadcasts=data != "toy_dir"))
+    for data in ("toy_dir", "sample_dir", "empty_dir")
+    for name in DEFINITIONS
+]
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    """A fleet with an ensemble and nothing else."""
-    trees = toy_fleet.tables()["ensemble_trees"]
-    return toy_fleet.write(tmp_path_factory.mktemp("empty-fleet"), {"ensemble_trees": trees})
 
-
-@pytest.fixture(scope="module")
-def shuffling_spark(spark):
-    """A session that takes the paths of a fleet too large for any broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
-@pytest.fixture(scope="module")
-def results(request):
-    runs = {}
-    for test in request.session.items:
-        if test.module is request.module:
-            case, fixture = test.callspec.params, request.getfixturevalue
-            runs[test.name] = case["name"], fixture(case["session"]), fixture(case["data"])
-    with running_side_by_side(runs) as coming:
-        yield coming
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-@pytest.mark.parametrize(
-    ("data", "session"),
-    [("toy_dir", "shuffling_spark"), ("sample_dir", "spark"), ("empty_dir", "spark")],
-)
-def test_query_equals_its_definition(request, results, name, data, session):
-    expected = run_sql(DEFINITIONS[name], request.getfixturevalue(data))
-    assert_same_rows(results[request.node.name].result(), expected)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query_equals_its_definition(request, query_result, data, name):
+    assert_same_rows(query_result, run_sql(DEFINITIONS[name], request.getfixturevalue(data)))

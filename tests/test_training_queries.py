@@ -12,26 +12,19 @@ import pytest
 
 from platterwatch.plans import common_sql as sql
 from platterwatch.schema import DISK, DISK_DAY
-from tests.comparing import pairwise_auc, run_sql, running_side_by_side, sql_definitions
+from tests.comparing import pairwise_auc, run_sql, sql_definitions
 from tests.frames import day
 
 LABELLED_IN_HINDSIGHT = f"""
     SELECT {sql.DISK}, dt, days, CASE WHEN {sql.NOT_AFTER_FAULT} THEN {sql.LABEL} END AS truth
     FROM {sql.SCORING_ROWS} LEFT JOIN {sql.FAULTS} USING ({sql.DISK})"""
 
-
-@pytest.fixture(scope="module")
-def results(request, spark, toy_dir):
-    tests = [item for item in request.session.items if item.module is request.module]
-    runs = {test.name: (test.name.removeprefix("test_"), spark, toy_dir) for test in tests}
-    with running_side_by_side(runs) as coming:
-        yield coming
+pytestmark = pytest.mark.query("toy_dir")
 
 
 @pytest.fixture
-def result(request, results) -> pd.DataFrame:
-    """The result of the query that the test is named after."""
-    return results[request.node.name].result().to_pandas()
+def result(query_result) -> pd.DataFrame:
+    return query_result.to_pandas()
 
 
 @pytest.fixture(scope="module")
