@@ -69,16 +69,6 @@ class GramDictionary:
     index: GramIndex
     frequent: Mapping[str, int]
 
-    @classmethod
-    def of(cls, words: DataFrame, index: GramIndex) -> "GramDictionary":
-        """The dictionary for all of a table's ``word`` values."""
-        counts = words.select("word").mapInArrow(index.count_grams, "gram string, frequency long")
-        counts = settle(counts.groupBy("gram").agg(F.sum("frequency").alias("frequency")), "grams")
-        total = counts.agg(F.zeroifnull(F.sum("frequency"))).first()[0]
-        limit = max(index.max_frequency, total / index.max_grams)
-        frequent = counts.where(F.col("frequency") > limit)
-        return cls(index, dict(collect_bounded(frequent, index.max_grams, "frequent grams")))
-
     def decompose(self, word: str) -> list[str]:
         """The longest gram of the dictionary at each position of the rimmed word."""
         text, grams = self.index.rimmed(word), []
@@ -104,6 +94,15 @@ class GramDictionary:
         return rarest, places, [bound] * len(rarest), [bitmap] * len(rarest)
 
 
+def frequent_grams(words: DataFrame, index: GramIndex) -> dict[str, int]:
+    """The contents of the `GramDictionary` for all of a table's ``word`` values."""
+    counts = words.select("word").mapInArrow(index.count_grams, "gram string, frequency long")
+    counts = settle(counts.groupBy("gram").agg(F.sum("frequency").alias("frequency")), "grams")
+    total = counts.agg(F.zeroifnull(F.sum("frequency"))).first()[0]
+    frequent = counts.where(F.col("frequency") > max(index.max_frequency, total / index.max_grams))
+    return dict(collect_bounded(frequent, index.max_grams, "frequent grams"))
+
+
 def affected_bound(grams: list[str]) -> int:
     """The most of a word's grams that one edit can affect."""
     changes = [1] * len(grams) + [0]
@@ -121,7 +120,7 @@ def near_words(words: DataFrame, index: GramIndex = GramIndex()) -> DataFrame:
     A word is compared with a bounded number of others, so the work grows with the vocabulary and
     with the pairs found, not with its square.
     """
-    frequent = words.sparkSession.sparkContext.broadcast(GramDictionary.of(words, index).frequent)
+    frequent = words.sparkSession.sparkContext.broadcast(frequent_grams(words, index))
     postings = expand(
         words.select("word", F.col("word").alias("spelling")),
         lambda word: GramDictionary(index, frequent.value).postings(word),

@@ -10,7 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from platterwatch.llm.grams import GramDictionary, GramIndex, affected_bound, near_words
+from platterwatch.llm.grams import (
+    GramDictionary,
+    GramIndex,
+    affected_bound,
+    frequent_grams,
+    near_words,
+)
 from platterwatch.llm.spelling import Variants, letter_runs, spelling_groups
 from platterwatch.operators.bounded import small_table
 from tests.llm.corpus import documents, odd_rows, with_clashing
@@ -74,10 +80,10 @@ def test_an_edit_affects_no_more_grams_than_the_bound(data, min_length, growth):
 
 def test_only_frequent_grams_grow_and_the_dictionary_stays_within_its_size(spark):
     words = small_table(spark, [(f"the{n:03d}",) for n in range(100)] + [("xyz",)], "word string")
-    dictionary = GramDictionary.of(words, GramIndex(max_frequency=50))
+    dictionary = GramDictionary(GramIndex(), frequent_grams(words, GramIndex(max_frequency=50)))
     assert dictionary.decompose("the042")[4:] == ["the04", "he04", "e04", "04", "42", "2\0", "\0"]
     assert dictionary.decompose("xyz")[4:] == ["xy", "yz", "z\0", "\0"]
-    assert len(GramDictionary.of(words, GramIndex(max_frequency=0, max_grams=40)).frequent) <= 40
+    assert len(frequent_grams(words, GramIndex(max_frequency=0, max_grams=40))) <= 40
 
 
 @pytest.mark.parametrize(
