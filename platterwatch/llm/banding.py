@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, chain, compress, pairwise
+from itertools import chain, compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from platterwatch.llm.batches import expand
 from platterwatch.llm.components import connected_components
 from platterwatch.llm.frames import recurring, settle
-from platterwatch.llm.windows import window_hashes, word_hashes
+from platterwatch.llm.windows import changes, window_hashes
+from platterwatch.llm.words import word_hashes, word_spans
 
 # Keeps rounding from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -48,20 +49,29 @@ class Similarity:
         """Odd numbers, each of which permutes the 64-bit hashes."""
         return np.random.default_rng(0).integers(-(2**63), 2**63, math.prod(self.band_shape)) | 1
 
-    def shingle_hashes(self, words: list[bytes]) -> np.ndarray:
-        return window_hashes(word_hashes(words), self.shingle_words)
+    def shingle_hashes(self, wording: bytes) -> np.ndarray:
+        return window_hashes(word_hashes(wording), self.shingle_words)
+
+    def holds_between(self, a: list[bytes], b: list[bytes]) -> bool:
+        """Whether two lists of words, each of at least a shingle, are similar."""
+        one, other = (set(zip(*(own[n:] for n in range(self.shingle_words)))) for own in (a, b))
+        overlap = len(one & other)
+        return overlap / (len(one) + len(other) - overlap) >= self.threshold
 
     def band_keys(self, shingles: np.ndarray) -> np.ndarray:
         """A key for each band of the MinHash signature of one or more shingles."""
-        return self.band_keys_between(shingles, [0], [len(shingles)])[0]
+        return self._band_keys(shingles, [0])[0]
 
     def band_keys_between(self, shingles: np.ndarray, starts: list, ends: list) -> np.ndarray:
         """A row of `band_keys` for each range of a text's shingles, from one pass over them all."""
-        padded, borders = np.append(shingles, 0), np.ravel([starts, ends], order="F")
-        step = math.ceil(_HASHES_AT_ONCE / len(padded))
+        return self._band_keys(np.append(shingles, 0), [*chain(*zip(starts, ends, strict=True))])
+
+    def _band_keys(self, shingles: np.ndarray, borders: list[int]) -> np.ndarray:
+        """For every other stretch between the borders."""
+        step = math.ceil(_HASHES_AT_ONCE / len(shingles))
         minima = [
-            np.minimum.reduceat(self.factors[first : first + step, None] * padded, borders, axis=1)
-            for first in range(0, len(self.factors), step)
+            np.minimum.reduceat(self.factors[at : at + step, None] * shingles, borders, axis=1)
+            for at in range(0, len(self.factors), step)
         ]
         signatures = np.concatenate(minima)[:, ::2].T
         return (signatures * self.factors).reshape(-1, *self.band_shape).sum(axis=2)
@@ -72,16 +82,14 @@ class Similarity:
         Members that are already connected are not compared. Shingles that several members have get
         a bit each, so that an overlap is one bitwise operation.
         """
-        sets = [set(self.shingle_hashes(each["wording"].split()).tolist()) for each in members]
-        everything = np.fromiter(chain(*sets), np.int64)
-        _, shingle, holders = np.unique(everything, return_inverse=True, return_counts=True)
-        bits = np.where(holders > 1, np.cumsum(holders > 1), 0)[shingle]
-        borders = pairwise(accumulate(map(len, sets), initial=0))
-        masks = [_bit_set(bits[start:end]) >> 1 for start, end in borders]
+        if len(members) == 2:
+            linked = self.holds_between(*(member["wording"].split() for member in members))
+            return tuple([each] * linked for each in sorted(member["id"] for member in members))
+        sizes, masks = self._shingle_sets([member["wording"] for member in members])
 
         def similar(a: int, b: int) -> bool:
             overlap = (masks[a] & masks[b]).bit_count()
-            return overlap / (len(sets[a]) + len(sets[b]) - overlap) >= self.threshold
+            return overlap / (sizes[a] + sizes[b] - overlap) >= self.threshold
 
         groups = []
         for new in range(len(members)):
@@ -91,25 +99,39 @@ class Similarity:
         ids = [sorted(members[each]["id"] for each in group) for group in groups]
         return [own[0] for own in ids for _ in own[1:]], [each for own in ids for each in own[1:]]
 
-
-def _bit_set(places: np.ndarray) -> int:
-    flags = np.bincount(places)
-    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
-
-
-def similar_groups(texts: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    def _shingle_sets(self, wordings: list[bytes]) -> tuple[list[int], list[int]]:
+        """How many different shingles each wording has, and the bits of those that it shares."""
+        joined, limits = b" ".join(wordings), np.cumsum([len(each) + 1 for each in wordings])
+        owner_of_word = limits.searchsorted(word_spans(joined)[1])
+        shingles = self.shingle_hashes(joined)
+        owners = owner_of_word[: len(shingles)]
+        # The owner takes the place of a hash's lowest bits, so that one sort orders both.
+        low_bits = 2 ** len(wordings).bit_length() - 1
+        held = (shingles & ~low_bits | owners)[owners == owner_of_word[self.shingle_words - 1 :]]
+        held.sort()
+        held = held[changes(held)]
+        owners, is_first = held & low_bits, changes(held & ~low_bits)
+        is_shared = ~(is_first & np.append(is_first[1:], True))
+        bits = np.cumsum(is_first[is_shared])
+        flags = np.zeros((len(wordings), bits.max(initial=0) // 8 + 1), np.uint8)
+        cells = owners[is_shared] * flags.shape[1] + bits // 8
+        np.add.at(flags.ravel(), cells, (1 << bits % 8).astype(np.uint8))
+        return np.bincount(owners).tolist(), [int.from_bytes(row.tobytes()) for row in flags]
+
+
+def collisions(banded: DataFrame) -> DataFrame:
+    """``id``, ``bucket`` and its ``occurrences``, for each of the ``bands`` that texts share."""
+    return recurring(banded.select("id", F.explode("bands").alias("bucket")), "bucket")
+
+
+def similar_groups(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
     """``id`` and ``component`` for each text that is similar to another.
 
     ``texts`` is a stored table with a unique ``id`` and a ``wording``: the bytes of at least one
-    shingle of words. Texts that collide in a band are verified together. A bucket too large for
-    that is verified in tiles, and `_cells_across_tiles` covers whatever these leave unconnected.
+    shingle of words. ``buckets`` are their `collisions`, whose texts are verified together. A
+    bucket too large for that is verified in tiles, and `_cells_across_tiles` covers whatever these
+    leave unconnected.
     """
-
-    def bands(wording: bytes) -> tuple[np.ndarray]:
-        return (similarity.band_keys(similarity.shingle_hashes(wording.split())),)
-
-    keyed = expand(texts.select("id", "wording"), bands, ["wording"], "bucket long")
-    buckets = settle(recurring(settle(keyed, "bands"), "bucket"), "collisions")
     tile = _tile("bucket", F.ceil(F.col("occurrences") / similarity.tile_size))
     cells = buckets.select("id", F.struct("bucket", tile).alias("cell"))
     groups = connected_components(_verified(cells, texts, similarity)).toDF("id", "component")
@@ -182,7 +204,7 @@ def _by_rarity(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's shingles, its ``size``, and how many are ``left`` from each on, rarest first."""
 
     def distinct_shingles(wording: bytes) -> tuple[np.ndarray]:
-        return (np.unique(similarity.shingle_hashes(wording.split())),)
+        return (np.unique(similarity.shingle_hashes(wording)),)
 
     shingles = expand(texts.select("id", "wording"), distinct_shingles, ["wording"], "shingle long")
     frequencies = settle(shingles.groupBy("shingle").count(), "shingle-counts")

@@ -7,7 +7,6 @@ Paragraphs travel as digests and MinHash bands. Equal ones are reduced to one, a
 bands collide have their words fetched, to be verified and grouped by `banding`.
 """
 
-import re
 from dataclasses import dataclass
 from itertools import accumulate, chain, pairwise
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from platterwatch.llm.banding import similar_groups
+from platterwatch.llm.banding import collisions, similar_groups
 from platterwatch.llm.batches import expand, per_row
 from platterwatch.llm.frames import (
     document_key,
@@ -29,6 +28,7 @@ from platterwatch.llm.frames import (
 )
 from platterwatch.llm.passages import Passages, corpus_order, with_excerpts, wordings_at
 from platterwatch.llm.windows import true_runs
+from platterwatch.llm.words import word_spans
 
 _PARAGRAPH = "start long, end long, digest binary, bands array<long>"
 
@@ -53,7 +53,7 @@ class Paragraphs(Passages):
         ranges = [(a, b) for a, b in pairwise(borders) if b - a >= self.min_line_words]
         bands, rim = {}, self.similarity.shingle_words - 1
         if shingled := [(a, b - rim) for a, b in ranges if a < b - rim]:
-            (starts, ends), shingles = zip(*shingled), self.similarity.shingle_hashes(words)
+            (starts, ends), shingles = zip(*shingled), self.similarity.shingle_hashes(body.lower())
             bands = dict(zip(starts, self.similarity.band_keys_between(shingles, starts, ends)))
         rows = [(a, b, _digest(words[a:b]), bands.get(a)) for a, b in ranges]
         if 0 < len(words) < self.min_words and ranges != [(0, len(words))]:
@@ -65,7 +65,8 @@ class Paragraphs(Passages):
         rows, bands = [], {}
         for key, start, words in self.carve_all(body, excerpts):
             if (digest := _digest(words)) not in bands:
-                bands[digest] = self.similarity.band_keys(self.similarity.shingle_hashes(words))
+                shingles = self.similarity.shingle_hashes(b" ".join(words))
+                bands[digest] = self.similarity.band_keys(shingles)
             rows.append((key, start, start + len(words), digest, bands[digest]))
         return tuple(zip(*rows, strict=True)) or ((),) * 5
 
@@ -89,12 +90,13 @@ def _similar_digests(texts: DataFrame, found: DataFrame, paragraphs: Paragraphs)
     def colliding() -> DataFrame:
         distinct = found.dropDuplicates(["digest"])
         distinct = settle(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct")
-        collisions = recurring(distinct.select("id", F.explode("bands").alias("band")), "band")
-        return distinct.drop("bands").join(collisions.select("id").distinct(), "id")
+        buckets = F.collect_list(F.struct("bucket", "occurrences")).alias("buckets")
+        return distinct.drop("bands").join(collisions(distinct).groupBy("id").agg(buckets), "id")
 
     suspects = settle_alone(texts.sparkSession, colliding, "colliding")
     wordings = settle(wordings_at(texts, suspects).drop("key"), "wordings")
-    groups = similar_groups(wordings, paragraphs.similarity)
+    buckets = suspects.select("id", F.inline("buckets"))
+    groups = similar_groups(wordings, buckets, paragraphs.similarity)
     return suspects.join(groups, "id").select("digest", "component")
 
 
@@ -159,13 +161,18 @@ def _without(body: bytes | None, ranges: list[dict] | None) -> dict | None:
     """The text less some ranges of words. A line break stays if one bordered on a cut."""
     if not ranges:
         return None
-    parts = re.split(rb"(\S+)", body)
-    goes = np.zeros(len(parts) // 2, bool)
+    starts, ends = word_spans(body)
+    goes = np.zeros(len(starts), bool)
     for each in ranges:
         goes[each["start"] : each["end"]] = True
+
+    def space_before(word: int) -> slice:
+        return slice(ends[word - 1] if word else 0, starts[word] if word < len(goes) else len(body))
+
     kept, done = [], 0
     for start, end in zip(*true_runs(goes), strict=True):
-        gap = max(parts[2 * start], parts[2 * end], key=lambda space: space.count(b"\n"))
-        kept += [*parts[done : 2 * start], gap if 0 < start and end < len(goes) else b""]
-        done = 2 * end + 1
-    return {"text": b"".join(kept + parts[done:]).decode(), "words": int(goes.sum())}
+        before, after = space_before(start), space_before(end)
+        gap = max(body[before], body[after], key=lambda space: space.count(b"\n"))
+        kept += [body[done : before.start], gap if 0 < start and end < len(goes) else b""]
+        done = after.stop
+    return {"text": b"".join([*kept, body[done:]]).decode(), "words": int(goes.sum())}

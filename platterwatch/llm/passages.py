@@ -11,7 +11,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise, takewhile
+from itertools import compress, count, takewhile
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.llm.banding import Similarity
-from platterwatch.llm.batches import expand
+from platterwatch.llm.batches import expand, per_row
 from platterwatch.llm.frames import recurring, settle, settle_alone
 from platterwatch.llm.windows import changes, window_hashes, window_minima
 
@@ -93,7 +94,7 @@ class Passages:
 
     def signatures(self, body: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The band keys of a text's windows, each after the word at which its least hash starts."""
-        shingles = self.similarity.shingle_hashes(body.lower().split())
+        shingles = self.similarity.shingle_hashes(body.lower())
         return tuple(map(np.concatenate, zip(self._markers(shingles), self._wide_bands(shingles))))
 
     def _markers(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,11 +137,12 @@ class Passages:
         """
         walked, covered, sides = {}, np.zeros(len(a), bool), set()
         for i, j in sorted(seeds):
-            if i in walked.get(i - j, ()) or covered[self.surroundings(i)].all():
+            is_walked = any(i in run for run in walked.get(i - j, ()))
+            if is_walked or covered[self.surroundings(i)].all():
                 continue
             runs = self._runs(a, b, i, j, i - j if a is b else math.inf)
             for p, q, size in runs:
-                walked.setdefault(p - q, set()).update(range(p, p + size))
+                walked.setdefault(p - q, []).append(range(p, p + size))
             matches = list(self._matches(a, b, runs))
             if a is b and any(origin_end > start for start, *_, origin_end in matches):
                 # An edit may change the period, so each run is cut into periods of its own too.
@@ -189,6 +191,10 @@ class Passages:
         t, rim = self.similarity.threshold - _SLACK, self.similarity.shingle_words - 1
         if sum(size for *_, size in runs) < self.min_overlap + rim:
             return
+        if len(runs) == 1:
+            ((p, q, size),) = runs
+            yield p, p + size, q, q + size
+            return
         i, j, sizes = np.array(runs).T
         overlaps, ends = np.maximum(sizes - rim, 0), i + j + 2 * sizes
         done, pending = -1, None
@@ -198,7 +204,7 @@ class Passages:
             lasts = first + np.flatnonzero((overlap >= self.min_overlap) & (overlap >= t * union))
             for last in lasts[lasts > (pending[0] if pending else done)][::-1]:
                 (p, q, _), (r, s, size) = runs[first], runs[last]
-                if first == last or self._are_similar(a[p : r + size], b[q : s + size]):
+                if first == last or self.similarity.holds_between(a[p : r + size], b[q : s + size]):
                     pending = last, (p, r + size, q, s + size)
                     break
             # Of the passages that overlap the one before, the one that reaches furthest counts.
@@ -221,17 +227,11 @@ class Passages:
         pieces = zip(starts, [*starts[1:], end], strict=True)
         return [(p, q, origin, origin + min(q - p, step)) for p, q in pieces]
 
-    def _shingles(self, words: list[bytes]) -> Iterator[tuple]:
-        return zip(*(words[n:] for n in range(self.similarity.shingle_words)))
-
-    def _are_similar(self, a: list[bytes], b: list[bytes]) -> bool:
-        one, other = set(self._shingles(a)), set(self._shingles(b))
-        return len(one & other) / len(one | other) >= self.similarity.threshold
-
 
 def _equal_words(a: list[bytes], b: list[bytes], i: int, j: int, step: int) -> int:
     room = min(len(a) - i, len(b) - j) if step > 0 else min(i, j) + 1
-    return next((n for n in range(room) if a[i + n * step] != b[j + n * step]), room)
+    sides = (map(x.__getitem__, range(at, at + room * step, step)) for x, at in ((a, i), (b, j)))
+    return next(compress(count(), map(ne, *sides)), room)
 
 
 def _walk(a: list[bytes], b: list[bytes], i: int, j: int, step: int, apart: int) -> Iterator[Run]:
@@ -256,11 +256,14 @@ def _walk(a: list[bytes], b: list[bytes], i: int, j: int, step: int, apart: int)
 
 def _shortest_edit(a: list[bytes], b: list[bytes], apart: int) -> tuple[int, int] | None:
     """How many words to skip in each list, so that more than that many equal words follow."""
-    if set(pairwise(a[: apart + 1])).isdisjoint(pairwise(b[: apart + 1])):
+    for p, q in ((1, 1), (1, 0), (0, 1)):
+        if len(following := a[p : p + 2]) == 2 and following == b[q : q + 2]:
+            return p, q
+    if set(zip(a[:apart], a[1:], a[2:])).isdisjoint(zip(b[:apart], b[1:], b[2:])):
         return None
     codes = {word: chr(no) for no, word in enumerate(a + b)}
     one, other = ("".join(map(codes.get, words)) for words in (a, b))
-    for n in range(1, apart):
+    for n in range(2, apart):
         end = 2 * n + 1
         if end <= len(one) and (q := other.rfind(one[n:end], 0, end)) >= 0:
             return n, q
@@ -313,7 +316,9 @@ def _seeds(texts: DataFrame, passages: Passages) -> DataFrame:
 
     Where a text repeats itself, ``earlier`` is null.
     """
-    bands = settle(expand(texts, passages.signatures, ["body"], "at long, band long"), "bands")
+    signatures = per_row(passages.signatures, "struct<at: array<int>, band: array<long>>")
+    by_text = settle(texts.select("key", signatures("body").alias("own")), "bands")
+    bands = by_text.select("key", F.inline(F.arrays_zip("own.at", "own.band")))
     shared = settle(recurring(bands, "band").drop("occurrences"), "shared-bands")
     margins = -passages.min_words, passages.min_words
     reach = [f"greatest(there + {margin}, 0) div {_EXCERPT_WORDS}" for margin in margins]

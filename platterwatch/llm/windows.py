@@ -1,12 +1,16 @@
 """Hashes, minima and runs over NumPy arrays, in a number of passes logarithmic in the window."""
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
+# An odd multiplier for each doubling of a window.
+_SQUARINGS = accumulate(range(64), lambda x, _: (x * x + 2) % 2**64, initial=_GOLDEN_RATIO)
+_FACTORS = list(map(np.uint64, _SQUARINGS))
+
 
 def _doublings(width: int) -> Iterator[int]:
     """The shifts by which windows of one value grow into windows of ``width``."""
@@ -16,18 +20,12 @@ def _doublings(width: int) -> Iterator[int]:
         covered += shift
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive values; none if there are fewer."""
-    hashes, factor = values.astype(np.uint64), _GOLDEN_RATIO
+    hashes, factors = values.astype(np.uint64, copy=False), iter(_FACTORS)
     for shift in _doublings(width):
-        hashes = hashes[:-shift] * factor + hashes[shift:]
-        factor = (factor * factor + 2) % 2**64
-    return (hashes * factor).view(np.int64)
+        hashes = hashes[:-shift] * next(factors) + hashes[shift:]
+    return (hashes * next(factors)).view(np.int64)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
