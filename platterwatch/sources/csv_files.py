@@ -6,14 +6,11 @@ line to the header of its file.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple, Protocol
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +32,8 @@ _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 # The low bits of Spark's increasing ids count the rows of a task.
 _TICKS_PER_TASK = 2**33
 
+_SPLIT = ["file_path", "piece", "split"]
+
 
 def file_name() -> Column:
     """The last part of ``file_path``, which has the form ``<site>/<name>``."""
@@ -175,22 +174,16 @@ def number_lines(scan: DataFrame) -> Lines:
     if spark.conf.get(_MIN_SPLITS, None) is None:
         spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
 
-    place = ["file_path", "piece", "split"]
     counted = scan.withColumn("tick", F.monotonically_increasing_id() % _TICKS_PER_TASK)
-    runs = counted.mapInArrow(_runs_of_splits, f"{counted.schema.toDDL()}, lines bigint")
     in_file = Window.partitionBy("file_path").orderBy("piece", "split")
-    splits = runs.groupBy(place).agg(
-        F.sum("lines").alias("lines"),
-        F.min("tick").alias("first_tick"),
-        F.min_by("line_text", "tick").alias("first_text"),
-    )
+    splits = describe_splits(counted)
     splits = splits.withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
     splits = materialize(splits, "csv-splits")
 
     position = F.col("tick") - F.col("first_tick") + 1
     line_no = F.when(position.between(1, F.col("lines")), F.col("lines_before") + position)
     changed = F.raise_error(F.concat("file_path", F.lit(" changed while it was being read")))
-    rows = look_up(counted, splits.drop("first_text"), place)
+    rows = look_up(counted, splits.drop("first_text"), _SPLIT)
     headers = splits.where("lines_before = 0")
     return Lines(
         rows.select("file_path", line_no.otherwise(changed).alias("line_no"), "line_text"),
@@ -198,11 +191,17 @@ def number_lines(scan: DataFrame) -> Lines:
     )
 
 
-def _runs_of_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first row that each batch has of each split, with the number of its ``lines`` there."""
-    for batch in batches:
-        opens = np.arange(batch.num_rows) == 0
-        for name in ("file_path", "piece", "split"):
-            opens[1:] |= np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1]))
-        firsts = np.flatnonzero(opens)
-        yield batch.take(firsts).append_column("lines", np.diff(firsts, append=batch.num_rows))
+def describe_splits(counted: DataFrame) -> DataFrame:
+    """Each split's number of ``lines``, and the ``tick`` and the text of its first line."""
+    # To keep a text per group Spark would sort all lines, unless a set is gathered beside it.
+    split = F.collect_set("split")[0].alias("split")
+    return (
+        counted.groupBy("file_path", "piece", F.col("split").alias("start"))
+        .agg(
+            split,
+            F.count("*").alias("lines"),
+            F.min("tick").alias("first_tick"),
+            F.min_by("line_text", "tick").alias("first_text"),
+        )
+        .drop("start")
+    )

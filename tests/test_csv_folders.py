@@ -13,7 +13,7 @@ from platterwatch.operators.readings import usable
 from platterwatch.plans import labels, labels_sql
 from platterwatch.settings import DayRange
 from platterwatch.sources import csv_parsing
-from platterwatch.sources.csv_files import FileNames, LineArchive, SiteFolders
+from platterwatch.sources.csv_files import FileNames, LineArchive, SiteFolders, describe_splits
 from platterwatch.sources.fleet import CsvFleet
 from platterwatch.streaming.daily import DailyAlerts, vote_with
 from platterwatch.streaming.feeds import daily_csv_feed
@@ -37,6 +37,21 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, fleet, data_dir, c
         assert_same_rows(found, expected)
 
 
+def test_lines_are_counted_without_python_and_without_a_sort(spark, capsys):
+    place = ["string(id div 60) as file_path", "'' as piece", "id div 40 as split"]
+    counted = spark.range(100).selectExpr(*place, "string(id) as line_text", "id as tick")
+    splits = describe_splits(counted)
+    splits.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan and "Arrow" not in plan
+    assert values(splits, "file_path", "split", "lines", "first_text") == [
+        ("0", 0, 40, "0"),
+        ("0", 1, 20, "40"),
+        ("1", 1, 20, "60"),
+        ("1", 2, 20, "80"),
+    ]
+
+
 def test_lines_come_straight_from_their_file_which_must_not_change_meanwhile(spark, tmp_path):
     (tmp_path / "first_use.csv").write_text("a\nb c\n")
     lines = SiteFolders(spark, str(tmp_path)).lines(["first_use.csv"]).rows
