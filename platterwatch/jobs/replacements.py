@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platterwatch.operators.bounded import collect_bounded
+from platterwatch.operators.joins import look_up
+from platterwatch.operators.ordering import running_totals
 from platterwatch.schema import DISK, SERIAL_FIRST, sited
 from platterwatch.settings import DayRange
 from platterwatch.sources.scratch import materialize, new_folder, transient_scratch
@@ -15,6 +17,11 @@ from platterwatch.sources.tables import PartitionedTable
 
 DISKS_PER_REPLACEMENT = 500
 
+# One task may merge the best of so many candidates. A day with more is ranked in slices.
+MAX_MERGED = 500_000
+
+_GRADE = ["voting", "alert_days"]
+
 
 def daily_budgets(
     scored: DataFrame, days: DayRange, one_in: int = DISKS_PER_REPLACEMENT
@@ -25,11 +32,34 @@ def daily_budgets(
     return {day: math.ceil(disks.get(day, 0) / one_in) for day in days}
 
 
+def _merged_best(field: DataFrame, budget: int) -> DataFrame:
+    """Every task keeps its most urgent disks, as many as the budget, and one task numbers those."""
+    urgency = [*map(F.desc, _GRADE), *sited(field, DISK)]
+    slot = F.row_number().over(Window.orderBy(*urgency)).cast("bigint")
+    return field.orderBy(*urgency).limit(budget).withColumn("slot", slot)
+
+
+def _sliced_best(field: DataFrame, budget: int) -> DataFrame:
+    """The same for any budget, with no task holding more than a slice of it.
+
+    There are only as many grades as members times days. Their counts show which the budget reaches,
+    and only the disks of those grades are put in order.
+    """
+    higher = Window.orderBy(*map(F.desc, _GRADE)).rowsBetween(Window.unboundedPreceding, -1)
+    grades = field.groupBy(_GRADE).count().withColumn("ahead", F.sum("count").over(higher))
+    reached = materialize(grades.where(F.zeroifnull("ahead") < budget).select(_GRADE), "grades")
+    urgency = F.struct(*[(-F.col(name)).alias(name) for name in _GRADE], *sited(field, DISK))
+    contenders = look_up(field, reached, _GRADE, "left_semi")
+    contenders = contenders.withColumns({"urgency": urgency, "disks": F.lit(1)})
+    ranked = running_totals(contenders, ["dt"], "urgency", ["disks"])
+    return ranked.selectExpr(*field.columns, "disks_so_far as slot").where(F.col("slot") <= budget)
+
+
 class WorkOrders:
     """The replacements ordered so far, stored by day. An order is never withdrawn or repeated."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, root: str, max_merged: int = MAX_MERGED):
+        self._spark, self._max_merged = spark, max_merged
         self._table = PartitionedTable(spark, root, "dt")
 
     def plan(self, alerts: DataFrame, budgets: Mapping[date, int]) -> list[date]:
@@ -63,27 +93,20 @@ class WorkOrders:
         return counted.where(F.col("dt").isin(days)).hint("rebalance", "dt")
 
     def _pick(self, candidates: DataFrame, budgets: Mapping[date, int]) -> DataFrame:
-        """Each day depends on those before it, so the days take turns.
-
-        No day's candidates are sorted as a whole: every task keeps its best few, as many as the
-        budget, and only these are merged and numbered.
-        """
+        """Each day depends on those before it, so the days take turns."""
         disk, folder = sited(candidates, DISK), new_folder(self._spark, "picks")
-        urgency = [F.desc("voting"), F.desc("alert_days"), *disk]
-        slot = F.row_number().over(Window.orderBy(*urgency)).cast("bigint")
-
-        def best(rows: DataFrame, budget: int) -> DataFrame:
-            numbers = {"slot": slot, "budget": F.lit(budget).cast("bigint")}
-            return rows.orderBy(*urgency).limit(budget).withColumns(numbers)
 
-        def picked_after(new: DataFrame) -> DataFrame:
+        def picked_after(new: DataFrame, budget: int) -> DataFrame:
+            new = new.withColumn("budget", F.lit(budget).cast("bigint"))
             new.write.parquet(folder, mode="append")
             return self._spark.read.schema(new.schema).parquet(folder)
 
-        picked = picked_after(best(candidates, 0))
-        for day in sorted(candidates.agg(F.collect_set("dt")).first()[0]):
+        picked = picked_after(_merged_best(candidates, 0), 0)
+        alerted = collect_bounded(candidates.groupBy("dt").count(), len(budgets), "days")
+        for day, disks in sorted(alerted):
             field = candidates.where(F.col("dt") == day).join(picked, disk, "left_anti")
-            picked = picked_after(best(field, budgets[day]))
+            best = _merged_best if disks <= self._max_merged else _sliced_best
+            picked = picked_after(best(field, budgets[day]), budgets[day])
         return picked
 
     @staticmethod

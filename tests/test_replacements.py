@@ -42,6 +42,15 @@ def test_orders_are_the_same_however_the_days_are_split_into_runs(spark, tmp_pat
     assert sorted(orders.read().collect()) == plain_orders(alerts, budgets)
 
 
+def test_days_too_large_for_one_task_get_the_same_orders(spark, tmp_path):
+    rng, budgets = random.Random(5), dict(zip(DAYS, [7, 2, 11, 99], strict=False))
+    sizes = zip(budgets, [30, 8, 30, 30], strict=True)
+    alerts = [(*disk, on, rng.randint(8, 10)) for on, n in sizes for disk in rng.sample(DISKS, n)]
+    orders = WorkOrders(spark, str(tmp_path), max_merged=10)
+    orders.plan(small_table(spark, alerts, ALERT_SCHEMA), budgets)
+    assert sorted(orders.read().collect()) == plain_orders(alerts, budgets)
+
+
 def test_a_budget_is_rounded_up(spark):
     scored = spark.range(1001).selectExpr("date'2018-08-20' + int(id % 2) as dt")
     assert list(daily_budgets(scored, DAYS.until(day("08-22"))).values()) == [2, 1, 0]
