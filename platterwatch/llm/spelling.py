@@ -5,14 +5,17 @@ itself. Following forms leads to the word's *root*, which names its group. `gram
 that are one edit apart.
 """
 
+import re
 import string
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.llm.frames import settle, settle_alone, whole_text
+from platterwatch.llm.batches import per_row
+from platterwatch.llm.frames import document_key, packed, settle, settle_alone, unpacked, whole_text
 from platterwatch.llm.grams import GramIndex, near_words
+from platterwatch.operators.joins import look_up
 
 _LETTERS = "[a-zÀ-ÿ]+"
 
@@ -54,6 +57,42 @@ def spelling_groups(occurrences: DataFrame, variants: Variants = Variants()) ->
     return settle_alone(occurrences.sparkSession, lambda: _groups(occurrences, variants), "groups")
 
 
+def respell(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents, with each variant of the `spelling_groups` in ``text`` replaced by its root.
+
+    A root takes over its variant's capitals, if these are the first letter or all of them. Adds
+    ``n_respelled``. The groups may stem from another corpus.
+
+    Texts of any length are rewritten whole; those without a variant, null and empty ones too, stay
+    as they are. Repeated rows are treated alike. No rows give no rows; other columns pass through.
+    """
+    words = letter_runs(docs.select(document_key().alias("doc_id"), "text")).toDF("key", "word")
+    found = look_up(words, groups.where("word != root").select("word", "root"), ["word"], "inner")
+    by_text = found.groupBy("key").agg(F.collect_set(F.array("word", "root")).alias("roots"))
+    rewrite = per_row(_respelled, "struct<text: string, words: long>")
+    rows = (
+        packed(docs, key=document_key())
+        .join(settle(by_text, "variants"), "key", "left")
+        .withColumn("new", rewrite(F.when(F.isnotnull("roots"), whole_text("row.text")), "roots"))
+    )
+    text = F.coalesce("new.text", "row.text")
+    return unpacked(rows, text=text, n_respelled=F.zeroifnull("new.words"))
+
+
+def _respelled(text: str | None, roots: list[list[str]] | None) -> dict | None:
+    """Words are handled as bytes, whose changes of case leave all but A-Z alone."""
+    if not roots:
+        return None
+    root_of, words = {word.encode(): root.encode() for word, root in roots}, 0
+    parts = [each.encode() for each in re.split(f"({_LETTERS})", text, flags=re.ASCII | re.I)]
+    for at, run in enumerate(parts):
+        if root := root_of.get(run.lower()):
+            capitalised = root.upper() if run.isupper() else root.capitalize()
+            parts[at] = capitalised if run.isupper() or run[:1].isupper() else root
+            words += 1
+    return {"text": b"".join(parts).decode(), "words": words}
+
+
 def _groups(occurrences: DataFrame, variants: Variants) -> DataFrame:
     counts = (
         occurrences.where(F.length("word") >= variants.min_length)

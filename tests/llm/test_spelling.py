@@ -17,9 +17,9 @@ from platterwatch.llm.grams import (
     frequent_grams,
     near_words,
 )
-from platterwatch.llm.spelling import Variants, letter_runs, spelling_groups
+from platterwatch.llm.spelling import Variants, letter_runs, respell, spelling_groups
 from platterwatch.operators.bounded import small_table
-from tests.llm.corpus import documents, odd_rows, with_clashing
+from tests.llm.corpus import collected, documents, odd_rows, with_clashing
 
 
 def plain_runs(text: str | None) -> list[str]:
@@ -116,6 +116,23 @@ def test_odd_documents(spark):
     assert set(spelling_groups(letter_runs(docs)).collect()) == plain_groups(counts)
 
 
+def test_variants_are_replaced_by_their_roots_and_keep_their_capitals(spark):
+    roots = [("colur", "colour"), ("colour", "colour"), ("éclar", "éclair")]
+    groups = small_table(spark, roots, "word string, root string")
+    cases = [
+        (1, "Colur, COLUR;colur2 colurs\ncolour", "Colour, COLOUR;colour2 colurs\ncolour", 3),
+        *[(None, "éclar Éclar \U0001f4becolur", "éclair Éclar \U0001f4becolour", 2)] * 2,
+        (2, "colur " * 50_000, "colour " * 50_000, 50_000),
+        *((doc_id, text, text, 0) for doc_id, text in odd_rows()),
+    ]
+    docs = documents(spark, [case[:2] for case in cases]).selectExpr("*", "'old' AS n_respelled")
+    found = collected(respell(docs, groups))
+    assert Counter((row["doc_id"], row["text"], row["n_respelled"]) for row in found) == Counter(
+        (doc_id, text, words) for doc_id, _, text, words in cases
+    )
+    assert respell(documents(spark, []), groups).collect() == []
+
+
 def test_no_documents(spark):
     assert spelling_groups(letter_runs(documents(spark, []))).collect() == []
 
