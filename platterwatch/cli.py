@@ -36,7 +36,7 @@ from platterwatch.streaming.daily import DailyAlerts, vote_with
 from platterwatch.streaming.episodes import AlertEpisodes
 from platterwatch.streaming.outcomes import AlertOutcomes
 from platterwatch.streaming.retraining import Retrainer
-from platterwatch.streaming.silence import SilentDisks
+from platterwatch.streaming.silence import RollCall, SilentDisks
 
 _NAME_FIELDS = dataclasses.fields(FileNames)
 
@@ -144,7 +144,18 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def listen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise an alarm for each disk that drops out of the daily files, and show the open ones."""
     job = SilentDisks(spark, f"{args.state}/silent_disks")
-    job.start(feeds.daily_log_stream(spark, args.landing), args.every).awaitTermination()
+    if args.sites:
+        folders = SiteFolders(spark, args.landing, FileNames(daily=args.daily_name))
+        roll_call = RollCall(spark, f"{args.state}/roll_call", folders.names)
+        roll_call.catch_up(feeds.daily_line_feed(folders))
+        if args.every:
+            roll_call.start(feeds.daily_line_feed(folders), args.every)
+        heard = roll_call.stream()
+    else:
+        heard = feeds.daily_log_stream(spark, args.landing)
+    spark.streams.resetTerminated()
+    job.start(heard, args.every)
+    spark.streams.awaitAnyTermination()
     job.read().where("cleared_on is null").show(truncate=False)
 
 
@@ -263,6 +274,8 @@ def _parser() -> argparse.ArgumentParser:
     of[store].add_argument("--buckets", type=int, help="fixed when the store is first written")
     of[store].add_argument("--compact", action="store_true", help="merge all additions afterwards")
     of[history].add_argument("disk", nargs="+", help="manufacturer, model, serial and any site")
+    of[listen].add_argument("--sites", action="store_true", help="the sites' CSV files land there")
+    of[listen].add_argument("--daily-name", default=FileNames.daily, metavar=FileNames.daily)
     of[follow].add_argument("--reports", required=True, help="where the fault reports arrive")
     of[follow].add_argument("--through", help="all alerts and reports up to it are in", **a_date)
     of[follow].add_argument("--sites", action="store_true", help="alerts and reports name a site")

@@ -73,3 +73,15 @@ STREAM_SILENT_DISKS = f"""
     FROM heard JOIN (SELECT DISTINCT file_day FROM smart_daily)
       ON file_day >= last_heard + 5 AND (cleared_on IS NULL OR file_day < cleared_on)
     GROUP BY ALL"""
+
+STREAM_CSV_SILENT_DISKS = f"""
+    WITH lines AS (FROM {CHECKED_LINES} JOIN {DAILY_FILES} USING (file_path)),
+    heard AS (
+        SELECT {DISK}, site, file_day AS last_heard,
+               lead(file_day) OVER (PARTITION BY {DISK}, site ORDER BY file_day) AS cleared_on
+        FROM (SELECT DISTINCT {DISK}, site, file_day FROM lines
+              WHERE reason IS NULL OR reason = 'date'))
+    SELECT {DISK}, min(file_day) AS raised_on, last_heard, cleared_on, site
+    FROM heard JOIN (SELECT DISTINCT site, file_day FROM lines) USING (site)
+    WHERE file_day >= last_heard + 5 AND (cleared_on IS NULL OR file_day < cleared_on)
+    GROUP BY ALL"""

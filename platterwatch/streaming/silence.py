@@ -1,5 +1,6 @@
 """Alarms for disks that drop out of the daily files, from per-disk state with a timeout."""
 
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -13,12 +14,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from platterwatch.operators.as_of import AsOf
 from platterwatch.operators.bounded import small_table
-from platterwatch.schema import DISK, DISK_SCHEMA
+from platterwatch.operators.readings import stack
+from platterwatch.schema import DISK, DISK_SCHEMA, sited
 from platterwatch.settings import LOOKBACK_DAYS
+from platterwatch.sources.csv_files import FileNames, number_lines
+from platterwatch.sources.csv_parsing import check_log_lines
+from platterwatch.sources.filesystem import Folder
 from platterwatch.sources.scratch import materialize, transient_scratch
 from platterwatch.sources.tables import PartitionedTable
 from platterwatch.streaming.event_time import DAY_SECONDS, await_backlog, timed
-from platterwatch.streaming.feeds import append_batch, start_query
+from platterwatch.streaming.feeds import MicroBatchJob, append_batch, roll_call_stream, start_query
 
 # After this many days without a row, none of the files that a scoring day sees holds the disk.
 SILENT_DAYS = LOOKBACK_DAYS + 1
@@ -31,12 +36,13 @@ def _heard_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         disks = rows.drop_null().group_by(rows.column_names, use_threads=False).aggregate([])
-        files = pa.table({"file_day": batch["file_day"].unique()})
+        file = rows.drop_columns(DISK).column_names
+        files = rows.group_by(file, use_threads=False).aggregate([])
         yield from pa.concat_tables([disks, files], promote_options="default").to_batches()
 
 
 def follow_disk(
-    silent_days: int, disk: tuple, rows: Iterable[pd.DataFrame], state: GroupState
+    silent_days: int, late_days: int, disk: tuple, rows: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """The events of one disk in a micro-batch, with days as numbers. Its state is its last day.
 
@@ -54,11 +60,37 @@ def follow_disk(
         heard = sorted({*days, *(state.getOption or ())})
         events += [("pause", a, b) for a, b in pairwise(heard) if b - a > silent_days]
         state.update((heard[-1],))
-        due = (heard[-1] + silent_days) * DAY_SECONDS * 1000 - 1
+        due = (heard[-1] + silent_days - late_days) * DAY_SECONDS * 1000 - 1
         state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
     if events:
-        entries = [(kind, *disk, *span) for kind, *span in events]
-        yield pd.DataFrame(entries, columns=["kind", *DISK, "last_heard", "day"], dtype=object)
+        key = dict(zip([*DISK, "site"], disk, strict=False))
+        entries = [(kind, *key.values(), *span) for kind, *span in events]
+        yield pd.DataFrame(entries, columns=["kind", *key, "last_heard", "day"], dtype=object)
+
+
+class RollCall(MicroBatchJob):
+    """Notes which disks each site's daily CSV files name, as a stream for `SilentDisks`.
+
+    Consumes `daily_line_feed`. Lines can be bound to their headers only in a whole micro-batch, and
+    no stateful step can follow that in the same query. A line of the wrong width names no disk, as
+    its key may be cut short or shifted, but it still shows that its file has come.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, names: FileNames = FileNames()):
+        super().__init__(root)
+        self._landing, self._names = Folder(spark, f"{root}/heard").create(), names
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        if not self._landing.has(f"batch{batch_no}"):
+            checked = check_log_lines(number_lines(batch), file_day=self._names.file_day())
+            disk = [f"if(reason in ('width', 'key'), null, {name}) as {name}" for name in DISK]
+            heard = checked.selectExpr(*disk, "file_day", "site").where("file_day is not null")
+            draft = self._landing / f"_{uuid.uuid4().hex}"
+            heard.distinct().write.parquet(draft)
+            self._landing.move_in(draft, f"batch{batch_no}")
+
+    def stream(self) -> DataFrame:
+        return roll_call_stream(self._landing.spark, self._landing.path)
 
 
 class SilentDisks:
@@ -68,6 +100,10 @@ class SilentDisks:
     as hearing it. Time passes only as files arrive: an alarm is raised by the first file that is
     late enough and lacks the disk.
 
+    It also consumes a `RollCall`. Each site then has its own time: only its own files raise alarms
+    for its disks, so a site that stops delivering raises none. A site may run behind the others by
+    less than ``silent_days``; files later than that do not count.
+
     Spark keeps a single number for each disk heard within those days. When its timeout fires, the
     state goes and the stored alarm stands in for it, so departed disks never pile up in memory.
     """
@@ -78,16 +114,19 @@ class SilentDisks:
 
     def start(self, checked: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job; see `start_query` for ``every``."""
+        disk = sited(checked, DISK)
+        disk_schema = checked.select(disk).schema.toNullable().toDDL()
+        late_days = self._silent_days - 1 if sited(checked) else 0
         # Repeats go before the shuffle, since one key may hold a large share of every file.
-        rows = checked.select(*DISK, "file_day")
-        heard = rows.mapInArrow(_heard_once, f"{DISK_SCHEMA}, file_day date")
+        rows = checked.select(*disk, "file_day")
+        heard = rows.mapInArrow(_heard_once, f"{disk_schema}, file_day date")
         events = (
-            timed(heard, "file_day", "heard_at")
-            .select(*DISK, "heard_at", F.unix_date("file_day").alias("day_no"))
-            .groupBy(DISK)
+            timed(heard, "file_day", "heard_at", late_days)
+            .select(*disk, "heard_at", F.unix_date("file_day").alias("day_no"))
+            .groupBy(disk)
             .applyInPandasWithState(
-                partial(follow_disk, self._silent_days),
-                f"kind string, {DISK_SCHEMA}, last_heard int, day int",
+                partial(follow_disk, self._silent_days, late_days),
+                f"kind string, {disk_schema}, last_heard int, day int",
                 "last_heard int",
                 "append",
                 GroupStateTimeout.EventTimeTimeout,
@@ -102,45 +141,60 @@ class SilentDisks:
 
     def read(self) -> DataFrame:
         """Each alarm: ``raised_on``, ``last_heard``, and ``cleared_on`` unless it is open."""
-        journal, alarm = self._entries(), [*DISK, "last_heard"]
+        journal = self._entries()
+        alarm = sited(journal, [*DISK, "last_heard"])
         raised, cleared = (
             journal.where(F.col("kind") == kind).select(*alarm, F.col("day").alias(f"{kind}_on"))
             for kind in ("raised", "cleared")
         )
         alarms = raised.join(cleared, alarm, "left")
-        return alarms.select(*DISK, "raised_on", "last_heard", "cleared_on")
+        return alarms.select(sited(alarms, [*DISK, "raised_on", "last_heard", "cleared_on"]))
 
     def _entries(self, before: int | None = None) -> DataFrame:
-        """Each 'file', and each alarm 'raised' or 'cleared', of the micro-batches so far."""
+        """Each 'file', each alarm 'raised' or 'cleared', and the pauses still 'waiting'."""
         if not self._journal.exists():
             return small_table(self._spark, [], _ENTRY_SCHEMA)
-        batches = [each for each in self._journal.keys() if before is None or int(each) < before]
-        return self._journal.read(batches).drop("batch_no")
+        batches = [no for no in map(int, self._journal.keys()) if before is None or no < before]
+        is_current = (F.col("kind") != "waiting") | (F.col("batch_no") == max(batches, default=0))
+        return self._journal.read(batches).where(is_current).drop("batch_no")
 
     def _record(self, events: DataFrame, batch_no: int) -> None:
         """Only here are all files known, so only here can a pause be told from a missing file."""
         with transient_scratch(events.sparkSession):
-            events, earlier = materialize(events, "events"), self._entries(before=batch_no)
-            if events.isEmpty():
-                return
-            files = events.union(earlier).where("kind = 'file'").selectExpr("day as raised_on")
-            pauses = events.where("kind = 'pause'")
-            pauses = pauses.withColumn("due", F.date_add("last_heard", self._silent_days))
-            alarms = AsOf([], "due", "raised_on", forward=True).look_up(pauses, files)
-            alarms = alarms.where("day is null or raised_on < day")
-
-            still_open = earlier.where("kind = 'raised'").drop("kind", "day")
-            cleared = earlier.where("kind = 'cleared'")
-            still_open = still_open.join(cleared, [*DISK, "last_heard"], "left_anti")
-            returns = events.where("kind = 'appeared'").drop("last_heard").join(still_open, DISK)
-
-            def entries(rows: DataFrame, kind: str, day: str) -> DataFrame:
-                return rows.selectExpr(f"'{kind}' as kind", *DISK, "last_heard", f"{day} as day")
-
-            journal = (
-                events.where("kind = 'file'")
-                .union(entries(alarms, "raised", "raised_on"))
-                .union(entries(alarms.where("day is not null"), "cleared", "day"))
-                .union(entries(returns, "cleared", "day"))
-            )
-            append_batch(self._journal, journal, batch_no)
+            events = materialize(events, "events")
+            if not (self._journal.exists() and events.isEmpty()):
+                known = stack([events, self._entries(before=batch_no)])
+                alarms = _alarm_entries(known, self._silent_days)
+                journal = stack([events.where("kind = 'file'"), alarms])
+                append_batch(self._journal, journal, batch_no)
+
+
+def _alarm_entries(known: DataFrame, silent_days: int) -> DataFrame:
+    """What a micro-batch's events, stacked on the journal so far, mean for the alarms.
+
+    A disk times out when any site's files have moved on. Its pause then waits for its own site's.
+    """
+    site, disk = sited(known), sited(known, DISK)
+
+    def of_kind(kind: str, *columns: str) -> DataFrame:
+        return known.where(F.col("kind") == kind).selectExpr(*columns)
+
+    def entries(rows: DataFrame, kind: str, day: str = "day") -> DataFrame:
+        return rows.selectExpr(f"'{kind}' as kind", *disk, "last_heard", f"{day} as day")
+
+    alarm, appeared = [*disk, "last_heard"], of_kind("appeared", *disk, "day")
+    waiting = of_kind("waiting", *alarm).join(appeared, disk, "left")
+    pauses = stack([of_kind("pause", *alarm, "day"), waiting])
+    pauses = pauses.withColumn("due", F.date_add("last_heard", silent_days))
+    files = of_kind("file", *site, "day as raised_on")
+    pauses = AsOf(site, "due", "raised_on", forward=True).look_up(pauses, files)
+    alarms = pauses.where("raised_on is not null and (day is null or raised_on < day)")
+    still_open = of_kind("raised", *alarm).join(of_kind("cleared", *alarm), alarm, "left_anti")
+    return stack(
+        [
+            entries(alarms, "raised", "raised_on"),
+            entries(alarms.where("day is not null"), "cleared"),
+            entries(appeared.join(still_open, disk), "cleared"),
+            entries(pauses.where("raised_on is null and day is null"), "waiting"),
+        ]
+    )

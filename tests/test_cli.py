@@ -78,6 +78,18 @@ def test_the_same_key_is_followed_up_in_each_site_by_itself(spark, tmp_path, con
     assert values(episodes, "site", "alert_days") == [("north", 1), ("south", 1)]
 
 
+def test_silent_disks_are_found_in_the_sites_csv_files(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    (tmp_path / "in/north").mkdir(parents=True)
+    for stamp, serial in (("20180820", "disk_gone"), ("20180825", "disk_here")):
+        text = f"serial_number,model,manufacturer\n{serial},1,A\n"
+        (tmp_path / f"in/north/day-{stamp}.csv").write_text(text)
+    folders = ["--state", str(tmp_path), "--landing", f"{tmp_path}/in"]
+    main(["listen", *folders, "--sites", "--daily-name", "day-{}.csv"])
+    shown = capsys.readouterr().out
+    assert "disk_gone" in shown and "north" in shown and "disk_here" not in shown
+
+
 def test_a_query_by_name(spark, toy_dir, tmp_path):
     main(["query", "first_fault_per_disk", "--data", toy_dir, "--out", f"{tmp_path}/out"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(FIRST_FAULT_PER_DISK, toy_dir))
