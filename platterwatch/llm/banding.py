@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platterwatch.llm.batches import expand
 from platterwatch.llm.components import connected_components
 from platterwatch.llm.frames import recurring, settle
+from platterwatch.llm.parcels import recurring_entries
 from platterwatch.llm.windows import changes, window_hashes
 from platterwatch.llm.words import word_hashes, word_spans
 
@@ -121,7 +122,8 @@ class Similarity:
 
 def collisions(banded: DataFrame) -> DataFrame:
     """``id``, ``bucket`` and its ``occurrences``, for each of the ``bands`` that texts share."""
-    return recurring(banded.select("id", F.explode("bands").alias("bucket")), "bucket")
+    shared = recurring_entries(banded.select("id", F.col("bands").alias("bucket")), "bucket")
+    return recurring(settle(shared, "shared-buckets"), "bucket")
 
 
 def similar_groups(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:

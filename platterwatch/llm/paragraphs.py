@@ -8,7 +8,7 @@ bands collide have their words fetched, to be verified and grouped by `banding`.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, batched, chain, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,6 +32,8 @@ from platterwatch.llm.words import word_spans
 
 _PARAGRAPH = "start long, end long, digest binary, bands array<long>"
 
+_PASSAGES_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Paragraphs(Passages):
@@ -62,14 +64,22 @@ class Paragraphs(Passages):
 
     def passages(self, body: bytes, excerpts: list[dict]) -> tuple[tuple, ...]:
         """The same for each carved passage, after the key of its text if that is an earlier one."""
-        rows, bands = [], {}
+        places, wordings, bands = [], {}, {}
         for key, start, words in self.carve_all(body, excerpts):
-            if (digest := _digest(words)) not in bands:
-                shingles = self.similarity.shingle_hashes(b" ".join(words))
-                bands[digest] = self.similarity.band_keys(shingles)
-            rows.append((key, start, start + len(words), digest, bands[digest]))
+            wordings[digest := _digest(words)] = words
+            places.append((key, start, start + len(words), digest))
+        for part in batched(wordings, _PASSAGES_AT_ONCE):
+            bands.update(zip(part, self._bands_of([wordings[each] for each in part]), strict=True))
+        rows = [(*place, bands[place[-1]]) for place in places]
         return tuple(zip(*rows, strict=True)) or ((),) * 5
 
+    def _bands_of(self, wordings: list[list[bytes]]) -> np.ndarray:
+        """A row of band keys for each list of words, from one pass over them all."""
+        borders = np.cumsum([0, *map(len, wordings)])
+        shingles = self.similarity.shingle_hashes(b" ".join(chain(*wordings)))
+        ends = borders[1:] - (self.similarity.shingle_words - 1)
+        return self.similarity.band_keys_between(shingles, borders[:-1], ends)
+
 
 def _digest(words: list[bytes]) -> bytes:
     return xxh3_128_digest(b" ".join(words))

@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import compress, count, takewhile
+from itertools import compress, count, takewhile, zip_longest
 from operator import ne
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from platterwatch.llm.banding import Similarity
 from platterwatch.llm.batches import expand, per_row
 from platterwatch.llm.frames import recurring, settle, settle_alone
+from platterwatch.llm.parcels import recurring_entries
 from platterwatch.llm.windows import changes, window_hashes, window_minima
 
 _WIDE_BAND_HASHES = 4
@@ -259,15 +260,21 @@ def _shortest_edit(a: list[bytes], b: list[bytes], apart: int) -> tuple[int, int
     for p, q in ((1, 1), (1, 0), (0, 1)):
         if len(following := a[p : p + 2]) == 2 and following == b[q : q + 2]:
             return p, q
-    if set(zip(a[:apart], a[1:], a[2:])).isdisjoint(zip(b[:apart], b[1:], b[2:])):
+    triples_a, triples_b = (list(zip(each[:apart], each[1:], each[2:])) for each in (a, b))
+    if not (shared := set(triples_a).intersection(triples_b)):
         return None
-    codes = {word: chr(no) for no, word in enumerate(a + b)}
-    one, other = ("".join(map(codes.get, words)) for words in (a, b))
-    for n in range(2, apart):
-        end = 2 * n + 1
-        if end <= len(one) and (q := other.rfind(one[n:end], 0, end)) >= 0:
+
+    def resumes_at(one: list[bytes], other: list[bytes], n: int) -> int | None:
+        """The last place up to ``n`` where ``other`` goes on as ``one`` does after ``n`` words."""
+        following = one[n : 2 * n + 1]
+        places = range(min(n, len(other) - n - 1), -1, -1) if len(following) > n else ()
+        starts = (at for at in places if other[at] == following[0])
+        return next((at for at in starts if other[at : at + n + 1] == following), None)
+
+    for n, (triple_a, triple_b) in enumerate(zip_longest(triples_a[2:], triples_b[2:]), start=2):
+        if triple_a in shared and (q := resumes_at(a, b, n)) is not None:
             return n, q
-        if end <= len(other) and (p := one.rfind(other[n:end], 0, end)) >= 0:
+        if triple_b in shared and (p := resumes_at(b, a, n)) is not None:
             return p, n
     return None
 
@@ -317,9 +324,10 @@ def _seeds(texts: DataFrame, passages: Passages) -> DataFrame:
     Where a text repeats itself, ``earlier`` is null.
     """
     signatures = per_row(passages.signatures, "struct<at: array<int>, band: array<long>>")
-    by_text = settle(texts.select("key", signatures("body").alias("own")), "bands")
-    bands = by_text.select("key", F.inline(F.arrays_zip("own.at", "own.band")))
-    shared = settle(recurring(bands, "band").drop("occurrences"), "shared-bands")
+    by_text = texts.select("key", signatures("body").alias("own")).select("key.*", "own.*")
+    key = F.struct(*texts.schema["key"].dataType.names).alias("key")
+    shared = recurring_entries(settle(by_text, "bands"), "band").select(key, "at", "band")
+    shared = settle(shared, "shared-bands")
     margins = -passages.min_words, passages.min_words
     reach = [f"greatest(there + {margin}, 0) div {_EXCERPT_WORDS}" for margin in margins]
     seed = F.when(F.col("excerpt") == F.col("seeded"), F.struct("here", "there"))

@@ -1,6 +1,7 @@
-"""Sliding windows, span merging and connected components."""
+"""Sliding windows, span merging, recurring hashes and connected components."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from platterwatch.llm.components import connected_components
 from platterwatch.llm.frames import merge_spans
+from platterwatch.llm.parcels import recurring_entries
 from platterwatch.llm.windows import window_hashes, window_minima
 from platterwatch.operators.bounded import small_table
 from tests.llm.corpus import components, grouped
@@ -29,6 +31,19 @@ def test_spans_that_overlap_or_touch_are_merged(spark):
     assert sorted(merged.collect()) == [(1, 0, 11), (1, 12, 13), (2, 5, 6)]
 
 
+def test_hashes_recur_within_a_row_within_a_batch_and_across_tasks(spark):
+    rng = random.Random(0)
+    lists = [[-1, *(rng.randrange(-4000, 4000) for _ in range(no % 9))] for no in range(900)]
+    lists += [[2**63 - 1] * 2, [-(2**63)], []]
+    rows = [(str(no) if no else None, list(range(len(own))), own) for no, own in enumerate(lists)]
+    schema = "owner string, at array<int>, hash array<long>"
+    table = small_table(spark, [("none", None, None), *rows], schema).repartition(3)
+    counts = Counter(value for own in lists for value in own)
+    entries = [(owner, at, value) for owner, _, own in rows for at, value in enumerate(own)]
+    found = recurring_entries(table, "hash", group_entries=15).collect()
+    assert Counter(map(tuple, found)) == Counter(each for each in entries if counts[each[2]] > 1)
+
+
 @pytest.mark.parametrize("max_last_edges", [0, 1000])
 def test_components_of_a_chain_a_star_and_scattered_links(spark, max_last_edges):
     rng = random.Random(1)
