@@ -116,7 +116,7 @@ class AlertOutcomes:
                 self._confirm(matches.where("seq is not null"), min(days))
             if expired:
                 alerts = matches.where("seq is null").select(sited(matches, DISK_DAY)).distinct()
-                self._expired.replace(alerts)
+                self._expired.replace(_in_day_order(alerts, "dt"))
 
     def _confirm(self, matches: DataFrame, first_day: date) -> None:
         """Store each alert's first match, unless one of the days before has confirmed it."""
@@ -126,4 +126,9 @@ class AlertOutcomes:
         if self._confirmed.exists():
             before = DayRange(first_day - timedelta(self._wait_days), first_day - timedelta(1))
             firsts = firsts.join(self._confirmed.read(before), disk_day, "left_anti")
-        self._confirmed.replace(firsts)
+        self._confirmed.replace(_in_day_order(firsts, "known_on"))
+
+
+def _in_day_order(outcomes: DataFrame, day: str) -> DataFrame:
+    """Dealt by disk, every task would write a file for every day. A large day still gets many."""
+    return outcomes.repartitionByRange(F.col(day), F.xxhash64(*sited(outcomes, DISK_DAY)))
