@@ -91,6 +91,18 @@ def test_only_the_points_of_crowded_cells_are_written_again(spark):
     assert index.points.groupBy("block", "cell").count().where("count > 100").isEmpty()
 
 
+def test_searches_move_whole_cells_in_fewer_bytes_than_their_points(spark):
+    points = spark.range(4000).selectExpr(
+        "string(id % 2) as block", "struct(id) as key", "array_repeat(double(id), 24) as vector"
+    )
+    index = neighbours.NeighbourIndex(points)
+    with patch.object(index, "_per_cell", wraps=index._per_cell) as search:
+        found = index.nearest(index.points.where("key.id in (0, 7)")).collect()
+    assert sorted((row.key.id, row.neighbour.id) for row in found) == [(0, 2), (7, 5)]
+    moved = search.call_args.args[1].toArrow()
+    assert moved.num_rows == 2 and moved.nbytes < 4000 * 24 * 8 / 2
+
+
 def test_near_copies_far_from_the_origin_can_be_told_apart(spark):
     rng = random.Random(5)
     rows = [
