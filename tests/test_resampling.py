@@ -103,6 +103,12 @@ def test_searches_move_whole_cells_in_fewer_bytes_than_their_points(spark):
     assert moved.num_rows == 2 and moved.nbytes < 4000 * 24 * 8 / 2
 
 
+def test_a_shortlist_holds_all_ties_and_never_the_visitor_itself():
+    closeness = neighbours._Closeness(np.array([[0.0], [1.0], [2.0], [9.0]]))
+    rows, others = closeness.shortlist(np.array([[1.0], [9.0]]), own=np.array([1, -1]))
+    assert list(zip(rows, others, strict=True)) == [(0, 0), (0, 2), (1, 3)]
+
+
 def test_near_copies_far_from_the_origin_can_be_told_apart(spark):
     rng = random.Random(5)
     rows = [
