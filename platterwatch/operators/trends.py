@@ -77,7 +77,8 @@ def with_slopes_in_place(
     within = [*sited(readings), *within]
     if max(lags) == len(lags):
         # Every day back to the longest lag is needed, so counting rows, which is cheaper, will do.
-        by_date = _by_date(within)
+        # Ordered by the date itself, this shares its sort with a caller's windows over the disk.
+        by_date = Window.partitionBy(*SERIAL_FIRST, *within).orderBy("dt")
         earlier = {f"back_{lag}": F.lag("values", lag).over(by_date) for lag in lags}
         comparable = F.col("day_no") - F.lag("day_no", len(lags)).over(by_date) == len(lags)
     else:

@@ -48,6 +48,11 @@ def test_merging_slopes_and_the_registry_join_take_no_shuffle(spark, root, confi
         assert "Exchange" not in plan
 
 
+def test_changes_and_slopes_share_one_sort_of_the_history(spark, root):
+    steps = plan_text(DiskStore(spark, root).health_records()).splitlines()
+    assert sum("Sort [serial_number" in step for step in steps) == 1
+
+
 def test_one_disk_is_read_from_one_bucket(spark, root, toy_dir):
     history = DiskStore(spark, root).history("A", 1, "disk_7 ")
     assert "SelectedBucketsCount: 1 out of 5" in plan_text(history)
