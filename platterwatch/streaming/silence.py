@@ -1,6 +1,7 @@
 """Alarms for disks that drop out of the daily files, from per-disk state with a timeout."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -28,6 +29,11 @@ from platterwatch.streaming.feeds import MicroBatchJob, append_batch, roll_call_
 # After this many days without a row, none of the files that a scoring day sees holds the disk.
 SILENT_DAYS = LOOKBACK_DAYS + 1
 
+# A call with state costs milliseconds, so disks share one by hash. Checkpoints rely on this number.
+STATE_GROUPS = 2048
+
+_FILES_GROUP = -1
+
 _ENTRY_SCHEMA = f"kind string, {DISK_SCHEMA}, last_heard date, day date"
 
 
@@ -41,31 +47,53 @@ def _heard_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.concat_tables([disks, files], promote_options="default").to_batches()
 
 
-def follow_disk(
-    silent_days: int, late_days: int, disk: tuple, rows: Iterable[pd.DataFrame], state: GroupState
+def follow_disks(
+    key: list[str],
+    silent_days: int,
+    late_days: int,
+    group: tuple[int],
+    rows: Iterable[pd.DataFrame],
+    state: GroupState,
 ) -> Iterator[pd.DataFrame]:
-    """The events of one disk in a micro-batch, with days as numbers. Its state is its last day.
+    """The events of a group of disks in a micro-batch, with days as numbers.
 
-    A disk that 'appeared' on a day had no state. A 'pause' runs from ``last_heard`` to the day on
+    The state lists the disks' ``key`` columns and last days, and times out with its earliest disk.
+    A disk that 'appeared' on a day was not in it. A 'pause' runs from ``last_heard`` to the day on
     which the disk was heard again, or is still going on. The rows without a disk name each 'file'.
     """
-    days = sorted({int(day) for part in rows for day in part["day_no"].unique()})
-    if state.hasTimedOut:
-        events = [("pause", state.get[0], None)]
-        state.remove()
-    elif pd.isna(disk[0]):
-        events = [("file", None, day) for day in days]
+
+    def due(last_heard: int) -> int:
+        return (last_heard + silent_days - late_days) * DAY_SECONDS * 1000 - 1
+
+    heard = defaultdict(set)
+    for part in () if state.hasTimedOut else rows:
+        disks = zip(*(part[name].tolist() for name in key), strict=True)
+        if group[0] == _FILES_GROUP:
+            disks = ((None,) * len(DISK) + each[len(DISK) :] for each in disks)
+        for disk, day in zip(disks, part["day_no"].tolist(), strict=True):
+            heard[disk].add(day)
+
+    if group[0] == _FILES_GROUP:
+        events = [("file", *site, None, day) for site, days in heard.items() for day in days]
     else:
-        events = [] if state.exists else [("appeared", None, days[0])]
-        heard = sorted({*days, *(state.getOption or ())})
-        events += [("pause", a, b) for a, b in pairwise(heard) if b - a > silent_days]
-        state.update((heard[-1],))
-        due = (heard[-1] + silent_days - late_days) * DAY_SECONDS * 1000 - 1
-        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+        last = {each[:-1]: each[-1] for each in zip(*(state.getOption or ()), strict=True)}
+        now = state.getCurrentWatermarkMs()
+        silent = [disk for disk, day in last.items() if due(day) < now and disk not in heard]
+        events = [("pause", *disk, last.pop(disk), None) for disk in silent]
+        for disk, days in heard.items():
+            if disk not in last:
+                last[disk] = min(days)
+                events.append(("appeared", *disk, None, last[disk]))
+            in_order = sorted({*days, last[disk]})
+            events += [("pause", *disk, a, b) for a, b in pairwise(in_order) if b - a > silent_days]
+            last[disk] = in_order[-1]
+        if last:
+            state.update((*map(list, zip(*last, strict=True)), list(last.values())))
+            state.setTimeoutTimestamp(max(due(min(last.values())), now + 1))
+        else:
+            state.remove()
     if events:
-        key = dict(zip([*DISK, "site"], disk, strict=False))
-        entries = [(kind, *key.values(), *span) for kind, *span in events]
-        yield pd.DataFrame(entries, columns=["kind", *key, "last_heard", "day"], dtype=object)
+        yield pd.DataFrame(events, columns=["kind", *key, "last_heard", "day"], dtype=object)
 
 
 class RollCall(MicroBatchJob):
@@ -104,8 +132,8 @@ class SilentDisks:
     for its disks, so a site that stops delivering raises none. A site may run behind the others by
     less than ``silent_days``; files later than that do not count.
 
-    Spark keeps a single number for each disk heard within those days. When its timeout fires, the
-    state goes and the stored alarm stands in for it, so departed disks never pile up in memory.
+    Spark keeps a single number for each disk heard within those days. When its time is up, the
+    number goes and the stored alarm stands in for it, so departed disks never pile up in memory.
     """
 
     def __init__(self, spark: SparkSession, root: str, silent_days: int = SILENT_DAYS):
@@ -120,14 +148,18 @@ class SilentDisks:
         # Repeats go before the shuffle, since one key may hold a large share of every file.
         rows = checked.select(*disk, "file_day")
         heard = rows.mapInArrow(_heard_once, f"{disk_schema}, file_day date")
+        group = F.pmod(F.xxhash64(*disk), F.lit(STATE_GROUPS))
+        group = F.when(F.isnull(DISK[0]), _FILES_GROUP).otherwise(group)
+        lists = [f"{name} array<{kind}>" for name, kind in checked.select(disk).dtypes]
         events = (
             timed(heard, "file_day", "heard_at", late_days)
             .select(*disk, "heard_at", F.unix_date("file_day").alias("day_no"))
-            .groupBy(disk)
+            .withColumn("group", group)
+            .groupBy("group")
             .applyInPandasWithState(
-                partial(follow_disk, self._silent_days, late_days),
+                partial(follow_disks, disk, self._silent_days, late_days),
                 f"kind string, {disk_schema}, last_heard int, day int",
-                "last_heard int",
+                ", ".join([*lists, "last_heard array<int>"]),
                 "append",
                 GroupStateTimeout.EventTimeTimeout,
             )
