@@ -6,6 +6,7 @@ members' inputs cross into Python, and scoring adds no shuffle.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,36 +15,53 @@ from pyspark.sql import functions as F
 
 from platterwatch.models.members import Ensemble, Node, Tree
 
-_Columns = dict[str, np.ndarray]
+# Trees split at the same few borders again and again. A batch remembers so many comparisons.
+REMEMBERED_SPLITS = 4096
 
+# For a split, a byte for each row of a batch: 1 if it goes left.
+_Sides = Callable[[Node], np.ndarray]
 
-def _goes_left(node: Node, values: np.ndarray) -> np.ndarray:
+
+def _at_most(values: np.ndarray, threshold: float, missing_left: bool) -> np.ndarray:
     """Nulls arrive as NaN, which fails every comparison."""
-    if node.left_categories is not None:
-        return np.isin(values, node.left_categories) | (np.isnan(values) & node.missing_left)
-    return ~(values > node.threshold) if node.missing_left else values <= node.threshold
+    return ~(values > threshold) if missing_left else values <= threshold
 
 
-def _leaf_values(tree: Tree, columns: _Columns) -> np.ndarray:
-    """The value of the leaf that each row reaches.
+def _sides(names: Sequence[str], arrays: Sequence[pa.Array]) -> _Sides:
+    columns = {name: array.to_numpy(zero_copy_only=False) for name, array in zip(names, arrays)}
 
-    Splits choose between leaf positions by bit operations on the narrowest integers, which is
-    several times faster than selecting rows or floats.
-    """
-    narrow = np.min_scalar_type(len(tree)).type
+    @lru_cache(REMEMBERED_SPLITS)
+    def compare(feature: str, test: float | tuple[int, ...], missing_left: bool) -> np.ndarray:
+        values = columns[feature]
+        if isinstance(test, tuple):
+            return (np.isin(values, test) | (np.isnan(values) & missing_left)).view(np.uint8)
+        return _at_most(values, test, missing_left).view(np.uint8)
+
+    def goes_left(node: Node) -> np.ndarray:
+        test = node.threshold if node.left_categories is None else tuple(node.left_categories)
+        return compare(node.feature, test, node.missing_left)
 
-    def leaves_below(position: int) -> np.ndarray:
-        node = tree[position]
-        if node.feature is None:
-            return narrow(position)
-        left, right = leaves_below(node.left_node), leaves_below(node.right_node)
-        return right ^ (_goes_left(node, columns[node.feature]).view(np.uint8) * (left ^ right))
+    return goes_left
 
-    return np.array([node.leaf_value or 0.0 for node in tree]).take(leaves_below(0))
 
+def _leaf_values(tree: Tree, goes_left: _Sides) -> np.ndarray:
+    """The value of the leaf that each row reaches."""
+    leaves = _leaves_below(0, tree, goes_left, np.min_scalar_type(len(tree)).type)
+    return np.array([node.leaf_value or 0.0 for node in tree]).take(leaves)
 
-def _to_numpy(names: Sequence[str], arrays: Sequence[pa.Array]) -> _Columns:
-    return {name: array.to_numpy(zero_copy_only=False) for name, array in zip(names, arrays)}
+
+def _leaves_below(position: int, tree: Tree, goes_left: _Sides, narrow: type) -> np.ndarray:
+    """The position of the leaf that each row reaches from a node.
+
+    Splits choose between leaf positions by bit operations on the narrowest integers, which is
+    several times faster than selecting rows or floats.
+    """
+    node = tree[position]
+    if node.feature is None:
+        return narrow(position)
+    left = _leaves_below(node.left_node, tree, goes_left, narrow)
+    right = _leaves_below(node.right_node, tree, goes_left, narrow)
+    return right ^ (goes_left(node) * (left ^ right))
 
 
 def used_inputs(members: Ensemble) -> list[str]:
@@ -61,11 +79,11 @@ def _per_member(members: Ensemble, link: Callable[[np.ndarray], np.ndarray]) ->
 
     @F.arrow_udf("array<double>")
     def sum_leaves(*arrays: pa.Array) -> pa.Array:
-        columns = _to_numpy(inputs, arrays)
+        goes_left = _sides(inputs, arrays)
         sums = np.zeros((len(members), len(arrays[0])))
         for total, member in zip(sums, members):
             for tree in member.trees:
-                total += _leaf_values(tree, columns)
+                total += _leaf_values(tree, goes_left)
         starts = np.arange(0, sums.size + 1, len(members), dtype=np.int32)
         return pa.ListArray.from_arrays(starts, link(sums).T.ravel())
 
@@ -103,9 +121,9 @@ def scores_by_round(
     batch: pa.RecordBatch, members: Ensemble
 ) -> Iterator[tuple[int, int, np.ndarray]]:
     """Inside a task: each member's number, a round, and the batch's log-odds after that round."""
-    columns = _to_numpy(batch.schema.names, batch.columns)
+    goes_left = _sides(batch.schema.names, batch.columns)
     for member in members:
         total = np.zeros(batch.num_rows)
         for round_no, tree in enumerate(member.trees, start=1):
-            total = total + _leaf_values(tree, columns)
+            total = total + _leaf_values(tree, goes_left)
             yield member.member_no, round_no, total
