@@ -2,7 +2,9 @@
 
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from platterwatch.models import scoring
 from platterwatch.models.members import Member, Node
@@ -17,3 +19,28 @@ def test_a_split_that_many_trees_share_is_compared_once():
         *_, (_, _, last) = scoring.scores_by_round(pa.record_batch({"x": [2, 3, None]}), [member])
     assert last.tolist() == [30, 0, 20]
     assert comparisons.call_count == 2
+
+
+@pytest.mark.parametrize("splits, is_chain", [(0, False), (5, False), (300, False), (4000, True)])
+def test_rows_reach_the_leaves_of_a_plain_descent_however_deep_the_tree(splits, is_chain):
+    random = np.random.default_rng(splits)
+    tree, leaves = [Node(leaf_value=0.5)], [0]
+    for no in range(splits):
+        at = leaves.pop(-1 if is_chain else random.integers(len(leaves)))
+        threshold = no / splits if is_chain else random.random()
+        tree[at] = Node("xy"[no % 2], threshold, no % 3 == 0, len(tree), len(tree) + 1)
+        leaves += [len(tree), len(tree) + 1]
+        tree += [Node(leaf_value=value) for value in random.random(2)]
+    batch = pa.record_batch({"x": [None, *random.random(100)], "y": [*random.random(100), None]})
+
+    def descend(row):
+        node = tree[0]
+        while node.feature:
+            value = row[node.feature]
+            goes_left = node.missing_left if value is None else value <= node.threshold
+            node = tree[node.left_node if goes_left else node.right_node]
+        return node.leaf_value
+
+    for rows in (batch, batch[:0]):
+        ((_, _, scores),) = scoring.scores_by_round(rows, [Member(0, [tree])])
+        assert scores.tolist() == list(map(descend, rows.to_pylist()))
