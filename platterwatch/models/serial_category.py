@@ -16,7 +16,7 @@ from platterwatch.models.boosting import Boosting, TrainingSet
 from platterwatch.models.members import ModelStore
 from platterwatch.models.scoring import probabilities
 from platterwatch.models.training import train_members
-from platterwatch.operators.joins import look_up
+from platterwatch.operators.joins import is_small, look_up
 from platterwatch.schema import NUMERIC_INPUTS
 from platterwatch.sources.scratch import materialize, transient_scratch, write_and_read
 from platterwatch.sources.tables import Revisions
@@ -50,7 +50,10 @@ class SerialCategoryModel:
         folder = self._revisions.root / name
         codes = write_and_read(serial_codes(features), f"{folder}/codes")
         with transient_scratch(spark):
-            coded = materialize(with_serial_code(features, codes), "training")
+            coded = with_serial_code(features, codes)
+            # A second copy of all inputs only pays if every read of them would take a shuffle.
+            if not is_small(codes):
+                coded = materialize(coded, "training")
             (trained,) = train_members({0: (TrainingSet(coded, INPUTS_WITH_SERIAL), settings)})
         ModelStore(spark, f"{folder}/member").save([trained.member])
         self._revisions.publish({"folder": name})
