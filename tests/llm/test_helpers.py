@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from platterwatch.llm.batches import Expansion, per_row
 from platterwatch.llm.components import connected_components
-from platterwatch.llm.frames import merge_spans
-from platterwatch.llm.parcels import recurring_entries
+from platterwatch.llm.frames import merge_spans, sifted
+from platterwatch.llm.parcels import later_entries, recurring_entries
 from platterwatch.llm.windows import window_hashes, window_minima
 from platterwatch.operators.bounded import small_table
 from tests.llm.corpus import components, grouped
@@ -44,6 +45,40 @@ def test_hashes_recur_within_a_row_within_a_batch_and_across_tasks(spark):
     assert Counter(map(tuple, found)) == Counter(each for each in entries if counts[each[2]] > 1)
 
 
+def test_later_entries_name_the_first_of_their_hash_be_it_rare_or_frequent(spark):
+    def unfold(lists):
+        entries = [(no, *entry) for no, own in enumerate(lists) for entry in enumerate(own)]
+        return tuple(zip(*entries))
+
+    rng = random.Random(3)
+    rows = [(no or None, [-1, *rng.sample(range(3000), no % 9)]) for no in range(600, -1, -1)]
+    rows += [(None, [-2] * 12), (None, [-3, -3]), (700, [-2]), *[(701, [-4, -1])] * 2]
+    table = small_table(spark, rows, "owner long, hashes array<long>").repartition(3)
+    firsts, expected = {}, Counter()
+    for owner, own in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
+        for at, value in enumerate(own):
+            if (first := firsts.setdefault(value, (owner, at))) != (owner, at):
+                expected[owner, at, *first] += 1
+    entries = Expansion(table.schema, unfold, ["hashes"], "at int, hash long")
+    assert Counter(map(tuple, later_entries(table, entries, "hash", 0).collect())) == expected
+
+
+def test_sifting_keeps_every_match_and_few_others(spark):
+    rows, wanted = spark.range(-5000, 5000), spark.range(-5000, 5000, 10)
+    kept = {row.id for row in sifted(rows, wanted, "id").collect()}
+    assert kept >= set(range(-5000, 5000, 10)) and len(kept) < 2000
+    assert sifted(rows, wanted.limit(0), "id").collect() == []
+
+
+def test_functions_get_nested_values_and_their_nulls_as_they_are(spark):
+    own = {"n": 2**63 - 1, "bytes": b"\0a\0", "inner": [1, None]}
+    values = [None, [], [None, own, dict.fromkeys(own)], [own]] * 300
+    schema = "no int, value array<struct<n: long, bytes: binary, inner: array<int>>>"
+    table = small_table(spark, list(enumerate(values)), schema).coalesce(1)
+    seen = table.select("no", per_row(repr, "string")("value")).collect()
+    assert dict(seen) == dict(enumerate(map(repr, values)))
+
+
 @pytest.mark.parametrize("max_last_edges", [0, 1000])
 def test_components_of_a_chain_a_star_and_scattered_links(spark, max_last_edges):
     rng = random.Random(1)
